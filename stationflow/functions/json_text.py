@@ -49,22 +49,18 @@ def array_document(body: ColumnOrName) -> Column:
     return _whole_document(body, "[", "string")
 
 
-def last_per_key(keys: Column, values: Column) -> Column:
-    """A map from two parallel arrays, in which the last occurrence of a repeated key counts."""
-
-    def last_of_each(places: Column) -> Column:
-        kept = F.filter(places, lambda place, at: ~place["key"].eqNullSafe(F.get(places, at + 1)["key"]))
-        return F.map_from_entries(F.transform(kept, lambda place: F.struct(place["key"], values[place["at"]])))
-
-    numbered = F.transform(keys, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
-    return evaluated_once(F.sort_array(numbered), last_of_each)
-
-
 def last_key_wins(members: Column) -> Column:
     """A parsed object without the earlier occurrences of repeated keys."""
-    keys = F.map_keys(members)
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, last_per_key(keys, F.map_values(members))).otherwise(members)
+
+    def last_of_each(entries: Column) -> Column:
+        kept = F.filter(entries, lambda entry, at: ~entry["key"].eqNullSafe(F.get(entries, at + 1)["key"]))
+        return F.map_from_entries(kept["member"])
+
+    numbered = F.transform(
+        F.map_entries(members), lambda member, at: F.struct(member["key"].alias("key"), at, member.alias("member"))
+    )
+    has_repeats = F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
+    return F.when(has_repeats, evaluated_once(F.sort_array(numbered), last_of_each)).otherwise(members)
 
 
 def is_array(value: Column) -> Column:

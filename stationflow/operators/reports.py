@@ -26,7 +26,7 @@ def is_monitor_code(key: Column) -> Column:
     return key.startswith(MONITOR_PREFIX)
 
 
-def _with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
+def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but later filters cannot be pushed below it, where they would compute the columns again."""
     return frame.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
 
@@ -53,8 +53,8 @@ def decode_reports(files: DataFrame) -> DataFrame:
     ``bad_row`` if some element is not an object) and is the only kind that keeps its ``body``.
     """
     named = F.col("station_id").isNotNull()
-    unwrapped = _with_costly_columns(attribute_files(files), rows_text=F.when(named, _row_array_text("body")))
-    decoded = _with_costly_columns(unwrapped, rows=json_text.as_objects("rows_text"))
+    unwrapped = with_costly_columns(attribute_files(files), rows_text=F.when(named, _row_array_text("body")))
+    decoded = with_costly_columns(unwrapped, rows=json_text.as_objects("rows_text"))
     defect = (
         F.when(~named, "bad_name").when(F.isnull("rows_text"), "bad_json").when(F.isnull("rows"), "bad_row")
     )
@@ -74,7 +74,7 @@ def valid_rows(rows: DataFrame) -> DataFrame:
 
 def normalize_timestamps(rows: DataFrame) -> DataFrame:
     """Replace ``time_text`` by ``measured_at``, rolling hour 24 over. Rows without a real time are dropped."""
-    timed = _with_costly_columns(rows, measured_at=wall_time.parse_report_time("time_text"))
+    timed = with_costly_columns(rows, measured_at=wall_time.parse_report_time("time_text"))
     return timed.where("measured_at IS NOT NULL").drop("time_text")
 
 

@@ -1,6 +1,6 @@
 """The download job: from run settings and rosters to a folder of report files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import configuration, reports, requests
 from stationflow.sources import report_folder
@@ -15,6 +15,11 @@ def reports_folder(output: str) -> str:
     return f"{output}/reports"
 
 
+def records_of(spark: SparkSession, output: str) -> TableFolder:
+    """The tables in which a download into ``output`` records what happened."""
+    return TableFolder(spark, f"{output}/records")
+
+
 def landed_files(downloads: DataFrame) -> DataFrame:
     """What the report folder holds after these downloads: where runs share a file name, the latest run's body."""
     return reports.latest_readings(downloads.where("saved"), key=["file_name"], order=["run_id"], payload=["body"])
@@ -30,7 +35,7 @@ def download_reports(runs: DataFrame, roster_files: DataFrame, transport: Transp
     * ``failed_requests`` and ``run_status``.
     """
     spark = runs.sparkSession
-    records = TableFolder(spark, f"{output}/records")
+    records = records_of(spark, output)
     roster = materialize(configuration.station_roster(roster_files))
     records.commit(
         {

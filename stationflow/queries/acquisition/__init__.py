@@ -48,7 +48,7 @@ def unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each request asks of the service. :func:`request_parameters` shows it as it is sent."""
+    """What each request asks of the service: codes, tick bounds, granularity, report type and paging."""
     manifest = requests.request_manifest(*_runs_and_roster(Tables(spark, data_dir)))
     return manifest.drop("max_attempts", "sleep_seconds", "file_name", "parameters")
 

@@ -9,17 +9,13 @@ from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
-
-def _text(name: str) -> str:
-    for path in Path(__file__).parent.glob(f"*/{name}.sql"):
-        return path.read_text(encoding="utf-8")
-    raise KeyError(f"no SQL definition named {name}")
+SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
 def _add(name: str, alias: str, steps: dict[str, str]) -> None:
     if alias in steps:
         return
-    text = _text(name)
+    text = SQL_FILES[name].read_text(encoding="utf-8")
     for line in _USES.findall(text):
         for used in line.split(", "):
             used_name, _, used_alias = used.partition(" AS ")

@@ -1,5 +1,6 @@
 """Settings, rosters and catalogues kept as JSON files, read into the same shape as their tables."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from stationflow.errors import MissingDataError
 from stationflow.sources.filesystem import SharedPath
 
+logger = logging.getLogger(__name__)
+
 # The layout of a settings file. Every member is optional here; runs are validated when requests are planned.
 _SETTINGS = """
     host STRING,
@@ -20,12 +23,16 @@ _SETTINGS = """
 
 
 def read_documents(spark: SparkSession, paths: Sequence[str], id_column: str, optional: bool = False) -> DataFrame:
-    """One row per file, numbered from 1 in the order given. An ``optional`` file that is missing is passed over."""
+    """One row per file, numbered from 1 in the order given. An ``optional`` file may be missing."""
     documents = spark.range(0).selectExpr(f"id AS {id_column}", "'' AS body")
     for number, path in enumerate(paths, start=1):
         if SharedPath(spark, path).exists():
-            documents = documents.union(spark.read.text(str(path), wholetext=True).selectExpr(f"{number}L", "value"))
-        elif not optional:
+            # An empty file has no line to read, but as an aggregate it still gives its row.
+            document = spark.read.text(str(path), wholetext=True).selectExpr(f"{number}L", "max(value)")
+            documents = documents.union(document)
+        elif optional:
+            logger.warning("Going on without %s, which does not exist", path)
+        else:
             raise MissingDataError(f"The file {path} does not exist.")
     return documents
 

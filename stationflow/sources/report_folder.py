@@ -14,8 +14,9 @@ from stationflow.functions.file_names import REPORT_SUFFIX
 from stationflow.schema import SCHEMAS
 from stationflow.sources.filesystem import SharedPath
 
-# A station's name is free text. These characters would leave the folder or make a path that Hadoop cannot open.
-_UNSAFE_IN_NAMES = str.maketrans({character: quote(character, safe="") for character in "/\\:\0"})
+# A station's name is free text. These characters would leave the folder or make a path that Hadoop cannot open, so
+# they are escaped on disk and restored on reading.
+_ESCAPES = {character: quote(character, safe="") for character in "/\\:\0"}
 
 
 def _existing_location(spark: SparkSession, folder: str) -> str:
@@ -30,13 +31,20 @@ def _open_location(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def _as_report_files(documents: DataFrame) -> DataFrame:
-    return documents.select(
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    return documents.selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "value AS body",
+        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS landed_at",
     )
 
 
+def _with_restored_names(files: DataFrame) -> DataFrame:
+    name = F.col("file_name")
+    for character, escape in _ESCAPES.items():
+        name = F.replace(name, F.lit(escape), F.lit(character))
+    return files.withColumn("file_name", name)
+
+
 def _skipped_by_spark(location: str) -> list[tuple]:
     """Spark's scan passes over empty files and names that start with ``_`` or ``.``, but an audit must list them."""
     system, path = _open_location(location)
@@ -51,15 +59,16 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, body, landed_at)`` of each ``.json`` file directly in a folder, which must exist but may be empty."""
     location = _existing_location(spark, folder)
     files = _as_report_files(spark.read.text(location, wholetext=True, pathGlobFilter=f"*{REPORT_SUFFIX}"))
-    skipped = _skipped_by_spark(location)
-    return files.unionByName(spark.createDataFrame(skipped, SCHEMAS["report_files"])) if skipped else files
+    if skipped := _skipped_by_spark(location):
+        files = files.unionByName(spark.createDataFrame(skipped, SCHEMAS["report_files"]))
+    return _with_restored_names(files)
 
 
 def stream_reports(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The folder's reports as they arrive. Each name is read once, so corrections need names of their own."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    location = _existing_location(spark, folder)
-    return _as_report_files(reader.text(location, wholetext=True, pathGlobFilter=f"*{REPORT_SUFFIX}"))
+    documents = reader.text(_existing_location(spark, folder), wholetext=True, pathGlobFilter=f"*{REPORT_SUFFIX}")
+    return _with_restored_names(_as_report_files(documents))
 
 
 def _write_files(location: str, reports: Iterable[Row]) -> None:
@@ -68,7 +77,7 @@ def _write_files(location: str, reports: Iterable[Row]) -> None:
         draft = f"{path}/.{uuid.uuid4().hex}.draft"
         with system.open_output_stream(draft, compression=None) as stream:
             stream.write(body.encode("utf-8"))
-        system.move(draft, f"{path}/{file_name.translate(_UNSAFE_IN_NAMES)}")
+        system.move(draft, f"{path}/{file_name.translate(str.maketrans(_ESCAPES))}")
 
 
 def write_reports(files: DataFrame, folder: str) -> None:

@@ -1,22 +1,25 @@
-"""The network's tables as plain Parquet, one ``<name>.parquet`` file or folder each."""
-
-from dataclasses import dataclass
+"""Read-only access to the network's tables by name."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.schema import SCHEMAS, Network
+from stationflow.sources.table_folder import TableFolder
 from stationflow.toolkit.parallel import spread
 
 
-@dataclass(frozen=True)
 class Tables:
-    """Read-only access to a folder of tables. Schemas are declared, so opening a table starts no job."""
+    """A folder with one ``<name>.parquet`` file or folder per table, or a warehouse, whose tables then come first.
+
+    Schemas are declared, so opening a table starts no job.
+    """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._managed = TableFolder(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        paths = self._managed.paths(name) if name in self._managed else [f"{self._managed.root}/{name}.parquet"]
+        return self._spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
     @property
     def network(self) -> Network:
