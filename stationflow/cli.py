@@ -12,12 +12,14 @@ from stationflow.errors import SetupError, StationflowError
 from stationflow.operators import distributions, integrity, requests, series
 from stationflow.plans import dashboard, download, load, refresh
 from stationflow.queries.registry import QUERIES
+from stationflow.schema import SERIES
 from stationflow.session import build_session
 from stationflow.sources import documents, report_folder
+from stationflow.sources.periods import PERIODS
 from stationflow.sources.table_folder import TableFolder
 from stationflow.sources.tables import Tables
 from stationflow.sources.transport import LiveService, RecordedReplies, Transport
-from stationflow.sources.warehouse import PERIODS, Warehouse
+from stationflow.sources.warehouse import Warehouse
 from stationflow.streaming import from_reports
 
 FAILED = 1
@@ -123,8 +125,9 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 def _series(spark: SparkSession, options: Namespace) -> None:
     """Print the statistics table of one station and quantity."""
-    points = series.one_series(Warehouse(spark, options.warehouse).read(), options.station, options.monitor)
-    rows = distributions.stats_table(distributions.describe(points)).orderBy("row_no").collect()
+    pick = spark.createDataFrame([(options.station, options.monitor)], SERIES)
+    index = series.SeriesIndex(Warehouse(spark, options.warehouse).read(), pick)
+    rows = distributions.stats_table(distributions.describe(index)).orderBy("row_no").collect()
     print("\n".join(f"{row.statistic:<16}{row.shown or '':>12}" for row in rows) or "No data for this selection.")
 
 

@@ -47,9 +47,9 @@ def weekday_of(time: ColumnOrName) -> Column:
     return F.weekday(date_of(time))
 
 
-def is_on_the_hour(time: ColumnOrName) -> Column:
-    """Whether minutes, seconds and fractions of a second are all zero."""
-    return (F.minute(time) == 0) & (F.extract(F.lit("second"), time) == 0)
+def start_of_hour(time: ColumnOrName) -> Column:
+    """The time cut to its hour by plain integer arithmetic. Being a time window, it can only stand in a projection."""
+    return F.window(time, "1 hour")["start"]
 
 
 def hour_number(time: ColumnOrName) -> Column:

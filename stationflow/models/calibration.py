@@ -1,7 +1,11 @@
 """Corrections that bring cheap fine-particle sensors in line with the consensus of those beside them.
 
-Optical sensors differ in gain and offset, and read high in damp air because particles swell. So each sensor's
-correction is a straight line whose slope depends on the station's humidity.
+Optical sensors differ in gain and offset, and read high in damp air because particles swell. So each sensor's response to
+the consensus is fitted as a straight line whose slope depends on the station's humidity, and the correction inverts it.
+Regressing the consensus on the sensor would take the sensor's noise for a low gain and flatten every later peak.
+
+Inverting a low gain also amplifies noise, so a correction is applied at the ``strength`` that did best in training. None
+at all is among the choices.
 """
 
 from datetime import datetime
@@ -20,14 +24,16 @@ from stationflow.toolkit.skew import join_side
 _HUMIDITY = "Humidity"
 # Percent. An hour without a humidity reading is corrected as if it had this one.
 _ORDINARY_HUMIDITY = 65
-_FEATURES = ["value", "damp_value"]
+# A sensor that hardly responds at all must not have its noise blown up without bound.
+_LEAST_GAIN = 0.2
+_STRENGTHS = [0, 0.2, 0.4, 0.6, 0.8, 1]
 
 
 def with_humidity(readings: DataFrame, measurements: DataFrame, monitors: DataFrame) -> DataFrame:
-    """Add the term by which the station's humidity in that hour enters a correction."""
+    """Add ``dampness``, the station's humidity in that hour above the ordinary, as a fraction."""
     levels = hourly.station_levels(hourly.concentrations(measurements, monitors, [_HUMIDITY]).where("value <= 100"))
     joined = readings.join(levels.selectExpr("station_id", "hour", "value AS humidity"), ["station_id", "hour"], "left")
-    return joined.withColumn("damp_value", F.expr(f"value * coalesce(humidity - {_ORDINARY_HUMIDITY}, 0) / 100"))
+    return joined.withColumn("dampness", F.expr(f"coalesce(humidity - {_ORDINARY_HUMIDITY}, 0) / 100"))
 
 
 def side_by_side_readings(measurements: DataFrame, monitors: DataFrame) -> DataFrame:
@@ -38,12 +44,30 @@ def side_by_side_readings(measurements: DataFrame, monitors: DataFrame) -> DataF
 
 def train(readings: DataFrame, until: datetime, model: TableFolder, min_readings: int = 48) -> None:
     """Fit and save ``corrections`` for the sensors that have enough side-by-side readings before ``until``."""
-    past = readings.where(F.col("measured_at") < wall_time.literal(until))
-    enough = past.groupBy(*SENSOR).agg(F.count("*").alias("n_readings")).where(F.col("n_readings") >= min_readings)
-    model.commit({"corrections": linear.fit_per_group(past, SENSOR, _FEATURES, F.col("consensus")).join(enough, SENSOR)})
+    hours = (
+        readings.where(F.col("measured_at") < wall_time.literal(until))
+        .groupBy(*SENSOR, "hour")
+        .agg(F.count("*").alias("n"), *[F.avg(name).alias(name) for name in ["value", "consensus", "dampness"]])
+        .withColumn("damp_consensus", F.expr("consensus * dampness"))
+    )
+    responses = linear.fit_per_group(hours, SENSOR, ["consensus", "damp_consensus"], F.col("value")).selectExpr(
+        *SENSOR, "intercept AS offset", "weight_consensus AS gain", "weight_damp_consensus AS damp_gain"
+    )
+    trials = [f"struct(avg(abs({_corrected(strength)} - consensus)), {strength}D AS strength)" for strength in _STRENGTHS]
+    corrections = (
+        hours.join(responses, SENSOR)
+        .groupBy(*responses.columns)
+        .agg(F.expr(f"least({', '.join(trials)}).strength AS strength"), F.sum("n").alias("n_readings"))
+    )
+    model.commit({"corrections": corrections.where(F.col("n_readings") >= min_readings)})
+
+
+def _corrected(strength: float | str) -> str:
+    inverted = f"greatest((value - offset) / greatest(gain + damp_gain * dampness, {_LEAST_GAIN}), 0)"
+    return f"value + {strength} * ({inverted} - value)"
 
 
 def apply(readings: DataFrame, model: TableFolder) -> DataFrame:
     """Add ``calibrated`` to those rows of :func:`with_humidity` whose sensor has a correction; leave out the others."""
-    corrected = F.greatest(F.col("intercept") + linear.group_effect(_FEATURES), F.lit(0.0))
-    return readings.join(join_side(model.read("corrections")), SENSOR).select(*readings.columns, corrected.alias("calibrated"))
+    corrections = join_side(model.read("corrections"))
+    return readings.join(corrections, SENSOR).selectExpr(*readings.columns, f"{_corrected('strength')} AS calibrated")

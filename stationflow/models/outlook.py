@@ -18,7 +18,7 @@ from stationflow.sources.table_folder import TableFolder
 from stationflow.toolkit.hours import sliced
 from stationflow.toolkit.skew import join_side
 
-_RECENT_HOURS = [3, 24, 96]
+_RECENT_HOURS = [3, 24]
 # An hour of the day with this many readings gets half of its observed departure from the sensor's level.
 _HALF_TRUST_READINGS = 5
 _CHANGE_FEATURES = [*[f"to_last_{hours}h" for hours in _RECENT_HOURS], "to_usual", "cycle_change", "weekend_change"]

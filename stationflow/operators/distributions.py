@@ -1,11 +1,13 @@
-"""How the values of each series are distributed. All take points, as ``series.series_points`` gives them."""
+"""How the values of each series are distributed."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import numbers, wall_time
+from stationflow.operators.series import SeriesIndex
 from stationflow.schema import SERIES
 from stationflow.toolkit import quantiles
 from stationflow.toolkit.skew import attach
@@ -23,17 +25,17 @@ STATISTIC_CAPTIONS = {
 }
 WEEKDAY_NAMES = ["Lunes", "Martes", "Miercoles", "Jueves", "Viernes", "Sabado", "Domingo"]
 
-_BOX = [*SERIES, "weekday_num"]
+_BOX = ["series_no", "weekday_num"]
 _WHISKER_REACH = f"1.5D * (q3 - q1) + {numbers.TOLERANCE}"
 
 
-def describe(points: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def describe(index: SeriesIndex) -> DataFrame:
     """Count, mean, sample deviation, extremes, median and quartiles. The quartiles are measured values."""
     wanted = {"q25": quantiles.nearest(0.25), "median": quantiles.MEDIAN, "q75": quantiles.nearest(0.75)}
-    return quantiles.describe(points, keys, wanted).select(*keys, *STATISTIC_CAPTIONS)
+    return index.named(quantiles.describe(index.by_size(), ["series_no"], wanted).select("series_no", *STATISTIC_CAPTIONS))
 
 
-def stats_table(described: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def stats_table(described: DataFrame) -> DataFrame:
     """The output of :func:`describe` as eight captioned rows of text per series."""
     rows = [
         F.struct(
@@ -43,57 +45,47 @@ def stats_table(described: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
         )
         for row_no, (name, caption) in enumerate(STATISTIC_CAPTIONS.items(), start=1)
     ]
-    return described.select(*keys, F.inline(F.array(*rows)))
+    return described.select(*SERIES, F.inline(F.array(*rows)))
 
 
-def histogram(points: DataFrame, bins: int = 30, keys: Sequence[str] = SERIES) -> DataFrame:
+def histogram(index: SeriesIndex, bins: int = 30) -> DataFrame:
     """Counts in ``bins`` equal bins between each series' extremes. Empty bins give no row."""
-    bounds = points.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    points = index.points.withColumnsRenamed({"min_value": "lo", "max_value": "hi"})
     bin_no = F.expr(f"IF(hi = lo, 0, int(least(floor((value - lo) * {bins} / (hi - lo)), {bins - 1}))) AS bin_no")
-    counts = (
-        attach(points, bounds, keys)
-        .groupBy(*keys, bin_no)
-        .agg(F.count("*").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    )
-    return counts.selectExpr(
-        *keys,
-        "bin_no",
-        f"lo + (hi - lo) * bin_no / {bins} AS bin_low",
-        f"lo + (hi - lo) * (bin_no + 1) / {bins} AS bin_high",
-        "n",
-    )
+    counts = points.groupBy("series_no", bin_no).agg(F.count("*").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    edges = [f"lo + (hi - lo) * bin_no / {bins} AS bin_low", f"lo + (hi - lo) * (bin_no + 1) / {bins} AS bin_high"]
+    return index.named(counts.selectExpr("series_no", "bin_no", *edges, "n"))
 
 
-def boxed_points(points: DataFrame) -> DataFrame:
-    """Each point with the quartiles of its series and weekday, and the ``side`` on which it is an outlier, if any."""
-    by_weekday = points.withColumn("weekday_num", wall_time.weekday_of("measured_at"))
-    wanted = {"q1": quantiles.midpoint(0.25), "median": quantiles.MEDIAN, "q3": quantiles.midpoint(0.75)}
-    boxes = quantiles.describe(by_weekday, _BOX, wanted, census=points.select(*SERIES)).select(*_BOX, *wanted)
-    side = f"CASE WHEN q1 - value > {_WHISKER_REACH} THEN 'low' WHEN value - q3 > {_WHISKER_REACH} THEN 'high' END"
-    return attach(by_weekday, boxes, _BOX).withColumn("side", F.expr(side))
+class BoxPlot(NamedTuple):
+    """One of the ``boxes`` per series and weekday, and the single points that are ``outliers``."""
+
+    boxes: DataFrame
+    outliers: DataFrame
 
 
-def weekday_box(boxed: DataFrame, weekday_names: Sequence[str] = WEEKDAY_NAMES) -> DataFrame:
-    """One box per series and weekday from :func:`boxed_points`. Whiskers reach the last points that are no outliers."""
-    boxes = boxed.groupBy(*_BOX).agg(
+def weekday_box_plot(index: SeriesIndex, weekday_names: Sequence[str] = WEEKDAY_NAMES) -> BoxPlot:
+    """Outliers lie more than 1.5 box heights outside their box. Whiskers reach the last points that do not."""
+    weekday = wall_time.weekday_of("measured_at")
+    wanted = {"q1": quantiles.midpoint(0.25), "median": quantiles.MEDIAN, "q3": quantiles.midpoint(0.75)}
+    quartiles = quantiles.describe(index.by_size(weekday_num=weekday), _BOX, wanted).select(*_BOX, *wanted)
+    side = f"CASE WHEN q1 - value > {_WHISKER_REACH} THEN 'low' WHEN value - q3 > {_WHISKER_REACH} THEN 'high' END"
+    points = attach(index.points.withColumn("weekday_num", weekday), quartiles, _BOX).withColumn("side", F.expr(side))
+    boxes = points.groupBy(*_BOX).agg(
+        F.lit(list(weekday_names))[F.col("weekday_num")].alias("weekday_name"),
         F.count("*").alias("n"),
-        *[F.max(name).alias(name) for name in ("q1", "median", "q3")],
+        *[F.max(name).alias(name) for name in wanted],
         F.expr("min(IF(side IS NULL, least(value, q1), q1))").alias("whisker_low"),
         F.expr("max(IF(side IS NULL, greatest(value, q3), q3))").alias("whisker_high"),
         F.count("side").alias("n_outliers"),
     )
-    name = F.lit(list(weekday_names))[F.col("weekday_num")].alias("weekday_name")
-    return boxes.select(*_BOX, name, *boxes.columns[len(_BOX) :])
-
-
-def weekday_outliers(boxed: DataFrame) -> DataFrame:
-    """The rows of :func:`boxed_points` that lie more than 1.5 box heights outside their box."""
-    return boxed.where("side IS NOT NULL").select("id", *_BOX, "measured_at", "value", "side")
+    outliers = points.where("side IS NOT NULL").select("id", *_BOX, "measured_at", "value", "side")
+    return BoxPlot(index.named(boxes), index.named(outliers))
 
 
-def weekly_profile(points: DataFrame) -> DataFrame:
+def weekly_profile(index: SeriesIndex) -> DataFrame:
     """The typical week: count, mean and median per series, weekday and hour of the day."""
     slot = {"weekday_num": wall_time.weekday_of("measured_at"), "hour_of_day": F.hour("measured_at")}
-    keys = [*SERIES, *slot]
-    profile = quantiles.describe(points.withColumns(slot), keys, {"median": quantiles.MEDIAN}, points.select(*SERIES))
-    return profile.select(*keys, "n", "mean", "median")
+    keys = ["series_no", *slot]
+    profile = quantiles.describe(index.by_size_of_cells(**slot), keys, {"median": quantiles.MEDIAN})
+    return index.named(profile.select(*keys, "n", "mean", "median"))

@@ -1,8 +1,8 @@
 """Hourly views of the fact table, which most analyses start from."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import numbers, wall_time
@@ -12,16 +12,19 @@ FINE_PARTICLES = "PM2.5"
 COARSE_PARTICLES = "PM10"
 
 
-def is_hourly_slot() -> Column:
-    """Whether a fact is an hourly average on the hour, whatever its value."""
-    is_hourly_average = F.expr(f"report_type = '{AVERAGE}' AND granularity_minutes = {HOURLY}")
-    return is_hourly_average & wall_time.is_on_the_hour("measured_at")
+def _on_the_hour(measurements: DataFrame) -> DataFrame:
+    averages = measurements.where(f"report_type = '{AVERAGE}' AND granularity_minutes = {HOURLY}")
+    placed = averages.select(*READING_KEY, "value", wall_time.start_of_hour("measured_at").alias("whole_hour"))
+    return placed.where("measured_at = whole_hour").drop("whole_hour")
+
+
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hour", wall_time.hour_number("measured_at"))
 
 
 def hourly_slots(measurements: DataFrame) -> DataFrame:
-    """The hours for which the service answered, with their ``value`` (possibly null) and their ``hour`` number."""
-    hour = wall_time.hour_number("measured_at").alias("hour")
-    return measurements.where(is_hourly_slot()).select(*READING_KEY, hour, "value")
+    """The hourly averages that lie on the hour, whatever their ``value``, with their ``hour`` number."""
+    return _with_hour(_on_the_hour(measurements))
 
 
 def hourly_readings(measurements: DataFrame) -> DataFrame:
@@ -32,8 +35,8 @@ def hourly_readings(measurements: DataFrame) -> DataFrame:
 def labelled_readings(measurements: DataFrame, monitors: DataFrame, labels: Iterable[str] | None = None) -> DataFrame:
     """Hourly readings with their ``monitor_name``, for the given labels or for all that are not null."""
     name = F.col("monitor_name")
-    wanted = monitors.where(name.isNotNull() if labels is None else name.isin(*labels))
-    return hourly_readings(measurements).join(wanted.select("monitor_code", "monitor_name"), "monitor_code")
+    wanted = monitors.where(name.isNotNull() if labels is None else name.isin(*labels)).select("monitor_code", name)
+    return _with_hour(_on_the_hour(measurements.where(numbers.is_finite("value"))).join(wanted, "monitor_code"))
 
 
 def concentrations(measurements: DataFrame, monitors: DataFrame, labels: Iterable[str] = (FINE_PARTICLES,)) -> DataFrame:
@@ -46,7 +49,7 @@ def station_levels(readings: DataFrame) -> DataFrame:
     return readings.groupBy("station_id", "monitor_name", "hour").agg(F.avg("value").alias("value"))
 
 
-def level_columns(readings: DataFrame, columns: dict[str, str]) -> DataFrame:
+def level_columns(readings: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Station levels side by side: one row per station and hour, and for each entry of ``columns`` that label's level."""
     levels = [F.avg(F.when(F.col("monitor_name") == label, F.col("value"))).alias(name) for name, label in columns.items()]
     wide = readings.groupBy("station_id", "hour").agg(*levels)

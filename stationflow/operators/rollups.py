@@ -51,9 +51,9 @@ def station_hour_matrix(measurements: DataFrame, monitors: DataFrame, columns: M
 def rolling_means(measurements: DataFrame, spans: Mapping[int, int] = TRAILING_SPANS) -> DataFrame:
     """Each hourly reading with the count and mean of the spans that end with it. Spans are in time, not in rows."""
     readings, by_hour = sliced(hourly.hourly_readings(measurements), SENSOR, back=max(spans) - 1)
-    figures = {}
+    windowed, shown = {}, []
     for hours, needed in spans.items():
-        span = by_hour.rangeBetween(1 - hours, 0)
-        figures[f"n_{hours}h"] = F.count("*").over(span)
-        figures[f"mean_{hours}h"] = F.when(F.count("*").over(span) >= needed, F.avg("value").over(span))
-    return readings.withColumns(figures).where("own").select(*READING_KEY, "value", *figures)
+        span, n, mean = by_hour.rangeBetween(1 - hours, 0), f"n_{hours}h", f"mean_{hours}h"
+        windowed |= {n: F.count("*").over(span), mean: F.avg("value").over(span)}
+        shown += [n, f"IF({n} >= {needed}, {mean}, NULL) AS {mean}"]
+    return readings.withColumns(windowed).where("own").selectExpr(*READING_KEY, "value", *shown)

@@ -11,7 +11,7 @@ from stationflow.sources.scratch import materialize
 from stationflow.toolkit import quantiles
 from stationflow.toolkit.clipping import sigma_clip
 from stationflow.toolkit.hours import hour_gaps, hour_runs, sliced
-from stationflow.toolkit.skew import attach
+from stationflow.toolkit.skew import attach, split_by_size
 
 _CONSENSUS_READINGS = 3
 
@@ -87,7 +87,7 @@ def spikes(measurements: DataFrame, reach_hours: int = 12, deviations: float = 8
 
 def clipped_baselines(measurements: DataFrame, deviations: float = 3) -> DataFrame:
     """Each sensor's normal level and spread, after discarding its extreme hourly readings until none is left."""
-    return sigma_clip(hourly.hourly_readings(measurements), SENSOR, deviations, census=measurements.select(*SENSOR))
+    return sigma_clip(split_by_size(hourly.hourly_readings(measurements), measurements.select(*SENSOR)), SENSOR, deviations)
 
 
 def particle_consistency(measurements: DataFrame, monitors: DataFrame) -> DataFrame:

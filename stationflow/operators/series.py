@@ -1,16 +1,17 @@
-"""Facts by the names that users know, and what the dashboard draws against time.
+"""Facts by the names that users know.
 
 An *observation* is a fact with a value. A *series* is all finite observations with one station name and monitor label.
 The dimensions grow with the network, so they carry no broadcast hint: Spark goes by their size.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import numbers
 from stationflow.schema import SENSOR, SERIES, Network
-from stationflow.toolkit.ranking import rank_in_time
-from stationflow.toolkit.skew import attach
+from stationflow.sources.scratch import materialize
+from stationflow.toolkit.ranking import rank_by_instant
+from stationflow.toolkit.skew import BySize, group_limit, join_side, split_by_size
 
 
 def present_readings(measurements: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def observations(network: Network) -> DataFrame:
 
 def observations_by_time(network: Network) -> DataFrame:
     """Every observation in ascending time, with a ``time_rank`` that the rows of one instant share."""
-    ranked = with_names(rank_in_time(present_readings(network.measurements), "time_rank"), network)
+    ranked = with_names(rank_by_instant(present_readings(network.measurements), "time_rank"), network)
     # Sorting by id too lets the rows of a crowded instant spread over several tasks.
     return ranked.select("id", "time_rank", *observations(network).columns[1:]).orderBy("measured_at", "id")
 
@@ -53,95 +54,84 @@ def series_points(network: Network) -> DataFrame:
     return in_series(finite_readings(network.measurements), network)
 
 
-def one_series(network: Network, station_name: str, monitor_name: str) -> DataFrame:
-    """The points of one series; none if there is no such series."""
-    return series_points(network).where((F.col("station_name") == station_name) & (F.col("monitor_name") == monitor_name))
-
-
-def series_overview(network: Network) -> DataFrame:
-    """Per series: number of points, mean, time range, and the unit of its earliest point (``''`` if unknown).
-
-    Facts are reduced to one row per sensor before they meet the dimensions.
-    """
+def named_sensors(network: Network) -> DataFrame:
+    """The sensors that feed a series, with a summary of their points. Facts are reduced before they meet the dimensions."""
     per_sensor = (
         finite_readings(network.measurements)
         .groupBy(*SENSOR)
         .agg(
             F.count("*").alias("points"),
             F.sum("value").alias("total"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
             F.min("measured_at").alias("earliest"),
             F.max("measured_at").alias("latest"),
+            F.min("id").alias("first_id"),
         )
     )
-    return (
-        in_series(per_sensor, network)
-        .groupBy(*SERIES)
-        .agg(
-            F.sum("points").alias("n"),
-            F.expr("sum(total) / sum(points)").alias("mean"),
-            F.min("earliest").alias("first_at"),
-            F.max("latest").alias("last_at"),
-            F.expr("coalesce(min_by(unit, struct(earliest, monitor_code)), '')").alias("unit"),
-        )
+    return in_series(per_sensor, network)
+
+
+def overview(sensors: DataFrame) -> DataFrame:
+    """One row per series from :func:`named_sensors`: size, mean, ranges and the unit of its earliest point (or ``''``).
+
+    ``series_no``, the least of its fact ids, is a compact stand-in for its two names.
+    """
+    return sensors.groupBy(*SERIES).agg(
+        F.min("first_id").alias("series_no"),
+        F.expr("coalesce(min_by(unit, struct(earliest, monitor_code)), '')").alias("unit"),
+        F.sum("points").alias("n"),
+        F.expr("sum(total) / sum(points)").alias("mean"),
+        F.min("least").alias("min_value"),
+        F.max("greatest").alias("max_value"),
+        F.min("earliest").alias("first_at"),
+        F.max("latest").alias("last_at"),
     )
 
 
 def answer_picks(picks: DataFrame, network: Network) -> DataFrame:
     """For each distinct pick, whether its series exists and its overview. A pick without data is no error."""
-    answered = picks.select("pick_id", *SERIES).distinct().join(series_overview(network), SERIES, "left")
+    answered = picks.select("pick_id", *SERIES).distinct().join(overview(named_sensors(network)), SERIES, "left")
     return answered.selectExpr(
         "pick_id", *SERIES, "n IS NOT NULL AS has_data", "coalesce(n, 0) AS n", "first_at", "last_at", "unit"
     )
 
 
-def picked_points(picks: DataFrame, network: Network) -> DataFrame:
-    """The points of the series that were picked at least once."""
-    return series_points(network).join(picks.select(*SERIES).distinct(), SERIES, "left_semi")
+class SeriesIndex:
+    """A network's series, or the picked ones, sized up in one pass that every chart can then share.
 
-
-def time_series(points: DataFrame) -> DataFrame:
-    """The line chart: every point with its ``point_rank`` in time. Nothing is filled, smoothed or merged."""
-    ranked = rank_in_time(points.select("id", *SERIES, "measured_at", "value"), "point_rank", SERIES)
-    return ranked.select("id", *SERIES, "point_rank", "measured_at", "value")
-
-
-def downsample(network: Network, buckets: int = 200) -> DataFrame:
-    """Each series in at most ``buckets`` equal spans of time, keeping every span's extremes and when they occurred."""
-    spans = series_overview(network).selectExpr(*SERIES, "first_at AS start", "last_at - first_at AS span")
-    points = attach(series_points(network), spans, SERIES).withColumn("elapsed", F.expr("measured_at - start"))
-    # Whole microseconds throughout. Only spans of many centuries overflow an interval and need decimals.
-    bucket = f"""CASE
-        WHEN span = INTERVAL 0 SECONDS THEN 0
-        ELSE coalesce(
-            try_multiply(elapsed, {buckets}) DIV span,
-            (CAST(elapsed AS DECIMAL(20, 6)) * {buckets}) DIV CAST(span AS DECIMAL(20, 6))
-        )
-    END"""
-    summary = points.groupBy(*SERIES, F.expr(f"int(least({bucket}, {buckets - 1})) AS bucket_no")).agg(
-        F.count("*").alias("n"),
-        F.min("measured_at").alias("first_at"),
-        F.max("measured_at").alias("last_at"),
-        F.expr("min(struct(value, measured_at)) AS trough"),
-        F.expr("min(struct(-value AS depth, measured_at)) AS peak"),
-    )
-    extremes = {
-        "min_value": F.expr("trough.value"),
-        "min_at": F.expr("trough.measured_at"),
-        "max_value": F.expr("-peak.depth"),
-        "max_at": F.expr("peak.measured_at"),
-    }
-    return summary.withColumns(extremes).drop("trough", "peak")
-
-
-def sample(network: Network, size: int = 200, seed: int = 0) -> DataFrame:
-    """A uniform sample of up to ``size`` points per series, without replacement.
-
-    The points with the smallest hashes of ``id`` and ``seed`` are drawn, so order and partitioning do not matter. Spark
-    applies the limit within each task before the shuffle, so a hot series sends only its candidates.
+    Each sensor is tagged with its series' :func:`overview`. Points pick that up in a single join on the sensor, which has
+    no hot key however large a station or series is, and are shuffled by ``series_no`` rather than by names.
     """
-    points = series_points(network).select(*SERIES, "id", "measured_at", "value")
-    lottery = Window.partitionBy(*SERIES).orderBy(F.xxhash64(F.lit(seed), "id"), "id")
-    drawn = points.withColumn("ticket", F.row_number().over(lottery)).where(F.col("ticket") <= size)
-    drawn = drawn.withColumn("draw_no", F.row_number().over(Window.partitionBy(*SERIES).orderBy("id")))
-    sizes = series_overview(network).selectExpr(*SERIES, "n AS series_n")
-    return drawn.join(sizes, SERIES).select(*SERIES, "draw_no", "series_n", "id", "measured_at", "value")
+
+    def __init__(self, network: Network, picks: DataFrame | None = None):
+        sensors = named_sensors(network)
+        sensors = materialize(sensors if picks is None else sensors.join(picks.select(*SERIES).distinct(), SERIES, "left_semi"))
+        tagged = materialize(sensors.select(*SENSOR, *SERIES, "first_id").join(overview(sensors), SERIES))
+        n_sensors, n_points, largest = tagged.selectExpr("count(*)", "sum(IF(first_id = series_no, n, 0))", "max(n)").first()
+        tagged = join_side(tagged, n_sensors)
+
+        self.overview = tagged.where("first_id = series_no").drop(*SENSOR, "first_id")
+        self.points = finite_readings(network.measurements).join(tagged, SENSOR)
+        self._largest = largest or 0
+        self._limit = group_limit(tagged.sparkSession, n_points or 0)
+
+    def by_size(self, **added: Column) -> BySize:
+        """The points, with any ``added`` columns, split by the size of their series. That takes no further pass."""
+        points, is_large = self.points.withColumns(added), F.col("n") > self._limit
+        if self._largest <= self._limit:
+            return BySize(points, None)
+        return BySize(points.where(~is_large), points.where(is_large))
+
+    def by_size_of_cells(self, **cell: Column) -> BySize:
+        """The points split by the size of their series' ``cell``, where cells are so many that few if any are large."""
+        points, large = self.points.withColumns(cell), self.by_size(**cell).large
+        if large is None:
+            return BySize(points, None)
+        return split_by_size(points, large.select("series_no", *cell), self._limit)
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Put the two names in the place of ``series_no``."""
+        at = rows.columns.index("series_no")
+        names = self.overview.select("series_no", *SERIES)
+        return rows.join(names, "series_no").select(*rows.columns[:at], *SERIES, *rows.columns[at + 1 :])

@@ -3,20 +3,19 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stationflow.functions import wall_time
 from stationflow.operators import rollups
+from stationflow.operators.merge import Batch
 from stationflow.schema import FACT_KEY, SENSOR_DAY
-from stationflow.sources.scratch import materialize
-from stationflow.sources.table_folder import Parts, TableFolder, part_names
-from stationflow.toolkit.skew import join_side
+from stationflow.sources.periods import period_name, period_of
+from stationflow.sources.table_folder import Parts, TableFolder
 
 TABLE = "daily"
+_PERIOD = "month"
 
 
 def _store(folder: TableFolder, days: DataFrame, months: Collection[str] | None = None) -> None:
-    folder.commit({TABLE: Parts(days, wall_time.month_of("reading_date"), months)})
+    folder.commit({TABLE: Parts(days, period_of("reading_date", _PERIOD), months)})
 
 
 def build_daily_table(measurements: DataFrame, folder: TableFolder) -> DataFrame:
@@ -25,26 +24,23 @@ def build_daily_table(measurements: DataFrame, folder: TableFolder) -> DataFrame
     return folder.read(TABLE)
 
 
-def refresh_daily_table(measurements: DataFrame, loaded: DataFrame, folder: TableFolder) -> DataFrame:
-    """Redo the sensor days that a load touches and return each one's hours and mean before and after.
+def refresh_daily_table(measurements: DataFrame, batch: Batch, folder: TableFolder) -> DataFrame:
+    """Redo the sensor days that a batch of stamped readings touches, and return their hours and mean before and after.
 
-    ``loaded`` holds the load's stamped readings, one per fact key. ``measurements`` may be from before or after that load.
-    Days left without readings are removed, and months without a touched day are not rewritten.
+    ``measurements`` may be from before or after that batch was loaded. Days left without readings are removed, and months
+    without a touched day are not rewritten.
     """
 
-    def dated(facts: DataFrame) -> DataFrame:
-        return facts.select(*FACT_KEY, "granularity_minutes", "value", wall_time.date_of("measured_at").alias("reading_date"))
-
-    def figures(prefix: str) -> DataFrame:
-        return folder.read(TABLE, months).selectExpr(*SENSOR_DAY, f"n_hours AS {prefix}_hours", f"mean AS {prefix}_mean")
-
-    loaded = materialize(dated(loaded))
-    touched = join_side(materialize(loaded.select(*SENSOR_DAY).distinct()))
-    months = part_names(touched, wall_time.month_of("reading_date"))
-    surviving = dated(measurements).join(touched, SENSOR_DAY, "left_semi").join(loaded.hint("merge"), FACT_KEY, "left_anti")
-    untouched = folder.read(TABLE, months).join(touched, SENSOR_DAY, "left_anti")
-
-    before = figures("old")
-    _store(folder, untouched.unionByName(rollups.daily_rollup(surviving.unionByName(loaded))), months)
-    compared = touched.join(before, SENSOR_DAY, "left").join(figures("new"), SENSOR_DAY, "left")
-    return compared.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("old_hours", "new_hours")})
+    def figures(days: DataFrame, age: str) -> DataFrame:
+        return days.selectExpr(*SENSOR_DAY, f"n_hours AS {age}_hours", f"mean AS {age}_mean")
+
+    months = {period_name(date, _PERIOD) for date in batch.dates}
+    before = folder.read(TABLE, months)
+    surviving = batch.on_touched_days(measurements).join(batch.readings.hint("merge"), FACT_KEY, "left_anti")
+    redone = rollups.daily_rollup(surviving.unionByName(batch.readings, allowMissingColumns=True))
+    _store(folder, before.join(batch.days, SENSOR_DAY, "left_anti").unionByName(redone), months)
+    return (
+        batch.days.join(figures(before, "old"), SENSOR_DAY, "left")
+        .join(figures(folder.read(TABLE, months), "new"), SENSOR_DAY, "left")
+        .fillna(0, ["old_hours", "new_hours"])
+    )

@@ -1,12 +1,12 @@
 """The dashboard job: every figure that the dashboard shows, for all series at once."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.errors import MissingDataError
-from stationflow.operators import distributions, overview, series
+from stationflow.operators import distributions, overview, series, timelines
 from stationflow.schema import SERIES, Network
 from stationflow.sources.table_folder import TableFolder
 from stationflow.toolkit.parallel import run_together
@@ -21,14 +21,9 @@ def publish_dashboard(network: Network, output: str) -> TableFolder:
     spark = network.measurements.sparkSession
     if series.present_readings(network.measurements).isEmpty():
         raise MissingDataError("The measurements table holds no value, so there is nothing to show. Load reports first.")
-    points = series.series_points(network)
-    choices, line_points, histograms, boxed, described = run_together(
-        spark,
-        lambda: overview.selector_options(network),
-        lambda: series.time_series(points),
-        lambda: distributions.histogram(points),
-        lambda: distributions.boxed_points(points),
-        lambda: distributions.describe(points),
+    index, choices = run_together(spark, lambda: series.SeriesIndex(network), lambda: overview.selector_options(network))
+    points, box_plot, described = run_together(
+        spark, *[partial(panel, index) for panel in (timelines.time_series, distributions.weekday_box_plot, distributions.describe)]
     )
     panels = TableFolder(spark, output)
     panels.commit(
@@ -36,11 +31,11 @@ def publish_dashboard(network: Network, output: str) -> TableFolder:
             "totals": overview.network_kpis(network.measurements),
             "start_state": overview.observation_summary(network),
             "choices": choices,
-            "series": series.series_overview(network),
-            "points": line_points.sortWithinPartitions(*SERIES, "measured_at"),
-            "histograms": histograms,
-            "weekday_boxes": distributions.weekday_box(boxed),
-            "weekday_outliers": distributions.weekday_outliers(boxed),
+            "series": index.overview.drop("series_no"),
+            "points": points.sortWithinPartitions(*SERIES, "measured_at"),
+            "histograms": distributions.histogram(index),
+            "weekday_boxes": box_plot.boxes,
+            "weekday_outliers": box_plot.outliers,
             "statistics": distributions.stats_table(described),
         }
     )

@@ -73,6 +73,6 @@ def full_refresh(
 
 def reports_to_statistics(files: DataFrame, catalog_files: DataFrame) -> DataFrame:
     """Descriptive statistics of every series straight from raw reports, as a first load would give them."""
-    facts = materialize(reports.latest_readings(reports.parse_readings(files)))
+    facts = materialize(reports.latest_readings(reports.parse_readings(files)).withColumn("id", F.monotonically_increasing_id()))
     monitors = merge.label_monitors(merge.discover_monitors(facts), configuration.monitor_catalog(catalog_files))
-    return distributions.describe(series.series_points(Network(facts, merge.name_stations(facts), monitors)))
+    return distributions.describe(series.SeriesIndex(Network(facts, merge.name_stations(facts), monitors)))

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators import distributions, overview, series
+from stationflow.operators import distributions, overview, series, timelines
 from stationflow.plans import dashboard
 from stationflow.schema import SERIES
 from stationflow.sources.scratch import scratch_path
 from stationflow.sources.tables import Tables
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.series_points(Tables(spark, data_dir).network)
+def _index(spark: SparkSession, data_dir: str) -> series.SeriesIndex:
+    return series.SeriesIndex(Tables(spark, data_dir).network)
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def selector_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit on each series' axes."""
-    return series.series_overview(Tables(spark, data_dir).network).select(*SERIES, "unit")
+    return series.overview(series.named_sensors(Tables(spark, data_dir).network)).select(*SERIES, "unit")
 
 
 def series_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,22 +58,22 @@ def series_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line chart's points for every selected series."""
     tables = Tables(spark, data_dir)
-    return series.time_series(series.picked_points(tables["series_picks"], tables.network))
+    return timelines.time_series(series.SeriesIndex(tables.network, tables["series_picks"]))
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series in at most 200 buckets that keep its peaks."""
-    return series.downsample(Tables(spark, data_dir).network)
+    return timelines.downsample(_index(spark, data_dir))
 
 
 def series_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of up to 200 points per series."""
-    return series.sample(Tables(spark, data_dir).network)
+    return timelines.sample(_index(spark, data_dir))
 
 
 def series_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of every series."""
-    return distributions.describe(_points(spark, data_dir))
+    return distributions.describe(_index(spark, data_dir))
 
 
 def series_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,22 +83,22 @@ def series_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of every series."""
-    return distributions.histogram(_points(spark, data_dir))
+    return distributions.histogram(_index(spark, data_dir))
 
 
 def weekday_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of every series by weekday."""
-    return distributions.weekday_box(distributions.boxed_points(_points(spark, data_dir)))
+    return distributions.weekday_box_plot(_index(spark, data_dir)).boxes
 
 
 def weekday_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points beyond the whiskers of those boxes."""
-    return distributions.weekday_outliers(distributions.boxed_points(_points(spark, data_dir)))
+    return distributions.weekday_box_plot(_index(spark, data_dir)).outliers
 
 
 def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical week of every series."""
-    return distributions.weekly_profile(_points(spark, data_dir))
+    return distributions.weekly_profile(_index(spark, data_dir))
 
 
 def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

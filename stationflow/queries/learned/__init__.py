@@ -8,7 +8,7 @@ from stationflow.models import calibration, daily_cycles, faults, outlook, virtu
 from stationflow.operators import configuration, hourly
 from stationflow.queries import HOLDOUT_START
 from stationflow.schema import READING_KEY
-from stationflow.sources.scratch import scratch_path
+from stationflow.sources.scratch import materialize, scratch_path
 from stationflow.sources.table_folder import TableFolder
 from stationflow.sources.tables import Tables
 
@@ -28,14 +28,14 @@ def _fine_particles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of fine particles 24 hours ahead on the held-out days, beside what was then measured."""
-    readings, model = _fine_particles(spark, data_dir), _new_model(spark)
+    readings, model = materialize(_fine_particles(spark, data_dir)), _new_model(spark)
     outlook.train_forecast(readings, HOLDOUT_START, model)
     return outlook.forecast(readings, model, HOLDOUT_START).where("actual IS NOT NULL")
 
 
 def limit_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of high fine particles six hours ahead on the held-out days, beside what then happened."""
-    readings, model = _fine_particles(spark, data_dir), _new_model(spark)
+    readings, model = materialize(_fine_particles(spark, data_dir)), _new_model(spark)
     outlook.train_warning(readings, HOLDOUT_START, model)
     return outlook.warn(readings, model, HOLDOUT_START).where("exceeded IS NOT NULL")
 

@@ -55,7 +55,7 @@ def load_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the reports would change in the stored facts."""
     tables = Tables(spark, data_dir)
     latest = reports.latest_readings(reports.parse_readings(tables.reports))
-    return merge.change_log(tables["measurements"], reports.stamp(latest))
+    return merge.change_log(tables["measurements"], merge.Batch(reports.stamp(latest)))
 
 
 def warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,21 @@
+"""The calendar periods by which tables are stored in parts. A period is named by its first day; weeks start on Monday."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stationflow.functions import ColumnOrName, wall_time
+
+PERIODS = ("month", "week", "day")
+
+
+def period_of(time: ColumnOrName, period: str) -> Column:
+    """The period in which each time or date falls."""
+    return wall_time.date_of(time) if period == "day" else F.trunc(wall_time.date_of(time), period)
+
+
+def period_name(day: date, period: str) -> str:
+    """What :func:`period_of` gives for one date, as text."""
+    days_in = {"month": day.day - 1, "week": day.weekday(), "day": 0}[period]
+    return str(day - timedelta(days=days_in))

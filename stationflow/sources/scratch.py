@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.errors import SetupError
-from stationflow.sources.filesystem import SharedPath
+from stationflow.sources.filesystem import PARQUET_OPTIONS, SharedPath
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,5 +37,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and read it back, which cuts its lineage and tells the planner its true size."""
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
-    frame.write.parquet(path)
+    frame.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stationflow.errors import MissingDataError, WriteConflictError
-from stationflow.sources.filesystem import SharedPath
+from stationflow.sources.filesystem import PARQUET_OPTIONS, SharedPath
 from stationflow.toolkit.parallel import run_together
 
 _PART = "part"
@@ -40,11 +40,6 @@ class Parts:
     replaces: Collection[str] | None = None
 
 
-def part_names(rows: DataFrame, part: Column) -> list[str]:
-    """The parts that the rows fall in. ``part`` must have few values, as a calendar period has."""
-    return sorted(str(row[0]) for row in rows.select(part).distinct().collect())
-
-
 class TableFolder:
     """The tables under ``root`` as they were when it was opened or last committed to. One writer at a time."""
 
@@ -102,9 +97,9 @@ class TableFolder:
         relative = f"{name}/{subfolder}"
         path = f"{self.root}/{relative}"
         if isinstance(content, DataFrame):
-            content.write.parquet(path)
+            content.write.options(**PARQUET_OPTIONS).parquet(path)
             return {"schema": content.schema.jsonValue(), "parts": {"": relative}}
-        content.rows.withColumn(_PART, content.part).write.partitionBy(_PART).parquet(path)
+        content.rows.withColumn(_PART, content.part).write.options(**PARQUET_OPTIONS).partitionBy(_PART).parquet(path)
         parts = {}
         if content.replaces is not None and name in self:
             parts = {part: kept for part, kept in self._tables[name]["parts"].items() if part not in content.replaces}

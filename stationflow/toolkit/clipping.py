@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from stationflow.functions.numbers import TOLERANCE
 from stationflow.sources.scratch import materialize
 from stationflow.toolkit.histories import each_list
-from stationflow.toolkit.skew import join_side, join_unpinned, split_by_size
+from stationflow.toolkit.skew import BySize, join_side, join_unpinned
 
 _OUTCOME = pa.struct(
     [
@@ -27,16 +27,16 @@ _OUTCOME = pa.struct(
 )
 
 
-def sigma_clip(rows: DataFrame, keys: Sequence[str], deviations: float, census: DataFrame | None = None) -> DataFrame:
+def sigma_clip(groups: BySize, keys: Sequence[str], deviations: float) -> DataFrame:
     """Per group: how many values were kept and after how many passes, and their mean, population deviation and range.
 
-    A group that is checked to be small takes all its passes in one task. Larger ones take them together as Spark jobs.
+    A small group takes all its passes in one task. The large ones take them together, as Spark jobs.
     """
     if deviations < 1:
         raise ValueError("with less than one deviation, clipping can discard every value")
-    small, large = split_by_size(rows.select(*keys, "value"), rows.select(*keys) if census is None else census)
-    clipped = _clip_in_tasks(small, keys, deviations)
-    return clipped if large is None else clipped.unionByName(_clip_across_tasks(large, keys, deviations))
+    return groups.process(
+        lambda small: _clip_in_tasks(small, keys, deviations), lambda large: _clip_across_tasks(large, keys, deviations)
+    )
 
 
 def _clip_in_tasks(rows: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:

@@ -7,15 +7,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SLOTS_PER_CHUNK = 16
+
 
 def pack_histories(rows: DataFrame, keys: Sequence[str], slot: Column) -> DataFrame:
     """Per key: its ascending ``slots`` (numbered hours or days) and the ``means`` of ``value`` in them.
 
-    Rows are averaged per slot first, so a history is bounded by the calendar however many rows its key has.
+    Rows are averaged per slot first, so a history is bounded by the calendar however many rows its key has. Adjacent
+    slots share a row on the way, which keeps the shuffle small even when each slot has a single value.
     """
-    cells = rows.groupBy(*keys, slot.alias("slot")).agg(F.avg("value").alias("mean"))
-    packed = cells.repartition(*keys).groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(slot, mean))) AS cells"))
-    return packed.selectExpr(*keys, "cells.slot AS slots", "cells.mean AS means")
+    side_by_side = ", ".join(f"avg(IF(place = {place}, value, NULL))" for place in range(_SLOTS_PER_CHUNK))
+    cells = "flatten(transform(chunks, c -> transform(c.means, (mean, place) -> struct(c.start + place AS slot, mean))))"
+    return (
+        rows.withColumns({"slot": slot, "place": F.pmod(slot, F.lit(_SLOTS_PER_CHUNK))})
+        .groupBy(*keys, F.expr("slot - place AS start"))
+        .agg(F.expr(f"array({side_by_side}) AS means"))
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(struct(start, means))) AS chunks"))
+        .selectExpr(*keys, f"filter({cells}, cell -> cell.mean IS NOT NULL) AS cells")
+        .selectExpr(*keys, "cells.slot AS slots", "cells.mean AS means")
+    )
 
 
 def flat(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

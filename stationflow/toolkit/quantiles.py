@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stationflow.sources.scratch import materialize
 from stationflow.toolkit.ranking import sum_before
-from stationflow.toolkit.skew import split_by_size
+from stationflow.toolkit.skew import BySize, split_by_size
 
 # A quantile rule maps a group's size to a zero-based position among its ascending values. A fractional position is
 # interpolated linearly.
@@ -41,17 +41,15 @@ def midpoint(p: float) -> Position:
 MEDIAN = interpolated(0.5)
 
 
-def describe(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Position], census: DataFrame | None = None
-) -> DataFrame:
+def describe(rows: DataFrame | BySize, keys: Sequence[str], quantiles: Mapping[str, Position]) -> DataFrame:
     """Per group: ``n``, ``mean``, sample ``std``, ``min_value``, ``max_value`` and the named quantiles of ``value``.
 
-    Values must be finite and keys not null. ``census`` may offer a cheaper bound on group sizes; see
-    :func:`~stationflow.toolkit.skew.split_by_size`.
+    Values must be finite and keys not null. Rows that are already split by size save a counting pass.
     """
-    small, large = split_by_size(rows.select(*keys, "value"), rows.select(*keys) if census is None else census)
-    described = _describe_sorted(small, keys, quantiles)
-    return described if large is None else described.unionByName(_describe_banded(large, keys, quantiles))
+    groups = rows if isinstance(rows, BySize) else split_by_size(rows, rows.select(*keys))
+    return groups.process(
+        lambda small: _describe_sorted(small, keys, quantiles), lambda large: _describe_banded(large, keys, quantiles)
+    )
 
 
 def _read_off(quantiles: Mapping[str, Position], n: Column, value_at: Callable[[Column], Column]) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import wall_time
 from stationflow.sources.scratch import materialize
-from stationflow.toolkit.skew import attach, split_by_size
+from stationflow.toolkit.skew import BySize, attach
 
 _ID_BLOCKS = 16_384
 
@@ -59,19 +59,17 @@ def number_in_order(rows: DataFrame, name: str, keys: Sequence[str], order: Sequ
     return _numbered(blocked.withColumn("weight", F.lit(1)), name, keys, order)
 
 
-def _rank_by_instant(rows: DataFrame, name: str, keys: Sequence[str], time: str) -> DataFrame:
-    instants = rows.groupBy(*keys, time).agg(F.count("*").alias("weight"))
-    ranks = _numbered(instants.withColumn("block", wall_time.date_of(time)), name, keys, [time])
-    return attach(rows, ranks, [*keys, time])
+def rank_by_instant(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add 1 plus the number of rows with an earlier ``measured_at`` in the group, or in the whole table without ``keys``.
 
+    Only the counts per instant are ordered, never the rows.
+    """
+    instant = [*keys, "measured_at"]
+    counts = rows.groupBy(*instant).agg(F.count("*").alias("weight")).withColumn("block", wall_time.date_of("measured_at"))
+    return attach(rows, _numbered(counts, name, keys, ["measured_at"]), instant)
 
-def rank_in_time(rows: DataFrame, name: str, keys: Sequence[str] = (), time: str = "measured_at") -> DataFrame:
-    """Add 1 plus the number of earlier rows in the group, or in the whole table without ``keys``.
 
-    Large groups are ranked through their counts per instant, so their rows are never sorted.
-    """
-    if not keys:
-        return _rank_by_instant(rows, name, keys, time)
-    small, large = split_by_size(rows, rows.select(*keys))
-    ranked = small.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(time)).cast("bigint"))
-    return ranked if large is None else ranked.unionByName(_rank_by_instant(large, name, keys, time))
+def rank_in_time(groups: BySize, name: str, keys: Sequence[str]) -> DataFrame:
+    """The same rank as :func:`rank_by_instant`, by a plain window for the groups that are small."""
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy("measured_at")).cast("bigint")
+    return groups.process(lambda small: small.withColumn(name, rank), lambda large: rank_by_instant(large, name, keys))

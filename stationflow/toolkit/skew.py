@@ -1,8 +1,9 @@
 """Size checks that decide how a group is processed and how a join is run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.sources.scratch import materialize
@@ -11,20 +12,44 @@ from stationflow.sources.scratch import materialize
 # that may be broadcast.
 MAX_GROUP_ROWS = "spark.stationflow.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.stationflow.maxBroadcastRows"
-_DEFAULTS = {MAX_GROUP_ROWS: 250_000, MAX_BROADCAST_ROWS: 1_000_000}
+_DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_BROADCAST_ROWS: 1_000_000}
 
+# A task is through this many rows sooner than they could be split.
+_TRIVIAL_ROWS = 20_000
 
-def _limit(frame: DataFrame, setting: str) -> int:
-    return int(frame.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
+
+class BySize(NamedTuple):
+    """Rows of the groups that one task can take, and those of the others, which are None if there are none."""
+
+    small: DataFrame
+    large: DataFrame | None
+
+    def process(
+        self, in_one_task: Callable[[DataFrame], DataFrame], across_tasks: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Apply two ways of computing the same thing, each to the groups that it suits."""
+        result = in_one_task(self.small)
+        return result if self.large is None else result.unionByName(across_tasks(self.large))
+
+
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
+def group_limit(spark: SparkSession, total_rows: int) -> int:
+    """The size above which a group is split: when it could strain a task's memory or outlast a core's fair share."""
+    fair_share = total_rows // spark.sparkContext.defaultParallelism
+    return min(max(fair_share, _TRIVIAL_ROWS), _setting(spark, MAX_GROUP_ROWS))
 
 
 def join_side(stored: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Let a written table be broadcast only if both its rows and its bytes are few; otherwise it is shuffled.
 
     Spark checks the bytes on disk by itself, but sensor tables compress a hundredfold, so the rows are checked too.
+    A known upper bound in ``n_rows`` saves counting them.
     """
     n_rows = stored.count() if n_rows is None else n_rows
-    return stored if n_rows <= _limit(stored, MAX_BROADCAST_ROWS) else stored.hint("merge")
+    return stored if n_rows <= _setting(stored.sparkSession, MAX_BROADCAST_ROWS) else stored.hint("merge")
 
 
 def join_unpinned(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,17 +67,17 @@ def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str
     return join_unpinned(rows, join_side(materialize(per_group)), keys, how)
 
 
-def split_by_size(rows: DataFrame, census: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of groups that fit in one task from those of the others, which are None if there are none.
+def split_by_size(rows: DataFrame, census: DataFrame, limit: int | None = None) -> BySize:
+    """Count the groups and separate the rows by ``limit``, which defaults to :func:`group_limit`.
 
-    The columns of ``census`` define the groups, and it has at least as many rows per group as ``rows``. Usually it is
-    ``rows.select(keys)``; fewer keys or an earlier step give a cheaper bound. Keys must not be null.
+    The columns of ``census`` define the groups, and must not be null. Usually it is ``rows.select(keys)``, but anything
+    cheaper will do that has at least as many rows for every group that may be large.
     """
     keys = census.columns
-    oversized = census.groupBy(*keys).count().where(F.col("count") > _limit(rows, MAX_GROUP_ROWS))
-    oversized = materialize(oversized.select(*keys))
-    n_oversized = oversized.count()
-    if n_oversized == 0:
-        return rows, None
-    oversized = join_side(oversized, n_oversized)
-    return join_unpinned(rows, oversized, keys, "left_anti"), join_unpinned(rows, oversized, keys, "left_semi")
+    sizes = census.groupBy(*keys).count()
+    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    limit = limit or group_limit(rows.sparkSession, total)
+    if largest <= limit:
+        return BySize(rows, None)
+    oversized = join_side(materialize(sizes.where(F.col("count") > limit).select(*keys)), n_rows=total // limit)
+    return BySize(join_unpinned(rows, oversized, keys, "left_anti"), join_unpinned(rows, oversized, keys, "left_semi"))

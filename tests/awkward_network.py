@@ -22,10 +22,11 @@ _LABELS = {
     8: ["SO2"],
     -9: ["PM2.5"],
 }
+_GAINS = {"S_1_9": 0.5, "S_1_10": 2}
 _CELLS = [1.5, "2.5", " 7. ", "+.5", "1e2", -3, 0, None, "", "-", "----", "N/A", "NaN", "n/a", "17,4", "3d", True, [4], {"a": 1}]
 
 
-def _value(draw: random.Random, label: str | None, hour: int) -> float | None:
+def _value(draw: random.Random, label: str | None, hour: int, gain: float) -> float | None:
     if draw.random() < 0.06:
         return draw.choice([None, None, math.nan, math.inf, -math.inf, -999.0, 0.0, 400.0])
     if label == "Wind Direction":
@@ -33,7 +34,7 @@ def _value(draw: random.Random, label: str | None, hour: int) -> float | None:
     if label in ("Pump Flow", "Rain") or 60 <= hour % 150 < 70:
         return 0.0 if label == "Rain" else 16.5
     level = 1.0 if label == "Wind Speed" else 30 + 25 * math.sin(hour / 40)
-    return round(level * draw.uniform(0.3, 1.5), 3)
+    return round(gain * level * draw.uniform(0.3, 1.5), 3)
 
 
 def _readings(draw: random.Random) -> list[tuple]:
@@ -42,7 +43,11 @@ def _readings(draw: random.Random) -> list[tuple]:
         hours = [hour for hour in range(_HOURS) if not 100 + 9 * station_id <= hour < 110 + 20 * station_id]
         for number, label in enumerate(labels, start=8):
             code = f"S_{station_id}_{number}"
-            readings += [(station_id, code, at_hour(h, _START), _value(draw, label, h)) for h in hours if draw.random() < 0.95]
+            # Side-by-side sensors differ in gain, or a calibration would have nothing to correct.
+            gain = _GAINS.get(code, 1)
+            for hour in hours:
+                if draw.random() < 0.95:
+                    readings.append((station_id, code, at_hour(hour, _START), _value(draw, label, hour, gain)))
     return readings + [
         (1, "S_1_8", at_hour(3, _START), 80.0, "Peak", 60),
         (1, "S_1_8", at_hour(3, _START), 81.0, "average", 60),

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from stationflow.errors import MissingDataError
-from stationflow.operators import distributions, overview, series
+from stationflow.operators import distributions, overview, series, timelines
 from stationflow.plans import dashboard
 from stationflow.sources.table_folder import TableFolder
 from tests.building import at_hour, facts, frame, hourly, network, rows_of
@@ -20,14 +20,14 @@ def _one_station(spark, values: dict[str, list]):
 
 @pytest.mark.parametrize("session", ["spark", "cramped_spark"])
 def test_the_table_and_the_box_follow_their_own_quartile_rules(request, session):
-    points = series.series_points(_one_station(request.getfixturevalue(session), VALUES))
-    assert rows_of(distributions.describe(points), "monitor_name", "mean", "round(std, 6)", "q25", "median", "q75") == [
+    index = series.SeriesIndex(_one_station(request.getfixturevalue(session), VALUES))
+    assert rows_of(distributions.describe(index), "monitor_name", "mean", "round(std, 6)", "q25", "median", "q75") == [
         ("a", 5, None, 5, 5, 5),
         ("b", 2, 1, 2, 2, 3),
         ("c", 2.5, 1.290994, 2, 2.5, 3),
         ("d", 16, 34, 3, 4.5, 6),
     ]
-    boxes = distributions.weekday_box(distributions.boxed_points(points))
+    boxes = distributions.weekday_box_plot(index).boxes
     assert rows_of(boxes, "monitor_name", "weekday_name", "q1", "q3", "whisker_low", "whisker_high", "n_outliers") == [
         ("a", "Lunes", 5, 5, 5, 5, 0),
         ("b", "Lunes", 1.25, 2.75, 1, 3, 0),
@@ -37,8 +37,8 @@ def test_the_table_and_the_box_follow_their_own_quartile_rules(request, session)
 
 
 def test_the_maximum_falls_in_the_last_bin_and_a_constant_series_in_the_first(spark):
-    points = series.series_points(_one_station(spark, {"a": [0, 1, 15, 30], "b": [7, 7]}))
-    bins = rows_of(distributions.histogram(points), "monitor_name", "bin_no", "n")
+    index = series.SeriesIndex(_one_station(spark, {"a": [0, 1, 15, 30], "b": [7, 7]}))
+    bins = rows_of(distributions.histogram(index), "monitor_name", "bin_no", "n")
     assert bins == [("a", 0, 1), ("a", 1, 1), ("a", 15, 1), ("a", 29, 1), ("b", 0, 2)]
 
 
@@ -55,12 +55,12 @@ def test_observations_are_delivered_in_time_order(spark):
 
 def test_a_sample_is_even_and_depends_only_on_the_seed(spark):
     tables = _one_station(spark, {f"m{n}": range(1000) for n in range(10)})
-    drawn = rows_of(series.sample(tables), "id", "value")
+    drawn = rows_of(timelines.sample(series.SeriesIndex(tables)), "id", "value")
     shuffled = tables._replace(measurements=tables.measurements.repartition(5, "value"))
 
     assert len(drawn) == 2000 and 0.45 < sum(value < 500 for _, value in drawn) / 2000 < 0.55
-    assert rows_of(series.sample(shuffled), "id", "value") == drawn
-    assert rows_of(series.sample(tables, seed=1), "id", "value") != drawn
+    assert rows_of(timelines.sample(series.SeriesIndex(shuffled)), "id", "value") == drawn
+    assert rows_of(timelines.sample(series.SeriesIndex(tables), seed=1), "id", "value") != drawn
 
 
 def test_publishing_again_replaces_every_panel(spark, tmp_path):

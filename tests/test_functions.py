@@ -46,10 +46,10 @@ def test_hour_numbers_ignore_daylight_saving_and_work_before_1970(check):
     check(wall_time.month_of, {datetime(2024, 3, 1): date(2024, 3, 1)}, "TIMESTAMP_NTZ")
 
 
-def test_a_microsecond_past_is_not_on_the_hour(check):
-    hour = datetime(1969, 3, 10, 2)
-    off = dict.fromkeys([hour.replace(microsecond=1), hour.replace(second=1), hour.replace(minute=15)], False)
-    check(wall_time.is_on_the_hour, {hour: True, **off}, "TIMESTAMP_NTZ")
+def test_even_a_microsecond_is_cut_from_the_hour(check):
+    hours = [datetime(1969, 3, 10, 2), datetime(2024, 3, 10, 2)]
+    pasts = [{}, {"microsecond": 1}, {"second": 1}, {"minute": 59}]
+    check(wall_time.start_of_hour, {hour.replace(**past): hour for hour in hours for past in pasts}, "TIMESTAMP_NTZ")
 
 
 def test_only_finite_decimal_numbers_are_read(check):
