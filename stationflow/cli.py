@@ -34,6 +34,7 @@ _OPTIONS = {
     "--reports": {"metavar": "FOLDER", "help": "the folder of report files"},
     "--warehouse": {"metavar": "FOLDER", "help": "the warehouse"},
     "--period": {"choices": PERIODS, "default": "month", "help": "how a new warehouse splits its facts"},
+    "--full-names": {"action": "store_true", "help": "a new warehouse stores whole station names, not first words"},
     "--report-type": {"help": "what the reports hold; by default that of the settings, or Average"},
     "--granularity-minutes": {"type": int, "help": "the reports' time step; by default that of the settings, or 60"},
     "--loaded-at": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "the load time; by default now"},
@@ -66,9 +67,13 @@ def _download_inputs(spark: SparkSession, options: Namespace) -> dict:
     return {"runs": runs, "roster_files": rosters, "transport": _transport(spark, options, runs)}
 
 
+def _writable_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, period=options.period, full_names=options.full_names)
+
+
 def _load_inputs(spark: SparkSession, options: Namespace) -> dict:
     catalogs = documents.read_documents(spark, options.catalog, "catalog_id", optional=True)
-    return {"catalog_files": catalogs, "warehouse": Warehouse(spark, options.warehouse, period=options.period)}
+    return {"catalog_files": catalogs, "warehouse": _writable_warehouse(spark, options)}
 
 
 def _stamp(spark: SparkSession, options: Namespace) -> dict:
@@ -100,6 +105,7 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     """Load only the reports that are new since the last time."""
     inputs = _load_inputs(spark, options) | _stamp(spark, options)
     files = report_folder.stream_reports(spark, options.reports)
+    inputs["warehouse"].create()
     from_reports.start_incremental_load(files, interval=options.interval, **inputs).awaitTermination()
 
 
@@ -118,7 +124,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> int:
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Make existing Parquet tables the warehouse's content, after checking their keys."""
-    warehouse = Warehouse(spark, options.warehouse, period=options.period)
+    warehouse = _writable_warehouse(spark, options)
     warehouse.take_in(Tables(spark, options.tables).network)
     _show(integrity.control_totals(warehouse.read()).orderBy("month_start", ascending=False))
 
@@ -147,20 +153,21 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
 
 
 _FETCHING = ["--service-url", "--connections", "--replies"]
-_STAMPING = ["--catalog", "--period", "--settings", "--report-type", "--granularity-minutes"]
+_LAYOUT = ["--period", "--full-names"]
+_LOADING = [*_LAYOUT, "--catalog", "--settings", "--report-type", "--granularity-minutes"]
 
 # Each command with the options that it needs and those that it also takes.
 _COMMANDS = {
     "download": (_download, ["--settings", "--roster", "--output"], _FETCHING),
-    "load": (_load, ["--reports", "--warehouse"], [*_STAMPING, "--loaded-at"]),
-    "watch": (_watch, ["--reports", "--warehouse"], [*_STAMPING, "--interval"]),
+    "load": (_load, ["--reports", "--warehouse"], [*_LOADING, "--loaded-at"]),
+    "watch": (_watch, ["--reports", "--warehouse"], [*_LOADING, "--interval"]),
     "dashboard": (_dashboard, ["--warehouse", "--output"], []),
     "refresh": (
         _refresh,
         ["--settings", "--roster", "--warehouse", "--output"],
-        [*_FETCHING, "--catalog", "--period", "--loaded-at"],
+        [*_FETCHING, *_LAYOUT, "--catalog", "--loaded-at"],
     ),
-    "import": (_import, ["--tables", "--warehouse"], ["--period"]),
+    "import": (_import, ["--tables", "--warehouse"], _LAYOUT),
     "series": (_series, ["--warehouse", "--station", "--monitor"], []),
     "query": (_query, ["--tables"], ["name", "--output"]),
     "unused": (_unused, [], ["folder"]),

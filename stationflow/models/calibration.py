@@ -1,11 +1,11 @@
 """Corrections that bring cheap fine-particle sensors in line with the consensus of those beside them.
 
-Optical sensors differ in gain and offset, and read high in damp air because particles swell. So each sensor's response to
-the consensus is fitted as a straight line whose slope depends on the station's humidity, and the correction inverts it.
-Regressing the consensus on the sensor would take the sensor's noise for a low gain and flatten every later peak.
+Optical sensors differ in gain and offset, and read high in damp air because particles swell. So each sensor's response
+to the consensus is fitted as a straight line whose slope depends on the station's humidity, and the correction inverts
+it. Regressing the consensus on the sensor would take the sensor's noise for a low gain and flatten every later peak.
 
-Inverting a low gain also amplifies noise, so a correction is applied at the ``strength`` that did best in training. None
-at all is among the choices.
+Inverting a low gain also amplifies noise, so a correction is applied at the ``strength`` that did best in training.
+None at all is among the choices.
 """
 
 from datetime import datetime
@@ -19,7 +19,7 @@ from stationflow.operators import hourly, sensor_checks
 from stationflow.schema import SENSOR
 from stationflow.sources.scratch import materialize
 from stationflow.sources.table_folder import TableFolder
-from stationflow.toolkit.skew import join_side
+from stationflow.toolkit.skew import join_side, join_unpinned
 
 _HUMIDITY = "Humidity"
 # Percent. An hour without a humidity reading is corrected as if it had this one.
@@ -32,7 +32,8 @@ _STRENGTHS = [0, 0.2, 0.4, 0.6, 0.8, 1]
 def with_humidity(readings: DataFrame, measurements: DataFrame, monitors: DataFrame) -> DataFrame:
     """Add ``dampness``, the station's humidity in that hour above the ordinary, as a fraction."""
     levels = hourly.station_levels(hourly.concentrations(measurements, monitors, [_HUMIDITY]).where("value <= 100"))
-    joined = readings.join(levels.selectExpr("station_id", "hour", "value AS humidity"), ["station_id", "hour"], "left")
+    station_hour = ["station_id", "hour"]
+    joined = join_unpinned(readings, levels.selectExpr(*station_hour, "value AS humidity"), station_hour, "left")
     return joined.withColumn("dampness", F.expr(f"coalesce(humidity - {_ORDINARY_HUMIDITY}, 0) / 100"))
 
 
@@ -53,7 +54,7 @@ def train(readings: DataFrame, until: datetime, model: TableFolder, min_readings
     responses = linear.fit_per_group(hours, SENSOR, ["consensus", "damp_consensus"], F.col("value")).selectExpr(
         *SENSOR, "intercept AS offset", "weight_consensus AS gain", "weight_damp_consensus AS damp_gain"
     )
-    trials = [f"struct(avg(abs({_corrected(strength)} - consensus)), {strength}D AS strength)" for strength in _STRENGTHS]
+    trials = [f"struct(avg(abs({_corrected(tried)} - consensus)), {tried}D AS strength)" for tried in _STRENGTHS]
     corrections = (
         hours.join(responses, SENSOR)
         .groupBy(*responses.columns)

@@ -12,7 +12,7 @@ from stationflow.toolkit.neighbours import nearest_neighbours
 
 
 def profiles(readings: DataFrame) -> DataFrame:
-    """Per sensor, its 24 mean readings by hour of the day over their average. None if an hour is missing or all are 0."""
+    """Each sensor's 24 mean readings by hour of the day over their average, unless an hour is missing or all are 0."""
     by_hour = ", ".join(f"avg(IF(hour_of_day = {hour}, value, NULL))" for hour in range(24))
     return (
         readings.withColumn("hour_of_day", F.hour("measured_at"))
@@ -25,7 +25,7 @@ def profiles(readings: DataFrame) -> DataFrame:
 
 
 def site_types(readings: DataFrame, model: TableFolder, n_types: int = 4) -> DataFrame:
-    """Cluster the profiles and save the ``centres``. Gives each sensor's ``cluster_no`` and ``distance`` to its centre."""
+    """Cluster the profiles and save the ``centres``. Gives each sensor's ``cluster_no`` and its ``distance``."""
     clustering = k_means(materialize(profiles(readings)), "profile", n_types)
     centres = {
         "cluster_no": pa.array(range(len(clustering.centres)), pa.int32()),
@@ -36,6 +36,6 @@ def site_types(readings: DataFrame, model: TableFolder, n_types: int = 4) -> Dat
 
 
 def similar_sensors(readings: DataFrame, count: int = 5) -> DataFrame:
-    """For each sensor, those at other stations with the nearest profiles. The search is approximate, the distances exact."""
+    """For each sensor, those at other stations with the nearest profiles. Only the search is approximate."""
     vectors = profiles(readings).selectExpr("station_id AS owner", "monitor_code AS name", "profile AS vector")
     return nearest_neighbours(vectors, count).toDF(*SENSOR, "place", "other_station_id", "other_code", "distance")

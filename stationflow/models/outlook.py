@@ -103,7 +103,9 @@ def forecast(readings: DataFrame, model: TableFolder, since: datetime) -> DataFr
     )
 
 
-def train_warning(readings: DataFrame, until: datetime, model: TableFolder, lead_hours: int = 6, limit: float = 35) -> None:
+def train_warning(
+    readings: DataFrame, until: datetime, model: TableFolder, lead_hours: int = 6, limit: float = 35
+) -> None:
     """Learn from non-negative hourly readings before ``until`` when one above ``limit`` will follow, and save it."""
     usual, examples = _examples(readings, until, lead_hours)
     weights = linear.fit_logistic(examples, ["log_value", *_CHANGE_FEATURES], F.col("later_value") > limit)

@@ -31,10 +31,12 @@ def _levels(measurements: DataFrame, monitors: DataFrame) -> DataFrame:
 
 
 def _station_norms(levels: DataFrame) -> DataFrame:
-    """Per station with fine-particle levels: their median as ``baseline``, and each instrument's mean log level beside them."""
+    """Over each station's hours with fine particles: their median as ``baseline``, and each instrument's mean log."""
     measured = levels.where("pm25 IS NOT NULL")
-    means = measured.groupBy("station_id").agg(*[F.expr(f"avg(log1p({name})) AS {name}_norm") for name in ["pm25", *_INPUTS]])
-    medians = quantiles.describe(measured.withColumnRenamed("pm25", "value"), ["station_id"], {"baseline": quantiles.MEDIAN})
+    norms = [F.avg(F.log1p(name)).alias(f"{name}_norm") for name in ["pm25", *_INPUTS]]
+    means = measured.groupBy("station_id").agg(*norms)
+    fine = measured.selectExpr("station_id", "pm25 AS value")
+    medians = quantiles.describe(fine, ["station_id"], {"baseline": quantiles.MEDIAN})
     return materialize(means.join(medians.select("station_id", "baseline"), "station_id"))
 
 
@@ -43,7 +45,8 @@ def _with_features(levels: DataFrame, norms: DataFrame) -> DataFrame:
     adjacent = F.greatest(*[F.max("pm10").over(by_hour.rangeBetween(step, step)) for step in (-1, 1)])
     steadied = F.when(F.col("pm10") > _GLITCH_FACTOR * (adjacent + 1), adjacent).otherwise(F.col("pm10"))
     departures = [f"coalesce(log1p({name}) - {name}_norm, 0) AS {name}_departure" for name in _INPUTS]
-    return hours.withColumn("pm10", steadied).where("own").join(join_side(norms), "station_id").selectExpr("*", *departures)
+    steady_hours = hours.withColumn("pm10", steadied).where("own")
+    return steady_hours.join(join_side(norms), "station_id").selectExpr("*", *departures)
 
 
 def train(measurements: DataFrame, monitors: DataFrame, until: datetime, model: TableFolder) -> None:
@@ -56,7 +59,7 @@ def train(measurements: DataFrame, monitors: DataFrame, until: datetime, model:
 
 
 def estimate(measurements: DataFrame, monitors: DataFrame, model: TableFolder, since: datetime) -> DataFrame:
-    """An ``estimate`` for each hour from ``since`` on with a coarse-particle level, at the stations that the model knows.
+    """An ``estimate`` for each hour from ``since`` on that has a coarse-particle level, at stations the model knows.
 
     ``actual``, the measured level if any, is there for comparison and never enters the estimate.
     """

@@ -14,7 +14,7 @@ _STATION_KEY = r"\A(?:0|[1-9][0-9]{0,17})\z"
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
-    """The rosters or catalogues that give nothing because their ``body`` is not one JSON object, with the ``reason``."""
+    """The rosters or catalogues whose ``body`` is not one JSON object and so gives nothing, with the ``reason``."""
     reason = (
         F.when(F.isnull("body"), "no_body")
         .when(json_text.array_document("body").isNotNull(), "not_an_object")
@@ -55,7 +55,8 @@ def monitor_catalog(catalog_files: DataFrame) -> DataFrame:
         catalog_files.select("catalog_id", F.posexplode(stations).alias("station_pos", "station_key", "station"))
         .select("catalog_id", "station_pos", F.posexplode(codes).alias("code_pos", "code", "listing"))
         .where(json_text.is_object(F.col("listing")))
-        .withColumns({"monitor_code": json_text.as_text(F.col("code")), "listing": json_text.as_object(F.col("listing"))})
+        .withColumn("monitor_code", json_text.as_text(F.col("code")))
+        .withColumn("listing", json_text.as_object(F.col("listing")))
         .withColumns({"monitor_name": field("label", F.col("monitor_code")), "unit": field("unit", F.lit(""))})
     )
     last = F.max(F.struct("catalog_id", "station_pos", "code_pos", "monitor_name", "unit")).alias("last")

@@ -32,7 +32,8 @@ _WHISKER_REACH = f"1.5D * (q3 - q1) + {numbers.TOLERANCE}"
 def describe(index: SeriesIndex) -> DataFrame:
     """Count, mean, sample deviation, extremes, median and quartiles. The quartiles are measured values."""
     wanted = {"q25": quantiles.nearest(0.25), "median": quantiles.MEDIAN, "q75": quantiles.nearest(0.75)}
-    return index.named(quantiles.describe(index.by_size(), ["series_no"], wanted).select("series_no", *STATISTIC_CAPTIONS))
+    described = quantiles.describe(index.by_size(), ["series_no"], wanted)
+    return index.named(described.select("series_no", *STATISTIC_CAPTIONS))
 
 
 def stats_table(described: DataFrame) -> DataFrame:
@@ -52,7 +53,9 @@ def histogram(index: SeriesIndex, bins: int = 30) -> DataFrame:
     """Counts in ``bins`` equal bins between each series' extremes. Empty bins give no row."""
     points = index.points.withColumnsRenamed({"min_value": "lo", "max_value": "hi"})
     bin_no = F.expr(f"IF(hi = lo, 0, int(least(floor((value - lo) * {bins} / (hi - lo)), {bins - 1}))) AS bin_no")
-    counts = points.groupBy("series_no", bin_no).agg(F.count("*").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    counts = points.groupBy("series_no", bin_no).agg(
+        F.count("*").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
     edges = [f"lo + (hi - lo) * bin_no / {bins} AS bin_low", f"lo + (hi - lo) * (bin_no + 1) / {bins} AS bin_high"]
     return index.named(counts.selectExpr("series_no", "bin_no", *edges, "n"))
 

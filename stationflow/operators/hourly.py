@@ -39,7 +39,9 @@ def labelled_readings(measurements: DataFrame, monitors: DataFrame, labels: Iter
     return _with_hour(_on_the_hour(measurements.where(numbers.is_finite("value"))).join(wanted, "monitor_code"))
 
 
-def concentrations(measurements: DataFrame, monitors: DataFrame, labels: Iterable[str] = (FINE_PARTICLES,)) -> DataFrame:
+def concentrations(
+    measurements: DataFrame, monitors: DataFrame, labels: Iterable[str] = (FINE_PARTICLES,)
+) -> DataFrame:
     """Labelled readings of quantities that cannot be negative, which drops the service's error codes."""
     return labelled_readings(measurements, monitors, labels).where("value >= 0")
 
@@ -50,7 +52,8 @@ def station_levels(readings: DataFrame) -> DataFrame:
 
 
 def level_columns(readings: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Station levels side by side: one row per station and hour, and for each entry of ``columns`` that label's level."""
-    levels = [F.avg(F.when(F.col("monitor_name") == label, F.col("value"))).alias(name) for name, label in columns.items()]
+    """Station levels side by side: one row per station and hour, and one of the ``columns`` per label."""
+    label, value = F.col("monitor_name"), F.col("value")
+    levels = [F.avg(F.when(label == wanted, value)).alias(name) for name, wanted in columns.items()]
     wide = readings.groupBy("station_id", "hour").agg(*levels)
     return wide.select("station_id", wall_time.hour_start("hour").alias("measured_at"), "hour", *columns)

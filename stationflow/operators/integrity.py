@@ -28,7 +28,7 @@ def _with_orphan_flags(sensors: DataFrame, network: Network) -> DataFrame:
 
 
 def control_totals(network: Network) -> DataFrame:
-    """Monthly figures to compare two copies of the tables by. ``n_linked`` counts facts with both a station and a monitor."""
+    """Monthly figures to compare copies of the tables by. ``n_linked`` facts have both a station and a monitor."""
     per_sensor = network.measurements.groupBy(*SENSOR, wall_time.month_of("measured_at").alias("month_start")).agg(
         F.count("*").alias("facts"),
         F.count("value").alias("filled"),
@@ -55,7 +55,7 @@ def control_totals(network: Network) -> DataFrame:
 
 
 def warehouse_integrity(network: Network) -> DataFrame:
-    """The sensors whose facts lack a station or monitor, bear another station's code, are all null or not all finite."""
+    """The sensors that lack a station or monitor, bear another station's code, or have no or non-finite values."""
     per_sensor = network.measurements.groupBy(*SENSOR).agg(
         F.count("*").alias("n_facts"),
         F.count("value").alias("n_values"),

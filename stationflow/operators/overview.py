@@ -1,4 +1,4 @@
-"""Network-wide totals and the dashboard's choice lists. Facts are reduced to one row per sensor before anything else."""
+"""Network-wide totals and the dashboard's choice lists. Facts are first reduced to one row per sensor."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

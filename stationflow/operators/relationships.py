@@ -52,7 +52,8 @@ def redundant_station_groups(
     """
     histories = materialize(_daily_histories(hourly.concentrations(measurements, monitors), ["station_id"]))
     listed = histories.join(roster.select("roster_id", "station_id"), "station_id")
-    links = materialize(correlations(listed, "roster_id", "station_id", min_days, min_correlation).select("a", "b").distinct())
+    pairs = correlations(listed, "roster_id", "station_id", min_days, min_correlation)
+    links = materialize(pairs.select("a", "b").distinct())
     groups = connected_components(links).selectExpr("node AS station_id", "component", "size")
     degrees = links.selectExpr("explode(array(a, b)) AS station_id").groupBy("station_id").count()
     return (
@@ -68,6 +69,7 @@ def redundant_station_groups(
 
 
 def station_day_effects(measurements: DataFrame, monitors: DataFrame) -> DataFrame:
-    """Each station's fine-particle level net of network-wide daily swings, so that stations of different days compare."""
+    """Each station's fine-particle level net of network-wide daily swings, fair to stations that ran on other days."""
     histories = _daily_histories(hourly.concentrations(measurements, monitors), ["station_id"])
-    return adjust_for_slots(histories).selectExpr("station_id", "bigint(size(slots)) AS n_days", "raw_mean", "adjusted_mean")
+    adjusted = adjust_for_slots(histories)
+    return adjusted.selectExpr("station_id", "bigint(size(slots)) AS n_days", "raw_mean", "adjusted_mean")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import file_names, json_text, numbers, wall_time
-from stationflow.schema import AVERAGE, HOURLY, READING_KEY
+from stationflow.schema import AVERAGE, FACT_KEY, HOURLY, READING_KEY
 
 # The keys under which the service may wrap its rows, in the order in which they are tried.
 ENVELOPE_KEYS = ["data", "Data", "records", "Records"]
@@ -33,7 +33,8 @@ def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
 
 def attribute_files(files: DataFrame) -> DataFrame:
     """Keep the ``.json`` files and add the ``station_id`` in their name, null if there is none."""
-    return files.where(file_names.is_report("file_name")).withColumn("station_id", file_names.station_id_of("file_name"))
+    candidates = files.where(file_names.is_report("file_name"))
+    return candidates.withColumn("station_id", file_names.station_id_of("file_name"))
 
 
 def _row_array_text(body: str) -> Column:
@@ -119,3 +120,8 @@ def latest_readings(
     As an aggregate this settles most repeats before the shuffle, however many copies of a report there are.
     """
     return readings.groupBy(*key).agg(F.max(F.struct(*order, *payload)).alias("latest")).select(*key, "latest.*")
+
+
+def latest_facts(stamped: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
+    """One stamped reading per fact key. Granularity is not in the key, so a daily reading can replace an hourly one."""
+    return latest_readings(stamped, FACT_KEY, order, ["value", "granularity_minutes"])

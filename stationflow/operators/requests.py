@@ -132,4 +132,5 @@ def backfill_requests(measurements: DataFrame) -> DataFrame:
         wall_time.hour_start("last_hour").alias("time_to"),
         "n_hours",
     )
-    return ranges.withColumns({"from_ticks": wall_time.to_ticks("time_from"), "to_ticks": wall_time.to_ticks("time_to")})
+    ticks = {"from_ticks": wall_time.to_ticks("time_from"), "to_ticks": wall_time.to_ticks("time_to")}
+    return ranges.withColumns(ticks)

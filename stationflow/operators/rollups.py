@@ -43,9 +43,12 @@ def daily_rollup(measurements: DataFrame) -> DataFrame:
     )
 
 
-def station_hour_matrix(measurements: DataFrame, monitors: DataFrame, columns: Mapping[str, str] = MATRIX_COLUMNS) -> DataFrame:
+def station_hour_matrix(
+    measurements: DataFrame, monitors: DataFrame, columns: Mapping[str, str] = MATRIX_COLUMNS
+) -> DataFrame:
     """One row per station and hour, with the station's level of each quantity in a column of its own."""
-    return hourly.level_columns(hourly.labelled_readings(measurements, monitors, columns.values()), columns).drop("hour")
+    readings = hourly.labelled_readings(measurements, monitors, columns.values())
+    return hourly.level_columns(readings, columns).drop("hour")
 
 
 def rolling_means(measurements: DataFrame, spans: Mapping[int, int] = TRAILING_SPANS) -> DataFrame:

@@ -11,13 +11,13 @@ from stationflow.sources.scratch import materialize
 from stationflow.toolkit import quantiles
 from stationflow.toolkit.clipping import sigma_clip
 from stationflow.toolkit.hours import hour_gaps, hour_runs, sliced
-from stationflow.toolkit.skew import attach, split_by_size
+from stationflow.toolkit.skew import attach, join_unpinned, split_by_size
 
 _CONSENSUS_READINGS = 3
 
 
 def sensor_gaps(measurements: DataFrame) -> DataFrame:
-    """Every outage between two hourly readings of a sensor. ``blank_hours`` were reported, but without a usable value."""
+    """Every outage between two hourly readings of a sensor. ``blank_hours`` were reported without a usable value."""
     return hour_gaps(hourly.hourly_slots(measurements), SENSOR, filled=numbers.is_finite("value")).select(
         *SENSOR,
         wall_time.hour_start("first_hour").alias("gap_start"),
@@ -45,7 +45,7 @@ def fill_short_gaps(measurements: DataFrame, max_hours: int = 3) -> DataFrame:
 
 
 def stuck_runs(measurements: DataFrame, min_hours: int = 6) -> DataFrame:
-    """Stretches in which a sensor repeats one value hour after hour. Zero is left out: it is normal for rain and light."""
+    """Stretches in which a sensor repeats one value hour after hour, except 0, which is normal for rain and light."""
     runs = hour_runs(hourly.hourly_readings(measurements).where("value != 0"), [*SENSOR, "value"], min_hours)
     return runs.select(
         *SENSOR,
@@ -87,7 +87,8 @@ def spikes(measurements: DataFrame, reach_hours: int = 12, deviations: float = 8
 
 def clipped_baselines(measurements: DataFrame, deviations: float = 3) -> DataFrame:
     """Each sensor's normal level and spread, after discarding its extreme hourly readings until none is left."""
-    return sigma_clip(split_by_size(hourly.hourly_readings(measurements), measurements.select(*SENSOR)), SENSOR, deviations)
+    sensors = split_by_size(hourly.hourly_readings(measurements), census=measurements.select(*SENSOR))
+    return sigma_clip(sensors, SENSOR, deviations)
 
 
 def particle_consistency(measurements: DataFrame, monitors: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def particle_consistency(measurements: DataFrame, monitors: DataFrame) -> DataFr
 
 
 def with_consensus(readings: DataFrame) -> DataFrame:
-    """The labelled readings whose station has at least three for that label and hour, with their median as ``consensus``."""
+    """The labelled readings in groups of three or more per station, label and hour, whose median is ``consensus``."""
     quantity = ["station_id", "monitor_name"]
     # Most stations have one monitor per label. A day can only have such an hour if it has two readings more than hours.
     surplus = F.expr("count(*) - bit_count(bit_or(shiftleft(1, pmod(hour, 24))))").alias("surplus")
@@ -115,12 +116,14 @@ def with_consensus(readings: DataFrame) -> DataFrame:
     side_by_side = materialize(attach(readings, crowded, quantity, "left_semi"))
     group = [*quantity, "hour"]
     medians = quantiles.describe(side_by_side, group, {"consensus": quantiles.MEDIAN})
-    return side_by_side.join(medians.where(F.col("n") >= _CONSENSUS_READINGS).select(*group, "consensus"), group)
+    consensus = medians.where(F.col("n") >= _CONSENSUS_READINGS).select(*group, "consensus")
+    return join_unpinned(side_by_side, consensus, group)
 
 
 def colocated_agreement(measurements: DataFrame, monitors: DataFrame) -> DataFrame:
     """How far each of several side-by-side sensors strays from their consensus: bias, mean absolute and RMS error."""
-    errors = with_consensus(hourly.labelled_readings(measurements, monitors)).selectExpr("*", "value - consensus AS error")
+    side_by_side = with_consensus(hourly.labelled_readings(measurements, monitors))
+    errors = side_by_side.withColumn("error", F.expr("value - consensus"))
     return errors.groupBy(*SENSOR, "monitor_name").agg(
         F.count("*").alias("n_hours"),
         F.avg("error").alias("bias"),

@@ -11,7 +11,9 @@ from stationflow.functions import numbers
 from stationflow.schema import SENSOR, SERIES, Network
 from stationflow.sources.scratch import materialize
 from stationflow.toolkit.ranking import rank_by_instant
-from stationflow.toolkit.skew import BySize, group_limit, join_side, split_by_size
+from stationflow.toolkit.skew import BySize, group_limit, join_side, join_unpinned, split_by_size
+
+_OBSERVATION = ["measured_at", "value", "station_id", "station_name", "monitor_code", "monitor_name", "unit"]
 
 
 def present_readings(measurements: DataFrame) -> DataFrame:
@@ -39,14 +41,14 @@ def in_series(rows: DataFrame, network: Network) -> DataFrame:
 def observations(network: Network) -> DataFrame:
     """Every observation with its names and unit, in no particular order."""
     named = with_names(present_readings(network.measurements), network)
-    return named.select("id", "measured_at", "value", "station_id", "station_name", "monitor_code", "monitor_name", "unit")
+    return named.select("id", *_OBSERVATION)
 
 
 def observations_by_time(network: Network) -> DataFrame:
     """Every observation in ascending time, with a ``time_rank`` that the rows of one instant share."""
     ranked = with_names(rank_by_instant(present_readings(network.measurements), "time_rank"), network)
     # Sorting by id too lets the rows of a crowded instant spread over several tasks.
-    return ranked.select("id", "time_rank", *observations(network).columns[1:]).orderBy("measured_at", "id")
+    return ranked.select("id", "time_rank", *_OBSERVATION).orderBy("measured_at", "id")
 
 
 def series_points(network: Network) -> DataFrame:
@@ -55,7 +57,7 @@ def series_points(network: Network) -> DataFrame:
 
 
 def named_sensors(network: Network) -> DataFrame:
-    """The sensors that feed a series, with a summary of their points. Facts are reduced before they meet the dimensions."""
+    """The sensors that feed a series, with a summary of their points. Facts are reduced before any join."""
     per_sensor = (
         finite_readings(network.measurements)
         .groupBy(*SENSOR)
@@ -91,7 +93,8 @@ def overview(sensors: DataFrame) -> DataFrame:
 
 def answer_picks(picks: DataFrame, network: Network) -> DataFrame:
     """For each distinct pick, whether its series exists and its overview. A pick without data is no error."""
-    answered = picks.select("pick_id", *SERIES).distinct().join(overview(named_sensors(network)), SERIES, "left")
+    distinct_picks = picks.select("pick_id", *SERIES).distinct()
+    answered = join_unpinned(distinct_picks, overview(named_sensors(network)), SERIES, "left")
     return answered.selectExpr(
         "pick_id", *SERIES, "n IS NOT NULL AS has_data", "coalesce(n, 0) AS n", "first_at", "last_at", "unit"
     )
@@ -100,18 +103,21 @@ def answer_picks(picks: DataFrame, network: Network) -> DataFrame:
 class SeriesIndex:
     """A network's series, or the picked ones, sized up in one pass that every chart can then share.
 
-    Each sensor is tagged with its series' :func:`overview`. Points pick that up in a single join on the sensor, which has
-    no hot key however large a station or series is, and are shuffled by ``series_no`` rather than by names.
+    Each sensor is tagged with its series' :func:`overview`. Points pick that up in a single join on the sensor, which
+    has no hot key however large a station or series is, and are shuffled by ``series_no`` rather than by names.
     """
 
     def __init__(self, network: Network, picks: DataFrame | None = None):
         sensors = named_sensors(network)
-        sensors = materialize(sensors if picks is None else sensors.join(picks.select(*SERIES).distinct(), SERIES, "left_semi"))
-        tagged = materialize(sensors.select(*SENSOR, *SERIES, "first_id").join(overview(sensors), SERIES))
-        n_sensors, n_points, largest = tagged.selectExpr("count(*)", "sum(IF(first_id = series_no, n, 0))", "max(n)").first()
+        if picks is not None:
+            sensors = sensors.join(picks.select(*SERIES).distinct(), SERIES, "left_semi")
+        # Both sides of this join use every figure of a sensor, so Spark computes them once and reuses the shuffle.
+        per_series = overview(sensors)
+        tagged = materialize(join_unpinned(sensors.drop("unit"), per_series, SERIES))
+        n_sensors, n_points, largest = tagged.selectExpr("count(*)", "sum(points)", "max(n)").first()
         tagged = join_side(tagged, n_sensors)
 
-        self.overview = tagged.where("first_id = series_no").drop(*SENSOR, "first_id")
+        self.overview = tagged.where("first_id = series_no").select(per_series.columns)
         self.points = finite_readings(network.measurements).join(tagged, SENSOR)
         self._largest = largest or 0
         self._limit = group_limit(tagged.sparkSession, n_points or 0)

@@ -41,9 +41,9 @@ def downsample(index: SeriesIndex, buckets: int = 200) -> DataFrame:
 def sample(index: SeriesIndex, size: int = 200, seed: int = 0) -> DataFrame:
     """A uniform sample of up to ``size`` points per series, without replacement.
 
-    The points with the smallest hashes of ``id`` and ``seed`` are drawn, so order and partitioning do not matter. Hashes
-    too large to be among them are dropped before the shuffle (Meng, 2013), which leaves a few hundred points of a series
-    however large it is. By the Chernoff bound, that leaves too few with a chance below ``exp(-50)``.
+    The points with the smallest hashes of ``id`` and ``seed`` are drawn, so order and partitioning do not matter.
+    Hashes too large to be among them are dropped before the shuffle (Meng, 2013), which leaves a few hundred points of
+    a series however large it is. By the Chernoff bound, that leaves too few with a chance below ``exp(-50)``.
     """
     shortlist = size + 50 + sqrt(2500 + 100 * size)
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / 2.0**53

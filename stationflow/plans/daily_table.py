@@ -4,10 +4,11 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from stationflow.operators import rollups
-from stationflow.operators.merge import Batch
+from stationflow.operators import reports, rollups
+from stationflow.operators.merge import TouchedDays
 from stationflow.schema import FACT_KEY, SENSOR_DAY
 from stationflow.sources.periods import period_name, period_of
+from stationflow.sources.scratch import materialize
 from stationflow.sources.table_folder import Parts, TableFolder
 
 TABLE = "daily"
@@ -24,23 +25,25 @@ def build_daily_table(measurements: DataFrame, folder: TableFolder) -> DataFrame
     return folder.read(TABLE)
 
 
-def refresh_daily_table(measurements: DataFrame, batch: Batch, folder: TableFolder) -> DataFrame:
-    """Redo the sensor days that a batch of stamped readings touches, and return their hours and mean before and after.
+def refresh_daily_table(measurements: DataFrame, readings: DataFrame, folder: TableFolder) -> DataFrame:
+    """Redo the sensor days that a load's stamped readings touch, and return their hours and mean before and after.
 
-    ``measurements`` may be from before or after that batch was loaded. Days left without readings are removed, and months
-    without a touched day are not rewritten.
+    ``measurements`` may be from before or after that load. Days left without readings are removed, and months without a
+    touched day are not rewritten.
     """
 
     def figures(days: DataFrame, age: str) -> DataFrame:
         return days.selectExpr(*SENSOR_DAY, f"n_hours AS {age}_hours", f"mean AS {age}_mean")
 
-    months = {period_name(date, _PERIOD) for date in batch.dates}
+    loaded = materialize(reports.latest_facts(readings).drop(*reports.FILE_ORDER))
+    touched = TouchedDays(loaded)
+    months = {period_name(date, _PERIOD) for date in touched.dates}
     before = folder.read(TABLE, months)
-    surviving = batch.on_touched_days(measurements).join(batch.readings.hint("merge"), FACT_KEY, "left_anti")
-    redone = rollups.daily_rollup(surviving.unionByName(batch.readings, allowMissingColumns=True))
-    _store(folder, before.join(batch.days, SENSOR_DAY, "left_anti").unionByName(redone), months)
+    surviving = touched.within(measurements).join(loaded.hint("merge"), FACT_KEY, "left_anti")
+    redone = rollups.daily_rollup(surviving.unionByName(loaded, allowMissingColumns=True))
+    _store(folder, before.join(touched.days, SENSOR_DAY, "left_anti").unionByName(redone), months)
     return (
-        batch.days.join(figures(before, "old"), SENSOR_DAY, "left")
+        touched.days.join(figures(before, "old"), SENSOR_DAY, "left")
         .join(figures(folder.read(TABLE, months), "new"), SENSOR_DAY, "left")
         .fillna(0, ["old_hours", "new_hours"])
     )

@@ -1,6 +1,6 @@
 """The dashboard job: every figure that the dashboard shows, for all series at once."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,34 +9,31 @@ from stationflow.errors import MissingDataError
 from stationflow.operators import distributions, overview, series, timelines
 from stationflow.schema import SERIES, Network
 from stationflow.sources.table_folder import TableFolder
-from stationflow.toolkit.parallel import run_together
 
 
 def publish_dashboard(network: Network, output: str) -> TableFolder:
     """Write the panels to ``output``, replacing an earlier publication in one step. The network is only read.
 
-    The tables are ``totals``, ``start_state``, ``choices``, ``series``, ``points`` (each file in series and time order),
-    ``histograms``, ``weekday_boxes``, ``weekday_outliers`` and ``statistics``.
+    The tables are ``totals``, ``start_state``, ``choices``, ``series``, ``points`` (each file in series and time
+    order), ``histograms``, ``weekday_boxes``, ``weekday_outliers`` and ``statistics``.
     """
     spark = network.measurements.sparkSession
     if series.present_readings(network.measurements).isEmpty():
-        raise MissingDataError("The measurements table holds no value, so there is nothing to show. Load reports first.")
-    index, choices = run_together(spark, lambda: series.SeriesIndex(network), lambda: overview.selector_options(network))
-    points, box_plot, described = run_together(
-        spark, *[partial(panel, index) for panel in (timelines.time_series, distributions.weekday_box_plot, distributions.describe)]
-    )
+        raise MissingDataError("The measurements table holds no value to show. Load reports first.")
+    index = series.SeriesIndex(network)
+    box_plot = distributions.weekday_box_plot(index)
     panels = TableFolder(spark, output)
     panels.commit(
         {
-            "totals": overview.network_kpis(network.measurements),
-            "start_state": overview.observation_summary(network),
-            "choices": choices,
+            "totals": lambda: overview.network_kpis(network.measurements),
+            "start_state": lambda: overview.observation_summary(network),
+            "choices": lambda: overview.selector_options(network),
             "series": index.overview.drop("series_no"),
-            "points": points.sortWithinPartitions(*SERIES, "measured_at"),
-            "histograms": distributions.histogram(index),
+            "points": lambda: timelines.time_series(index).sortWithinPartitions(*SERIES, "measured_at"),
+            "histograms": lambda: distributions.histogram(index),
             "weekday_boxes": box_plot.boxes,
             "weekday_outliers": box_plot.outliers,
-            "statistics": distributions.stats_table(described),
+            "statistics": lambda: distributions.stats_table(distributions.describe(index)),
         }
     )
     return panels

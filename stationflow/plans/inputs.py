@@ -13,7 +13,9 @@ logger = logging.getLogger(__name__)
 def _warn_of_unreadable(documents: DataFrame, id_column: str) -> None:
     by_reason = configuration.unreadable_documents(documents).groupBy("reason").agg(F.count("*"), F.min(id_column))
     for reason, count, first_id in by_reason.collect():
-        logger.warning("Skipping %d unreadable documents (%s), the first with %s %d", count, reason, id_column, first_id)
+        logger.warning(
+            "Skipping %d unreadable documents (%s), the first with %s %d", count, reason, id_column, first_id
+        )
 
 
 def read_roster(roster_files: DataFrame) -> DataFrame:

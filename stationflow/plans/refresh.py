@@ -27,14 +27,15 @@ def download_and_load(
 ) -> TableFolder:
     """Download into ``output`` and load the answers, each stamped with its run's report type and granularity.
 
-    All runs go in as one merge in which the greater ``run_id`` wins, which ends the same as loading them one by one. The
-    load reads the download's records rather than its folder, where a later run may have replaced an earlier one's file.
-    Returns those records.
+    All runs go in as one merge in which the greater ``run_id`` wins, which ends the same as loading them one by one.
+    The load reads the download's records rather than its folder, where a later run may have replaced an earlier one's
+    file. Returns those records.
     """
     records = download.download_reports(runs, roster_files, transport, output)
     saved = spread(records.read("downloads").where("saved"), "run_id", "file_name")
     stamps = requests.resolve_runs(runs).select("run_id", "report_type", "granularity_minutes")
-    load.merge_reports(saved.join(stamps, "run_id", "left"), catalog_files, warehouse, loaded_at, load.load_name_at(loaded_at))
+    stamped = saved.join(stamps, "run_id", "left")
+    load.merge_reports(stamped, catalog_files, warehouse, loaded_at, load.load_name_at(loaded_at))
     return records
 
 
@@ -73,6 +74,7 @@ def full_refresh(
 
 def reports_to_statistics(files: DataFrame, catalog_files: DataFrame) -> DataFrame:
     """Descriptive statistics of every series straight from raw reports, as a first load would give them."""
-    facts = materialize(reports.latest_readings(reports.parse_readings(files)).withColumn("id", F.monotonically_increasing_id()))
+    latest = reports.latest_readings(reports.parse_readings(files))
+    facts = materialize(latest.withColumn("id", F.monotonically_increasing_id()))
     monitors = merge.label_monitors(merge.discover_monitors(facts), configuration.monitor_catalog(catalog_files))
     return distributions.describe(series.SeriesIndex(Network(facts, merge.name_stations(facts), monitors)))

@@ -1,10 +1,11 @@
-"""Ready-made queries. Each takes ``(spark, data_dir)``, a folder of the network's Parquet tables, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and ``data_dir``, a folder of the network's tables, and returns a DataFrame.
 
 A query only picks its tables and calls an operator or job. Those that write do so under a new path in the session's
 checkpoint folder and never touch ``data_dir``.
 
-Where SQL can state a result, a ``.sql`` file of the same name lies beside the query. It is an independent, single-machine
-definition in DuckDB's dialect, which the tests compare the query with; see :mod:`stationflow.queries.definitions`.
+Where SQL can state a result, a ``.sql`` file of the same name lies beside the query. It is an independent,
+single-machine definition in DuckDB's dialect, which the tests compare the query with; see
+:mod:`stationflow.queries.definitions`.
 """
 
 from datetime import datetime

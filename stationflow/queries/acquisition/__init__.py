@@ -77,7 +77,8 @@ def download_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the download job and return its record of every request."""
     tables = Tables(spark, data_dir)
     transport, output = RecordedReplies(tables["service_replies"]), scratch_path(spark, "downloads")
-    return download.download_reports(tables["download_runs"], tables["roster_files"], transport, output).read("downloads")
+    records = download.download_reports(tables["download_runs"], tables["roster_files"], transport, output)
+    return records.read("downloads")
 
 
 def report_landing(spark: SparkSession, data_dir: str) -> DataFrame:

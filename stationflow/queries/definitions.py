@@ -1,7 +1,7 @@
 """The SQL definitions that lie beside the queries.
 
-A definition may build on others by naming them in a line ``-- uses: first, second AS alias``. The first one listed under
-a name is the one that counts, which lets a definition swap the input of those it uses.
+A definition may build on others by naming them in a line ``-- uses: first, second AS alias``. The first one listed
+under a name is the one that counts, which lets a definition swap the input of those it uses.
 """
 
 import re

@@ -20,7 +20,8 @@ def _written(name: str, table: DataFrame) -> DataFrame:
 
 
 def _download_inputs(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame, RecordedReplies]:
-    return tables["download_runs"], tables["roster_files"], tables["catalog_files"], RecordedReplies(tables["service_replies"])
+    transport = RecordedReplies(tables["service_replies"])
+    return tables["download_runs"], tables["roster_files"], tables["catalog_files"], transport
 
 
 def reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +55,7 @@ def upsert_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the reports would change in the stored facts."""
     tables = Tables(spark, data_dir)
-    latest = reports.latest_readings(reports.parse_readings(tables.reports))
-    return merge.change_log(tables["measurements"], merge.Batch(reports.stamp(latest)))
+    return merge.change_log(tables["measurements"], reports.stamp(reports.parse_readings(tables.reports)))
 
 
 def warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def download_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download every run into an empty warehouse and return its facts, each with the run that wrote it."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    refresh.download_and_load(*_download_inputs(Tables(spark, data_dir)), warehouse, scratch_path(spark, "downloads"), LOAD_TIME)
+    inputs = _download_inputs(Tables(spark, data_dir))
+    refresh.download_and_load(*inputs, warehouse, scratch_path(spark, "downloads"), LOAD_TIME)
     return warehouse.read().measurements.selectExpr(*FACT_KEY, "value", "granularity_minutes", "source_run AS run_id")
 
 

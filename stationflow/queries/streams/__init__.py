@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.queries import LOAD_TIME
-from stationflow.schema import READING_KEY, Network
+from stationflow.schema import FACT_KEY, READING_KEY, Network
 from stationflow.sources.scratch import scratch_path
 from stationflow.sources.table_folder import TableFolder
 from stationflow.sources.tables import Tables
 from stationflow.sources.warehouse import Warehouse
-from stationflow.streaming import from_facts, from_reports, runner
+from stationflow.streaming import from_facts, from_reports
 
 
 def _new_output(spark: SparkSession) -> TableFolder:
@@ -16,7 +16,7 @@ def _new_output(spark: SparkSession) -> TableFolder:
 
 
 def _fact_stream(tables: Tables) -> DataFrame:
-    return runner.replay(tables["measurements"].drop("id", "created_at"))
+    return tables.replay("measurements", [*FACT_KEY, "granularity_minutes", "value"])
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,16 +24,18 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), seed=tables.network)
     last_stored_id = warehouse.last_fact_id()
-    files = runner.replay(tables["report_files"])
-    from_reports.start_incremental_load(files, tables["catalog_files"], warehouse, clock=lambda: LOAD_TIME).awaitTermination()
+    files = tables.replay("report_files")
+    stream = from_reports.start_incremental_load(files, tables["catalog_files"], warehouse, clock=lambda: LOAD_TIME)
+    stream.awaitTermination()
     written = warehouse.read().measurements.where("source_file IS NOT NULL")
-    return written.selectExpr("id", *READING_KEY, "value", "source_file AS file_name", f"id <= {last_stored_id} AS was_stored")
+    was_stored = f"id <= {last_stored_id} AS was_stored"
+    return written.selectExpr("id", *READING_KEY, "value", "source_file AS file_name", was_stored)
 
 
 def stream_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means kept current from the arriving reports."""
     output = _new_output(spark)
-    from_reports.start_daily_means(runner.replay(Tables(spark, data_dir)["report_files"]), output).awaitTermination()
+    from_reports.start_daily_means(Tables(spark, data_dir).replay("report_files"), output).awaitTermination()
     return output.read("daily_means")
 
 

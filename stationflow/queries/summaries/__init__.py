@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators import approximate, merge, reports, rollups, series
+from stationflow.operators import approximate, reports, rollups, series
 from stationflow.plans import daily_table
 from stationflow.sources.scratch import scratch_path
 from stationflow.sources.table_folder import TableFolder
@@ -20,8 +20,8 @@ def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     folder = TableFolder(spark, scratch_path(spark, "daily"))
     daily_table.build_daily_table(tables["measurements"], folder)
-    loaded = reports.stamp(reports.latest_readings(reports.parse_readings(tables.reports)))
-    return daily_table.refresh_daily_table(tables["measurements"], merge.Batch(loaded), folder)
+    readings = reports.stamp(reports.parse_readings(tables.reports))
+    return daily_table.refresh_daily_table(tables["measurements"], readings, folder)
 
 
 def station_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def read_documents(spark: SparkSession, paths: Sequence[str], id_column: str, op
 
 def read_runs(spark: SparkSession, settings_paths: Sequence[str], roster_id: int = 1) -> DataFrame:
     """One download run per settings file, with the columns of ``download_runs`` and the ``service_url`` it names."""
-    settings = read_documents(spark, settings_paths, "run_id").select("run_id", F.from_json("body", _SETTINGS).alias("s"))
+    settings = read_documents(spark, settings_paths, "run_id").withColumn("s", F.from_json("body", _SETTINGS))
     return settings.selectExpr(
         "run_id",
         f"{roster_id}L AS roster_id",

@@ -1,4 +1,4 @@
-"""The calendar periods by which tables are stored in parts. A period is named by its first day; weeks start on Monday."""
+"""The calendar periods by which tables are stored in parts, each named by its first day. Weeks start on Monday."""
 
 from datetime import date, timedelta
 

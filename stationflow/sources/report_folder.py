@@ -1,5 +1,6 @@
 """The download folder: one JSON file per report, written by the executors and read back as whole documents."""
 
+import logging
 import uuid
 from collections.abc import Iterable
 from functools import partial
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from stationflow.errors import MissingDataError
 from stationflow.functions.file_names import REPORT_SUFFIX
-from stationflow.schema import SCHEMAS
 from stationflow.sources.filesystem import SharedPath
 
+logger = logging.getLogger(__name__)
+
 # A station's name is free text. These characters would leave the folder or make a path that Hadoop cannot open, so
 # they are escaped on disk and restored on reading.
 _ESCAPES = {character: quote(character, safe="") for character in "/\\:\0"}
@@ -30,45 +32,46 @@ def _open_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def _as_report_files(documents: DataFrame) -> DataFrame:
-    return documents.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "value AS body",
-        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS landed_at",
-    )
+def _with_metadata(documents: DataFrame) -> DataFrame:
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    return documents.selectExpr(f"{name} AS name", "value AS body", "_metadata.file_modification_time AS modified")
 
 
-def _with_restored_names(files: DataFrame) -> DataFrame:
-    name = F.col("file_name")
+def _as_report_files(files: DataFrame) -> DataFrame:
+    name = F.col("name")
     for character, escape in _ESCAPES.items():
         name = F.replace(name, F.lit(escape), F.lit(character))
-    return files.withColumn("file_name", name)
+    return files.select(name.alias("file_name"), "body", F.col("modified").cast("timestamp_ntz").alias("landed_at"))
 
 
 def _skipped_by_spark(location: str) -> list[tuple]:
-    """Spark's scan passes over empty files and names that start with ``_`` or ``.``, but an audit must list them."""
-    system, path = _open_location(location)
+    """Spark's scan passes over empty files and names that start with ``_`` or ``.``, but an audit should list them."""
+    try:
+        system, path = _open_location(location)
+    except (ValueError, OSError) as problem:
+        logger.warning("Empty files in %s will be missing from the audit: %s", location, problem)
+        return []
     return [
-        (file.base_name, "", file.mtime.replace(tzinfo=None))
+        (file.base_name, "", file.mtime)
         for file in system.get_file_info(fs.FileSelector(path))
         if file.is_file and file.base_name.endswith(REPORT_SUFFIX) and (file.size == 0 or file.base_name[0] in "_.")
     ]
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, body, landed_at)`` of each ``.json`` file directly in a folder, which must exist but may be empty."""
+    """``(file_name, body, landed_at)`` of each ``.json`` file directly in a folder. It may be empty but must exist."""
     location = _existing_location(spark, folder)
-    files = _as_report_files(spark.read.text(location, wholetext=True, pathGlobFilter=f"*{REPORT_SUFFIX}"))
+    files = _with_metadata(spark.read.text(location, wholetext=True, pathGlobFilter=f"*{REPORT_SUFFIX}"))
     if skipped := _skipped_by_spark(location):
-        files = files.unionByName(spark.createDataFrame(skipped, SCHEMAS["report_files"]))
-    return _with_restored_names(files)
+        files = files.unionByName(spark.createDataFrame(skipped, files.schema))
+    return _as_report_files(files)
 
 
 def stream_reports(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The folder's reports as they arrive. Each name is read once, so corrections need names of their own."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
     documents = reader.text(_existing_location(spark, folder), wholetext=True, pathGlobFilter=f"*{REPORT_SUFFIX}")
-    return _with_restored_names(_as_report_files(documents))
+    return _as_report_files(_with_metadata(documents))
 
 
 def _write_files(location: str, reports: Iterable[Row]) -> None:

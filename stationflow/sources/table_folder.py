@@ -12,7 +12,7 @@ Until the index file exists, readers and reruns see the earlier state. Nothing i
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -40,6 +40,11 @@ class Parts:
     replaces: Collection[str] | None = None
 
 
+# What to write for a table. A function is called beside the other tables' writes, which suits a plan that runs jobs of
+# its own while it is built.
+Content = DataFrame | Parts | Callable[[], DataFrame | Parts]
+
+
 class TableFolder:
     """The tables under ``root`` as they were when it was opened or last committed to. One writer at a time."""
 
@@ -70,7 +75,7 @@ class TableFolder:
         paths = self.paths(name, parts)
         return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*paths)
 
-    def commit(self, tables: Mapping[str, DataFrame | Parts], notes: Mapping[str, Any] | None = None) -> None:
+    def commit(self, tables: Mapping[str, Content], notes: Mapping[str, Any] | None = None) -> None:
         """Write the tables side by side, then make them and the notes current at once. Other tables stay."""
         version = self.version + 1
         subfolder = f"{version:08d}-{uuid.uuid4().hex[:8]}"
@@ -89,11 +94,14 @@ class TableFolder:
             partly_current = {path.rpartition("/")[0] for path in current}
             for subfolder in SharedPath(self.spark, f"{self.root}/{name}").children():
                 path = f"{self.root}/{name}/{subfolder}"
-                pieces = [f"{path}/{_PART}={part}" for part in self._parts_in(path)] if path in partly_current else [path]
+                pieces = [path]
+                if path in partly_current:
+                    pieces = [f"{path}/{_PART}={part}" for part in self._parts_in(path)]
                 unused += [piece for piece in pieces if piece not in current]
         return sorted(unused)
 
-    def _write(self, name: str, content: DataFrame | Parts, subfolder: str) -> dict:
+    def _write(self, name: str, content: Content, subfolder: str) -> dict:
+        content = content() if callable(content) else content
         relative = f"{name}/{subfolder}"
         path = f"{self.root}/{relative}"
         if isinstance(content, DataFrame):

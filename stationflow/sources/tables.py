@@ -1,8 +1,12 @@
 """Read-only access to the network's tables by name."""
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.schema import SCHEMAS, Network
+from stationflow.sources.scratch import scratch_path
 from stationflow.sources.table_folder import TableFolder
 from stationflow.toolkit.parallel import spread
 
@@ -18,8 +22,10 @@ class Tables:
         self._managed = TableFolder(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
-        paths = self._managed.paths(name) if name in self._managed else [f"{self._managed.root}/{name}.parquet"]
-        return self._spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        return self._spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))
+
+    def _paths(self, name: str) -> list[str]:
+        return self._managed.paths(name) if name in self._managed else [f"{self._managed.root}/{name}.parquet"]
 
     @property
     def network(self) -> Network:
@@ -29,3 +35,18 @@ class Tables:
     def reports(self) -> DataFrame:
         """The raw reports, split widely enough to parse on every core."""
         return spread(self["report_files"], "file_name")
+
+    def replay(self, name: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
+        """A whole table as a stream of about ``batches`` batches, to build up a streaming job's result from history.
+
+        A stream advances file by file. So a table of many files is read where it lies, and any other is first cut up.
+        """
+        table, (folder, *other_folders) = self[name].select(*columns), self._paths(name)
+        n_files = len(table.inputFiles())
+        if other_folders or n_files < batches:
+            folder = scratch_path(self._spark, name)
+            files_wanted = batches * self._spark.sparkContext.defaultParallelism
+            table.write.option("maxRecordsPerFile", ceil(table.count() / files_wanted)).parquet(folder)
+            n_files = len(self._spark.read.schema(table.schema).parquet(folder).inputFiles())
+        reader = self._spark.readStream.schema(table.schema).option("maxFilesPerTrigger", ceil(n_files / batches))
+        return reader.parquet(folder)

@@ -66,7 +66,8 @@ class LiveService:
 
     def fetch(self, manifest: DataFrame) -> DataFrame:
         requests = manifest.select(*REQUEST_KEY, "parameters", "max_attempts", "sleep_seconds", "file_name")
-        return requests.repartition(self.connections, *REQUEST_KEY).mapInArrow(self._serve, from_arrow_schema(_DOWNLOADS))
+        queues = requests.repartition(self.connections, *REQUEST_KEY)
+        return queues.mapInArrow(self._serve, from_arrow_schema(_DOWNLOADS))
 
     def _serve(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One answer per batch, so that a task never holds more than one body.

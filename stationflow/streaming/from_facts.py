@@ -17,7 +17,10 @@ from stationflow.streaming import runner
 
 
 def _keep_written(result: DataFrame, output: TableFolder, name: str, interval: str | None) -> StreamingQuery:
-    return runner.start(result, lambda whole, _batch_id: output.commit({name: whole}), output.root, "complete", interval)
+    def replace_table(whole: DataFrame, _batch_id: int) -> None:
+        output.commit({name: whole})
+
+    return runner.start(result, replace_table, output.root, "complete", interval)
 
 
 def start_series_totals(network: Network, output: TableFolder, interval: str | None = None) -> StreamingQuery:
@@ -39,7 +42,11 @@ def start_series_totals(network: Network, output: TableFolder, interval: str | N
 
 
 def start_latest_conditions(
-    measurements: DataFrame, monitors: DataFrame, output: TableFolder, silent_after_hours: int = 24, interval: str | None = None
+    measurements: DataFrame,
+    monitors: DataFrame,
+    output: TableFolder,
+    silent_after_hours: int = 24,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep ``latest_conditions`` current: each sensor's newest finite average, and whether it has fallen ``silent``.
 
@@ -62,7 +69,8 @@ def start_latest_conditions(
             deadline = sensors.selectExpr(f"max(heard_at) - INTERVAL {silent_after_hours} HOURS").scalar()
             silent = F.coalesce(F.col("latest_at") < deadline, F.lit(True)).alias("silent")
             board = sensors.join(monitors, "monitor_code", "left")
-            output.commit({"latest_conditions": board.select(*SENSOR, "monitor_name", "latest_at", "latest_value", silent)})
+            board = board.select(*SENSOR, "monitor_name", "latest_at", "latest_value", silent)
+            output.commit({"latest_conditions": board})
         finally:
             sensors.unpersist()
 
@@ -80,8 +88,8 @@ def start_pollution_episodes(
 ) -> StreamingQuery:
     """Keep ``pollution_episodes`` current: each station's stretches of hours with fine particles above ``limit``.
 
-    High hours at most ``max_step_hours`` apart form one session, so a late reading that falls between two episodes merges
-    them. Open episodes are included.
+    High hours at most ``max_step_hours`` apart form one session, so a late reading that falls between two episodes
+    merges them. Open episodes are included.
     """
     # The extra half hour keeps whole hours clear of a session's edge.
     episode = F.session_window("measured_at", f"{max_step_hours * 60 + 30} minutes")

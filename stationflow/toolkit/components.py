@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.sources.scratch import materialize
+from stationflow.toolkit.skew import join_unpinned
 
 
 def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -47,7 +48,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     leaders = edges.selectExpr("explode(array(a, b)) AS node").distinct().withColumn("leader", F.col("node"))
     passes = 0
     while n_edges := edges.count():
-        shares = edges.selectExpr("a", "b", f"xxhash64({passes}, a)", f"xxhash64({passes}, b)").toDF("a", "b", "a_lot", "b_lot")
+        shares = edges.selectExpr("a", "b", f"xxhash64({passes}, a) AS a_lot", f"xxhash64({passes}, b) AS b_lot")
         moves = materialize(
             shares.repartition(ceil(n_edges / edges_per_task), "a", "b")
             .mapInArrow(_leaders_in_share, "node BIGINT, lot BIGINT, leader BIGINT")
@@ -59,4 +60,4 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
         leaders = materialize(_moved(leaders, "leader", moves)) if passes else moves
         passes += 1
     components = leaders.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return leaders.join(components, "leader").drop("leader")
+    return join_unpinned(leaders, components, ["leader"]).drop("leader")

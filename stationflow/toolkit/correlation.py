@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.numbers import TOLERANCE
 from stationflow.sources.scratch import materialize
 from stationflow.toolkit.histories import flat
+from stationflow.toolkit.skew import join_unpinned
 
 
 def _as_matrix(histories: pa.Table) -> np.ndarray:
@@ -67,12 +68,14 @@ def correlations(
         columns = [tile[group].take(a), tile[member].take(a), tile[member].take(b)]
         return pa.table([*columns, n_common, pa.array(correlation, from_pandas=True)], names)
 
-    result = histories.selectExpr(group, f"{member} AS a", f"{member} AS b", "0L AS n_common", "double(NULL) AS correlation")
+    result = histories.selectExpr(
+        group, f"{member} AS a", f"{member} AS b", "0L AS n_common", "double(NULL) AS correlation"
+    )
     names = result.columns
     histories = materialize(histories)
     bands = histories.groupBy(group).agg(F.expr(f"int(ceil(count(*) / {members_per_band})) AS n_bands"))
     tiles = (
-        histories.join(bands, group)
+        join_unpinned(histories, bands, [group])
         .selectExpr("*", f"pmod(hash({member}), n_bands) AS band", "explode(sequence(0, n_bands - 1)) AS other_band")
         .selectExpr("*", "least(band, other_band) AS low_band", "greatest(band, other_band) AS high_band")
     )

@@ -17,7 +17,7 @@ def pack_histories(rows: DataFrame, keys: Sequence[str], slot: Column) -> DataFr
     slots share a row on the way, which keeps the shuffle small even when each slot has a single value.
     """
     side_by_side = ", ".join(f"avg(IF(place = {place}, value, NULL))" for place in range(_SLOTS_PER_CHUNK))
-    cells = "flatten(transform(chunks, c -> transform(c.means, (mean, place) -> struct(c.start + place AS slot, mean))))"
+    cells = "flatten(transform(chunks, c -> transform(c.means, (mean, at) -> struct(c.start + at AS slot, mean))))"
     return (
         rows.withColumns({"slot": slot, "place": F.pmod(slot, F.lit(_SLOTS_PER_CHUNK))})
         .groupBy(*keys, F.expr("slot - place AS start"))

@@ -84,5 +84,6 @@ def sliced(rows: DataFrame, keys: Sequence[str], back: int, ahead: int = 0) -> t
     keep the rows where ``own`` is true.
     """
     reach = f"explode(sequence(shiftright(hour - {ahead}, {_SLICE_BITS}), shiftright(hour + {back}, {_SLICE_BITS})))"
-    slices = rows.selectExpr("*", f"{reach} AS slice").selectExpr("*", f"slice = shiftright(hour, {_SLICE_BITS}) AS own")
+    is_own = F.expr(f"slice = shiftright(hour, {_SLICE_BITS})")
+    slices = rows.selectExpr("*", f"{reach} AS slice").withColumn("own", is_own)
     return slices, Window.partitionBy(*keys, "slice").orderBy("hour")

@@ -1,7 +1,7 @@
 """Repeatable k-means.
 
-Many starts are tried on a sample of fixed size, and the best one seeds Lloyd passes over all rows. The sample is drawn by
-hash, so, unlike with MLlib's seeding, the clusters do not depend on how the input is ordered or partitioned.
+Many starts are tried on a sample of fixed size, and the best one seeds Lloyd passes over all rows. The sample is drawn
+by hash, so, unlike with MLlib's seeding, the clusters do not depend on how the input is ordered or partitioned.
 """
 
 from typing import NamedTuple
@@ -25,7 +25,9 @@ class Clustering(NamedTuple):
     centres: np.ndarray
 
 
-def _one_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _one_start(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and centres of k-means++ followed by Lloyd steps, on weighted distinct points."""
 
     def gaps(centres: np.ndarray) -> np.ndarray:
@@ -47,7 +49,8 @@ def _one_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.rando
 
 
 def _seeds(rows: DataFrame, vector: str, k: int, sample_size: int, seed: int) -> np.ndarray:
-    # Sampling distinct vectors, favouring the frequent ones, gives k different seeds whenever k different vectors exist.
+    # Sampling distinct vectors, favouring the frequent ones, gives k different seeds whenever k different vectors
+    # exist.
     priority = F.shiftrightunsigned(F.xxhash64(F.lit(seed), vector), 1) / F.col("count")
     sample = rows.groupBy(vector).count().orderBy(priority, vector).limit(sample_size).toArrow()
     if not sample.num_rows:

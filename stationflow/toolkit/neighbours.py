@@ -1,7 +1,7 @@
 """Approximate nearest neighbours among the vectors of other owners, with an inverted-file index.
 
-Every vector lives in the cell of its nearest *landmark* and searches the cells of its few nearest. How many that must be
-is measured, not guessed: a fixed-size audit sample is searched exactly, and the number is the least that finds the
+Every vector lives in the cell of its nearest *landmark* and searches the cells of its few nearest. How many that must
+be is measured, not guessed: a fixed-size audit sample is searched exactly, and the number is the least that finds the
 wanted share of its true neighbours. Crowded cells are cut into packs, so one task compares two packs at a time.
 """
 
@@ -12,21 +12,34 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationflow.sources.scratch import materialize
+from stationflow.toolkit.skew import join_unpinned
 from stationflow.toolkit.vectors import as_matrix, smallest, squared_distances
 
 _MAX_LANDMARKS = 32_768
 _AUDIT_SIZE = 512
 _ROWS_AT_ONCE = 256
 
+_IDENTITY = ["owner", "name"]
+_MATCHES = pa.schema(
+    [
+        ("owner", pa.int64()),
+        ("name", pa.string()),
+        ("other_owner", pa.int64()),
+        ("other_name", pa.string()),
+        ("distance", pa.float64()),
+    ]
+)
+
 
 def _sample(rows: DataFrame, size: int, salt: int) -> pa.Table:
     return rows.orderBy(F.xxhash64(F.lit(salt), "owner", "name")).limit(size).toArrow()
 
 
 def _landmarks(vectors: DataFrame, n_vectors: int, min_cell_size: int) -> np.ndarray:
-    """About the square root of the vectors, each of another owner, so that any ``k + 1`` cells hold ``k`` candidates."""
+    """A bounded sample with one vector per owner at most, so that any ``k + 1`` cells hold ``k`` candidates."""
     lot = F.struct(F.xxhash64("owner", "name"), "name", "vector")
     one_each = vectors.groupBy("owner").agg(F.min(lot).alias("lot")).select("owner", "lot.name", "lot.vector")
     wanted = min(ceil(n_vectors / min_cell_size), ceil(4 * sqrt(n_vectors)), _MAX_LANDMARKS)
@@ -78,13 +91,13 @@ def _with_cells(vectors: DataFrame, landmarks: np.ndarray, probes: int) -> DataF
 
 
 def _packs(entries: DataFrame, pack_size: int) -> DataFrame:
-    """A cell's entries in packs of about ``pack_size``. An owner that fills packs by itself gets its own, as ``sole``."""
+    """A cell's entries in packs of about ``pack_size``. An owner that fills packs alone is their ``sole`` owner."""
     per_owner = entries.groupBy("cell", "owner").count().where(F.col("count") > pack_size)
-    marked = entries.join(per_owner.selectExpr("cell", "owner", "owner AS sole"), ["cell", "owner"], "left")
+    marked = join_unpinned(entries, per_owner.selectExpr("cell", "owner", "owner AS sole"), ["cell", "owner"], "left")
     marked = marked.withColumn("shelf", F.struct("cell", "sole"))
     sizes = marked.groupBy("shelf").agg(F.ceil(F.count("*") / pack_size).alias("n_packs"))
     return (
-        marked.join(sizes, "shelf")
+        join_unpinned(marked, sizes, ["shelf"])
         .groupBy("cell", "sole", F.expr("pmod(xxhash64(owner, name), n_packs) AS pack"))
         .agg(F.collect_list(F.struct("owner", "name", "vector")).alias("members"))
     )
@@ -95,8 +108,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each ``(owner, name, vector)``, its ``k`` nearest of other owners, fewer only if there are no more.
 
-    Gives ``place`` from 1, ``other_owner``, ``other_name`` and the true ``distance``. About ``recall`` of the rows name a
-    truly nearest vector. Owners are integers and names are text.
+    Gives ``place`` from 1, ``other_owner``, ``other_name`` and the true ``distance``. About ``recall`` of the rows name
+    a truly nearest vector. Owners are integers and names are text.
     """
     vectors = materialize(vectors.select("owner", "name", "vector"))
     n_vectors = vectors.count()
@@ -111,16 +124,16 @@ def nearest_neighbours(
         .repartition("cell", "seekers.sole", "seekers.pack", "targets.sole", "targets.pack")
         .selectExpr("seekers.members AS seekers", "targets.members AS targets")
     )
-    schema = "owner BIGINT, name STRING, other_owner BIGINT, other_name STRING, distance DOUBLE"
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in zip(batch["seekers"], batch["targets"]):
                 mine, theirs = (pa.Table.from_struct_array(pack.values) for pack in tile)
                 seeker, target, distance = _nearest_of_others(mine, theirs, k)
-                ends = [side[key].take(rows) for side, rows in [(mine, seeker), (theirs, target)] for key in ("owner", "name")]
-                yield from pa.table([*ends, distance], ["owner", "name", "other_owner", "other_name", "distance"]).to_batches()
+                ends = [*mine.select(_IDENTITY).take(seeker).columns, *theirs.select(_IDENTITY).take(target).columns]
+                yield from pa.table([*ends, distance], schema=_MATCHES).to_batches()
 
+    matches = tiles.mapInArrow(search_tiles, from_arrow_schema(_MATCHES))
     by_distance = Window.partitionBy("owner", "name").orderBy("distance", "other_owner", "other_name")
-    ranked = tiles.mapInArrow(search_tiles, schema).withColumn("place", F.row_number().over(by_distance))
+    ranked = matches.withColumn("place", F.row_number().over(by_distance))
     return ranked.where(F.col("place") <= k).select("owner", "name", "place", "other_owner", "other_name", "distance")

@@ -26,7 +26,8 @@ def _with_rows_before(blocked: DataFrame, keys: Sequence[str], order: Sequence[s
     block = [*keys, "block"]
     totals = blocked.groupBy(*block).agg(F.sum("weight").alias("weight"))
     offsets = totals.select(*block, sum_before("weight", keys, ["block"]).alias("offset"))
-    placed = blocked.join(offsets, block).withColumn("rows_before", F.col("offset") + sum_before("weight", block, order))
+    rows_before = F.col("offset") + sum_before("weight", block, order)
+    placed = blocked.join(offsets, block).withColumn("rows_before", rows_before)
     return placed.drop("block", "weight", "offset")
 
 
@@ -60,12 +61,12 @@ def number_in_order(rows: DataFrame, name: str, keys: Sequence[str], order: Sequ
 
 
 def rank_by_instant(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add 1 plus the number of rows with an earlier ``measured_at`` in the group, or in the whole table without ``keys``.
+    """Add 1 plus the number of rows with an earlier ``measured_at`` in the group, or without ``keys`` in the table.
 
     Only the counts per instant are ordered, never the rows.
     """
     instant = [*keys, "measured_at"]
-    counts = rows.groupBy(*instant).agg(F.count("*").alias("weight")).withColumn("block", wall_time.date_of("measured_at"))
+    counts = rows.groupBy(*instant).agg(F.count("*").alias("weight"), wall_time.date_of("measured_at").alias("block"))
     return attach(rows, _numbered(counts, name, keys, ["measured_at"]), instant)
 
 

@@ -55,11 +55,12 @@ def join_side(stored: DataFrame, n_rows: int | None = None) -> DataFrame:
 def join_unpinned(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is always free to split a hot key over many tasks.
 
-    Spark leaves a skewed join alone when the next step reuses its partitioning, as grouping by the same keys would.
-    With a hash of the keys as one more join column there is no partitioning to reuse.
+    Spark leaves a skewed join alone when it shares its partitioning with a grouping on the same keys, before or after
+    it. With a hash of the keys as one more join column there is no partitioning to share.
     """
     tag = F.hash(*keys)
-    return rows.withColumn("key_hash", tag).join(other.withColumn("key_hash", tag), ["key_hash", *keys], how).drop("key_hash")
+    left, right = (side.withColumn("key_hash", tag) for side in (rows, other))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
 def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

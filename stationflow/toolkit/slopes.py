@@ -29,7 +29,7 @@ def _descents(values: np.ndarray) -> int:
 
 
 def _nth_slope(x: np.ndarray, y: np.ndarray, nth: int) -> float:
-    """The slope of zero-based rank ``nth``, by bisection: a slope is at most ``t`` where ``y - t * x`` does not rise."""
+    """The slope of rank ``nth`` from 0, by bisection: a slope is at most ``t`` where ``y - t * x`` does not rise."""
     steps = np.diff(y) / np.diff(x)
     low, high = steps.min(), steps.max()
     resolution = np.spacing(np.median(np.abs(y)) + 1) / x[-1]

@@ -1,7 +1,7 @@
 """Least squares for ``mean = level of the key + effect of the slot`` over an incomplete table of keys and slots.
 
-Keys grow with the data but slots only with the calendar. So the levels are eliminated on the executors, which leaves one
-equation per slot (the Schur complement, a graph Laplacian). Only that system is solved centrally.
+Keys grow with the data but slots only with the calendar. So the levels are eliminated on the executors, which leaves
+one equation per slot (the Schur complement, a graph Laplacian). Only that system is solved centrally.
 """
 
 from collections.abc import Callable, Iterator
@@ -39,7 +39,9 @@ def _laplacian_times(histories: DataFrame, slots: np.ndarray, vector: np.ndarray
     return np.array([rows[row].toArray() for row in range(len(rows))])
 
 
-def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
     solution, residual = np.zeros_like(target), target.copy()
     direction = residual / diagonal
     size = residual @ direction
@@ -77,7 +79,8 @@ def adjust_for_slots(histories: DataFrame, max_direct_slots: int = 2048) -> Data
     Effects sum to zero within each connected set of slots. Both solvers get that by adding each set's sum to its
     equations, which also makes the system regular. Beyond ``max_direct_slots`` the matrix is never formed.
     """
-    histories = materialize(histories.selectExpr("*", "aggregate(means, 0D, (sum, x) -> sum + x) / size(means) AS raw_mean"))
+    raw_mean = F.expr("aggregate(means, 0D, (sum, mean) -> sum + mean) / size(means)")
+    histories = materialize(histories.withColumn("raw_mean", raw_mean))
     cells = histories.selectExpr("raw_mean", "inline(arrays_zip(slots, means)) AS (slot, mean)")
     per_slot = sorted(cells.groupBy("slot").agg(F.expr("sum(mean - raw_mean)"), F.count("*")).collect())
     if not per_slot:
@@ -90,6 +93,7 @@ def adjust_for_slots(histories: DataFrame, max_direct_slots: int = 2048) -> Data
 
     def mean_effect(slot_lists: pa.Array) -> pa.Array:
         own_slots, lengths = flat(slot_lists)
-        return pa.array(np.add.reduceat(effects[np.searchsorted(slots, own_slots)], np.cumsum(lengths) - lengths) / lengths)
+        totals = np.add.reduceat(effects[np.searchsorted(slots, own_slots)], np.cumsum(lengths) - lengths)
+        return pa.array(totals / lengths)
 
     return histories.withColumn("adjusted_mean", F.col("raw_mean") - F.arrow_udf(mean_effect, "double")("slots"))

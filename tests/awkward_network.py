@@ -1,4 +1,4 @@
-"""A small network that packs in the odd cases. Every name, document and corrupted text here is made up for the tests."""
+"""A small network full of odd cases. Every name, document and corrupted text here is made up for the tests."""
 
 import json
 import math
@@ -23,7 +23,27 @@ _LABELS = {
     -9: ["PM2.5"],
 }
 _GAINS = {"S_1_9": 0.5, "S_1_10": 2}
-_CELLS = [1.5, "2.5", " 7. ", "+.5", "1e2", -3, 0, None, "", "-", "----", "N/A", "NaN", "n/a", "17,4", "3d", True, [4], {"a": 1}]
+_CELLS = [
+    1.5,
+    "2.5",
+    " 7. ",
+    "+.5",
+    "1e2",
+    -3,
+    0,
+    None,
+    "",
+    "-",
+    "----",
+    "N/A",
+    "NaN",
+    "n/a",
+    "17,4",
+    "3d",
+    True,
+    [4],
+    {"a": 1},
+]
 
 
 def _value(draw: random.Random, label: str | None, hour: int, gain: float) -> float | None:
@@ -70,7 +90,10 @@ def _report(draw: random.Random, station_id: int, first_day: datetime) -> list[d
     times = [f"{first_day + timedelta(days=day):%d-%m-%Y} {hour:02d}:00" for day in range(2) for hour in range(25)]
     times += ["30-02-2024 01:00", "01-03-2024 25:00", "1-03-2024 01:00", "01-03-2024 01:30", None, 45000]
     times += ["Num", "Minimum", "Maximum", "Num", "x Avg"]
-    return [{"datetime": time, "note": "x", **{code: draw.choice(_CELLS) for code in codes if draw.random() < 0.9}} for time in times]
+    return [
+        {"datetime": time, "note": "x", **{code: draw.choice(_CELLS) for code in codes if draw.random() < 0.9}}
+        for time in times
+    ]
 
 
 def _report_files(draw: random.Random) -> list[tuple]:
@@ -101,50 +124,103 @@ def _downloads(draw: random.Random) -> dict[str, list]:
     roster = {str(n): {"name": f"Site {n}: Año", "monitors": [f"S_{n}_8", f"S_{n}_8", "S_0_0"]} for n in (1, 2, 3)}
     runs = [
         {"run_id": 1, "roster_id": 1, "station_ids": [1, 2, 1, 3], **span},
-        {"run_id": 2, "roster_id": 1, "station_ids": [1, 4, None, 5, 404], "max_attempts": 5, "granularity_minutes": 1440, **span},
-        {"run_id": 3, "roster_id": 1, "station_ids": [2, 3], "report_type": "Peak", "max_attempts": 1, "take": 5, **span},
+        {
+            "run_id": 2,
+            "roster_id": 1,
+            "station_ids": [1, 4, None, 5, 404],
+            "max_attempts": 5,
+            "granularity_minutes": 1440,
+            **span,
+        },
+        {
+            "run_id": 3,
+            "roster_id": 1,
+            "station_ids": [2, 3],
+            "report_type": "Peak",
+            "max_attempts": 1,
+            "take": 5,
+            **span,
+        },
         {"run_id": 4, "roster_id": 1, "station_ids": [1], "max_attempts": 0, **span},
         {"run_id": 5, "roster_id": 1, "station_ids": [], **span},
         {"run_id": 6, "roster_id": 1, "station_ids": None, **span},
         {"run_id": 7, "roster_id": None, "station_ids": [1], **span},
         {"run_id": 8, "roster_id": 3, "station_ids": [None, 1], **span},
         {"run_id": 9, "roster_id": 1, "station_ids": [1, 404], **span, "time_to": "2024-03-10 24:00"},
-        {"run_id": 10, "roster_id": 1, "station_ids": [3], "time_from": "0001-01-01 00:00", "time_to": "9999-12-31 23:59"},
+        {
+            "run_id": 10,
+            "roster_id": 1,
+            "station_ids": [3],
+            "time_from": "0001-01-01 00:00",
+            "time_to": "9999-12-31 23:59",
+        },
     ]
     replies = [
-        (run_id, station_id, attempt, status, draw.choice([None, *[json.dumps(_report(draw, station_id, datetime(2024, 3, 10)))] * 5]))
+        (
+            run_id,
+            station_id,
+            attempt,
+            status,
+            draw.choice([None, *[json.dumps(_report(draw, station_id, datetime(2024, 3, 10)))] * 5]),
+        )
         for run_id in range(1, 11)
         for station_id in range(1, 5)
         for attempt in range(6)
         if (status := draw.choice([200, 200, 299, 300, 500, None, "unrecorded"])) != "unrecorded"
     ]
     rosters = [
-        json.dumps({**roster, "4": {"monitors": []}, "5": {"name": None, "monitors": "S_5_8"}, "07": {}, "x": {}, "8": 1}),
+        json.dumps(
+            {**roster, "4": {"monitors": []}, "5": {"name": None, "monitors": "S_5_8"}, "07": {}, "x": {}, "8": 1}
+        ),
         json.dumps({"5": {}, "6": {"monitors": [None, "S_6_8"]}}),
         '{"1": {"monitors": [',
         "[]",
         None,
     ]
-    return {"download_runs": runs, "service_replies": replies + replies[::7], "roster_files": list(enumerate(rosters, start=1))}
+    return {
+        "download_runs": runs,
+        "service_replies": replies + replies[::7],
+        "roster_files": list(enumerate(rosters, start=1)),
+    }
 
 
 def tables() -> dict[str, list]:
     """The rows of every table."""
     draw = random.Random(11)
-    codes = {f"S_{station}_{n}": label for station, labels in _LABELS.items() for n, label in enumerate(labels, start=8)}
+    codes = {
+        f"S_{station}_{n}": label for station, labels in _LABELS.items() for n, label in enumerate(labels, start=8)
+    }
     codes |= {"S_8_lone": "Lone", "S_8_empty": "Empty", "S_99_1": "Unused"}
     listings = [
-        {"1": {"codes": {"S_1_8": {"label": "Old", "unit": "old"}, "S_1_9": {"label": "PM2.5"}, "S_3_8": {"unit": None}}}},
+        {
+            "1": {
+                "codes": {
+                    "S_1_8": {"label": "Old", "unit": "old"}, "S_1_9": {"label": "PM2.5"}, "S_3_8": {"unit": None}
+                }
+            }
+        },
         {"1": {"codes": {"S_1_8": {"label": "First"}}}, "2": {"codes": {"S_1_8": {"label": "PM2.5", "unit": "µg/m³"}}}},
         {"3": {"name": "No codes"}, "4": {"codes": {"S_4_8": {"label": None}, "S_4_9": 5}}, "5": []},
     ]
-    picks = [("Alto", "PM2.5"), ("Alto", "PM2.5"), ("", "Rain"), ("Alto", "CO"), (None, "PM2.5"), ("ALTO", "PM2.5"), ("Ñandú", "")]
+    picks = [
+        ("Alto", "PM2.5"),
+        ("Alto", "PM2.5"),
+        ("", "Rain"),
+        ("Alto", "CO"),
+        (None, "PM2.5"),
+        ("ALTO", "PM2.5"),
+        ("Ñandú", ""),
+    ]
     return {
         "measurements": facts(_readings(draw)),
         "stations": [(station_id, name, STORED_AT) for station_id, name in _STATION_NAMES.items()],
-        "monitors": [(3 * n, code, label, draw.choice(["µg/m³", "", None])) for n, (code, label) in enumerate(codes.items())],
+        "monitors": [
+            (3 * n, code, label, draw.choice(["µg/m³", "", None])) for n, (code, label) in enumerate(codes.items())
+        ],
         "report_files": _report_files(draw),
-        "catalog_files": list(enumerate([*(json.dumps({"stations": each}) for each in listings), "{}", '{"stations"', None])),
+        "catalog_files": list(
+            enumerate([*(json.dumps({"stations": each}) for each in listings), "{}", '{"stations"', None])
+        ),
         "series_picks": [(n, *pick, STORED_AT) for n, pick in enumerate(picks)] * 2,
         **_downloads(draw),
     }

@@ -23,7 +23,9 @@ def at_hour(hours: float, start: datetime = START) -> datetime:
 
 def _arrow(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping] = ()) -> DataFrame:

@@ -23,7 +23,9 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows in any order, with doubles equal up to ``tolerance``."""
-    actual, expected = (_in_order(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = (
+        _in_order(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected)
+    )
     assert actual.schema == expected.schema, f"{actual.schema}\n-- expected --\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for name in actual.column_names:

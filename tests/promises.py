@@ -46,7 +46,10 @@ def upsert_monitors(result, database):
     _views(database, result)
     _same(database, "SELECT * EXCLUDE (monitor_id) FROM result", sql_for("merged_monitors"))
     _none(database, "SELECT monitor_id FROM result GROUP BY ALL HAVING count(*) > 1 OR monitor_id IS NULL")
-    _none(database, "FROM result WHERE coalesce(monitor_id != previous_id, monitor_id <= (SELECT max(monitor_id) FROM monitors))")
+    _none(
+        database,
+        "FROM result WHERE coalesce(monitor_id != previous_id, monitor_id <= (SELECT max(monitor_id) FROM monitors))",
+    )
 
 
 def series_sample(result, database):
@@ -56,11 +59,14 @@ def series_sample(result, database):
     _same(
         database,
         "SELECT station_name, monitor_name, series_n, count(DISTINCT id) AS drawn FROM result GROUP BY ALL",
-        "SELECT station_name, monitor_name, count(*) AS series_n, least(count(*), 200) AS drawn FROM series_points GROUP BY ALL",
+        "SELECT station_name, monitor_name, count(*) AS series_n, least(count(*), 200) AS drawn "
+        "FROM series_points GROUP BY ALL",
     )
 
 
-def _assert_close_in_rank(result: pa.Table, values: pd.DataFrame, keys: list[str], shares: dict[str, float], slack: float):
+def _assert_close_in_rank(
+    result: pa.Table, values: pd.DataFrame, keys: list[str], shares: dict[str, float], slack: float
+):
     groups = {key: group["value"].to_numpy() for key, group in values.groupby(keys)}
     assert result.num_rows == len(groups)
     for row in result.to_pylist():
@@ -79,8 +85,11 @@ def approx_series_quantiles(result, database):
 
 def merged_label_percentiles(result, database):
     _views(database, result, "hourly_readings")
-    values = database.sql("SELECT *, unnest([strftime(measured_at, '%Y-%m'), 'all']) AS period FROM hourly_readings").df()
-    _assert_close_in_rank(result, values, ["monitor_name", "period"], {"p50": 0.5, "p90": 0.9, "p98": 0.98}, slack=0.015)
+    periods = "SELECT *, unnest([strftime(measured_at, '%Y-%m'), 'all']) AS period FROM hourly_readings"
+    values = database.sql(periods).df()
+    _assert_close_in_rank(
+        result, values, ["monitor_name", "period"], {"p50": 0.5, "p90": 0.9, "p98": 0.98}, slack=0.015
+    )
 
 
 def approx_network_activity(result, database):
@@ -118,7 +127,7 @@ def clipped_baselines(result, database):
 
 
 def two_way_levels(cells: pd.DataFrame) -> dict:
-    """Each key's level by dense least squares. A vanishing penalty on the effects makes each connected set's sum to 0."""
+    """Each key's level by dense least squares. A vanishing penalty makes the effects of a connected set sum to 0."""
     keys, slots = (pd.get_dummies(cells[name], dtype=float) for name in ("key", "slot"))
     penalty = np.hstack([np.zeros((slots.shape[1], keys.shape[1])), 1e-5 * np.eye(slots.shape[1])])
     design = np.vstack([np.hstack([keys, slots]), penalty])
@@ -128,7 +137,8 @@ def two_way_levels(cells: pd.DataFrame) -> dict:
 
 def station_day_effects(result, database):
     _views(database, result, "fine_particle_readings")
-    cells = "SELECT station_id AS key, reading_date AS slot, avg(value) AS value FROM fine_particle_readings GROUP BY ALL"
+    cells = "FROM fine_particle_readings SELECT station_id AS key, reading_date AS slot, avg(value) AS value"
+    cells += " GROUP BY ALL"
     raw = f"SELECT key AS station_id, count(*) AS n_days, avg(value) AS raw_mean FROM ({cells}) GROUP BY ALL"
     _same(database, "SELECT * EXCLUDE (adjusted_mean) FROM result", raw)
     levels = dict(database.sql("SELECT station_id, adjusted_mean FROM result").fetchall())
@@ -206,7 +216,11 @@ def _reading_pairs(hours: int) -> str:
 def next_day_forecast(result, database):
     _views(database, result, "fine_particle_readings")
     known = "SELECT station_id, monitor_code, later.measured_at, later.value AS actual, earlier.value AS baseline"
-    _same(database, "SELECT * EXCLUDE (forecast) FROM result", f"{known} {_reading_pairs(24)} AND later.measured_at >= {_CUT}")
+    _same(
+        database,
+        "SELECT * EXCLUDE (forecast) FROM result",
+        f"{known} {_reading_pairs(24)} AND later.measured_at >= {_CUT}",
+    )
     n, ratio = _error_ratio(database, "forecast", "baseline", "actual")
     assert n < 2000 or ratio < 0.95
 
@@ -223,7 +237,8 @@ def limit_warning(result, database):
     _none(database, "FROM result WHERE (probability BETWEEN 0 AND 1) IS NOT TRUE")
     if result.num_rows >= 2000:
         rows = result.to_pandas()
-        assert _area_under_roc(rows["probability"], rows["exceeded"]) > max(0.75, _area_under_roc(rows["value"], rows["exceeded"]))
+        learned, plain = (_area_under_roc(rows[score], rows["exceeded"]) for score in ("probability", "value"))
+        assert learned > max(0.75, plain)
 
 
 def estimate_missing_particles(result, database):
@@ -231,11 +246,13 @@ def estimate_missing_particles(result, database):
     expected = f"""
         WITH levels AS (
             SELECT station_id, measured_at,
-                   avg(value) FILTER (monitor_name = 'PM2.5') AS actual, avg(value) FILTER (monitor_name = 'PM10') AS coarse
+                   avg(value) FILTER (monitor_name = 'PM2.5') AS actual,
+                   avg(value) FILTER (monitor_name = 'PM10') AS coarse
             FROM hourly_readings WHERE value >= 0 GROUP BY ALL
         )
         SELECT station_id, measured_at, actual, baseline
-        FROM levels JOIN (SELECT station_id, median(actual) AS baseline FROM levels WHERE measured_at < {_CUT} GROUP BY ALL)
+        FROM levels
+        JOIN (SELECT station_id, median(actual) AS baseline FROM levels WHERE measured_at < {_CUT} GROUP BY ALL)
             USING (station_id)
         WHERE measured_at >= {_CUT} AND coarse IS NOT NULL AND baseline IS NOT NULL
     """
@@ -254,7 +271,8 @@ def sensor_calibration(result, database):
             QUALIFY count(*) OVER hour >= 3
         )
         FROM agreed
-        QUALIFY measured_at >= {_CUT} AND count(*) FILTER (measured_at < {_CUT}) OVER (PARTITION BY station_id, monitor_code) >= 48
+        QUALIFY measured_at >= {_CUT}
+            AND count(*) FILTER (measured_at < {_CUT}) OVER (PARTITION BY station_id, monitor_code) >= 48
     """
     _same(database, "SELECT * EXCLUDE (calibrated) FROM result", expected)
     n, ratio = _error_ratio(database, "calibrated", "value", "consensus")
@@ -279,4 +297,7 @@ def sensor_fault_scores(result, database):
     _views(database, result, "daily_rollup")
     _none(database, "FROM result ANTI JOIN daily_rollup USING (station_id, monitor_code, reading_date)")
     _none(database, "FROM result QUALIFY count(*) OVER (PARTITION BY station_id, monitor_code, reading_date) > 1")
-    _none(database, "FROM result WHERE (isfinite(fault_score) AND (likely_fault IS NULL) = (fault_score <= 5)) IS NOT TRUE")
+    _none(
+        database,
+        "FROM result WHERE (isfinite(fault_score) AND (likely_fault IS NULL) = (fault_score <= 5)) IS NOT TRUE",
+    )

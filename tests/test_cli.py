@@ -30,7 +30,9 @@ def run(spark, tmp_path, capsys):
     write_tables(tmp_path, service_replies=[(1, 13, 4, 200, json.dumps({"Data": report}))])
 
     def command(line: str) -> tuple[int, str]:
-        status = main([str(tmp_path / word) if word.endswith((".json", ".parquet", "/")) else word for word in line.split()])
+        status = main(
+            [str(tmp_path / word) if word.endswith((".json", ".parquet", "/")) else word for word in line.split()]
+        )
         return status, "".join(capsys.readouterr())
 
     return command

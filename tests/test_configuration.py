@@ -23,7 +23,9 @@ def test_roster_entries_need_a_plain_id_and_an_object(spark):
 
 
 def test_the_last_listing_of_the_latest_catalogue_is_taken_whole(spark):
-    earlier = '{"stations": {"1": {"codes": {"A": {"label": "Old", "unit": "old"}, "B": {"label": "[b]", "unit": null}}}}}'
+    earlier = """{"stations": {
+        "1": {"codes": {"A": {"label": "Old", "unit": "old"}, "B": {"label": "[b]", "unit": null}}}
+    }}"""
     later = """{"stations": {
         "9": {"codes": {"A": {"label": "Nine", "unit": "ppb"}, "C": {"label": "First"}, "C": {"label": null}}},
         "1": {"codes": {"A": {"label": "One"}, "B": "not an object", "D": {}}},

@@ -50,7 +50,9 @@ def test_days_of_data_are_whole_periods_rather_than_midnights(spark):
 def test_observations_are_delivered_in_time_order(spark):
     readings = [(station_id, "a", at_hour(hour), 1.0) for station_id, hour in enumerate([50, 3, 3, 26, 1])]
     ordered = series.observations_by_time(network(spark, readings, {}, {})).collect()
-    assert [(row.time_rank, row.measured_at) for row in ordered] == list(zip([1, 2, 2, 4, 5], map(at_hour, [1, 3, 3, 26, 50])))
+    assert [(row.time_rank, row.measured_at) for row in ordered] == list(
+        zip([1, 2, 2, 4, 5], map(at_hour, [1, 3, 3, 26, 50]))
+    )
 
 
 def test_a_sample_is_even_and_depends_only_on_the_seed(spark):
@@ -72,7 +74,9 @@ def test_publishing_again_replaces_every_panel(spark, tmp_path):
     assert shown == ["4", "2.50", "1.29", "1.00", "2.00", "2.50", "3.00", "4.00"]
     assert [point.value for point in panels.read("points").collect()] == [4, 3, 2, 1]
     assert rows_of(panels.read("choices")) == [("monitor", "c", 1), ("station", "Park", 1)]
-    assert rows_of(dashboard.published_index(panels), "monitor_name", "n_bins", "n_boxes", "n_outliers") == [("c", 4, 1, 0)]
+    assert rows_of(dashboard.published_index(panels), "monitor_name", "n_bins", "n_boxes", "n_outliers") == [
+        ("c", 4, 1, 0)
+    ]
 
 
 def test_publishing_without_any_value_fails_clearly(spark, tmp_path):

@@ -23,12 +23,16 @@ SCRIPTS = {1: [200], 2: [500, None, 204], 3: [404, 404, 404, 200], 4: [503, 503,
 
 @pytest.fixture
 def rosters(spark):
-    entries = {"1": {"name": "Peña Alta", "monitors": ["S_1_1", "S_1_2"]}, **{str(n): {"monitors": []} for n in (2, 3, 4)}}
+    entries = {
+        "1": {"name": "Peña Alta", "monitors": ["S_1_1", "S_1_2"]}, **{str(n): {"monitors": []} for n in (2, 3, 4)}
+    }
     return frame(spark, "roster_files", [(1, json.dumps(entries))])
 
 
 def _runs(spark, *station_lists, **settings):
-    rows = [{"run_id": n, "roster_id": 1, "station_ids": ids, **SPAN, **settings} for n, ids in enumerate(station_lists, 1)]
+    rows = [
+        {"run_id": n, "roster_id": 1, "station_ids": ids, **SPAN, **settings} for n, ids in enumerate(station_lists, 1)
+    ]
     return frame(spark, "download_runs", rows)
 
 
@@ -39,7 +43,9 @@ def _files(folder: Path) -> dict[str, bytes]:
 def test_the_live_service_receives_every_parameter(spark, rosters):
     manifest = requests.request_manifest(_runs(spark, [1, 2]), configuration.station_roster(rosters))
     echo = LiveService(URL, get=lambda url, _timeout: (200, url))
-    named, unnamed = (dict(parse_qsl(urlsplit(url).query)) for _, url in rows_of(echo.fetch(manifest), "station_id", "body"))
+    named, unnamed = (
+        dict(parse_qsl(urlsplit(url).query)) for _, url in rows_of(echo.fetch(manifest), "station_id", "body")
+    )
     assert named == {
         "ListStationId": "[1]",
         "ListMonitorIds": '["S_1_1","S_1_2"]',
@@ -104,7 +110,9 @@ def test_the_job_lands_the_latest_body_and_records_what_failed(spark, rosters, t
 def test_files_come_back_from_the_folder_as_written_and_stay_inside_it(spark, tmp_path):
     written = [("1_../../out.json", "a"), ("2_Año + 50% [x] (1).json", "b\nc"), ("3_a:b.json", ""), ("4_.json", "{}")]
     folder = tmp_path / "new folder" / "reports"
-    report_folder.write_reports(frame(spark, "file_name STRING, body STRING", [*written, ("5_x.part", "d")]), str(folder))
+    report_folder.write_reports(
+        frame(spark, "file_name STRING, body STRING", [*written, ("5_x.part", "d")]), str(folder)
+    )
     (folder / "nested").mkdir()
     (folder / "nested" / "6_x.json").write_text("e")
 

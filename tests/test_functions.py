@@ -28,7 +28,9 @@ def test_report_times_roll_hour_24_over_and_must_be_real(check):
         "31-12-9999 23:59": datetime(9999, 12, 31, 23, 59),
     }
     impossible = ["29-02-2023 01:00", "01-01-2024 25:00", "01-01-2024 01:60", "31-12-0000 24:00", "31-12-9999 24:00"]
-    misshapen = ["1-01-2024 01:00", "2024-01-01 01:00", "01-01-2024 01:00:00", "01-01-2024 01:00\n", "٠١-01-2024 01:00", ""]
+    misshapen = [
+        "1-01-2024 01:00", "2024-01-01 01:00", "01-01-2024 01:00:00", "01-01-2024 01:00\n", "٠١-01-2024 01:00", ""
+    ]
     texts = {text: str(time) for text, time in real.items()} | dict.fromkeys([*impossible, *misshapen, None])
     check(lambda x: wall_time.parse_report_time(x).cast("string"), texts)
 
@@ -54,7 +56,9 @@ def test_even_a_microsecond_is_cut_from_the_hour(check):
 
 def test_only_finite_decimal_numbers_are_read(check):
     read = {"1.5": 1.5, " 1.5\t": 1.5, " 2": 2.0, "-3": -3.0, "1e3": 1000.0, "+.5": 0.5, "7.": 7.0, "1E-999": 0.0}
-    refused = [*numbers.BLANK_CELLS, "12,5", "3d", "0x1p3", "nan", "inf", "1e999", "-1e999", "1_000", "true", ".", "1e", "1 2"]
+    refused = [
+        *numbers.BLANK_CELLS, "12,5", "3d", "0x1p3", "nan", "inf", "1e999", "-1e999", "1_000", "true", ".", "1e", "1 2"
+    ]
     check(numbers.parse_decimal, read | dict.fromkeys([*refused, None]))
 
 
@@ -76,5 +80,7 @@ def test_file_names_give_station_ids_and_names(check):
         f"{'9' * 19}_Long.json": (None, "Long", "Long"),
         "4.json": (None, None, None),
     }
-    for at, function in enumerate([file_names.station_id_of, file_names.short_station_name, file_names.full_station_name]):
+    for at, function in enumerate(
+        [file_names.station_id_of, file_names.short_station_name, file_names.full_station_name]
+    ):
         check(function, {name: parts[at] for name, parts in names.items()})

@@ -12,7 +12,10 @@ ROW = '{"datetime": "01-01-2024 01:00", "S_1_1": 5}'
 
 def _statuses(spark, bodies: list[str]) -> list[str]:
     files = report_files(spark, {f"{number}_Site.json": body for number, body in enumerate(bodies)})
-    return [status for _, status in rows_of(report_audit.file_outcomes(reports.decode_reports(files)), "station_id", "status")]
+    return [
+        status
+        for _, status in rows_of(report_audit.file_outcomes(reports.decode_reports(files)), "station_id", "status")
+    ]
 
 
 def test_a_wide_report_becomes_long_readings(spark):

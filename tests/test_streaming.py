@@ -45,7 +45,9 @@ def output(tmp_path) -> str:
 
 
 def _land(inbox, name: str, cells: dict[int, float | None]) -> None:
-    (inbox / name).write_text(json.dumps([{"datetime": f"01-01-2024 {hour:02d}:00", "S_1": cell} for hour, cell in cells.items()]))
+    (inbox / name).write_text(
+        json.dumps([{"datetime": f"01-01-2024 {hour:02d}:00", "S_1": cell} for hour, cell in cells.items()])
+    )
 
 
 def test_a_late_report_never_overrides_one_with_a_greater_name(spark, inbox, output, run_with_a_stop):
@@ -71,7 +73,9 @@ def test_a_late_report_never_overrides_one_with_a_greater_name(spark, inbox, out
 
 def test_a_correction_replaces_a_reading_in_the_daily_means(spark, inbox, output, run_with_a_stop):
     def start():
-        return from_reports.start_daily_means(report_folder.stream_reports(spark, str(inbox)), TableFolder(spark, output))
+        return from_reports.start_daily_means(
+            report_folder.stream_reports(spark, str(inbox)), TableFolder(spark, output)
+        )
 
     _land(inbox, "1_B.json", {1: 10, 2: 90, 24: 5})
     start().awaitTermination()
@@ -88,7 +92,7 @@ def test_a_correction_replaces_a_reading_in_the_daily_means(spark, inbox, output
 
 @pytest.fixture
 def in_two_deliveries(spark, inbox, output, run_with_a_stop):
-    """The written result after each of two deliveries of facts, with a restart in between and a stop during the second."""
+    """The written result after each of two deliveries, with a restart in between and a stop during the second."""
 
     def run(start, table: str, first: list, second: list) -> list[list[tuple]]:
         static = network(spark, [], {1: "Park"}, {"a": "PM2.5", "b": "PM2.5"})
@@ -120,7 +124,11 @@ def test_a_sensor_falls_silent_when_the_network_moves_on(in_two_deliveries):
     second = [(1, "a", at_hour(4), 9.0), (1, "c", at_hour(30), None)]
     assert in_two_deliveries(start, "latest_conditions", first, second) == [
         [(1, "a", "PM2.5", at_hour(5), 1, False), (1, "b", "PM2.5", at_hour(6), 2, False)],
-        [(1, "a", "PM2.5", at_hour(5), 1, True), (1, "b", "PM2.5", at_hour(6), 2, False), (1, "c", None, None, None, True)],
+        [
+            (1, "a", "PM2.5", at_hour(5), 1, True),
+            (1, "b", "PM2.5", at_hour(6), 2, False),
+            (1, "c", None, None, None, True),
+        ],
     ]
 
 

@@ -34,19 +34,25 @@ def test_quantiles_are_exact_on_both_sides_of_the_size_limit(cramped_spark):
         1e6 + draw.random(200) / 1000,
         [-1e150, 1e150, 1e-300, -1e-300, *range(6)],
     ]
-    rows = frame(cramped_spark, "key INT, value DOUBLE", [(key, float(x)) for key, group in enumerate(groups) for x in group])
+    rows = frame(
+        cramped_spark, "key INT, value DOUBLE", [(key, float(x)) for key, group in enumerate(groups) for x in group]
+    )
     wanted = {"p90": quantiles.interpolated(0.9), "median": quantiles.MEDIAN, "q1": quantiles.midpoint(0.25)}
     described = rows_of(quantiles.describe(rows, ["key"], wanted), "key", "n", "coalesce(std, 0)", *wanted)
     assert len(described) == len(groups)
     for (_, *figures), group in zip(described, groups):
         std = np.std(group, ddof=1) if len(group) > 1 else 0
-        expected = [len(group), std, np.quantile(group, 0.9), np.median(group), np.quantile(group, 0.25, method="hazen")]
+        expected = [
+            len(group), std, np.quantile(group, 0.9), np.median(group), np.quantile(group, 0.25, method="hazen")
+        ]
         assert figures == pytest.approx(expected, rel=1e-13, abs=1e-9)
 
 
 def test_ids_are_dense_and_independent_of_partitioning(spark):
     keys = spark.range(50_000).selectExpr("string(id) AS key")
-    first, second = (rows_of(ranking.assign_ids(keys.repartition(n), "id", ["key"], after=41), "id", "key") for n in (1, 7))
+    first, second = (
+        rows_of(ranking.assign_ids(keys.repartition(n), "id", ["key"], after=41), "id", "key") for n in (1, 7)
+    )
     assert first == second and [number for number, _ in first] == list(range(42, 50_042))
 
 
@@ -78,14 +84,22 @@ def scattered_hours() -> list[tuple[int, int, bool]]:
     """Rows of key, hour and a flag, with repeats, across mask and slice borders and on both sides of hour 0."""
     draw = random.Random(2)
     spans = [range(-200, 200), range(4000, 4200)]
-    rows = [(key, hour, draw.random() < density) for key, density in enumerate([0.3, 0.9, 1]) for span in spans for hour in span]
+    rows = [
+        (key, hour, draw.random() < density)
+        for key, density in enumerate([0.3, 0.9, 1])
+        for span in spans
+        for hour in span
+    ]
     rows = [row for row in rows if row[0] == 2 or draw.random() < 0.9]
     return rows + draw.sample(rows, 50)
 
 
 def test_runs_match_a_walk_over_the_hours(spark, scattered_hours):
     present = sorted({(key, hour) for key, hour, filled in scattered_hours if filled})
-    runs = [[item for _, item in run] for _, run in groupby(enumerate(present), lambda pair: (pair[1][0], pair[1][1] - pair[0]))]
+    runs = [
+        [item for _, item in run]
+        for _, run in groupby(enumerate(present), lambda pair: (pair[1][0], pair[1][1] - pair[0]))
+    ]
     rows = frame(spark, "key INT, hour INT, filled BOOLEAN", scattered_hours).where("filled")
     for shortest in (1, 6, 70):
         expected = [(*run[0], run[-1][1]) for run in runs if len(run) >= shortest]
@@ -106,7 +120,10 @@ def test_gaps_match_a_walk_over_the_hours(spark, scattered_hours):
 def test_sliced_windows_see_across_slice_borders(spark, scattered_hours):
     rows, by_hour = hours.sliced(frame(spark, "key INT, hour INT", scattered_hours), ["key"], back=7, ahead=2)
     counted = rows.withColumn("n", F.count("*").over(by_hour.rangeBetween(-7, 2))).where("own")
-    expected = [(key, hour, sum(k == key and -7 <= h - hour <= 2 for k, h, _ in scattered_hours)) for key, hour, _ in scattered_hours]
+    expected = [
+        (key, hour, sum(k == key and -7 <= h - hour <= 2 for k, h, _ in scattered_hours))
+        for key, hour, _ in scattered_hours
+    ]
     assert rows_of(counted, "key", "hour", "n") == sorted(expected)
 
 
@@ -115,7 +132,12 @@ def test_sliced_windows_see_across_slice_borders(spark, scattered_hours):
 def test_the_median_slope_is_that_of_all_pairs(size, shape):
     draw = np.random.default_rng(size)
     x = 19_000 + np.cumsum(draw.integers(1, 4, size))
-    y = {"noisy": 0.01 * x + draw.standard_cauchy(size), "stepped": draw.integers(0, 3, size) * 1.0, "flat": np.full(size, 16.5)}[shape]
+    shapes = {
+        "noisy": 0.01 * x + draw.standard_cauchy(size),
+        "stepped": draw.integers(0, 3, size) * 1.0,
+        "flat": np.full(size, 16.5),
+    }
+    y = shapes[shape]
     earlier, later = np.triu_indices(size, 1)
     assert theil_sen(x, y) == pytest.approx(np.median((y[later] - y[earlier]) / (x[later] - x[earlier])), abs=1e-12)
 
@@ -127,7 +149,9 @@ def test_tiles_cover_every_pair_once(spark):
     cells = frame(spark, CELLS, [(key, slot, value) for (slot, key), value in table.stack().dropna().items()])
     histories = pack_histories(cells, ["key"], F.col("slot")).withColumn("everyone", F.lit(0))
 
-    found = rows_of(correlations(histories, "everyone", "key", min_common=10, members_per_band=3), "a", "b", "correlation")
+    found = rows_of(
+        correlations(histories, "everyone", "key", min_common=10, members_per_band=3), "a", "b", "correlation"
+    )
 
     pairs = [(a, b) for a, b in combinations(table, 2) if len(table[[a, b]].dropna()) >= 10]
     assert [row[:2] for row in found] == pairs
@@ -155,10 +179,13 @@ def test_levels_match_dense_least_squares_on_a_chain_and_on_islands(spark, max_d
 @pytest.mark.parametrize("n_distinct", [2, 600])
 def test_clusters_are_tight_and_repeatable_when_the_sample_is_only_part_of_the_rows(spark, n_distinct):
     draw = np.random.default_rng(5)
-    points = (draw.normal(size=(n_distinct, 3)) + 4 * draw.integers(0, 2, (n_distinct, 3)) * [1, 1, 0])[np.arange(600) % n_distinct]
+    blobs = draw.normal(size=(n_distinct, 3)) + 4 * draw.integers(0, 2, (n_distinct, 3)) * [1, 1, 0]
+    points = blobs[np.arange(600) % n_distinct]
     rows = frame(spark, VECTORS, [(n, "", point) for n, point in enumerate(points.tolist())])
     first, second = (
-        np.array(rows_of(k_means(rows.repartition(n), "vector", 4, sample_size=40).rows, "owner", "cluster_no", "distance"))
+        np.array(
+            rows_of(k_means(rows.repartition(n), "vector", 4, sample_size=40).rows, "owner", "cluster_no", "distance")
+        )
         for n in (1, 5)
     )
     assert first == pytest.approx(second)
