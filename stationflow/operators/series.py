@@ -56,38 +56,45 @@ def series_points(network: Network) -> DataFrame:
     return in_series(finite_readings(network.measurements), network)
 
 
-def named_sensors(network: Network) -> DataFrame:
+def sensor_figures() -> list[Column]:
+    """Aggregates of a sensor's points from which :func:`pooled_figures` can describe its series."""
+    return [
+        F.count("*").alias("points"),
+        F.sum("value").alias("total"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        F.min("measured_at").alias("earliest"),
+        F.max("measured_at").alias("latest"),
+    ]
+
+
+def pooled_figures() -> list[Column]:
+    """A series' size, mean and ranges of value and time, as aggregates over its sensors."""
+    return [
+        F.sum("points").alias("n"),
+        F.expr("sum(total) / sum(points)").alias("mean"),
+        F.min("lowest").alias("min_value"),
+        F.max("highest").alias("max_value"),
+        F.min("earliest").alias("first_at"),
+        F.max("latest").alias("last_at"),
+    ]
+
+
+def named_sensors(network: Network, *other_figures: Column) -> DataFrame:
     """The sensors that feed a series, with a summary of their points. Facts are reduced before any join."""
-    per_sensor = (
-        finite_readings(network.measurements)
-        .groupBy(*SENSOR)
-        .agg(
-            F.count("*").alias("points"),
-            F.sum("value").alias("total"),
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-            F.min("measured_at").alias("earliest"),
-            F.max("measured_at").alias("latest"),
-            F.min("id").alias("first_id"),
-        )
-    )
-    return in_series(per_sensor, network)
+    figures = [*sensor_figures(), F.min("id").alias("first_id"), *other_figures]
+    return in_series(finite_readings(network.measurements).groupBy(*SENSOR).agg(*figures), network)
 
 
 def overview(sensors: DataFrame) -> DataFrame:
-    """One row per series from :func:`named_sensors`: size, mean, ranges and the unit of its earliest point (or ``''``).
+    """One row per series from :func:`named_sensors`: its pooled figures and the unit of its earliest point, or ``''``.
 
     ``series_no``, the least of its fact ids, is a compact stand-in for its two names.
     """
     return sensors.groupBy(*SERIES).agg(
         F.min("first_id").alias("series_no"),
         F.expr("coalesce(min_by(unit, struct(earliest, monitor_code)), '')").alias("unit"),
-        F.sum("points").alias("n"),
-        F.expr("sum(total) / sum(points)").alias("mean"),
-        F.min("least").alias("min_value"),
-        F.max("greatest").alias("max_value"),
-        F.min("earliest").alias("first_at"),
-        F.max("latest").alias("last_at"),
+        *pooled_figures(),
     )
 
 

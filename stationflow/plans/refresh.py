@@ -55,18 +55,9 @@ def full_refresh(
     download_and_load(runs, roster_files, catalog_files, transport, warehouse, output, loaded_at)
     network = warehouse.read()
     downloaded = F.isnotnull("source_run") & (F.col("created_at") == wall_time.literal(loaded_at))
-    statistics = (
-        series.series_points(network)
-        .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(downloaded).alias("n_downloaded"),
-            F.avg("value").alias("mean"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.max("measured_at").alias("last_at"),
-        )
-    )
+    sensors = series.named_sensors(network, F.count_if(downloaded).alias("downloaded"))
+    n, *other_figures = series.pooled_figures()
+    statistics = sensors.groupBy(*SERIES).agg(n, F.sum("downloaded").alias("n_downloaded"), *other_figures)
     figures = TableFolder(warehouse.spark, f"{output}/figures")
     figures.commit({"totals": overview.network_kpis(network.measurements), "series_statistics": statistics})
     return figures

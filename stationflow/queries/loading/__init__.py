@@ -94,7 +94,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), seed=tables.network)
     figures = refresh.full_refresh(*_download_inputs(tables), warehouse, scratch_path(spark, "refresh"), LOAD_TIME)
-    return figures.read("series_statistics")
+    return figures.read("series_statistics").drop("first_at")
 
 
 def reports_to_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

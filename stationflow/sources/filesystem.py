@@ -4,9 +4,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Readings take a few bytes each, so a row group of the default size would hold too many for one task to read promptly.
-PARQUET_OPTIONS = {"parquet.block.row.count.limit": "500000"}
-
 
 class SharedPath:
     """A path on whatever file system Spark would resolve it to."""

@@ -3,12 +3,15 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.errors import SetupError
-from stationflow.sources.filesystem import PARQUET_OPTIONS, SharedPath
+from stationflow.sources.filesystem import SharedPath
+from stationflow.sources.parquet import parquet_writer, read_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,5 +40,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and read it back, which cuts its lineage and tells the planner its true size."""
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
-    frame.write.options(**PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    parquet_writer(frame).save(path)
+    return read_parquet(spark, frame.schema, [path])
+
+
+@contextmanager
+def persisted(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. Its lineage stays, so what a lost executor held is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stationflow.errors import MissingDataError, WriteConflictError
-from stationflow.sources.filesystem import PARQUET_OPTIONS, SharedPath
+from stationflow.sources.filesystem import SharedPath
+from stationflow.sources.parquet import parquet_writer, read_parquet
 from stationflow.toolkit.parallel import run_together
 
 _PART = "part"
@@ -66,14 +67,14 @@ class TableFolder:
     def paths(self, name: str, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that now make up a table, or some parts of it."""
         if name not in self:
-            raise MissingDataError(f"{self.root} has no table '{name}' (found: {', '.join(self.names) or 'none'}).")
+            raise MissingDataError(f"{self.root} has no table '{name}'.")
         stored = self._tables[name]["parts"]
         return [f"{self.root}/{path}" for part, path in sorted(stored.items()) if parts is None or part in parts]
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or some parts of it without listing or opening the others."""
         paths = self.paths(name, parts)
-        return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*paths)
+        return read_parquet(self.spark, StructType.fromJson(self._tables[name]["schema"]), paths)
 
     def commit(self, tables: Mapping[str, Content], notes: Mapping[str, Any] | None = None) -> None:
         """Write the tables side by side, then make them and the notes current at once. Other tables stay."""
@@ -105,9 +106,9 @@ class TableFolder:
         relative = f"{name}/{subfolder}"
         path = f"{self.root}/{relative}"
         if isinstance(content, DataFrame):
-            content.write.options(**PARQUET_OPTIONS).parquet(path)
+            parquet_writer(content).save(path)
             return {"schema": content.schema.jsonValue(), "parts": {"": relative}}
-        content.rows.withColumn(_PART, content.part).write.options(**PARQUET_OPTIONS).partitionBy(_PART).parquet(path)
+        parquet_writer(content.rows.withColumn(_PART, content.part)).partitionBy(_PART).save(path)
         parts = {}
         if content.replaces is not None and name in self:
             parts = {part: kept for part, kept in self._tables[name]["parts"].items() if part not in content.replaces}

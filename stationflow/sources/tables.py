@@ -6,6 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.schema import SCHEMAS, Network
+from stationflow.sources.filesystem import SharedPath
+from stationflow.sources.parquet import read_parquet
 from stationflow.sources.scratch import scratch_path
 from stationflow.sources.table_folder import TableFolder
 from stationflow.toolkit.parallel import spread
@@ -22,10 +24,12 @@ class Tables:
         self._managed = TableFolder(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))
+        return read_parquet(self._spark, SCHEMAS[name], self._paths(name))
 
     def _paths(self, name: str) -> list[str]:
-        return self._managed.paths(name) if name in self._managed else [f"{self._managed.root}/{name}.parquet"]
+        plain = f"{self._managed.root}/{name}.parquet"
+        is_plain = name not in self._managed and SharedPath(self._spark, plain).exists()
+        return [plain] if is_plain else self._managed.paths(name)
 
     @property
     def network(self) -> Network:
@@ -41,12 +45,12 @@ class Tables:
 
         A stream advances file by file. So a table of many files is read where it lies, and any other is first cut up.
         """
-        table, (folder, *other_folders) = self[name].select(*columns), self._paths(name)
+        table, folders = self[name].select(*columns), self._paths(name)
         n_files = len(table.inputFiles())
-        if other_folders or n_files < batches:
-            folder = scratch_path(self._spark, name)
+        if len(folders) > 1 or n_files < batches:
+            folders = [scratch_path(self._spark, name)]
             files_wanted = batches * self._spark.sparkContext.defaultParallelism
-            table.write.option("maxRecordsPerFile", ceil(table.count() / files_wanted)).parquet(folder)
-            n_files = len(self._spark.read.schema(table.schema).parquet(folder).inputFiles())
+            table.write.option("maxRecordsPerFile", ceil(table.count() / files_wanted)).parquet(folders[0])
+            n_files = len(read_parquet(self._spark, table.schema, folders).inputFiles())
         reader = self._spark.readStream.schema(table.schema).option("maxFilesPerTrigger", ceil(n_files / batches))
-        return reader.parquet(folder)
+        return reader.parquet(folders[0])

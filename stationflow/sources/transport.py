@@ -1,5 +1,6 @@
 """Ways to get the report service's answers to a request manifest."""
 
+import logging
 import time
 import urllib.error
 import urllib.parse
@@ -16,6 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationflow.schema import REQUEST_KEY
 
+logger = logging.getLogger(__name__)
+
 _SUCCESS = range(200, 300)
 
 _DOWNLOADS = pa.schema(
@@ -83,7 +86,8 @@ class LiveService:
                 self.sleep(max(request["sleep_seconds"], 0))
             try:
                 status, body = self.get(url, self.timeout_seconds)
-            except (OSError, HTTPException):
+            except (OSError, HTTPException) as problem:
+                logger.warning("Try %d for station %d got no answer: %r", attempt, request["station_id"], problem)
                 status, body = None, None
             if status in _SUCCESS:
                 return {"attempts": attempt, "status_code": status, "saved": True, "body": body or ""}

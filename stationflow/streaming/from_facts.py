@@ -1,10 +1,12 @@
 """Streams of facts, with static dimensions.
 
-Each job is a streaming aggregation whose state is no larger than its result: one entry per series, sensor or episode.
+Each job is a streaming aggregation whose state is one entry per sensor or episode, however many facts it has seen.
 Spark checkpoints that state with the stream's progress, so a restart neither loses nor repeats a row. Every batch
 replaces the written result in one step.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,33 +14,40 @@ from pyspark.sql.streaming import StreamingQuery
 from stationflow.functions import numbers
 from stationflow.operators import hourly, series
 from stationflow.schema import AVERAGE, SENSOR, SERIES, Network
+from stationflow.sources.scratch import persisted
 from stationflow.sources.table_folder import TableFolder
 from stationflow.streaming import runner
+from stationflow.toolkit.skew import join_unpinned
+
 
+def _keep_written(
+    state: DataFrame, present: Callable[[DataFrame], DataFrame], output: TableFolder, name: str, interval: str | None
+) -> StreamingQuery:
+    """After each batch, replace a table by what ``present`` makes of the whole state."""
 
-def _keep_written(result: DataFrame, output: TableFolder, name: str, interval: str | None) -> StreamingQuery:
     def replace_table(whole: DataFrame, _batch_id: int) -> None:
-        output.commit({name: whole})
+        with persisted(whole):
+            output.commit({name: present(whole)})
 
-    return runner.start(result, replace_table, output.root, "complete", interval)
+    return runner.start(state, replace_table, output.root, "complete", interval)
 
 
 def start_series_totals(network: Network, output: TableFolder, interval: str | None = None) -> StreamingQuery:
-    """Keep ``series_totals`` current: count, mean, sample deviation, extremes and time range of each series."""
-    totals = (
-        series.series_points(network)
-        .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.min("measured_at").alias("first_at"),
-            F.max("measured_at").alias("last_at"),
-        )
-    )
-    return _keep_written(totals, output, "series_totals", interval)
+    """Keep ``series_totals`` current: count, mean, sample deviation, extremes and time range of each series.
+
+    State is kept per sensor and pooled on the way out, so no fact is joined on its station, which may be a hot key.
+    """
+    per_sensor = series.finite_readings(network.measurements).groupBy(*SENSOR)
+    moments = per_sensor.agg(*series.sensor_figures(), F.var_pop("value").alias("variance"))
+
+    def pooled(sensors: DataFrame) -> DataFrame:
+        sensors = series.in_series(sensors, network)
+        totals = sensors.groupBy(*SERIES).agg(*series.pooled_figures())
+        std = F.expr("sqrt(try_divide(sum(points * (variance + pow(total / points - mean, 2))), n - 1)) AS std")
+        with_std = join_unpinned(sensors, totals, SERIES).groupBy(*totals.columns).agg(std)
+        return with_std.select(*SERIES, "n", "mean", "std", "min_value", "max_value", "first_at", "last_at")
+
+    return _keep_written(moments, pooled, output, "series_totals", interval)
 
 
 def start_latest_conditions(
@@ -63,18 +72,13 @@ def start_latest_conditions(
         )
     )
 
-    def write_board(sensors: DataFrame, _batch_id: int) -> None:
-        sensors.persist()
-        try:
-            deadline = sensors.selectExpr(f"max(heard_at) - INTERVAL {silent_after_hours} HOURS").scalar()
-            silent = F.coalesce(F.col("latest_at") < deadline, F.lit(True)).alias("silent")
-            board = sensors.join(monitors, "monitor_code", "left")
-            board = board.select(*SENSOR, "monitor_name", "latest_at", "latest_value", silent)
-            output.commit({"latest_conditions": board})
-        finally:
-            sensors.unpersist()
+    def board(sensors: DataFrame) -> DataFrame:
+        deadline = sensors.selectExpr(f"max(heard_at) - INTERVAL {silent_after_hours} HOURS").scalar()
+        silent = F.coalesce(F.col("latest_at") < deadline, F.lit(True)).alias("silent")
+        labelled = sensors.join(monitors, "monitor_code", "left")
+        return labelled.select(*SENSOR, "monitor_name", "latest_at", "latest_value", silent)
 
-    return runner.start(newest, write_board, output.root, "complete", interval)
+    return _keep_written(newest, board, output, "latest_conditions", interval)
 
 
 def start_pollution_episodes(
@@ -103,7 +107,9 @@ def start_pollution_episodes(
             F.expr("bigint(size(collect_set(hour)))").alias("high_hours"),
             F.max("value").alias("peak"),
         )
-        .where(F.col("high_hours") >= min_high_hours)
-        .drop("session_window")
     )
-    return _keep_written(episodes, output, "pollution_episodes", interval)
+
+    def long_enough(sessions: DataFrame) -> DataFrame:
+        return sessions.where(F.col("high_hours") >= min_high_hours).drop("session_window")
+
+    return _keep_written(episodes, long_enough, output, "pollution_episodes", interval)
