@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Readings take a few bytes each, so a row group of the default size would hold too many for one task to read promptly.
@@ -15,7 +15,7 @@ def read_parquet(spark: SparkSession, schema: StructType | str, paths: Sequence[
     if paths:
         return spark.read.schema(schema).parquet(*paths)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).limit(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
+    return spark.createDataFrame(to_arrow_schema(fields).empty_table(), fields)
 
 
 def parquet_writer(frame: DataFrame) -> DataFrameWriter:
