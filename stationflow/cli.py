@@ -15,7 +15,7 @@ from stationflow.queries.registry import QUERIES
 from stationflow.schema import SERIES
 from stationflow.session import build_session
 from stationflow.sources import documents, report_folder
-from stationflow.sources.periods import PERIODS
+from stationflow.sources.layout import PERIODS, Layout
 from stationflow.sources.table_folder import TableFolder
 from stationflow.sources.tables import Tables
 from stationflow.sources.transport import LiveService, RecordedReplies, Transport
@@ -33,7 +33,8 @@ _OPTIONS = {
     "--replies": {"metavar": "PARQUET", "help": "replay these recorded replies instead of calling the service"},
     "--reports": {"metavar": "FOLDER", "help": "the folder of report files"},
     "--warehouse": {"metavar": "FOLDER", "help": "the warehouse"},
-    "--period": {"choices": PERIODS, "default": "month", "help": "how a new warehouse splits its facts"},
+    "--period": {"choices": PERIODS, "help": "a new warehouse keeps its facts per period; by default by their number"},
+    "--shards": {"type": int, "help": "and splits each period's sensors so many ways"},
     "--full-names": {"action": "store_true", "help": "a new warehouse stores whole station names, not first words"},
     "--report-type": {"help": "what the reports hold; by default that of the settings, or Average"},
     "--granularity-minutes": {"type": int, "help": "the reports' time step; by default that of the settings, or 60"},
@@ -68,7 +69,8 @@ def _download_inputs(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _writable_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, period=options.period, full_names=options.full_names)
+    layout = Layout(options.period or "day", options.shards or 1) if options.period or options.shards else None
+    return Warehouse(spark, options.warehouse, layout=layout, full_names=options.full_names)
 
 
 def _load_inputs(spark: SparkSession, options: Namespace) -> dict:
@@ -153,7 +155,7 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
 
 
 _FETCHING = ["--service-url", "--connections", "--replies"]
-_LAYOUT = ["--period", "--full-names"]
+_LAYOUT = ["--period", "--shards", "--full-names"]
 _LOADING = [*_LAYOUT, "--catalog", "--settings", "--report-type", "--granularity-minutes"]
 
 # Each command with the options that it needs and those that it also takes.

@@ -1,4 +1,4 @@
-"""Network-wide totals and the dashboard's choice lists. Facts are first reduced to one row per sensor."""
+"""Network-wide totals and the dashboard's choice lists. All start from :func:`observed_sensors`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +8,17 @@ from stationflow.operators import series
 from stationflow.schema import SENSOR, SERIES, Network
 from stationflow.toolkit.ranking import number_in_order
 
+# The captions of the dashboard's cards, from left to right.
+CARD_CAPTIONS = {
+    "total_measurements": "Mediciones totales",
+    "total_stations": "Estaciones",
+    "total_monitors": "Monitores",
+    "days_of_data": "Dias de datos",
+}
 
-def _observed_sensors(measurements: DataFrame, *also_by: Column) -> DataFrame:
+
+def observed_sensors(measurements: DataFrame, *also_by: Column) -> DataFrame:
+    """Each sensor's number of observations and their time range."""
     return (
         series.present_readings(measurements)
         .groupBy(*SENSOR, *also_by)
@@ -30,15 +39,28 @@ def _totals() -> list[Column]:
     ]
 
 
-def network_kpis(measurements: DataFrame) -> DataFrame:
+def network_kpis(sensors: DataFrame) -> DataFrame:
     """One row: observations, distinct station ids and monitor codes, the time range and its whole days."""
-    totals = _observed_sensors(measurements).agg(*_totals())
+    totals = sensors.agg(*_totals())
     return totals.withColumn("days_of_data", wall_time.whole_days_between("first_date", "last_date"))
 
 
+def kpi_cards(kpis: DataFrame) -> DataFrame:
+    """The row of :func:`network_kpis` as the dashboard's four captioned cards. Only the first groups its digits."""
+    cards = [
+        F.struct(
+            F.lit(card_no).alias("card_no"),
+            F.lit(caption).alias("caption"),
+            (F.format_number(name, 0) if card_no == 1 else F.col(name).cast("string")).alias("shown"),
+        )
+        for card_no, (name, caption) in enumerate(CARD_CAPTIONS.items(), start=1)
+    ]
+    return kpis.select(F.inline(F.array(*cards)))
+
+
 def kpi_drilldown(measurements: DataFrame, monitors: DataFrame) -> DataFrame:
     """The totals per label and month, per label, per month and overall. An unlabelled monitor goes by its code."""
-    monthly = _observed_sensors(measurements, wall_time.month_of("measured_at").alias("month"))
+    monthly = observed_sensors(measurements, wall_time.month_of("measured_at").alias("month"))
     labelled = monthly.join(monitors, "monitor_code", "left").withColumns(
         {"label": F.coalesce("monitor_name", "monitor_code"), "period": wall_time.month_label("month")}
     )
@@ -47,13 +69,13 @@ def kpi_drilldown(measurements: DataFrame, monitors: DataFrame) -> DataFrame:
     return cube.select("grain", *cube.drop("grain").columns)
 
 
-def observation_summary(network: Network) -> DataFrame:
+def observation_summary(sensors: DataFrame, network: Network) -> DataFrame:
     """One row for the dashboard's start: totals by name, the time range and the default selection.
 
     The default station and label are each the first of their list, so together they may have no ``default_points``.
     """
     per_pair = (
-        series.with_names(_observed_sensors(network.measurements), network)
+        series.with_names(sensors, network)
         .groupBy(*SERIES)
         .agg(F.sum("n").alias("n"), *_time_range())
     )
@@ -71,10 +93,10 @@ def observation_summary(network: Network) -> DataFrame:
     return summary.withColumn("default_points", points).drop("pair")
 
 
-def selector_options(network: Network) -> DataFrame:
+def selector_options(sensors: DataFrame, network: Network) -> DataFrame:
     """The station names and the monitor labels that have data, each ``kind`` numbered in code point order."""
     choices = (
-        series.with_names(_observed_sensors(network.measurements), network)
+        series.with_names(sensors, network)
         .selectExpr("stack(2, 'station', station_name, 'monitor', monitor_name) AS (kind, choice)")
         .where("choice IS NOT NULL")
         .distinct()

@@ -1,27 +1,21 @@
 """The daily table of every sensor: built from the facts once, then kept current load by load."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 
 from stationflow.operators import reports, rollups
 from stationflow.operators.merge import TouchedDays
 from stationflow.schema import FACT_KEY, SENSOR_DAY
-from stationflow.sources.periods import period_name, period_of
+from stationflow.sources.layout import Layout
 from stationflow.sources.scratch import materialize
-from stationflow.sources.table_folder import Parts, TableFolder
+from stationflow.sources.table_folder import TableFolder
 
 TABLE = "daily"
-_PERIOD = "month"
-
-
-def _store(folder: TableFolder, days: DataFrame, months: Collection[str] | None = None) -> None:
-    folder.commit({TABLE: Parts(days, period_of("reading_date", _PERIOD), months)})
+_LAYOUT = Layout("month")
 
 
 def build_daily_table(measurements: DataFrame, folder: TableFolder) -> DataFrame:
     """Write the daily table, replacing any earlier one, and return it as written."""
-    _store(folder, rollups.daily_rollup(measurements))
+    folder.commit({TABLE: _LAYOUT.cut(rollups.daily_rollup(measurements), "reading_date")})
     return folder.read(TABLE)
 
 
@@ -37,11 +31,12 @@ def refresh_daily_table(measurements: DataFrame, readings: DataFrame, folder: Ta
 
     loaded = materialize(reports.latest_facts(readings).drop(*reports.FILE_ORDER))
     touched = TouchedDays(loaded)
-    months = {period_name(date, _PERIOD) for date in touched.dates}
+    months = touched.parts(_LAYOUT)
     before = folder.read(TABLE, months)
     surviving = touched.within(measurements).join(loaded.hint("merge"), FACT_KEY, "left_anti")
     redone = rollups.daily_rollup(surviving.unionByName(loaded, allowMissingColumns=True))
-    _store(folder, before.join(touched.days, SENSOR_DAY, "left_anti").unionByName(redone), months)
+    refreshed = before.join(touched.days, SENSOR_DAY, "left_anti").unionByName(redone)
+    folder.commit({TABLE: _LAYOUT.cut(refreshed, "reading_date", replaces=months)})
     return (
         touched.days.join(figures(before, "old"), SENSOR_DAY, "left")
         .join(figures(folder.read(TABLE, months), "new"), SENSOR_DAY, "left")

@@ -8,26 +8,31 @@ from pyspark.sql import functions as F
 from stationflow.errors import MissingDataError
 from stationflow.operators import distributions, overview, series, timelines
 from stationflow.schema import SERIES, Network
+from stationflow.sources.scratch import materialize
 from stationflow.sources.table_folder import TableFolder
+from stationflow.toolkit.parallel import run_together
 
 
 def publish_dashboard(network: Network, output: str) -> TableFolder:
     """Write the panels to ``output``, replacing an earlier publication in one step. The network is only read.
 
-    The tables are ``totals``, ``start_state``, ``choices``, ``series``, ``points`` (each file in series and time
-    order), ``histograms``, ``weekday_boxes``, ``weekday_outliers`` and ``statistics``.
+    The tables are ``totals``, ``cards``, ``start_state``, ``choices``, ``series``, ``points`` (each file in series and
+    time order), ``histograms``, ``weekday_boxes``, ``weekday_outliers`` and ``statistics``.
     """
     spark = network.measurements.sparkSession
     if series.present_readings(network.measurements).isEmpty():
         raise MissingDataError("The measurements table holds no value to show. Load reports first.")
-    index = series.SeriesIndex(network)
-    box_plot = distributions.weekday_box_plot(index)
+    index, sensors = run_together(
+        spark, lambda: series.SeriesIndex(network), lambda: materialize(overview.observed_sensors(network.measurements))
+    )
+    totals, box_plot = overview.network_kpis(sensors), distributions.weekday_box_plot(index)
     panels = TableFolder(spark, output)
     panels.commit(
         {
-            "totals": lambda: overview.network_kpis(network.measurements),
-            "start_state": lambda: overview.observation_summary(network),
-            "choices": lambda: overview.selector_options(network),
+            "totals": totals,
+            "cards": overview.kpi_cards(totals),
+            "start_state": overview.observation_summary(sensors, network),
+            "choices": lambda: overview.selector_options(sensors, network),
             "series": index.overview.drop("series_no"),
             "points": lambda: timelines.time_series(index).sortWithinPartitions(*SERIES, "measured_at"),
             "histograms": lambda: distributions.histogram(index),

@@ -59,7 +59,8 @@ def full_refresh(
     n, *other_figures = series.pooled_figures()
     statistics = sensors.groupBy(*SERIES).agg(n, F.sum("downloaded").alias("n_downloaded"), *other_figures)
     figures = TableFolder(warehouse.spark, f"{output}/figures")
-    figures.commit({"totals": overview.network_kpis(network.measurements), "series_statistics": statistics})
+    totals = overview.network_kpis(overview.observed_sensors(network.measurements))
+    figures.commit({"totals": totals, "series_statistics": statistics})
     return figures
 
 

@@ -25,7 +25,12 @@ def observations_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline totals."""
-    return overview.network_kpis(Tables(spark, data_dir)["measurements"])
+    return overview.network_kpis(overview.observed_sensors(Tables(spark, data_dir)["measurements"]))
+
+
+def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline totals as the dashboard prints them."""
+    return overview.kpi_cards(network_kpis(spark, data_dir))
 
 
 def kpi_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +41,14 @@ def kpi_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by name and the default selection."""
-    return overview.observation_summary(Tables(spark, data_dir).network)
+    network = Tables(spark, data_dir).network
+    return overview.observation_summary(overview.observed_sensors(network.measurements), network)
 
 
 def selector_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the two choice boxes."""
-    return overview.selector_options(Tables(spark, data_dir).network)
+    network = Tables(spark, data_dir).network
+    return overview.selector_options(overview.observed_sensors(network.measurements), network)
 
 
 def series_unit(spark: SparkSession, data_dir: str) -> DataFrame:

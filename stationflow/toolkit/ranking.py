@@ -36,11 +36,6 @@ def _numbered(blocked: DataFrame, name: str, keys: Sequence[str], order: Sequenc
     return placed.withColumn(name, F.col("rows_before") + (after + 1)).drop("rows_before")
 
 
-def greatest_id(table: DataFrame, column: str) -> int:
-    """The number after which new ids start."""
-    return max(table.agg(F.max(column)).first()[0] or 0, 0)
-
-
 def assign_ids(
     rows: DataFrame, name: str, key: Sequence[str], after: int, together: Sequence[Column | str] = ()
 ) -> DataFrame:

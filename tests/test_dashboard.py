@@ -44,7 +44,8 @@ def test_the_maximum_falls_in_the_last_bin_and_a_constant_series_in_the_first(sp
 
 def test_days_of_data_are_whole_periods_rather_than_midnights(spark):
     readings = [(1, "a", datetime(2024, 1, 1, 23), 1.0), (1, "a", datetime(2024, 1, 3, 1), 1.0)]
-    assert rows_of(overview.network_kpis(frame(spark, "measurements", facts(readings))), "days_of_data") == [(1,)]
+    sensors = overview.observed_sensors(frame(spark, "measurements", facts(readings)))
+    assert rows_of(overview.network_kpis(sensors), "days_of_data") == [(1,)]
 
 
 def test_observations_are_delivered_in_time_order(spark):
