@@ -12,7 +12,6 @@ from stationflow.errors import SetupError, StationflowError
 from stationflow.operators import distributions, integrity, requests, series
 from stationflow.plans import dashboard, download, load, refresh
 from stationflow.queries.registry import QUERIES
-from stationflow.schema import SERIES
 from stationflow.session import build_session
 from stationflow.sources import documents, report_folder
 from stationflow.sources.layout import PERIODS, Layout
@@ -133,8 +132,8 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 def _series(spark: SparkSession, options: Namespace) -> None:
     """Print the statistics table of one station and quantity."""
-    pick = spark.createDataFrame([(options.station, options.monitor)], SERIES)
-    index = series.SeriesIndex(Warehouse(spark, options.warehouse).read(), pick)
+    selection = series.one_series(Warehouse(spark, options.warehouse).read(), options.station, options.monitor)
+    index = series.SeriesIndex(selection)
     rows = distributions.stats_table(distributions.describe(index)).orderBy("row_no").collect()
     print("\n".join(f"{row.statistic:<16}{row.shown or '':>12}" for row in rows) or "No data for this selection.")
 

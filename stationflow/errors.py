@@ -18,4 +18,4 @@ class BadKeyError(StationflowError):
 
 
 class WriteConflictError(StationflowError):
-    """Another writer changed a folder of tables since it was opened."""
+    """A write was refused because it would have replaced rows that the job had not read."""

@@ -26,7 +26,7 @@ def profiles(readings: DataFrame) -> DataFrame:
 
 def site_types(readings: DataFrame, model: TableFolder, n_types: int = 4) -> DataFrame:
     """Cluster the profiles and save the ``centres``. Gives each sensor's ``cluster_no`` and its ``distance``."""
-    clustering = k_means(materialize(profiles(readings)), "profile", n_types)
+    clustering = k_means(materialize(profiles(readings)), SENSOR, "profile", n_types)
     centres = {
         "cluster_no": pa.array(range(len(clustering.centres)), pa.int32()),
         "centre": pa.array(clustering.centres.tolist(), pa.list_(pa.float64())),

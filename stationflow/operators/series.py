@@ -56,6 +56,14 @@ def series_points(network: Network) -> DataFrame:
     return in_series(finite_readings(network.measurements), network)
 
 
+def one_series(network: Network, station_name: str, monitor_name: str) -> Network:
+    """The network narrowed to one selection. The range of the matching station ids reaches the scan of the facts."""
+    stations = network.stations.where(F.col("station_name") == station_name)
+    monitors = network.monitors.where(F.col("monitor_name") == monitor_name)
+    lowest_id, highest_id = stations.selectExpr("min(station_id)", "max(station_id)").first()
+    return Network(network.measurements.where(F.col("station_id").between(lowest_id, highest_id)), stations, monitors)
+
+
 def sensor_figures() -> list[Column]:
     """Aggregates of a sensor's points from which :func:`pooled_figures` can describe its series."""
     return [

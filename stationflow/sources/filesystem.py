@@ -24,13 +24,6 @@ class SharedPath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_subfolder(self, prefix: str) -> str:
-        """Create a new, uniquely named folder in this one, which goes away when the application ends."""
-        folder = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
-        return folder.toString()
-
     def children(self) -> list[str]:
         """The names in a folder that is known to hold few."""
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
@@ -51,3 +44,19 @@ class SharedPath:
         finally:
             stream.close()
         return not self.exists() and self._system.rename(draft, self._path)
+
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder under ``parent``, gone when the application ends at the latest.
+
+    It is the only kind of path that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/stationflow-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -5,14 +5,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.errors import SetupError
-from stationflow.sources.filesystem import SharedPath
+from stationflow.sources.filesystem import TemporaryFolder
 from stationflow.sources.parquet import parquet_writer, read_parquet
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without."""
@@ -27,13 +30,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
-    return SharedPath(spark, shared_folder(spark)).make_temporary_subfolder("stationflow")
+def _session_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It lasts until its :func:`scratch_scope`, or else the application, ends."""
+    return f"{(_scope.get() or _session_folder(spark)).location}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, so that a long-running stream does not pile them up."""
+    folder = TemporaryFolder(spark, _session_folder(spark).location)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -112,8 +112,10 @@ class TableFolder:
         parts = {}
         if content.replaces is not None and name in self:
             parts = {part: kept for part, kept in self._tables[name]["parts"].items() if part not in content.replaces}
-        parts.update({part: f"{relative}/{_PART}={part}" for part in self._parts_in(path)})
-        return {"schema": content.rows.schema.jsonValue(), "parts": parts}
+        written = {part: f"{relative}/{_PART}={part}" for part in self._parts_in(path)}
+        if strays := sorted(written.keys() & parts.keys()):
+            raise WriteConflictError(f"Rows for {name} fall in parts that were not to be replaced: {', '.join(strays)}")
+        return {"schema": content.rows.schema.jsonValue(), "parts": parts | written}
 
     def _parts_in(self, path: str) -> list[str]:
         children = SharedPath(self.spark, path).children()

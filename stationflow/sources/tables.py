@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.schema import SCHEMAS, Network
 from stationflow.sources.filesystem import SharedPath
-from stationflow.sources.parquet import read_parquet
+from stationflow.sources.parquet import parquet_writer, read_parquet
 from stationflow.sources.scratch import scratch_path
 from stationflow.sources.table_folder import TableFolder
 from stationflow.toolkit.parallel import spread
@@ -50,7 +50,7 @@ class Tables:
         if len(folders) > 1 or n_files < batches:
             folders = [scratch_path(self._spark, name)]
             files_wanted = batches * self._spark.sparkContext.defaultParallelism
-            table.write.option("maxRecordsPerFile", ceil(table.count() / files_wanted)).parquet(folders[0])
+            parquet_writer(table).option("maxRecordsPerFile", ceil(table.count() / files_wanted)).save(folders[0])
             n_files = len(read_parquet(self._spark, table.schema, folders).inputFiles())
         reader = self._spark.readStream.schema(table.schema).option("maxFilesPerTrigger", ceil(n_files / batches))
         return reader.parquet(folders[0])

@@ -4,6 +4,7 @@ Many starts are tried on a sample of fixed size, and the best one seeds Lloyd pa
 by hash, so, unlike with MLlib's seeding, the clusters do not depend on how the input is ordered or partitioned.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -48,11 +49,14 @@ def _one_start(
     return float(gaps(centres).min(axis=0) @ weights), centres
 
 
-def _seeds(rows: DataFrame, vector: str, k: int, sample_size: int, seed: int) -> np.ndarray:
-    # Sampling distinct vectors, favouring the frequent ones, gives k different seeds whenever k different vectors
-    # exist.
-    priority = F.shiftrightunsigned(F.xxhash64(F.lit(seed), vector), 1) / F.col("count")
-    sample = rows.groupBy(vector).count().orderBy(priority, vector).limit(sample_size).toArrow()
+def _seeds(rows: DataFrame, key: Sequence[str], vector: str, k: int, sample_size: int, seed: int) -> np.ndarray:
+    # Copies of a vector share one place in the sample, so they cannot crowd out the rare ones that make up k. Lots are
+    # drawn by key and copies told at single precision, since the last bits of a vector may differ from run to run.
+    lot = F.xxhash64(F.lit(seed), *key)
+    distinct = rows.groupBy(F.col(vector).cast("array<float>").alias("rounded")).agg(
+        F.min(lot).alias("lot"), F.min_by(vector, lot).alias(vector), F.count("*").alias("count")
+    )
+    sample = distinct.orderBy("lot").limit(sample_size).toArrow()
     if not sample.num_rows:
         return np.empty((0, 0))
     points, weights, random = as_matrix(sample[vector]), sample["count"].to_numpy(), np.random.default_rng(seed)
@@ -65,9 +69,11 @@ def _nearest(vector: str, centres: np.ndarray) -> Column:
     return F.array_min(numbered)["at"]
 
 
-def k_means(rows: DataFrame, vector: str, k: int, sample_size: int = 2048, seed: int = 0) -> Clustering:
+def k_means(
+    rows: DataFrame, key: Sequence[str], vector: str, k: int, sample_size: int = 2048, seed: int = 0
+) -> Clustering:
     """Split rows, which are read several times, into ``k`` non-empty clusters, or one per distinct vector if fewer."""
-    centres = _seeds(rows, vector, k, sample_size, seed)
+    centres = _seeds(rows, key, vector, k, sample_size, seed)
     if not len(centres):
         return Clustering(rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)}), centres)
     mean = F.array(*[F.expr(f"avg({vector}[{at}])") for at in range(centres.shape[1])])

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from stationflow.errors import MissingDataError, SetupError, WriteConflictError
 from stationflow.sources import scratch
+from stationflow.sources.filesystem import SharedPath
 from stationflow.sources.table_folder import Parts, TableFolder
+from stationflow.toolkit.parallel import run_together
 from tests.building import rows_of
 
 
@@ -26,6 +28,13 @@ def test_replacing_parts_keeps_the_others_and_drops_emptied_ones(spark, tmp_path
     assert rows_of(reader.read("numbers")) == [(5,), (15,), (25,)]
 
 
+def test_rows_may_not_stray_into_a_part_that_is_to_stay(spark, tmp_path):
+    folder = TableFolder(spark, str(tmp_path))
+    folder.commit({"numbers": Parts(spark.range(2), F.col("id"))})
+    with pytest.raises(WriteConflictError, match="not to be replaced: 0"):
+        folder.commit({"numbers": Parts(spark.range(2), F.col("id"), replaces=["1"])})
+
+
 def test_a_failed_write_publishes_none_of_its_tables(spark, tmp_path):
     failing = spark.range(1).select(F.raise_error("disk on fire").cast("int").alias("id"))
     with pytest.raises(Exception, match="disk on fire"):
@@ -48,6 +57,17 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(tmp_path):
     assert Path(scratch.shared_folder(session)) == tmp_path
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def written_file() -> SharedPath:
+        return SharedPath(spark, scratch.materialize(spark.range(1)).inputFiles()[0])
+
+    before = written_file()
+    with scratch.scratch_scope(spark):
+        inside = [written_file(), *run_together(spark, written_file)]
+        assert all(path.exists() for path in inside)
+    assert [path.exists() for path in (before, *inside, written_file())] == [True, False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SetupError, match="spark.checkpoint.dir"):

@@ -184,7 +184,12 @@ def test_clusters_are_tight_and_repeatable_when_the_sample_is_only_part_of_the_r
     rows = frame(spark, VECTORS, [(n, "", point) for n, point in enumerate(points.tolist())])
     first, second = (
         np.array(
-            rows_of(k_means(rows.repartition(n), "vector", 4, sample_size=40).rows, "owner", "cluster_no", "distance")
+            rows_of(
+                k_means(rows.repartition(n), ["owner"], "vector", 4, sample_size=40).rows,
+                "owner",
+                "cluster_no",
+                "distance",
+            )
         )
         for n in (1, 5)
     )
