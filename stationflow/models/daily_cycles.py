@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions import numbers
 from stationflow.schema import SENSOR
 from stationflow.sources.scratch import materialize
 from stationflow.sources.table_folder import TableFolder
@@ -19,7 +20,7 @@ def profiles(readings: DataFrame) -> DataFrame:
         .groupBy(*SENSOR)
         .agg(F.expr(f"array({by_hour}) AS means"))
         .selectExpr("*", "aggregate(means, 0D, (sum, mean) -> sum + mean) / 24 AS average")
-        .where("average != 0")
+        .where(numbers.is_finite("average") & (F.col("average") != 0))
         .selectExpr(*SENSOR, "transform(means, mean -> mean / average) AS profile")
     )
 

@@ -10,7 +10,24 @@ single-machine definition in DuckDB's dialect, which the tests compare the query
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
+from stationflow.sources.scratch import scratch_path
+from stationflow.sources.table_folder import TableFolder
+from stationflow.sources.tables import Tables
+
 # Fixed, so that every query gives the same rows whenever it is run.
 LOAD_TIME = datetime(2024, 4, 2, 6, 0)
 # Models learn from what was measured before this time and are tried on the rest.
 HOLDOUT_START = datetime(2024, 3, 1)
+
+
+def facts_and_monitors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two tables that every analysis by label starts from."""
+    tables = Tables(spark, data_dir)
+    return tables["measurements"], tables["monitors"]
+
+
+def new_folder(spark: SparkSession, label: str) -> TableFolder:
+    """An empty place for a query's job to write to."""
+    return TableFolder(spark, scratch_path(spark, label))

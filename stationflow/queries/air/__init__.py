@@ -3,22 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import air_quality, configuration, relationships
+from stationflow.queries import facts_and_monitors
 from stationflow.sources.tables import Tables
 
 
-def _facts_and_monitors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tables = Tables(spark, data_dir)
-    return tables["measurements"], tables["monitors"]
-
-
 def limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days over the particle limits per sensor and month."""
-    return air_quality.limit_exceedances(*_facts_and_monitors(spark, data_dir))
+    return air_quality.limit_exceedances(*facts_and_monitors(spark, data_dir))
 
 
 def daily_air_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One air-quality index per station and day."""
-    return air_quality.daily_air_index(*_facts_and_monitors(spark, data_dir))
+    return air_quality.daily_air_index(*facts_and_monitors(spark, data_dir))
 
 
 def worst_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,22 +24,22 @@ def worst_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_hourly_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quantity's spread over the stations, hour by hour."""
-    return air_quality.network_hourly_spread(*_facts_and_monitors(spark, data_dir))
+    return air_quality.network_hourly_spread(*facts_and_monitors(spark, data_dir))
 
 
 def wind_daily_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector mean wind per station and day."""
-    return air_quality.wind_daily_vectors(*_facts_and_monitors(spark, data_dir))
+    return air_quality.wind_daily_vectors(*facts_and_monitors(spark, data_dir))
 
 
 def pollution_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine particles per station and wind sector."""
-    return air_quality.pollution_rose(*_facts_and_monitors(spark, data_dir))
+    return air_quality.pollution_rose(*facts_and_monitors(spark, data_dir))
 
 
 def quantity_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two quantities at a station."""
-    return relationships.quantity_correlations(*_facts_and_monitors(spark, data_dir))
+    return relationships.quantity_correlations(*facts_and_monitors(spark, data_dir))
 
 
 def sensor_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +50,9 @@ def sensor_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def redundant_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of neighbouring stations whose fine-particle levels move together."""
     roster = configuration.station_roster(Tables(spark, data_dir)["roster_files"])
-    return relationships.redundant_station_groups(*_facts_and_monitors(spark, data_dir), roster)
+    return relationships.redundant_station_groups(*facts_and_monitors(spark, data_dir), roster)
 
 
 def station_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's fine-particle level net of network-wide daily swings."""
-    return relationships.station_day_effects(*_facts_and_monitors(spark, data_dir))
+    return relationships.station_day_effects(*facts_and_monitors(spark, data_dir))

@@ -1,6 +1,8 @@
 -- uses: wind_hours
 SELECT station_id,
-       IF(speed < 0.5, 'calm', ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][floor((direction + 22.5) / 45)::INT % 8 + 1]) AS sector,
+       CASE WHEN speed < 0.5 THEN 'calm'
+            ELSE ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][floor((direction + 22.5) / 45)::INT % 8 + 1]
+       END AS sector,
        count(*) AS n_hours,
        count(*) / sum(count(*)) OVER (PARTITION BY station_id) AS time_share,
        avg(speed) AS mean_speed,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import distributions, overview, series, timelines
 from stationflow.plans import dashboard
+from stationflow.queries import facts_and_monitors
 from stationflow.schema import SERIES
 from stationflow.sources.scratch import scratch_path
 from stationflow.sources.tables import Tables
@@ -35,8 +36,7 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline totals by quantity and month, with subtotals."""
-    tables = Tables(spark, data_dir)
-    return overview.kpi_drilldown(tables["measurements"], tables["monitors"])
+    return overview.kpi_drilldown(*facts_and_monitors(spark, data_dir))
 
 
 def observation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,50 +6,41 @@ from pyspark.sql import functions as F
 from stationflow.functions import wall_time
 from stationflow.models import calibration, daily_cycles, faults, outlook, virtual_sensor, weather
 from stationflow.operators import configuration, hourly
-from stationflow.queries import HOLDOUT_START
+from stationflow.queries import HOLDOUT_START, facts_and_monitors, new_folder
 from stationflow.schema import READING_KEY
-from stationflow.sources.scratch import materialize, scratch_path
-from stationflow.sources.table_folder import TableFolder
+from stationflow.sources.scratch import materialize
 from stationflow.sources.tables import Tables
 
 
-def _new_model(spark: SparkSession) -> TableFolder:
-    return TableFolder(spark, scratch_path(spark, "model"))
-
-
-def _facts_and_monitors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tables = Tables(spark, data_dir)
-    return tables["measurements"], tables["monitors"]
-
-
 def _fine_particles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly.concentrations(*_facts_and_monitors(spark, data_dir))
+    return hourly.concentrations(*facts_and_monitors(spark, data_dir))
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of fine particles 24 hours ahead on the held-out days, beside what was then measured."""
-    readings, model = materialize(_fine_particles(spark, data_dir)), _new_model(spark)
+    readings, model = materialize(_fine_particles(spark, data_dir)), new_folder(spark, "model")
     outlook.train_forecast(readings, HOLDOUT_START, model)
     return outlook.forecast(readings, model, HOLDOUT_START).where("actual IS NOT NULL")
 
 
 def limit_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of high fine particles six hours ahead on the held-out days, beside what then happened."""
-    readings, model = materialize(_fine_particles(spark, data_dir)), _new_model(spark)
+    readings, model = materialize(_fine_particles(spark, data_dir)), new_folder(spark, "model")
     outlook.train_warning(readings, HOLDOUT_START, model)
     return outlook.warn(readings, model, HOLDOUT_START).where("exceeded IS NOT NULL")
 
 
 def estimate_missing_particles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's fine-particle level on the held-out days, estimated from its other instruments."""
-    (measurements, monitors), model = _facts_and_monitors(spark, data_dir), _new_model(spark)
+    (measurements, monitors), model = facts_and_monitors(spark, data_dir), new_folder(spark, "model")
     virtual_sensor.train(measurements, monitors, HOLDOUT_START, model)
     return virtual_sensor.estimate(measurements, monitors, model, HOLDOUT_START)
 
 
 def sensor_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side-by-side sensors' held-out readings after their learned corrections, beside the consensus."""
-    readings, model = calibration.side_by_side_readings(*_facts_and_monitors(spark, data_dir)), _new_model(spark)
+    readings = calibration.side_by_side_readings(*facts_and_monitors(spark, data_dir))
+    model = new_folder(spark, "model")
     calibration.train(readings, HOLDOUT_START, model)
     held_out = readings.where(F.col("measured_at") >= wall_time.literal(HOLDOUT_START))
     return calibration.apply(held_out, model).select(*READING_KEY, "value", "consensus", "calibrated")
@@ -57,7 +48,7 @@ def sensor_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four types of site by the daily cycle of their fine particles."""
-    return daily_cycles.site_types(_fine_particles(spark, data_dir), _new_model(spark))
+    return daily_cycles.site_types(_fine_particles(spark, data_dir), new_folder(spark, "model"))
 
 
 def similar_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +58,7 @@ def similar_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_adjusted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily pollutant levels per station with the effect of weather and calendar removed."""
-    levels, model = weather.levels_with_conditions(*_facts_and_monitors(spark, data_dir)), _new_model(spark)
+    levels, model = weather.levels_with_conditions(*facts_and_monitors(spark, data_dir)), new_folder(spark, "model")
     weather.train(levels, model)
     return weather.adjusted_daily_levels(levels, model)
 
@@ -75,4 +66,4 @@ def weather_adjusted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault scores for each sensor day, against the sensor's history and its neighbours."""
     roster = configuration.station_roster(Tables(spark, data_dir)["roster_files"])
-    return faults.fault_scores(*_facts_and_monitors(spark, data_dir), roster)
+    return faults.fault_scores(*facts_and_monitors(spark, data_dir), roster)

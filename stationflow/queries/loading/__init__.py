@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import configuration, integrity, merge, report_audit, reports
 from stationflow.plans import load, refresh
-from stationflow.queries import LOAD_TIME
+from stationflow.queries import LOAD_TIME, new_folder
 from stationflow.schema import FACT_KEY
 from stationflow.sources.scratch import materialize, scratch_path
-from stationflow.sources.table_folder import TableFolder
 from stationflow.sources.tables import Tables
 from stationflow.sources.transport import RecordedReplies
 from stationflow.sources.warehouse import Warehouse, with_provenance
 
 
 def _written(name: str, table: DataFrame) -> DataFrame:
-    folder = TableFolder(table.sparkSession, scratch_path(table.sparkSession, name))
+    folder = new_folder(table.sparkSession, name)
     folder.commit({name: table})
     return folder.read(name)
 

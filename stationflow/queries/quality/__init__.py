@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import integrity, sensor_checks
+from stationflow.queries import facts_and_monitors
 from stationflow.sources.tables import Tables
 
 
@@ -48,11 +49,9 @@ def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def particle_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine against coarse particles per station and day."""
-    tables = Tables(spark, data_dir)
-    return sensor_checks.particle_consistency(tables["measurements"], tables["monitors"])
+    return sensor_checks.particle_consistency(*facts_and_monitors(spark, data_dir))
 
 
 def colocated_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side-by-side sensor's error against its station's consensus."""
-    tables = Tables(spark, data_dir)
-    return sensor_checks.colocated_agreement(tables["measurements"], tables["monitors"])
+    return sensor_checks.colocated_agreement(*facts_and_monitors(spark, data_dir))

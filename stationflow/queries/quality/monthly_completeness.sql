@@ -1,6 +1,7 @@
 -- uses: hourly_slots
 WITH in_service AS (
-    SELECT station_id, monitor_code, unnest(generate_series(min(measured_at), max(measured_at), INTERVAL 1 HOUR)) AS measured_at
+    SELECT station_id, monitor_code,
+           unnest(generate_series(min(measured_at), max(measured_at), INTERVAL 1 HOUR)) AS measured_at
     FROM hourly_slots
     GROUP BY station_id, monitor_code
 )

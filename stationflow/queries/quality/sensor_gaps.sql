@@ -1,7 +1,8 @@
 -- uses: hourly_readings
 WITH gaps AS (
     SELECT station_id, monitor_code,
-           lag(measured_at) OVER (PARTITION BY station_id, monitor_code ORDER BY measured_at) + INTERVAL 1 HOUR AS gap_start,
+           lag(measured_at) OVER (PARTITION BY station_id, monitor_code ORDER BY measured_at) + INTERVAL 1 HOUR
+               AS gap_start,
            measured_at - INTERVAL 1 HOUR AS gap_end
     FROM hourly_readings
     QUALIFY gap_start <= gap_end

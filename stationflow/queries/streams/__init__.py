@@ -2,19 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.queries import LOAD_TIME
+from stationflow.queries import LOAD_TIME, new_folder
 from stationflow.schema import FACT_KEY, READING_KEY, Network
 from stationflow.sources.scratch import scratch_path
-from stationflow.sources.table_folder import TableFolder
 from stationflow.sources.tables import Tables
 from stationflow.sources.warehouse import Warehouse
 from stationflow.streaming import from_facts, from_reports
 
 
-def _new_output(spark: SparkSession) -> TableFolder:
-    return TableFolder(spark, scratch_path(spark, "stream"))
-
-
 def _fact_stream(tables: Tables) -> DataFrame:
     return tables.replay("measurements", [*FACT_KEY, "granularity_minutes", "value"])
 
@@ -34,14 +29,14 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means kept current from the arriving reports."""
-    output = _new_output(spark)
+    output = new_folder(spark, "stream")
     from_reports.start_daily_means(Tables(spark, data_dir).replay("report_files"), output).awaitTermination()
     return output.read("daily_means")
 
 
 def stream_series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running statistics of every series."""
-    tables, output = Tables(spark, data_dir), _new_output(spark)
+    tables, output = Tables(spark, data_dir), new_folder(spark, "stream")
     network = Network(_fact_stream(tables), tables["stations"], tables["monitors"])
     from_facts.start_series_totals(network, output).awaitTermination()
     return output.read("series_totals")
@@ -49,13 +44,13 @@ def stream_series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of every sensor's newest reading."""
-    tables, output = Tables(spark, data_dir), _new_output(spark)
+    tables, output = Tables(spark, data_dir), new_folder(spark, "stream")
     from_facts.start_latest_conditions(_fact_stream(tables), tables["monitors"], output).awaitTermination()
     return output.read("latest_conditions")
 
 
 def stream_pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of high fine-particle levels per station."""
-    tables, output = Tables(spark, data_dir), _new_output(spark)
+    tables, output = Tables(spark, data_dir), new_folder(spark, "stream")
     from_facts.start_pollution_episodes(_fact_stream(tables), tables["monitors"], output).awaitTermination()
     return output.read("pollution_episodes")

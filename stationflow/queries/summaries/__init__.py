@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import approximate, reports, rollups, series
 from stationflow.plans import daily_table
-from stationflow.sources.scratch import scratch_path
-from stationflow.sources.table_folder import TableFolder
+from stationflow.queries import facts_and_monitors, new_folder
 from stationflow.sources.tables import Tables
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily table and return it."""
-    folder = TableFolder(spark, scratch_path(spark, "daily"))
+    folder = new_folder(spark, "daily")
     return daily_table.build_daily_table(Tables(spark, data_dir)["measurements"], folder)
 
 
 def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily table, bring it up to date with the reports, and return the days that they touched."""
     tables = Tables(spark, data_dir)
-    folder = TableFolder(spark, scratch_path(spark, "daily"))
+    folder = new_folder(spark, "daily")
     daily_table.build_daily_table(tables["measurements"], folder)
     readings = reports.stamp(reports.parse_readings(tables.reports))
     return daily_table.refresh_daily_table(tables["measurements"], readings, folder)
@@ -26,8 +25,7 @@ def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station and hour with one column per quantity."""
-    tables = Tables(spark, data_dir)
-    return rollups.station_hour_matrix(tables["measurements"], tables["monitors"])
+    return rollups.station_hour_matrix(*facts_and_monitors(spark, data_dir))
 
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +46,6 @@ def approx_network_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_label_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one sketch per quantity and day, and answer monthly and all-time percentiles from the written sketches."""
     tables = Tables(spark, data_dir)
-    folder = TableFolder(spark, scratch_path(spark, "sketches"))
+    folder = new_folder(spark, "sketches")
     folder.commit({"label_sketches": approximate.daily_label_sketches(tables["measurements"], tables["monitors"])})
     return approximate.merged_label_percentiles(folder.read("label_sketches"))

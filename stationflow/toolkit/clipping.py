@@ -42,8 +42,8 @@ def sigma_clip(groups: BySize, keys: Sequence[str], deviations: float) -> DataFr
 def _clip_in_tasks(rows: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
     def clip(values: np.ndarray) -> tuple:
         kept, passes = np.sort(values), 0
-        while not (near := np.abs(kept - kept.mean()) <= deviations * kept.std() + TOLERANCE).all():
-            kept, passes = kept[near], passes + 1
+        while (far := np.abs(kept - kept.mean()) > deviations * kept.std() + TOLERANCE).any():
+            kept, passes = kept[~far], passes + 1
         return len(values), len(kept), passes, kept.mean(), kept.std(), kept[0], kept[-1]
 
     def clip_each(groups: pa.Array) -> pa.Array:

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from stationflow.cli import main
-from tests.building import rows_of, write_tables
+from stationflow.queries.registry import QUERIES
+from stationflow.sources.table_folder import TableFolder
+from tests.building import facts, hourly, rows_of, write_tables
 
 FETCH = "--settings settings.json --roster roster.json --replies service_replies.parquet"
 
@@ -56,6 +58,18 @@ def test_refresh_does_it_all_and_watch_picks_up_from_there(run):
     assert "measurements" in run("unused store/")[1]
 
 
+def test_existing_tables_are_imported_in_the_chosen_layout(spark, run, tmp_path):
+    write_tables(tmp_path, measurements=facts(hourly(1, "S_1", [1.0] * 48)))
+    status, totals = run("import --tables ./ --warehouse store/ --period day")
+    assert status == 0 and "|2024-01-01 |48 " in totals
+    assert len(TableFolder(spark, str(tmp_path / "store")).paths("measurements")) == 2
+
+
+def test_every_query_is_listed_with_its_purpose(run):
+    lines = [line.split(maxsplit=1) for line in run("queries")[1].splitlines()]
+    assert [name for name, purpose in lines if purpose.endswith(".")] == list(QUERIES)
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [

@@ -2,7 +2,10 @@
 
 import json
 from collections import Counter
+from email import message_from_string
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -11,7 +14,7 @@ from stationflow.errors import MissingDataError
 from stationflow.operators import configuration, requests
 from stationflow.plans import download
 from stationflow.sources import report_folder
-from stationflow.sources.transport import LiveService, RecordedReplies
+from stationflow.sources.transport import LiveService, RecordedReplies, http_get
 from tests.building import frame, rows_of
 
 URL = "https://reports.example/get"
@@ -95,6 +98,15 @@ def test_live_and_recorded_transports_retry_alike(spark, rosters, tmp_path):
     assert rows_of(RecordedReplies(frame(spark, "service_replies", replies * 2)).fetch(manifest)) == expected
 
 
+def test_a_refusal_is_an_answer_in_the_charset_that_it_names(monkeypatch):
+    def refuse(url, timeout):
+        headers = message_from_string("Content-Type: text/html; charset=latin-1")
+        raise HTTPError(url, 503, "busy", headers, BytesIO("mañana".encode("latin-1")))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert http_get(URL, 1) == (503, "mañana")
+
+
 def test_the_job_lands_the_latest_body_and_records_what_failed(spark, rosters, tmp_path):
     runs = _runs(spark, [1], [1, 3, 99])
     transport = RecordedReplies(frame(spark, "service_replies", [(1, 1, 1, 200, "old"), (2, 1, 2, 200, "señal\r\n")]))

@@ -55,7 +55,7 @@ def test_even_a_microsecond_is_cut_from_the_hour(check):
 
 
 def test_only_finite_decimal_numbers_are_read(check):
-    read = {"1.5": 1.5, " 1.5\t": 1.5, " 2": 2.0, "-3": -3.0, "1e3": 1000.0, "+.5": 0.5, "7.": 7.0, "1E-999": 0.0}
+    read = {"1.5": 1.5, " 1.5\t": 1.5, "\u00a02": 2.0, "-3": -3.0, "1e3": 1000.0, "+.5": 0.5, "7.": 7.0, "1E-999": 0.0}
     refused = [
         *numbers.BLANK_CELLS, "12,5", "3d", "0x1p3", "nan", "inf", "1e999", "-1e999", "1_000", "true", ".", "1e", "1 2"
     ]

@@ -75,7 +75,7 @@ def test_each_kind_of_document_gets_its_status(spark):
             f"[{ROW}]]",
             f"[{ROW}],[{ROW}]",
             f"{ROW},null]",
-            f"﻿[{ROW}]",
+            f"\ufeff[{ROW}]",
             f"[{ROW}]".replace('"', "'"),
         ],
     }

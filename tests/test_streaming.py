@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from stationflow.schema import SCHEMAS
 from stationflow.sources import report_folder
 from stationflow.sources.table_folder import TableFolder
+from stationflow.sources.tables import Tables
 from stationflow.sources.warehouse import Warehouse
-from stationflow.streaming import from_facts, from_reports
-from tests.building import at_hour, facts, frame, network, rows_of
+from stationflow.streaming import from_facts, from_reports, runner
+from tests.building import at_hour, facts, frame, hourly, network, rows_of
 
 
 @pytest.fixture
@@ -44,6 +45,16 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_a_stored_table_is_replayed_whole_in_several_batches(spark, tmp_path, output, n_files):
+    stored = frame(spark, "measurements", facts(hourly(1, "a", range(600))))
+    stored.repartition(n_files).write.parquet(str(tmp_path / "measurements.parquet"))
+    sizes = []
+    stream = Tables(spark, str(tmp_path)).replay("measurements", batches=3)
+    runner.start(stream, lambda batch, _batch_id: sizes.append(batch.count()), output).awaitTermination()
+    assert len(sizes) == 3 and sum(sizes) == 600
+
+
 def _land(inbox, name: str, cells: dict[int, float | None]) -> None:
     (inbox / name).write_text(
         json.dumps([{"datetime": f"01-01-2024 {hour:02d}:00", "S_1": cell} for hour, cell in cells.items()])
