@@ -1,7 +1,6 @@
 """How the values of each series are distributed."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from stationflow.functions import numbers, wall_time
 from stationflow.operators.series import SeriesIndex
 from stationflow.schema import SERIES
 from stationflow.toolkit import quantiles
-from stationflow.toolkit.skew import attach
 
 # The dashboard's captions: the rows of the statistics table in order, and the weekdays from Monday.
 STATISTIC_CAPTIONS = {
@@ -26,6 +24,7 @@ STATISTIC_CAPTIONS = {
 WEEKDAY_NAMES = ["Lunes", "Martes", "Miercoles", "Jueves", "Viernes", "Sabado", "Domingo"]
 
 _BOX = ["series_no", "weekday_num"]
+_BOX_QUARTILES = {"q1": quantiles.midpoint(0.25), "median": quantiles.MEDIAN, "q3": quantiles.midpoint(0.75)}
 _WHISKER_REACH = f"1.5D * (q3 - q1) + {numbers.TOLERANCE}"
 
 
@@ -60,30 +59,33 @@ def histogram(index: SeriesIndex, bins: int = 30) -> DataFrame:
     return index.named(counts.selectExpr("series_no", "bin_no", *edges, "n"))
 
 
-class BoxPlot(NamedTuple):
-    """One of the ``boxes`` per series and weekday, and the single points that are ``outliers``."""
-
-    boxes: DataFrame
-    outliers: DataFrame
-
-
-def weekday_box_plot(index: SeriesIndex, weekday_names: Sequence[str] = WEEKDAY_NAMES) -> BoxPlot:
-    """Outliers lie more than 1.5 box heights outside their box. Whiskers reach the last points that do not."""
-    weekday = wall_time.weekday_of("measured_at")
-    wanted = {"q1": quantiles.midpoint(0.25), "median": quantiles.MEDIAN, "q3": quantiles.midpoint(0.75)}
-    quartiles = quantiles.describe(index.by_size(weekday_num=weekday), _BOX, wanted).select(*_BOX, *wanted)
+def _boxed_points(index: SeriesIndex, *carry: str) -> DataFrame:
+    """Each point with the quartiles of its series and weekday, and the ``side`` on which it is an outlier, if any."""
+    by_weekday = index.by_size(weekday_num=wall_time.weekday_of("measured_at"))
     side = f"CASE WHEN q1 - value > {_WHISKER_REACH} THEN 'low' WHEN value - q3 > {_WHISKER_REACH} THEN 'high' END"
-    points = attach(index.points.withColumn("weekday_num", weekday), quartiles, _BOX).withColumn("side", F.expr(side))
-    boxes = points.groupBy(*_BOX).agg(
-        F.lit(list(weekday_names))[F.col("weekday_num")].alias("weekday_name"),
-        F.count("*").alias("n"),
-        *[F.max(name).alias(name) for name in wanted],
-        F.expr("min(IF(side IS NULL, least(value, q1), q1))").alias("whisker_low"),
-        F.expr("max(IF(side IS NULL, greatest(value, q3), q3))").alias("whisker_high"),
-        F.count("side").alias("n_outliers"),
+    return quantiles.with_quantiles(by_weekday, _BOX, _BOX_QUARTILES, carry).withColumn("side", F.expr(side))
+
+
+def weekday_box(index: SeriesIndex, weekday_names: Sequence[str] = WEEKDAY_NAMES) -> DataFrame:
+    """One box per series and weekday. Its whiskers reach the last points that are not outliers."""
+    boxes = (
+        _boxed_points(index)
+        .groupBy(*_BOX)
+        .agg(
+            F.lit(list(weekday_names))[F.col("weekday_num")].alias("weekday_name"),
+            *[F.max(name).alias(name) for name in ["n", *_BOX_QUARTILES]],
+            F.expr("min(IF(side IS NULL, least(value, q1), q1))").alias("whisker_low"),
+            F.expr("max(IF(side IS NULL, greatest(value, q3), q3))").alias("whisker_high"),
+            F.count("side").alias("n_outliers"),
+        )
     )
-    outliers = points.where("side IS NOT NULL").select("id", *_BOX, "measured_at", "value", "side")
-    return BoxPlot(index.named(boxes), index.named(outliers))
+    return index.named(boxes)
+
+
+def weekday_outliers(index: SeriesIndex) -> DataFrame:
+    """The points that lie more than 1.5 box heights outside the box of their series and weekday."""
+    outliers = _boxed_points(index, "id", "measured_at").where("side IS NOT NULL")
+    return index.named(outliers.select("id", *_BOX, "measured_at", "value", "side"))
 
 
 def weekly_profile(index: SeriesIndex) -> DataFrame:

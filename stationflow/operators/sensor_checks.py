@@ -11,7 +11,7 @@ from stationflow.sources.scratch import materialize
 from stationflow.toolkit import quantiles
 from stationflow.toolkit.clipping import sigma_clip
 from stationflow.toolkit.hours import hour_gaps, hour_runs, sliced
-from stationflow.toolkit.skew import attach, join_unpinned, split_by_size
+from stationflow.toolkit.skew import attach, split_by_size
 
 _CONSENSUS_READINGS = 3
 
@@ -114,10 +114,10 @@ def with_consensus(readings: DataFrame) -> DataFrame:
     days = readings.groupBy(*quantity, F.expr("hour - pmod(hour, 24)")).agg(surplus)
     crowded = days.where(F.col("surplus") >= _CONSENSUS_READINGS - 1).select(*quantity).distinct()
     side_by_side = materialize(attach(readings, crowded, quantity, "left_semi"))
-    group = [*quantity, "hour"]
-    medians = quantiles.describe(side_by_side, group, {"consensus": quantiles.MEDIAN})
-    consensus = medians.where(F.col("n") >= _CONSENSUS_READINGS).select(*group, "consensus")
-    return join_unpinned(side_by_side, consensus, group)
+    compared = quantiles.with_quantiles(
+        side_by_side, [*quantity, "hour"], {"consensus": quantiles.MEDIAN}, carry=["monitor_code", "measured_at"]
+    )
+    return compared.where(F.col("n") >= _CONSENSUS_READINGS).drop("n")
 
 
 def colocated_agreement(measurements: DataFrame, monitors: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def publish_dashboard(network: Network, output: str) -> TableFolder:
     index, sensors = run_together(
         spark, lambda: series.SeriesIndex(network), lambda: materialize(overview.observed_sensors(network.measurements))
     )
-    totals, box_plot = overview.network_kpis(sensors), distributions.weekday_box_plot(index)
+    totals = overview.network_kpis(sensors)
     panels = TableFolder(spark, output)
     panels.commit(
         {
@@ -36,8 +36,8 @@ def publish_dashboard(network: Network, output: str) -> TableFolder:
             "series": index.overview.drop("series_no"),
             "points": lambda: timelines.time_series(index).sortWithinPartitions(*SERIES, "measured_at"),
             "histograms": lambda: distributions.histogram(index),
-            "weekday_boxes": box_plot.boxes,
-            "weekday_outliers": box_plot.outliers,
+            "weekday_boxes": lambda: distributions.weekday_box(index),
+            "weekday_outliers": lambda: distributions.weekday_outliers(index),
             "statistics": lambda: distributions.stats_table(distributions.describe(index)),
         }
     )

@@ -95,12 +95,12 @@ def series_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of every series by weekday."""
-    return distributions.weekday_box_plot(_index(spark, data_dir)).boxes
+    return distributions.weekday_box(_index(spark, data_dir))
 
 
 def weekday_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points beyond the whiskers of those boxes."""
-    return distributions.weekday_box_plot(_index(spark, data_dir)).outliers
+    return distributions.weekday_outliers(_index(spark, data_dir))
 
 
 def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stationflow.sources.scratch import materialize
 from stationflow.toolkit.ranking import sum_before
-from stationflow.toolkit.skew import BySize, split_by_size
+from stationflow.toolkit.skew import BySize, attach, split_by_size
 
 # A quantile rule maps a group's size to a zero-based position among its ascending values. A fractional position is
 # interpolated linearly.
@@ -46,24 +46,46 @@ def describe(rows: DataFrame | BySize, keys: Sequence[str], quantiles: Mapping[s
 
     Values must be finite and keys not null. Rows that are already split by size save a counting pass.
     """
-    groups = rows if isinstance(rows, BySize) else split_by_size(rows, rows.select(*keys))
-    return groups.process(
+    return _by_size(rows, keys).process(
         lambda small: _describe_sorted(small, keys, quantiles), lambda large: _describe_banded(large, keys, quantiles)
     )
 
 
-def _read_off(quantiles: Mapping[str, Position], n: Column, value_at: Callable[[Column], Column]) -> list[Column]:
-    """The quantile columns, given a way to fetch the value at a whole position."""
+def with_quantiles(
+    rows: DataFrame | BySize, keys: Sequence[str], quantiles: Mapping[str, Position], carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each row's keys, ``value`` and ``carry`` columns beside its group's ``n`` and quantiles from :func:`describe`."""
+    figures = [*keys, "n", *quantiles]
+
+    def in_one_task(small: DataFrame) -> DataFrame:
+        members = F.collect_list(F.struct("value", *carry)).alias("members")
+        return _describe_sorted(small, keys, quantiles, members).select(*figures, F.inline("members"))
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        described = _describe_banded(large, keys, quantiles)
+        return attach(large.select(*keys, "value", *carry), described.select(*figures), keys)
+
+    return _by_size(rows, keys).process(in_one_task, across_tasks)
+
+
+def _by_size(rows: DataFrame | BySize, keys: Sequence[str]) -> BySize:
+    return rows if isinstance(rows, BySize) else split_by_size(rows, rows.select(*keys))
+
+
+def _read_off(quantiles: Mapping[str, Position], value_at: Callable[[Column], Column]) -> list[Column]:
+    """The quantile columns of a group of ``n`` values, given a way to fetch the value at a whole position."""
     columns = []
     for name, rule in quantiles.items():
-        below, above = value_at(F.floor(rule(F.col("n")))), value_at(F.ceil(rule(F.col("n"))))
-        share = rule(n) - F.floor(rule(n))
+        position = rule(F.col("n"))
+        below, above, share = value_at(F.floor(position)), value_at(F.ceil(position)), position - F.floor(position)
         between = F.when(share == 0.5, below / 2 + above / 2).otherwise(below + (above - below) * share)
         columns.append(between.alias(name))
     return columns
 
 
-def _describe_sorted(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Position]) -> DataFrame:
+def _describe_sorted(
+    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Position], *other_figures: Column
+) -> DataFrame:
     # Lists shrink nothing before a shuffle, so the rows are shuffled first and gathered once.
     groups = (
         rows.repartition(*keys)
@@ -75,9 +97,10 @@ def _describe_sorted(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[st
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.sort_array(F.collect_list("value")).alias("ascending"),
+            *other_figures,
         )
     )
-    picked = _read_off(quantiles, F.col("n"), lambda position: F.col("ascending")[position.cast("int")])
+    picked = _read_off(quantiles, lambda position: F.col("ascending")[position.cast("int")])
     return groups.select("*", *picked).drop("ascending")
 
 
@@ -100,10 +123,9 @@ def _describe_banded(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[st
         )
     )
     banded = counts.join(bands, band)
-    moments = banded.groupBy(*keys).agg(
-        F.max(n).alias("n"),
+    moments = banded.groupBy(*keys, "n").agg(
         F.max("mean").alias("mean"),
-        F.sqrt(F.try_divide(F.sum(copies * (value - F.col("mean")) ** 2), F.max(n) - 1)).alias("std"),
+        F.sqrt(F.try_divide(F.sum(copies * (value - F.col("mean")) ** 2), n - 1)).alias("std"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     )
@@ -115,4 +137,4 @@ def _describe_banded(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[st
     def value_at(position: Column) -> Column:
         return F.max(F.when((position - F.col("first")).between(0, copies - 1), value))
 
-    return moments.join(placed.groupBy(*keys).agg(*_read_off(quantiles, F.max(n), value_at)), list(keys))
+    return moments.join(placed.groupBy(*keys, "n").agg(*_read_off(quantiles, value_at)), [*keys, "n"])

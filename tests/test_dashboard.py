@@ -27,7 +27,7 @@ def test_the_table_and_the_box_follow_their_own_quartile_rules(request, session)
         ("c", 2.5, 1.290994, 2, 2.5, 3),
         ("d", 16, 34, 3, 4.5, 6),
     ]
-    boxes = distributions.weekday_box_plot(index).boxes
+    boxes = distributions.weekday_box(index)
     assert rows_of(boxes, "monitor_name", "weekday_name", "q1", "q3", "whisker_low", "whisker_high", "n_outliers") == [
         ("a", "Lunes", 5, 5, 5, 5, 0),
         ("b", "Lunes", 1.25, 2.75, 1, 3, 0),
