@@ -67,6 +67,11 @@ def whole_days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.extract(F.lit("day"), as_column(later) - as_column(earlier)).cast("bigint")
 
 
+def hours_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The time between two instants in hours, to the second."""
+    return (as_column(later) - as_column(earlier)).cast("bigint") / 3600
+
+
 def to_ticks(time: ColumnOrName) -> Column:
     """A time, to the second, in the report service's ticks."""
     return (as_column(time) - literal(_FIRST_TICK)).cast("bigint") * _TICKS_PER_SECOND
@@ -91,3 +96,8 @@ def parse_setting_time(text: ColumnOrName) -> Column:
     """Read exactly YYYY-MM-DD HH:MM. Null unless it is a real time from year 1 on."""
     text = as_column(text)
     return F.when(text.rlike(_SETTING_TIME) & ~text.startswith("0000"), text.try_cast("timestamp_ntz"))
+
+
+def as_setting_time(time: ColumnOrName) -> Column:
+    """A time written YYYY-MM-DD HH:MM: the inverse of :func:`parse_setting_time`."""
+    return F.substring_index(as_column(time).cast("string"), ":", 2)

@@ -1,4 +1,4 @@
-"""Checks of what is stored: orphans, silently pooled series and data capture."""
+"""Checks of what is stored: orphans, silently pooled series, data capture and delays."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,3 +121,22 @@ def monthly_completeness(measurements: DataFrame) -> DataFrame:
         "IF(later = 0, usable, 0) AS valid_hours",
     )
     return counted.withColumn("capture", F.expr("valid_hours / expected_hours"))
+
+
+def delivery_delays(measurements: DataFrame, late_after_hours: int = 48) -> DataFrame:
+    """Per station and month, how long after their time the facts were last written, and how many of them late.
+
+    It shows how long a month's figures keep changing, and which stations are behind or often corrected.
+    """
+    delay = wall_time.hours_between("measured_at", "created_at")
+    return (
+        measurements.withColumn("delay", delay)
+        .groupBy("station_id", wall_time.month_of("measured_at").alias("month_start"))
+        .agg(
+            F.count("*").alias("n_facts"),
+            F.count_if(F.col("delay") > late_after_hours).alias("n_late"),
+            F.avg("delay").alias("mean_delay_hours"),
+            F.max("delay").alias("max_delay_hours"),
+            F.max("created_at").alias("last_written_at"),
+        )
+    )

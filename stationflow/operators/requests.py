@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from stationflow.functions import file_names, wall_time
 from stationflow.operators import hourly
 from stationflow.schema import AVERAGE, HOURLY, REQUEST_KEY
+from stationflow.sources.scratch import materialize
 from stationflow.toolkit.hours import hour_gaps
+from stationflow.toolkit.ranking import assign_ids
 
 # What a run uses for each setting that it leaves out.
 RUN_DEFAULTS = {
@@ -134,3 +136,25 @@ def backfill_requests(measurements: DataFrame) -> DataFrame:
     )
     ticks = {"from_ticks": wall_time.to_ticks("time_from"), "to_ticks": wall_time.to_ticks("time_to")}
     return ranges.withColumns(ticks)
+
+
+def backfill_runs(measurements: DataFrame, roster: DataFrame, last_run_id: int, max_hours: int = 31 * 24) -> DataFrame:
+    """The ranges of :func:`backfill_requests` as runs that the download job takes, numbered after ``last_run_id``.
+
+    A range is cut into runs of at most ``max_hours``, since one report is parsed by one task. Each run uses the latest
+    roster with monitors for its station, or none, so that the download reports the station as unknown.
+    """
+    rosters = roster.where("n_monitors > 0").groupBy("station_id").agg(F.max("roster_id").alias("roster_id"))
+    pieces = hour_gaps(hourly.hourly_slots(measurements), ["station_id"]).selectExpr(
+        "station_id", "last_hour", f"explode(sequence(first_hour, last_hour, {max_hours})) AS start"
+    )
+    pieces = pieces.withColumn("end", F.least(F.col("start") + (max_hours - 1), F.col("last_hour")))
+    numbered = assign_ids(materialize(pieces), "run_id", ["station_id", "start"], last_run_id)
+    return numbered.join(rosters, "station_id", "left").select(
+        "run_id",
+        "roster_id",
+        F.array("station_id").alias("station_ids"),
+        wall_time.as_setting_time(wall_time.hour_start("start")).alias("time_from"),
+        wall_time.as_setting_time(wall_time.hour_start("end")).alias("time_to"),
+        *[F.lit(default).alias(name) for name, default in RUN_DEFAULTS.items()],
+    )

@@ -91,3 +91,11 @@ def report_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of hours that were never loaded for a station."""
     return requests.backfill_requests(Tables(spark, data_dir)["measurements"])
+
+
+def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New download runs that would fetch the hours which were never loaded."""
+    tables = Tables(spark, data_dir)
+    runs, roster = _runs_and_roster(tables)
+    last_run_id = runs.selectExpr("greatest(max(run_id), 0)").first()[0]
+    return requests.backfill_runs(tables["measurements"], roster, last_run_id)

@@ -17,6 +17,11 @@ def daily_air_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_quality.daily_air_index(*facts_and_monitors(spark, data_dir))
 
 
+def ozone_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest 8-hour mean of each ozone sensor per day."""
+    return air_quality.ozone_daily_peaks(*facts_and_monitors(spark, data_dir))
+
+
 def worst_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most polluted stations per pollutant and month."""
     return air_quality.worst_stations(Tables(spark, data_dir).network)

@@ -22,6 +22,11 @@ def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.monthly_completeness(Tables(spark, data_dir)["measurements"])
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each station's facts were written, month by month."""
+    return integrity.delivery_delays(Tables(spark, data_dir)["measurements"])
+
+
 def sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outage of every sensor."""
     return sensor_checks.sensor_gaps(Tables(spark, data_dir)["measurements"])

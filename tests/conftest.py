@@ -16,6 +16,8 @@ def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, so that a result which depends on the zone fails its test."""
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs end before the JVM's optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

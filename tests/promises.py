@@ -52,6 +52,13 @@ def upsert_monitors(result, database):
     )
 
 
+def backfill_runs(result, database):
+    _views(database, result)
+    _same(database, "SELECT roster_id, station_ids, time_from, time_to FROM result", sql_for("backfill_settings"))
+    _none(database, "FROM result QUALIFY count(run_id) OVER (PARTITION BY run_id) != 1")
+    _none(database, "FROM result WHERE run_id <= (SELECT max(run_id) FROM download_runs)")
+
+
 def series_sample(result, database):
     _views(database, result, "series_points")
     _none(database, "FROM result ANTI JOIN series_points USING (id, station_name, monitor_name, measured_at, value)")

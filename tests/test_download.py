@@ -15,7 +15,7 @@ from stationflow.operators import configuration, requests
 from stationflow.plans import download
 from stationflow.sources import report_folder
 from stationflow.sources.transport import LiveService, RecordedReplies, http_get
-from tests.building import frame, rows_of
+from tests.building import at_hour, facts, frame, rows_of
 
 URL = "https://reports.example/get"
 SPAN = {"time_from": "2023-01-01 01:00", "time_to": "2025-11-25 00:00"}
@@ -119,6 +119,17 @@ def test_the_job_lands_the_latest_body_and_records_what_failed(spark, rosters, t
     assert rows_of(records.read("run_status")) == [(1, "ok", None, 1), (2, "fetch_failed", 3, 1)]
 
 
+def test_backfill_runs_request_exactly_the_missing_hours(spark, rosters):
+    stored = frame(spark, "measurements", facts([(1, "S_1_1", at_hour(hour), None) for hour in (0, 6)]))
+    roster = configuration.station_roster(rosters)
+    manifest = requests.request_manifest(requests.backfill_runs(stored, roster, last_run_id=7, max_hours=3), roster)
+    assert rows_of(manifest, "run_id") == [(8,), (9,)]
+    assert rows_of(manifest, "file_name") == [
+        ("1_Peña_Alta_2024-01-01_01-00_to_2024-01-01_03-00.json",),
+        ("1_Peña_Alta_2024-01-01_04-00_to_2024-01-01_05-00.json",),
+    ]
+
+
 def test_files_come_back_from_the_folder_as_written_and_stay_inside_it(spark, tmp_path):
     written = [("1_../../out.json", "a"), ("2_Año + 50% [x] (1).json", "b\nc"), ("3_a:b.json", ""), ("4_.json", "{}")]
     folder = tmp_path / "new folder" / "reports"
