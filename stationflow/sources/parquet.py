@@ -7,7 +7,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Readings take a few bytes each, so a row group of the default size would hold too many for one task to read promptly.
-_ROWS_PER_GROUP = 500_000
+_ROW_GROUP_LIMITS = {"parquet.block.row.count.limit": 500_000, "parquet.block.size": 16 * 2**20}
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
@@ -20,4 +20,4 @@ def read_parquet(spark: SparkSession, schema: StructType | str, paths: Sequence[
 
 def parquet_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer that refuses a path which already exists."""
-    return frame.write.format("parquet").option("parquet.block.row.count.limit", _ROWS_PER_GROUP)
+    return frame.write.format("parquet").options(**_ROW_GROUP_LIMITS)

@@ -62,7 +62,7 @@ def rank_by_instant(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> Dat
     """
     instant = [*keys, "measured_at"]
     counts = rows.groupBy(*instant).agg(F.count("*").alias("weight"), wall_time.date_of("measured_at").alias("block"))
-    return attach(rows, _numbered(counts, name, keys, ["measured_at"]), instant)
+    return attach(rows, _numbered(materialize(counts), name, keys, ["measured_at"]), instant)
 
 
 def rank_in_time(groups: BySize, name: str, keys: Sequence[str]) -> DataFrame:
