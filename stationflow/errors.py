@@ -19,3 +19,7 @@ class BadKeyError(StationflowError):
 
 class WriteConflictError(StationflowError):
     """A write was refused because it would have replaced rows that the job had not read."""
+
+
+class ConvergenceError(StationflowError):
+    """An iterative fit stopped making progress. No result is returned for it."""
