@@ -27,14 +27,17 @@ _DISCOUNT = 0.75
 _STEM_LENGTH = 4
 # The probability left for unknown tokens is spread over so many.
 _UNKNOWN_TOKENS = 2**20
-# A telling expression is found in at least so many times the share of texts in one class as in the other.
-_MIN_CONTRAST = 4
+# A text mentions an expression so many times at most, so that no long text decides alone.
+_MAX_MENTIONS = 3
+# A telling expression has so many times the mentions per text in one class, and a log-likelihood ratio against chance
+# of so many times the log of the number of texts.
+_MIN_CONTRAST, _MIN_SURPRISE = 4, 1.5
 # Its surroundings hash to one of 64 bits. So many set bits prove variety however often it occurs.
 _AMPLE_VARIETY = 40
 _PORTION_BYTES = 2**20
 _CLASSES = {"ordinary": "NOT toxic", "toxic": "toxic"}
 _OCCURRENCES = """toxic BOOLEAN, previous BIGINT, token BIGINT,
-    pair_is_new BOOLEAN, token_is_new BOOLEAN, pair_setting BIGINT, token_setting BIGINT"""
+    pair_mention BOOLEAN, token_mention BOOLEAN, pair_setting BIGINT, token_setting BIGINT"""
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +97,16 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _is_first(keys: np.ndarray) -> np.ndarray:
-    return np.bincount(np.unique(keys, return_index=True)[1], minlength=len(keys)) > 0
+def _is_mention(owners: np.ndarray, expressions: np.ndarray) -> np.ndarray:
+    keys = _paired(owners, expressions)
+    order = np.argsort(keys)
+    is_mention = np.ones(len(keys), bool)
+    is_mention[order[_MAX_MENTIONS:]] = keys[order[_MAX_MENTIONS:]] != keys[order[:-_MAX_MENTIONS]]
+    return is_mention
 
 
 def _list_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each token and the pair that it ends: whether it is new in its text, and a bit for its two neighbours."""
+    """For each token and the pair that it ends: whether it counts as a mention, and a bit for its two neighbours."""
     for rows in (batch[part] for batch in batches for part in portions(batch["text"], _PORTION_BYTES)):
         tokens, bounds = _tokenize(rows["text"])
         owners = np.repeat(np.arange(rows.num_rows), np.diff(bounds))
@@ -110,8 +117,8 @@ def _list_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 "toxic": rows["toxic"].take(owners),
                 "previous": previous,
                 "token": tokens,
-                "pair_is_new": _is_first(_paired(owners, _paired(previous, tokens))),
-                "token_is_new": _is_first(_paired(owners, tokens)),
+                "pair_mention": _is_mention(owners, _paired(previous, tokens)),
+                "token_mention": _is_mention(owners, tokens),
                 "pair_setting": 1 << (_paired(earlier, following) & 63),
                 "token_setting": 1 << (_paired(previous, following) & 63),
             }
@@ -123,16 +130,16 @@ def _per_class(template: str) -> list[Column]:
 
 
 def _is_telling(kind: str, n_texts: list[int]) -> Column:
-    """Whether the classes differ both clearly and beyond chance (a G-test) in how many texts have an expression.
+    """Whether the classes differ both clearly and beyond chance (a G-test) in how often they mention an expression.
 
     Near copies of one text are no independent evidence, so the expression must also occur in varied surroundings.
     """
-    found, sizes = _per_class(f"{kind}_texts_{{name}}"), [max(n, 1) for n in n_texts]
+    found, sizes = _per_class(f"{kind}_mentions_{{name}}"), [max(n, 1) for n in n_texts]
     total, shares = found[0] + found[1], [n / size for n, size in zip(found, sizes)]
     surprise = sum(F.coalesce(n * F.log(share * sum(sizes) / total), F.lit(0)) for n, share in zip(found, shares))
     varied = F.bit_count(f"{kind}_settings") >= F.least(total / 2, F.lit(_AMPLE_VARIETY))
     clear = F.greatest(*shares) >= _MIN_CONTRAST * F.least(*shares)
-    return ((surprise >= log(sum(sizes))) & clear & varied).alias("telling")
+    return ((surprise >= _MIN_SURPRISE * log(sum(sizes))) & clear & varied).alias("telling")
 
 
 def _count(sample: DataFrame, n_texts: list[int], max_entries: int) -> tuple[pa.Table, pa.Table]:
@@ -141,8 +148,8 @@ def _count(sample: DataFrame, n_texts: list[int], max_entries: int) -> tuple[pa.
     pairs = materialize(
         occurrences.groupBy("previous", "token").agg(
             *_per_class("count_if({member}) AS n_{name}"),
-            *_per_class("count_if({member} AND pair_is_new) AS pair_texts_{name}"),
-            *_per_class("count_if({member} AND token_is_new) AS token_texts_{name}"),
+            *_per_class("count_if({member} AND pair_mention) AS pair_mentions_{name}"),
+            *_per_class("count_if({member} AND token_mention) AS token_mentions_{name}"),
             F.bit_or("pair_setting").alias("pair_settings"),
             F.bit_or("token_setting").alias("token_settings"),
         )
@@ -150,7 +157,7 @@ def _count(sample: DataFrame, n_texts: list[int], max_entries: int) -> tuple[pa.
     tokens = pairs.groupBy("token").agg(
         *_per_class("sum(n_{name}) AS n_{name}"),
         *_per_class("count_if(n_{name} > 0) AS continued_{name}"),
-        *_per_class("sum(token_texts_{name}) AS token_texts_{name}"),
+        *_per_class("sum(token_mentions_{name}) AS token_mentions_{name}"),
         F.bit_or("token_settings").alias("token_settings"),
     )
     frequency = F.expr("n_ordinary + n_toxic")
