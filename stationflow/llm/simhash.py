@@ -25,9 +25,10 @@ from stationflow.sources.scratch import materialize
 from stationflow.toolkit.components import connected_components, least_connected
 from stationflow.toolkit.skew import join_unpinned, split_by_size
 
+PIVOTS = np.array([sum((row & bit).bit_count() % 2 << bit for bit in range(64)) for row in range(64)], np.uint64)
+
 _SHINGLE_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
-_PIVOTS = np.array([sum((row & bit).bit_count() % 2 << bit for bit in range(64)) for row in range(64)], np.uint64)
 # Small cells share a table of about so many rows, and so many rows are looked up in a table at once.
 _TABLE_ROWS, _ROWS_AT_ONCE = 1024, 512
 _CELL = ["fixed", "bits"]
@@ -59,9 +60,9 @@ def pivot_survivors(fingerprints: np.ndarray, max_distance: int) -> Iterator[tup
     For each pivot and distance, a bit set marks the rows that lie close enough. A row's survivors are the intersection
     of its 64 sets, so no discarded pair is ever listed.
     """
-    n_rows, pivots = len(fingerprints), np.arange(len(_PIVOTS))[:, None]
-    distances = np.bitwise_count(_PIVOTS[:, None] ^ fingerprints)
-    at_distance = np.zeros((len(_PIVOTS), 65 + 2 * max_distance, n_rows), bool)
+    n_rows, pivots = len(fingerprints), np.arange(len(PIVOTS))[:, None]
+    distances = np.bitwise_count(PIVOTS[:, None] ^ fingerprints)
+    at_distance = np.zeros((len(PIVOTS), 65 + 2 * max_distance, n_rows), bool)
     at_distance[pivots, distances + max_distance, np.arange(n_rows)] = True
     packed = np.packbits(at_distance, axis=2)
     close = np.bitwise_or.reduce([packed[:, shift : shift + 65] for shift in range(2 * max_distance + 1)])

@@ -23,10 +23,11 @@ from stationflow.llm.columns import doc_id, readable
 from stationflow.llm.sampling import sample_per_class
 from stationflow.sources.scratch import materialize, scratch_scope
 
+# The probability left for unknown tokens is spread over so many.
+UNKNOWN_TOKENS = 2**20
+
 _DISCOUNT = 0.75
 _STEM_LENGTH = 4
-# The probability left for unknown tokens is spread over so many.
-_UNKNOWN_TOKENS = 2**20
 # A text mentions an expression so many times at most, so that no long text decides alone.
 _MAX_MENTIONS = 3
 # A telling expression has so many times the mentions per text in one class, and a log-likelihood ratio against chance
@@ -197,7 +198,7 @@ def _estimate(tokens: pa.Table, pairs: pa.Table) -> ToxicityModel:
     pair_shares, backoffs = _smooth(counts(pairs, "n"), np.ones(len(contexts)), contexts, counts(tokens, "n"))
     return ToxicityModel(
         tokens=known,
-        token_probabilities=np.vstack([token_shares, unknown / _UNKNOWN_TOKENS]),
+        token_probabilities=np.vstack([token_shares, unknown / UNKNOWN_TOKENS]),
         backoffs=np.vstack([backoffs, np.ones(2)]),
         pairs=pa.array(_paired(previous, token)),
         pair_shares=np.vstack([pair_shares, np.zeros(2)]),
