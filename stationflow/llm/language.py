@@ -32,7 +32,7 @@ _MIN_BAND_TEXTS, _DEVIATIONS, _MIN_MARGIN = 10, 4.0, 0.2
 
 def _count_grams(text: str) -> tuple[np.ndarray, np.ndarray, int]:
     """The features of a text, how often each occurs, and its number of letters. Anything else acts as one space."""
-    points = code_points(f" {text.lower()} ")
+    points = code_points(f" {text.casefold()} ")
     is_letter = np.strings.isalpha(points.view("<U1"))
     n_letters = int(np.count_nonzero(is_letter))
     wanted = is_letter | np.append(n_letters > 0, is_letter[:-1])

@@ -118,8 +118,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, max_cell:
     too_large, cells = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("fixed")), None
     while too_large is not None:
         finer = materialize(_split_cells(too_large, max_distance + 1))
-        small, too_large = split_by_size(finer, finer.select(*_CELL), max_cell)
-        cells = small if cells is None else cells.unionByName(small)
+        by_size = split_by_size(finer, finer.select(*_CELL), max_cell)
+        too_large, cells = by_size.large, by_size.small if cells is None else cells.unionByName(by_size.small)
     by_cell = cells.repartition(*_CELL).sortWithinPartitions(*_CELL)
     return materialize(by_cell.mapInArrow(partial(_link_cells, max_distance), "a BIGINT, b BIGINT").distinct())
 

@@ -33,12 +33,11 @@ _MAX_MENTIONS = 3
 # A telling expression has so many times the mentions per text in one class, and a log-likelihood ratio against chance
 # of so many times the log of the number of texts.
 _MIN_CONTRAST, _MIN_SURPRISE = 4, 1.5
-# Its surroundings hash to one of 64 bits. So many set bits prove variety however often it occurs.
-_AMPLE_VARIETY = 40
+# Near copies in the sample are found by so many least hashes of their shingles, which have so many tokens.
+_MIN_HASHES, _SHINGLE_TOKENS = 3, 8
 _PORTION_BYTES = 2**20
 _CLASSES = {"ordinary": "NOT toxic", "toxic": "toxic"}
-_OCCURRENCES = """toxic BOOLEAN, previous BIGINT, token BIGINT,
-    pair_mention BOOLEAN, token_mention BOOLEAN, pair_setting BIGINT, token_setting BIGINT"""
+_OCCURRENCES = "toxic BOOLEAN, previous BIGINT, token BIGINT, pair_mention BOOLEAN, token_mention BOOLEAN"
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +97,25 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    least = []
+    for part in portions(texts, _PORTION_BYTES):
+        tokens, bounds = _tokenize(texts[part])
+        first, stop = (np.repeat(edges, np.diff(bounds)) for edges in (bounds[:-1], bounds[1:]))
+        starts = np.maximum(np.minimum(np.arange(len(tokens)), stop - _SHINGLE_TOKENS), first)
+        shingles = range_hashes(tokens.view(np.uint64), starts, np.minimum(starts + _SHINGLE_TOKENS, stop))
+        least.extend(np.minimum.reduceat(scrambled(shingles[:, None] + np.arange(_MIN_HASHES, dtype="u8")), bounds[:-1]))
+    return pa.array([hashes.view(np.int64) for hashes in least], pa.list_(pa.int64()))
+
+
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """Near copies are no independent evidence. A text stays only if it comes first among all that share a min-hash."""
+    keyed = sample.withColumn("lot", F.xxhash64("text"))
+    hashes = keyed.select("toxic", "lot", F.explode(F.arrow_udf(_min_hashes, "ARRAY<BIGINT>")("text")).alias("least"))
+    firsts = hashes.groupBy("toxic", "least").agg(F.min("lot").alias("lot")).groupBy("toxic", "lot").count()
+    return keyed.join(F.broadcast(firsts.where(F.col("count") == _MIN_HASHES)), ["toxic", "lot"], "left_semi").drop("lot")
+
+
 def _is_mention(owners: np.ndarray, expressions: np.ndarray) -> np.ndarray:
     keys = _paired(owners, expressions)
     order = np.argsort(keys)
@@ -107,12 +125,11 @@ def _is_mention(owners: np.ndarray, expressions: np.ndarray) -> np.ndarray:
 
 
 def _list_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each token and the pair that it ends: whether it counts as a mention, and a bit for its two neighbours."""
+    """For each token and the pair that it ends: whether it counts as a mention."""
     for rows in (batch[part] for batch in batches for part in portions(batch["text"], _PORTION_BYTES)):
         tokens, bounds = _tokenize(rows["text"])
         owners = np.repeat(np.arange(rows.num_rows), np.diff(bounds))
-        earlier, previous, following = (np.roll(tokens, shift) for shift in (2, 1, -1))
-        earlier[bounds[:-1]] = following[bounds[1:] - 1] = 0
+        previous = np.roll(tokens, 1)
         yield pa.record_batch(
             {
                 "toxic": rows["toxic"].take(owners),
@@ -120,8 +137,6 @@ def _list_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 "token": tokens,
                 "pair_mention": _is_mention(owners, _paired(previous, tokens)),
                 "token_mention": _is_mention(owners, tokens),
-                "pair_setting": 1 << (_paired(earlier, following) & 63),
-                "token_setting": 1 << (_paired(previous, following) & 63),
             }
         )
 
@@ -131,16 +146,12 @@ def _per_class(template: str) -> list[Column]:
 
 
 def _is_telling(kind: str, n_texts: list[int]) -> Column:
-    """Whether the classes differ both clearly and beyond chance (a G-test) in how often they mention an expression.
-
-    Near copies of one text are no independent evidence, so the expression must also occur in varied surroundings.
-    """
+    """Whether the classes' mentions of an expression differ both clearly and, by a G-test, beyond chance."""
     found, sizes = _per_class(f"{kind}_mentions_{{name}}"), [max(n, 1) for n in n_texts]
     total, shares = found[0] + found[1], [n / size for n, size in zip(found, sizes)]
     surprise = sum(F.coalesce(n * F.log(share * sum(sizes) / total), F.lit(0)) for n, share in zip(found, shares))
-    varied = F.bit_count(f"{kind}_settings") >= F.least(total / 2, F.lit(_AMPLE_VARIETY))
     clear = F.greatest(*shares) >= _MIN_CONTRAST * F.least(*shares)
-    return ((surprise >= _MIN_SURPRISE * log(sum(sizes))) & clear & varied).alias("telling")
+    return ((surprise >= _MIN_SURPRISE * log(sum(sizes))) & clear).alias("telling")
 
 
 def _count(sample: DataFrame, n_texts: list[int], max_entries: int) -> tuple[pa.Table, pa.Table]:
@@ -151,15 +162,12 @@ def _count(sample: DataFrame, n_texts: list[int], max_entries: int) -> tuple[pa.
             *_per_class("count_if({member}) AS n_{name}"),
             *_per_class("count_if({member} AND pair_mention) AS pair_mentions_{name}"),
             *_per_class("count_if({member} AND token_mention) AS token_mentions_{name}"),
-            F.bit_or("pair_setting").alias("pair_settings"),
-            F.bit_or("token_setting").alias("token_settings"),
         )
     )
     tokens = pairs.groupBy("token").agg(
         *_per_class("sum(n_{name}) AS n_{name}"),
         *_per_class("count_if(n_{name} > 0) AS continued_{name}"),
         *_per_class("sum(token_mentions_{name}) AS token_mentions_{name}"),
-        F.bit_or("token_settings").alias("token_settings"),
     )
     frequency = F.expr("n_ordinary + n_toxic")
     tokens = tokens.where(frequency > 1).select("*", _is_telling("token", n_texts))
@@ -232,7 +240,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) marks.
 
-    At most ``sample_per_label`` documents of each class are counted, equal texts once, and the model lists at most
+    At most ``sample_per_label`` documents of each class are counted, near copies once, and the model lists at most
     ``max_entries`` tokens and as many pairs. Null ids and labels are ignored, and of conflicting labels 1 wins. Without
     toxic examples every text will score 0, and with nothing else 1.
     """
@@ -244,6 +252,7 @@ def fit_toxicity_model(
         texts = docs.select(doc_id(), readable().alias("text")).join(chosen, "doc_id").select("toxic", "text")
         # One id may stand for many texts, so the bound is applied to these as well.
         sample = materialize(sample_per_class(materialize(texts), "toxic", "text", sample_per_label))
+        sample = materialize(_without_near_copies(sample))
         model = _estimate(*_count(sample, _class_sizes(sample), max_entries))
         assessed = sample.select("toxic", model.assess().alias("fits"))
         ratios = assessed.selectExpr("fits.toxic_fit - fits.ordinary_fit", "int(toxic)").toArrow()
