@@ -1,9 +1,10 @@
 """Strict reading of JSON documents whose keys are data.
 
 Documents are opened one level at a time: an object becomes a map whose values are again JSON text, or the bare content
-of a string. On its own ``from_json`` is too lenient for that in three ways, which this module makes up for:
+of a string. On its own ``from_json`` is too lenient for that in four ways, which this module makes up for:
 
 * it ignores whatever follows the first value, so a document is parsed together with a marker that must come next;
+* it cannot allow a bare ``NaN`` without ``Infinity`` and ``+INF``, so those are looked for outside strings;
 * it keeps repeated keys and finds the first, whereas the last one counts;
 * it returns the string ``"[1]"`` and the array ``[1]`` as the same text, so such strings get a leading space on the
   way in, which :func:`as_text` takes off again.
@@ -20,6 +21,7 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _OBJECT = "map<string,string>"
 _END_MARKER = "end of the document"
 _OPENS_BRACKETED_STRING = r'"(?= *+(?:[\[{]|\\u00[57][bB]))(?<!\\")'
+_HAS_BARE_INFINITY = r'(?s)\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
 
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -36,7 +38,9 @@ def _whole_document(body: ColumnOrName, opening: str, schema: str) -> Column:
         return F.when((F.size(values) == 2) & marker_follows, values[0])
 
     parsed = evaluated_once(F.from_json(wrapped, f"array<{schema}>", _OPTIONS), sole_value)
-    return F.when(as_column(body).rlike(rf"\A\s*+\{opening}"), parsed)
+    text = as_column(body)
+    has_bare_infinity = text.contains("I") & text.rlike(_HAS_BARE_INFINITY)
+    return F.when(text.rlike(rf"\A\s*+\{opening}") & ~has_bare_infinity, parsed)
 
 
 def object_document(body: ColumnOrName) -> Column:

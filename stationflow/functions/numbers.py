@@ -1,5 +1,6 @@
 """Reading numbers from report cells and writing them for people."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,5 +37,12 @@ def is_declared_blank(cell: ColumnOrName) -> Column:
 
 
 def two_decimals(value: ColumnOrName) -> Column:
-    """Text with two decimals, taken from the double's exact binary value with ties to even: 2.675 gives 2.67."""
-    return F.call_function("format_number", as_column(value), F.lit("0.00"))
+    """Text with two decimals, taken from the double's exact binary value with ties to even: 2.675 gives 2.67.
+
+    Spark's formatters know only a large double's first 17 digits. This runs in Python, so keep it to summary figures.
+    """
+
+    def format_each(values: pa.Array) -> pa.Array:
+        return pa.array([None if number is None else f"{number:.2f}" for number in values.to_pylist()], pa.string())
+
+    return F.arrow_udf(format_each, "STRING")(value)

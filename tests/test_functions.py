@@ -66,6 +66,7 @@ def test_two_decimals_match_the_exact_binary_value(check):
     draw = random.Random(3)
     values = [2.675, 0.125, -0.001, 1e-30, 1234567.891, *(n / 1000 for n in range(-1995, 2000, 10))]
     values += [draw.uniform(-1, 1) * 10 ** draw.randint(-4, 12) for _ in range(2000)]
+    values += [1e15 + 0.125, 9.9e37, 1.7e308, *(draw.uniform(-1, 1) * 10.0**power for power in range(13, 309))]
     check(numbers.two_decimals, {value: f"{value:.2f}" for value in values}, "DOUBLE")
 
 

@@ -52,6 +52,8 @@ def test_each_kind_of_document_gets_its_status(spark):
             f'{{"data": "\\u005b]", "Data": [{ROW}]}}',
             f'{{"data": [], "data": [{ROW}]}}',
             '[{"datetime": "01-01-2024 01:00", "S_1_1": NaN}]',
+            '[{"datetime": "01-01-2024 01:00", "S_1_1": "Infinity", "\\"+INF\\\\": "I"}]',
+            f'[{", ".join([ROW] * 20_000)}, {{"I": 1}}]',
         ],
         "no_rows": [
             "[]",
@@ -69,6 +71,7 @@ def test_each_kind_of_document_gets_its_status(spark):
             '"[]"',
             "null",
             "<html></html>",
+            *[f'[{ROW}, {{"a\\\\": {token}}}]' for token in ("+INF", "-INF", "Infinity", "+Infinity", "-Infinity")],
             f"[{ROW}",
             f"[{ROW},]",
             f"[{ROW}] trailing",
