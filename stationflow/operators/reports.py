@@ -19,6 +19,8 @@ MONITOR_PREFIX = "S_"
 
 # Where readings collide, the greatest file name wins, and within a file the later row.
 FILE_ORDER = ["file_name", "row_pos"]
+# What a reading replaces in a stored fact.
+FACT_PAYLOAD = ["value", "granularity_minutes"]
 
 
 def is_monitor_code(key: Column) -> Column:
@@ -124,4 +126,4 @@ def latest_readings(
 
 def latest_facts(stamped: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """One stamped reading per fact key. Granularity is not in the key, so a daily reading can replace an hourly one."""
-    return latest_readings(stamped, FACT_KEY, order, ["value", "granularity_minutes"])
+    return latest_readings(stamped, FACT_KEY, order, FACT_PAYLOAD)

@@ -96,6 +96,24 @@ def request_manifest(runs: DataFrame, roster: DataFrame) -> DataFrame:
     return requests.withColumn("parameters", query_parameters())
 
 
+def failed_tries(downloads: DataFrame) -> DataFrame:
+    """One row per failed try of the fetched requests: the answer as ``message``, or the ``cause`` of there being none.
+
+    ``recovered`` tells whether a later try succeeded, and ``gave_up`` whether this was the last one allowed.
+    """
+    failing = downloads.withColumn("n_failed", F.expr("attempts - int(saved)")).where("n_failed > 0")
+    tries = failing.selectExpr("*", "explode(sequence(1, n_failed)) AS attempt")
+    return tries.withColumn("failure", F.expr("failures[attempt]")).selectExpr(
+        *REQUEST_KEY,
+        "attempt",
+        "failure.status_code",
+        "concat('HTTP ', failure.status_code, ': ', coalesce(failure.body, '')) AS message",
+        "IF(failure.status_code IS NULL, coalesce(failure.cause, 'No answer is on record.'), NULL) AS cause",
+        "saved AS recovered",
+        "attempt = attempts AS gave_up",
+    )
+
+
 def run_status(runs: DataFrame, roster: DataFrame, downloads: DataFrame) -> DataFrame:
     """Each run's verdict: ``ok``, ``bad_settings``, or the problem of the first listed station that failed.
 

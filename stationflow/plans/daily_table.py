@@ -1,5 +1,7 @@
 """The daily table of every sensor: built from the facts once, then kept current load by load."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 
 from stationflow.operators import reports, rollups
@@ -10,19 +12,18 @@ from stationflow.sources.scratch import materialize
 from stationflow.sources.table_folder import TableFolder
 
 TABLE = "daily"
-_LAYOUT = Layout("month")
 
 
-def build_daily_table(measurements: DataFrame, folder: TableFolder) -> DataFrame:
+def build_daily_table(measurements: DataFrame, folder: TableFolder, layout: Layout = Layout()) -> DataFrame:
     """Write the daily table, replacing any earlier one, and return it as written."""
-    folder.commit({TABLE: _LAYOUT.cut(rollups.daily_rollup(measurements), "reading_date")})
+    folder.commit({TABLE: layout.cut(rollups.daily_rollup(measurements), "reading_date")}, {"layout": asdict(layout)})
     return folder.read(TABLE)
 
 
 def refresh_daily_table(measurements: DataFrame, readings: DataFrame, folder: TableFolder) -> DataFrame:
     """Redo the sensor days that a load's stamped readings touch, and return their hours and mean before and after.
 
-    ``measurements`` may be from before or after that load. Days left without readings are removed, and months without a
+    ``measurements`` may be from before or after that load. Days left without readings are removed, and parts without a
     touched day are not rewritten.
     """
 
@@ -30,15 +31,15 @@ def refresh_daily_table(measurements: DataFrame, readings: DataFrame, folder: Ta
         return days.selectExpr(*SENSOR_DAY, f"n_hours AS {age}_hours", f"mean AS {age}_mean")
 
     loaded = materialize(reports.latest_facts(readings).drop(*reports.FILE_ORDER))
-    touched = TouchedDays(loaded)
-    months = touched.parts(_LAYOUT)
-    before = folder.read(TABLE, months)
+    touched, layout = TouchedDays(loaded), Layout(**folder.notes["layout"])
+    parts = touched.parts(layout)
+    before = folder.read(TABLE, parts)
     surviving = touched.within(measurements).join(loaded.hint("merge"), FACT_KEY, "left_anti")
     redone = rollups.daily_rollup(surviving.unionByName(loaded, allowMissingColumns=True))
     refreshed = before.join(touched.days, SENSOR_DAY, "left_anti").unionByName(redone)
-    folder.commit({TABLE: _LAYOUT.cut(refreshed, "reading_date", replaces=months)})
+    folder.commit({TABLE: layout.cut(refreshed, "reading_date", replaces=parts)})
     return (
         touched.days.join(figures(before, "old"), SENSOR_DAY, "left")
-        .join(figures(folder.read(TABLE, months), "new"), SENSOR_DAY, "left")
+        .join(figures(folder.read(TABLE, parts), "new"), SENSOR_DAY, "left")
         .fillna(0, ["old_hours", "new_hours"])
     )

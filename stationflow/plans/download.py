@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import configuration, reports, requests
+from stationflow.schema import REQUEST_KEY
 from stationflow.sources import report_folder
-from stationflow.sources.scratch import materialize
+from stationflow.sources.scratch import materialize, scratch_scope
 from stationflow.sources.table_folder import TableFolder
 from stationflow.sources.transport import Transport
-from stationflow.toolkit.parallel import run_together
 
 
 def reports_folder(output: str) -> str:
@@ -25,34 +25,48 @@ def landed_files(downloads: DataFrame) -> DataFrame:
     return reports.latest_readings(downloads.where("saved"), key=["file_name"], order=["run_id"], payload=["body"])
 
 
-def download_reports(runs: DataFrame, roster_files: DataFrame, transport: Transport, output: str) -> TableFolder:
+def _land(downloads: DataFrame, folder: str, keep_overwritten: bool) -> DataFrame:
+    latest = landed_files(downloads)
+    if not keep_overwritten:
+        return report_folder.write_reports(latest, folder)
+    # These go first, so that no watcher meets an older body after a newer one.
+    overwritten = downloads.where("saved").join(latest, ["file_name", "run_id"], "left_anti")
+    return report_folder.keep_overwritten(overwritten, folder).unionByName(report_folder.write_reports(latest, folder))
+
+
+def download_reports(
+    runs: DataFrame, roster_files: DataFrame, transport: Transport, output: str, keep_overwritten: bool = False
+) -> TableFolder:
     """Fetch every servable request once and land the answers, unchanged, in :func:`reports_folder`.
 
-    Returns the job's records, which it keeps in ``<output>/records``:
+    Where runs share a file name the latest wins. ``keep_overwritten`` sets the other bodies aside for the job that
+    watches the folder. Returns the job's records, which it keeps in ``<output>/records``:
 
     * ``invalid_runs``, ``unknown_stations`` and ``unreadable_rosters``, written before anything is fetched;
     * ``downloads``, every request's outcome and body, from which all later steps read;
-    * ``failed_requests`` and ``run_status``.
+    * ``failed_tries``, ``failed_requests`` with their last error, ``unwritten_files`` with theirs, and ``run_status``.
     """
-    spark = runs.sparkSession
-    records = records_of(spark, output)
-    roster = materialize(configuration.station_roster(roster_files))
-    records.commit(
-        {
-            "invalid_runs": requests.resolve_runs(runs).where("NOT valid").select(runs.columns),
-            "unknown_stations": requests.unknown_stations(runs, roster),
-            "unreadable_rosters": configuration.unreadable_documents(roster_files),
-        }
-    )
-    records.commit({"downloads": transport.fetch(requests.request_manifest(runs, roster))})
-    downloads = records.read("downloads")
-    verdicts = {
-        "failed_requests": downloads.where("NOT saved").drop("saved", "file_name", "body"),
-        "run_status": requests.run_status(runs, roster, downloads),
-    }
-    run_together(
-        spark,
-        lambda: report_folder.write_reports(landed_files(downloads), reports_folder(output)),
-        lambda: records.commit(verdicts),
-    )
+    records = records_of(runs.sparkSession, output)
+    with scratch_scope(runs.sparkSession):
+        roster = materialize(configuration.station_roster(roster_files))
+        records.commit(
+            {
+                "invalid_runs": requests.resolve_runs(runs).where("NOT valid").select(runs.columns),
+                "unknown_stations": requests.unknown_stations(runs, roster),
+                "unreadable_rosters": configuration.unreadable_documents(roster_files),
+            }
+        )
+        records.commit({"downloads": transport.fetch(requests.request_manifest(runs, roster))})
+        downloads = records.read("downloads")
+        failed_tries = requests.failed_tries(downloads)
+        errors = failed_tries.where("gave_up").selectExpr(*REQUEST_KEY, "coalesce(message, cause) AS error")
+        failed = downloads.where("NOT saved").select(*REQUEST_KEY, "attempts", "status_code")
+        records.commit(
+            {
+                "unwritten_files": lambda: _land(downloads, reports_folder(output), keep_overwritten),
+                "failed_tries": failed_tries,
+                "failed_requests": failed.join(errors, REQUEST_KEY, "left"),
+                "run_status": lambda: requests.run_status(runs, roster, downloads),
+            }
+        )
     return records

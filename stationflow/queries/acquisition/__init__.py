@@ -7,6 +7,7 @@ from stationflow.plans import download, inputs
 from stationflow.schema import REQUEST_KEY
 from stationflow.sources import report_folder
 from stationflow.sources.scratch import materialize, scratch_path
+from stationflow.sources.table_folder import TableFolder
 from stationflow.sources.tables import Tables
 from stationflow.sources.transport import RecordedReplies
 
@@ -15,6 +16,12 @@ def _runs_and_roster(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return tables["download_runs"], configuration.station_roster(tables["roster_files"])
 
 
+def _download(spark: SparkSession, data_dir: str) -> TableFolder:
+    tables = Tables(spark, data_dir)
+    transport, output = RecordedReplies(tables["service_replies"]), scratch_path(spark, "downloads")
+    return download.download_reports(tables["download_runs"], tables["roster_files"], transport, output)
+
+
 def station_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations of each roster and the monitor codes to request for them."""
     return inputs.read_roster(Tables(spark, data_dir)["roster_files"])
@@ -62,7 +69,8 @@ def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each request after its retries, without landing anything."""
     tables = Tables(spark, data_dir)
-    return RecordedReplies(tables["service_replies"]).fetch(requests.request_manifest(*_runs_and_roster(tables)))
+    manifest = requests.request_manifest(*_runs_and_roster(tables))
+    return RecordedReplies(tables["service_replies"]).fetch(manifest).drop("failures")
 
 
 def download_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +83,12 @@ def download_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def download_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the download job and return its record of every request."""
-    tables = Tables(spark, data_dir)
-    transport, output = RecordedReplies(tables["service_replies"]), scratch_path(spark, "downloads")
-    records = download.download_reports(tables["download_runs"], tables["roster_files"], transport, output)
-    return records.read("downloads")
+    return _download(spark, data_dir).read("downloads").drop("failures")
+
+
+def request_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the download job and return its log of why each failed try failed."""
+    return _download(spark, data_dir).read("failed_tries")
 
 
 def report_landing(spark: SparkSession, data_dir: str) -> DataFrame:

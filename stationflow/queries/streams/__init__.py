@@ -1,13 +1,18 @@
 """The streaming jobs, run over the stored history in several batches. Each returns the result as finally written."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationflow.plans import download
 from stationflow.queries import LOAD_TIME, new_folder
 from stationflow.schema import FACT_KEY, READING_KEY, Network
 from stationflow.sources.scratch import scratch_path
 from stationflow.sources.tables import Tables
+from stationflow.sources.transport import RecordedReplies
 from stationflow.sources.warehouse import Warehouse
-from stationflow.streaming import from_facts, from_reports
+from stationflow.streaming import from_facts, from_reports, watching
 
 
 def _fact_stream(tables: Tables) -> DataFrame:
@@ -27,6 +32,23 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.selectExpr("id", *READING_KEY, "value", "source_file AS file_name", was_stored)
 
 
+def download_and_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download the runs a third at a time into a watched folder, and return the facts that it gave the warehouse."""
+    tables, output = Tables(spark, data_dir), scratch_path(spark, "downloads")
+    runs, transport = tables["download_runs"], RecordedReplies(tables["service_replies"])
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), seed=tables.network)
+    last_stored_id = warehouse.last_fact_id()
+    cuts = runs.selectExpr("percentile_approx(run_id, array(1 / 3, 2 / 3))").first()[0] or []
+    for done, due in pairwise([F.lit(False), *(F.col("run_id") <= cut for cut in cuts), F.lit(True)]):
+        share = runs.where(due & ~done)
+        download.download_reports(share, tables["roster_files"], transport, output, keep_overwritten=True)
+        folder = download.reports_folder(output)
+        watching.start_watching(folder, tables["catalog_files"], warehouse, clock=lambda: LOAD_TIME).awaitTermination()
+    stored_id = f"IF(id <= {last_stored_id}, id, NULL) AS stored_id"
+    written = watching.watched_facts(warehouse)
+    return written.selectExpr("id", *READING_KEY, "value", "source_file AS file_name", "in_folder", stored_id)
+
+
 def stream_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means kept current from the arriving reports."""
     output = new_folder(spark, "stream")

@@ -12,8 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per series or per day stay in a hash table; the default falls back to sorting at 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # A task that writes a year of monthly parts need not sort its rows by month first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Years of daily parts are listed by a few dozen tasks instead of one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One load generates more classes than the default cache holds, so a stream would compile them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.

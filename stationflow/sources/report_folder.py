@@ -1,24 +1,44 @@
-"""The download folder: one JSON file per report, written by the executors and read back as whole documents."""
+"""The download folder: one JSON file per report, written and read by the executors.
+
+Spark's own file scan passes over empty files and names that start with ``_`` or ``.``, and one name with a colon ends
+it. So the folder is listed here and each file opened by itself, and what goes wrong with one concerns no other.
+"""
 
-import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
-from urllib.parse import quote
+from math import ceil
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationflow.errors import MissingDataError
 from stationflow.functions.file_names import REPORT_SUFFIX
 from stationflow.sources.filesystem import SharedPath
+from stationflow.sources.scratch import materialize
+
+# Holds a subfolder per run with the bodies that a later run of the same download overwrote.
+_OVERWRITTEN = "_overwritten"
+_BYTES_PER_TASK, _BYTES_PER_BATCH = 2**27, 2**23
+
+_LISTING = pa.schema([("path", pa.string()), ("size", pa.int64()), ("modified_ns", pa.int64())])
+_CONTENTS = pa.schema([*_LISTING, ("file_name", pa.string()), ("body", pa.binary()), ("read_error", pa.string())])
+_WRITE_ERRORS = pa.schema([("file_name", pa.string()), ("error", pa.string())])
+
+
+def _name_on_disk(file_name: str) -> str:
+    """A station's name is free text. A name that no file can have is escaped and marked so by a leading ``%``."""
+    return "%" + quote(file_name, safe="") if "/" in file_name or "\0" in file_name else file_name
 
-logger = logging.getLogger(__name__)
 
-# A station's name is free text. These characters would leave the folder or make a path that Hadoop cannot open, so
-# they are escaped on disk and restored on reading.
-_ESCAPES = {character: quote(character, safe="") for character in "/\\:\0"}
+def _report_name(on_disk: str) -> str:
+    unescaped = unquote(on_disk[1:])
+    return unescaped if _name_on_disk(unescaped) == on_disk else on_disk
 
 
 def _existing_location(spark: SparkSession, folder: str) -> str:
@@ -32,62 +52,100 @@ def _open_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def _with_metadata(documents: DataFrame) -> DataFrame:
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return documents.selectExpr(f"{name} AS name", "value AS body", "_metadata.file_modification_time AS modified")
-
-
-def _as_report_files(files: DataFrame) -> DataFrame:
-    name = F.col("name")
-    for character, escape in _ESCAPES.items():
-        name = F.replace(name, F.lit(escape), F.lit(character))
-    return files.select(name.alias("file_name"), "body", F.col("modified").cast("timestamp_ntz").alias("landed_at"))
-
-
-def _skipped_by_spark(location: str) -> list[tuple]:
-    """Spark's scan passes over empty files and names that start with ``_`` or ``.``, but an audit should list them."""
-    try:
-        system, path = _open_location(location)
-    except (ValueError, OSError) as problem:
-        logger.warning("Empty files in %s will be missing from the audit: %s", location, problem)
-        return []
-    return [
-        (file.base_name, "", file.mtime)
-        for file in system.get_file_info(fs.FileSelector(path))
-        if file.is_file and file.base_name.endswith(REPORT_SUFFIX) and (file.size == 0 or file.base_name[0] in "_.")
-    ]
+def _list_files(location: str, with_overwritten: bool, ticks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = _open_location(location)
+    for _ in ticks:
+        found = system.get_file_info(fs.FileSelector(root))
+        if with_overwritten:
+            found += system.get_file_info(fs.FileSelector(f"{root}/{_OVERWRITTEN}", allow_not_found=True, recursive=True))
+        files = [file for file in found if file.is_file and file.base_name.endswith(REPORT_SUFFIX)]
+        paths = [file.path.removeprefix(root).lstrip("/") for file in files]
+        listing = pa.table([paths, [file.size for file in files], [file.mtime_ns for file in files]], schema=_LISTING)
+        yield from listing.to_batches(10_000)
+
+
+def _read_files(location: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = _open_location(location)
+    files, n_bytes = [], 0
+    for file in (file for listing in listings for file in listing.to_pylist()):
+        file["file_name"] = _report_name(file["path"].rpartition("/")[2])
+        try:
+            with system.open_input_stream(f"{root}/{file['path']}", compression=None) as stream:
+                file["body"] = stream.read()
+        except (OSError, ValueError) as problem:
+            file["read_error"] = str(problem)
+        files.append(file)
+        if (n_bytes := n_bytes + file["size"]) >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files, _CONTENTS)
+            files, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(files, _CONTENTS)
+
+
+def _contents(listing: DataFrame, location: str, *other_columns: str) -> DataFrame:
+    files = listing.mapInArrow(partial(_read_files, location), from_arrow_schema(_CONTENTS))
+    landed_at = "CAST(timestamp_micros(modified_ns DIV 1000) AS TIMESTAMP_NTZ) AS landed_at"
+    return files.selectExpr("file_name", "string(body) AS body", landed_at, "read_error", *other_columns)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, body, landed_at)`` of each ``.json`` file directly in a folder. It may be empty but must exist."""
-    location = _existing_location(spark, folder)
-    files = _with_metadata(spark.read.text(location, wholetext=True, pathGlobFilter=f"*{REPORT_SUFFIX}"))
-    if skipped := _skipped_by_spark(location):
-        files = files.unionByName(spark.createDataFrame(skipped, files.schema))
-    return _as_report_files(files)
+    """``(file_name, body, landed_at)`` of each ``.json`` file directly in a folder. It may be empty but must exist.
 
+    A file that cannot be read has a ``read_error`` in place of its body.
+    """
+    location = _existing_location(spark, folder)
+    once = spark.range(1, numPartitions=1)
+    listing = materialize(once.mapInArrow(partial(_list_files, location, False), from_arrow_schema(_LISTING)))
+    n_bytes = listing.selectExpr("coalesce(sum(size), 0)").first()[0]
+    n_tasks = max(ceil(n_bytes / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    return _contents(listing.repartition(n_tasks, "path"), location)
 
-def stream_reports(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The folder's reports as they arrive. Each name is read once, so corrections need names of their own."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    documents = reader.text(_existing_location(spark, folder), wholetext=True, pathGlobFilter=f"*{REPORT_SUFFIX}")
-    return _as_report_files(_with_metadata(documents))
 
+def stream_reports(spark: SparkSession, folder: str, with_overwritten: bool = False) -> DataFrame:
+    """The rows of :func:`read_reports` as files arrive, and again whenever a file's size or time of change is new.
 
-def _write_files(location: str, reports: Iterable[Row]) -> None:
-    system, path = _open_location(location)
-    for file_name, body in reports:
-        draft = f"{path}/.{uuid.uuid4().hex}.draft"
-        with system.open_output_stream(draft, compression=None) as stream:
-            stream.write(body.encode("utf-8"))
-        system.move(draft, f"{path}/{file_name.translate(str.maketrans(_ESCAPES))}")
+    Each batch lists the folder, and the stream's state drops what it has seen. ``with_overwritten`` adds the bodies
+    from :func:`keep_overwritten`, which alone have an ``overwritten_run``.
+    """
+    location = _existing_location(spark, folder)
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    listings = ticks.mapInArrow(partial(_list_files, location, with_overwritten), from_arrow_schema(_LISTING))
+    origin = ["try_cast(split_part(path, '/', 2) AS BIGINT) AS overwritten_run"] if with_overwritten else []
+    return _contents(listings.dropDuplicates(), location, *origin)
+
+
+def _write_files(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = _open_location(location)
+    for row in (row for batch in batches for row in zip(*batch.columns)):
+        subfolder, file_name, body = (value.as_py() for value in row)
+        draft = f"{root}/.{uuid.uuid4().hex}.draft"
+        try:
+            if subfolder:
+                system.create_dir(root + subfolder)
+            with system.open_output_stream(draft, compression=None) as stream:
+                stream.write(body)
+            system.move(draft, f"{root}{subfolder}/{_name_on_disk(file_name)}")
+        except (OSError, ValueError) as problem:
+            with suppress(OSError):
+                system.delete_file(draft)
+            yield pa.record_batch([[file_name], [str(problem)]], schema=_WRITE_ERRORS)
+
+
+def _write(files: DataFrame, folder: str, subfolder: str) -> DataFrame:
+    target = SharedPath(files.sparkSession, folder)
+    target.make_folder()
+    contents = files.select(F.expr(subfolder).alias("subfolder"), "file_name", F.col("body").cast("binary"))
+    return materialize(contents.mapInArrow(partial(_write_files, target.location), from_arrow_schema(_WRITE_ERRORS)))
 
 
-def write_reports(files: DataFrame, folder: str) -> None:
+def write_reports(files: DataFrame, folder: str) -> DataFrame:
     """Write each ``body`` unchanged, as UTF-8, under its unique ``file_name``, creating the folder if need be.
 
-    A file appears whole or not at all, so a retried task or a second run ends with the same files.
+    A file appears whole or not at all, so a retried task or a second run ends with the same files. Returns the
+    ``file_name`` and ``error`` of those that could not be written.
     """
-    target = SharedPath(files.sparkSession, folder)
-    target.make_folder()
-    files.select("file_name", "body").foreachPartition(partial(_write_files, target.location))
+    return _write(files, folder, "''")
+
+
+def keep_overwritten(files: DataFrame, folder: str) -> DataFrame:
+    """As :func:`write_reports`, but set aside by ``run_id``, for bodies that no watcher would get to see otherwise."""
+    return _write(files, folder, f"concat('/{_OVERWRITTEN}/', run_id)")

@@ -12,7 +12,7 @@ Until the index file exists, readers and reruns see the earlier state. Nothing i
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -33,12 +33,13 @@ class Parts:
     """Rows to be stored in parts, such as months, so that later jobs rewrite only the parts they touch.
 
     ``part`` names each row's part. The rows are the whole new content of the parts in ``replaces``, or of the entire
-    table if that is None.
+    table if that is None. Each file is sorted by ``order``.
     """
 
     rows: DataFrame
     part: Column
     replaces: Collection[str] | None = None
+    order: Sequence[str] = ()
 
 
 # What to write for a table. A function is called beside the other tables' writes, which suits a plan that runs jobs of
@@ -64,11 +65,15 @@ class TableFolder:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def paths(self, name: str, parts: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders that now make up a table, or some parts of it."""
+    def parts(self, name: str) -> Mapping[str, str]:
+        """The parts that now make up a table, each with its subfolder."""
         if name not in self:
             raise MissingDataError(f"{self.root} has no table '{name}'.")
-        stored = self._tables[name]["parts"]
+        return self._tables[name]["parts"]
+
+    def paths(self, name: str, parts: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that now make up a table, or some parts of it."""
+        stored = self.parts(name)
         return [f"{self.root}/{path}" for part, path in sorted(stored.items()) if parts is None or part in parts]
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
@@ -76,6 +81,10 @@ class TableFolder:
         paths = self.paths(name, parts)
         return read_parquet(self.spark, StructType.fromJson(self._tables[name]["schema"]), paths)
 
+    def read_or_empty(self, name: str, like: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
+        """As :meth:`read`, but a table that has not been written yet has the columns of ``like`` and no rows."""
+        return self.read(name, parts) if name in self else read_parquet(self.spark, like.schema, [])
+
     def commit(self, tables: Mapping[str, Content], notes: Mapping[str, Any] | None = None) -> None:
         """Write the tables side by side, then make them and the notes current at once. Other tables stay."""
         version = self.version + 1
@@ -108,7 +117,8 @@ class TableFolder:
         if isinstance(content, DataFrame):
             parquet_writer(content).save(path)
             return {"schema": content.schema.jsonValue(), "parts": {"": relative}}
-        parquet_writer(content.rows.withColumn(_PART, content.part)).partitionBy(_PART).save(path)
+        in_order = content.rows.withColumn(_PART, content.part).sortWithinPartitions(_PART, *content.order)
+        parquet_writer(in_order).partitionBy(_PART).save(path)
         parts = {}
         if content.replaces is not None and name in self:
             parts = {part: kept for part, kept in self._tables[name]["parts"].items() if part not in content.replaces}

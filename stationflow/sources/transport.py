@@ -7,7 +7,6 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from http.client import HTTPException
 from typing import Protocol
 
 import pyarrow as pa
@@ -21,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 _SUCCESS = range(200, 300)
 
+_FAILURE = pa.struct([("status_code", pa.int32()), ("body", pa.string()), ("cause", pa.string())])
 _DOWNLOADS = pa.schema(
     [
         ("run_id", pa.int64()),
@@ -30,6 +30,7 @@ _DOWNLOADS = pa.schema(
         ("saved", pa.bool_()),
         ("file_name", pa.string()),
         ("body", pa.string()),
+        ("failures", pa.map_(pa.int32(), _FAILURE)),
     ]
 )
 
@@ -40,18 +41,23 @@ class Transport(Protocol):
     def fetch(self, manifest: DataFrame) -> DataFrame:
         """One row per request: ``attempts``, the last ``status_code``, ``saved``, and if so ``file_name`` and ``body``.
 
-        A failure is a row like any other, so it never stops the other requests.
+        A failure is a row like any other, so it never stops the other requests. ``failures`` maps the number of a failed
+        try to what is known of it: the answer's ``status_code`` and ``body``, or the ``cause`` of there being none.
         """
 
 
 def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
-    """The status and text of one GET request. Certificates are verified."""
+    """The status and text of one GET request. Certificates are verified, and an unknown charset is read as UTF-8."""
     try:
         response = urllib.request.urlopen(url, timeout=timeout_seconds)
     except urllib.error.HTTPError as refusal:
         response = refusal
     with response:
-        return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+        content = response.read()
+    try:
+        return response.status, content.decode(response.headers.get_content_charset("utf-8"), "replace")
+    except (LookupError, UnicodeError):
+        return response.status, content.decode("utf-8", "replace")
 
 
 @dataclass(frozen=True)
@@ -80,18 +86,20 @@ class LiveService:
 
     def _download(self, request: Mapping) -> dict:
         url = f"{self.url}{'&' if '?' in self.url else '?'}{urllib.parse.urlencode(request['parameters'])}"
-        attempt, status = 0, None
+        attempt, status, failures = 0, None, []
         for attempt in range(1, request["max_attempts"] + 1):
             if attempt > 1:
                 self.sleep(max(request["sleep_seconds"], 0))
             try:
-                status, body = self.get(url, self.timeout_seconds)
-            except (OSError, HTTPException) as problem:
+                (status, body), cause = self.get(url, self.timeout_seconds), None
+            except Exception as problem:
                 logger.warning("Try %d for station %d got no answer: %r", attempt, request["station_id"], problem)
-                status, body = None, None
+                status, body, cause = None, None, f"{type(problem).__name__}: {problem}"
             if status in _SUCCESS:
-                return {"attempts": attempt, "status_code": status, "saved": True, "body": body or ""}
-        return {"attempts": attempt, "status_code": status, "saved": False, "file_name": None}
+                break
+            failures.append((attempt, {"status_code": status, "body": body, "cause": cause}))
+        outcome = {"saved": True, "body": body or ""} if status in _SUCCESS else {"saved": False, "file_name": None}
+        return {"attempts": attempt, "status_code": status, "failures": failures, **outcome}
 
 
 @dataclass(frozen=True)
@@ -103,15 +111,20 @@ class RecordedReplies:
     def fetch(self, manifest: DataFrame) -> DataFrame:
         requests = manifest.select(*REQUEST_KEY, "max_attempts", "file_name").alias("request")
         succeeded = f"status_code BETWEEN {_SUCCESS[0]} AND {_SUCCESS[-1]}"
-        # Only a success or the last allowed try can end a request, and the earliest of those does.
-        could_end = F.expr(
+        allowed = F.expr(
             "request.run_id = reply.run_id AND request.station_id = reply.station_id "
-            f"AND attempt BETWEEN 1 AND max_attempts AND ({succeeded} OR attempt = max_attempts)"
+            "AND attempt BETWEEN 1 AND max_attempts"
         )
+        # Only a success or the last allowed try can end a request, and the earliest of those does.
+        could_end = f"{succeeded} OR attempt = max_attempts"
+        refusal = "struct(attempt, struct(status_code, body, string(NULL) AS cause))"
         ended = (
-            requests.join(self.replies.alias("reply").hint("merge"), could_end, "left")
+            requests.join(self.replies.alias("reply").hint("merge"), allowed, "left")
             .groupBy("request.run_id", "request.station_id", "max_attempts", "file_name")
-            .agg(F.expr("min_by(struct(attempt, status_code, body), attempt) AS last_try"))
+            .agg(
+                F.expr(f"min_by(struct(attempt, status_code, body), attempt) FILTER (WHERE {could_end}) AS last_try"),
+                F.expr(f"collect_set({refusal}) FILTER (WHERE NOT {succeeded}) AS refusals"),
+            )
             .select("*", "last_try.*")
             .withColumn("saved", F.expr(f"coalesce({succeeded}, false)"))
         )
@@ -122,4 +135,5 @@ class RecordedReplies:
             "saved",
             "IF(saved, file_name, NULL) AS file_name",
             "IF(saved, coalesce(body, ''), NULL) AS body",
+            "map_from_entries(filter(refusals, one -> NOT saved OR one.attempt < last_try.attempt)) AS failures",
         )

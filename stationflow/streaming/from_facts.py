@@ -1,21 +1,21 @@
 """Streams of facts, with static dimensions.
 
-Each job is a streaming aggregation whose state is one entry per sensor or episode, however many facts it has seen.
-Spark checkpoints that state with the stream's progress, so a restart neither loses nor repeats a row. Every batch
-replaces the written result in one step.
+The totals and the latest conditions are streaming aggregations with one entry of state per sensor, which Spark
+checkpoints with the stream's progress. Episodes pile up over time, so they are kept in tables by day, and a batch
+rewrites only the days whose episodes it changes. Either way a restart neither loses nor repeats a row.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.functions import numbers
+from stationflow.functions import numbers, wall_time
 from stationflow.operators import hourly, series
 from stationflow.schema import AVERAGE, SENSOR, SERIES, Network
-from stationflow.sources.scratch import persisted
-from stationflow.sources.table_folder import TableFolder
+from stationflow.sources.scratch import materialize, persisted
+from stationflow.sources.table_folder import Parts, TableFolder
 from stationflow.streaming import runner
 from stationflow.toolkit.skew import join_unpinned
 
@@ -81,6 +81,27 @@ def start_latest_conditions(
     return _keep_written(newest, board, output, "latest_conditions", interval)
 
 
+def _joined_stretches(stretches: DataFrame, max_step_hours: int) -> DataFrame:
+    """Unite each station's stretches of high ``hours`` that overlap or nearly touch.
+
+    One that contains a new stretch lists in ``changed_ends`` where it and its stored members end.
+    """
+    in_order = Window.partitionBy("station_id").orderBy(F.array_min("hours"), "is_new")
+    reached = F.max(F.array_max("hours")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = stretches.withColumn("is_first", F.array_min("hours") - reached > max_step_hours)
+    ends = "array_append(collect_set(array_max(hours)) FILTER (WHERE NOT is_new), max(array_max(hours)))"
+    return (
+        marked.withColumn("stretch_no", F.count_if("is_first").over(in_order))
+        .groupBy("station_id", "stretch_no")
+        .agg(
+            F.expr("array_distinct(flatten(collect_list(hours)))").alias("hours"),
+            F.max("peak").alias("peak"),
+            F.expr(f"IF(any(is_new), {ends}, array())").alias("changed_ends"),
+        )
+        .drop("stretch_no")
+    )
+
+
 def start_pollution_episodes(
     measurements: DataFrame,
     monitors: DataFrame,
@@ -92,24 +113,39 @@ def start_pollution_episodes(
 ) -> StreamingQuery:
     """Keep ``pollution_episodes`` current: each station's stretches of hours with fine particles above ``limit``.
 
-    High hours at most ``max_step_hours`` apart form one session, so a late reading that falls between two episodes
-    merges them. Open episodes are included.
+    High hours at most ``max_step_hours`` apart belong together, so a late reading that falls between two episodes
+    merges them. Open episodes are included. ``high_stretches`` also keeps those that are still too short. Both tables
+    lie in parts by the day of the last hour, so a batch reads nothing that ended before its own first hour.
     """
-    # The extra half hour keeps whole hours clear of a session's edge.
-    episode = F.session_window("measured_at", f"{max_step_hours * 60 + 30} minutes")
-    episodes = (
-        hourly.concentrations(measurements, monitors)
-        .where(F.col("value") > limit)
-        .groupBy("station_id", episode)
-        .agg(
-            F.min("measured_at").alias("started_at"),
-            F.max("measured_at").alias("ended_at"),
-            F.expr("bigint(size(collect_set(hour)))").alias("high_hours"),
-            F.max("value").alias("peak"),
+    high = hourly.concentrations(measurements, monitors).where(F.col("value") > limit)
+
+    def day_of(hour: str) -> Column:
+        return wall_time.date_of(wall_time.hour_start(F.expr(hour)))
+
+    def update(readings: DataFrame, _batch_id: int) -> None:
+        hours = readings.groupBy("station_id", "hour").agg(F.max("value").alias("peak"))
+        arrived = hours.select("station_id", F.array("hour").alias("hours"), "peak")
+        reach = readings.select(day_of(f"min(hour) - {max_step_hours}").cast("string")).first()[0]
+        stored_days = output.parts("high_stretches") if reach and "high_stretches" in output else []
+        recent = output.read_or_empty("high_stretches", arrived, [day for day in stored_days if day >= reach])
+        both = recent.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+        joined = materialize(_joined_stretches(both, max_step_hours))
+
+        changed = joined.selectExpr("explode(changed_ends) AS hour").select(day_of("hour").cast("string")).distinct()
+        days, last_day = [day for (day,) in changed.collect()], day_of("array_max(hours)")
+        stretches = joined.where(last_day.cast("string").isin(days)).drop("changed_ends").repartition(last_day)
+        episodes = stretches.where(F.size("hours") >= min_high_hours).select(
+            "station_id",
+            wall_time.hour_start(F.array_min("hours")).alias("started_at"),
+            wall_time.hour_start(F.array_max("hours")).alias("ended_at"),
+            F.size("hours").cast("bigint").alias("high_hours"),
+            "peak",
+        )
+        output.commit(
+            {
+                "high_stretches": Parts(stretches, last_day, days),
+                "pollution_episodes": Parts(episodes, wall_time.date_of("ended_at"), days),
+            }
         )
-    )
-
-    def long_enough(sessions: DataFrame) -> DataFrame:
-        return sessions.where(F.col("high_hours") >= min_high_hours).drop("session_window")
 
-    return _keep_written(episodes, long_enough, output, "pollution_episodes", interval)
+    return runner.start_updating(high.select("station_id", "hour", "value"), update, output, interval)

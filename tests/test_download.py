@@ -14,6 +14,7 @@ from stationflow.errors import MissingDataError
 from stationflow.operators import configuration, requests
 from stationflow.plans import download
 from stationflow.sources import report_folder
+from stationflow.sources.scratch import materialize
 from stationflow.sources.transport import LiveService, RecordedReplies, http_get
 from tests.building import at_hour, facts, frame, rows_of
 
@@ -93,15 +94,40 @@ def test_live_and_recorded_transports_retry_alike(spark, rosters, tmp_path):
         (1, 3, 3, 404, False, None, None),
         (1, 4, 3, None, False, None, None),
     ]
-    assert rows_of(LiveService(URL, connections=2, get=get, sleep=sleep).fetch(manifest)) == expected
+    live = materialize(LiveService(URL, connections=2, get=get, sleep=sleep).fetch(manifest))
+    recorded = RecordedReplies(frame(spark, "service_replies", replies * 2)).fetch(manifest)
+    assert rows_of(live.drop("failures")) == rows_of(recorded.drop("failures")) == expected
     assert waits.read_text().split() == ["2"] * 6
-    assert rows_of(RecordedReplies(frame(spark, "service_replies", replies * 2)).fetch(manifest)) == expected
+    live_log, recorded_log = (rows_of(requests.failed_tries(tries).drop("cause")) for tries in (live, recorded))
+    assert live_log == recorded_log and len(live_log) == 8
+    assert live_log[:2] == [(1, 2, 1, 500, "HTTP 500: ", True, False), (1, 2, 2, None, None, True, False)]
 
 
-def test_a_refusal_is_an_answer_in_the_charset_that_it_names(monkeypatch):
+def test_no_request_or_file_name_ends_the_job_and_each_error_is_kept(spark, tmp_path):
+    errors = {2: TimeoutError("timed out"), 3: LookupError("no such thing")}
+    entries = {str(n): {"name": "x" * (230 if n == 4 else 1), "monitors": []} for n in (1, 2, 3, 4)}
+
+    def get(url, _timeout):
+        station_id = json.loads(dict(parse_qsl(urlsplit(url).query))["ListStationId"])[0]
+        if station_id in errors:
+            raise errors[station_id]
+        return 200, "report"
+
+    runs, rosters = _runs(spark, [1, 2, 3, 4], max_attempts=1), frame(spark, "roster_files", [(1, json.dumps(entries))])
+    records = download.download_reports(runs, rosters, LiveService(URL, connections=1, get=get), str(tmp_path))
+
+    assert _files(tmp_path / "reports") == {f"1_x_{SPAN_IN_NAMES}.json": b"report"}
+    assert rows_of(records.read("failed_requests"), "station_id", "error") == [
+        (2, "TimeoutError: timed out"), (3, "LookupError: no such thing")
+    ]
+    assert rows_of(records.read("unwritten_files"), "left(file_name, 3)", "error LIKE '%too long%'") == [("4_x", True)]
+
+
+@pytest.mark.parametrize(("named", "used"), [("latin-1", "latin-1"), ("utf8mb4", "utf-8")])
+def test_a_refusal_is_an_answer_in_the_charset_that_it_names_or_else_in_utf_8(monkeypatch, named, used):
     def refuse(url, timeout):
-        headers = message_from_string("Content-Type: text/html; charset=latin-1")
-        raise HTTPError(url, 503, "busy", headers, BytesIO("mañana".encode("latin-1")))
+        headers = message_from_string(f"Content-Type: text/html; charset={named}")
+        raise HTTPError(url, 503, "busy", headers, BytesIO("mañana".encode(used)))
 
     monkeypatch.setattr("urllib.request.urlopen", refuse)
     assert http_get(URL, 1) == (503, "mañana")
@@ -115,7 +141,7 @@ def test_the_job_lands_the_latest_body_and_records_what_failed(spark, rosters, t
         records = download.download_reports(runs, rosters, transport, str(tmp_path))
         assert _files(tmp_path / "reports") == {f"1_Peña_Alta_{SPAN_IN_NAMES}.json": "señal\r\n".encode()}
     assert rows_of(records.read("unknown_stations")) == [(2, 99, 2, "not_in_roster")]
-    assert rows_of(records.read("failed_requests")) == [(2, 3, 3, None)]
+    assert rows_of(records.read("failed_requests")) == [(2, 3, 3, None, "No answer is on record.")]
     assert rows_of(records.read("run_status")) == [(1, "ok", None, 1), (2, "fetch_failed", 3, 1)]
 
 

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from stationflow.operators import reports, series
+from stationflow.operators import merge, reports, series
 from stationflow.queries.registry import QUERIES
 from stationflow.sources.tables import Tables
+from stationflow.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -46,6 +47,29 @@ def test_the_series_index_reads_the_facts_once(spark, sample, plan_of, monkeypat
     assert len(re.findall(r"FileScan parquet \[[^]]*measured_at", final_plan)) == 1
 
 
+def test_untouched_facts_are_not_shuffled_however_many_days_are_touched(cramped_spark, sample, plan_of, tmp_path):
+    tables, warehouse = Tables(cramped_spark, sample), Warehouse(cramped_spark, str(tmp_path))
+    warehouse.create()
+    stored, touched = tables["measurements"], merge.TouchedDays(reports.parse_readings(tables["report_files"]))
+
+    rewritten = warehouse.facts_to_write(stored.limit(0), touched.far(stored), []).rows
+
+    above_the_scan = re.split(r"FileScan parquet \[id", plan_of(rewritten, "simple"))[0]
+    assert "BroadcastHashJoin" in above_the_scan and "Exchange" not in above_the_scan
+    n_touched, n_near = touched.within(stored).count(), touched.near(stored).count()
+    assert 0 < n_touched <= n_near < 1.01 * n_touched and n_near + rewritten.count() == stored.count()
+
+
+def test_a_crowded_filter_loses_no_fact(spark, sample, monkeypatch):
+    tables = Tables(spark, sample)
+    stored, readings = tables["measurements"], reports.parse_readings(tables["report_files"])
+    n_touched = merge.TouchedDays(readings).within(stored).count()
+    monkeypatch.setattr(merge, "_MAX_FILTER_WORDS", 1)
+    touched = merge.TouchedDays(readings)
+    assert touched.within(stored).count() == n_touched < touched.near(stored).count()
+    assert touched.near(stored).count() + touched.far(stored).count() == stored.count()
+
+
 @pytest.mark.parametrize("name", ["observation_summary", "series_describe", "quantity_correlations", "similar_sensors"])
 def test_nothing_is_joined_with_everything(spark, sample, plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(QUERIES[name](spark, sample)))

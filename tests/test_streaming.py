@@ -12,7 +12,7 @@ from stationflow.sources import report_folder
 from stationflow.sources.table_folder import TableFolder
 from stationflow.sources.tables import Tables
 from stationflow.sources.warehouse import Warehouse
-from stationflow.streaming import from_facts, from_reports, runner
+from stationflow.streaming import from_facts, from_reports, runner, watching
 from tests.building import at_hour, facts, frame, hourly, network, rows_of
 
 
@@ -91,6 +91,7 @@ def test_a_correction_replaces_a_reading_in_the_daily_means(spark, inbox, output
     _land(inbox, "1_B.json", {1: 10, 2: 90, 24: 5})
     start().awaitTermination()
     assert rows_of(TableFolder(spark, output).read("daily_means"), "n_values", "mean") == [(1, 5), (2, 50)]
+    second_day = [TableFolder(spark, output).parts(name)["2024-01-02"] for name in ("readings", "daily_means")]
     _land(inbox, "1_A.json", {1: 1000, 3: 30})
     _land(inbox, "1_C.json", {2: None})
     run_with_a_stop(start)
@@ -99,6 +100,43 @@ def test_a_correction_replaces_a_reading_in_the_daily_means(spark, inbox, output
         (1, "S_1", date(2024, 1, 1), 3, 2, 20, 30),
         (1, "S_1", date(2024, 1, 2), 1, 1, 5, 5),
     ]
+    assert [TableFolder(spark, output).parts(name)["2024-01-02"] for name in ("readings", "daily_means")] == second_day
+    _land(inbox, "1_A.json", {3: 20})
+    start().awaitTermination()
+    assert rows_of(TableFolder(spark, output).read("daily_means"), "mean") == [(5,), (15,)]
+
+
+def test_an_overwritten_report_corrects_values_and_yields_those_it_no_longer_has(spark, inbox, output, run_with_a_stop):
+    def start():
+        return watching.start_watching(str(inbox), frame(spark, "catalog_files"), Warehouse(spark, output))
+
+    def stored(*columns: str) -> list[tuple]:
+        return [row[1:] for row in rows_of(watching.watched_facts(Warehouse(spark, output)), "measured_at", *columns)]
+
+    _land(inbox, "1_A.json", {2: 20, 3: 30})
+    _land(inbox, "1_B.json", {1: 5, 2: 21})
+    _land(inbox, "1_Next_Day.json", {24: 7})
+    _land(inbox, "_1_Hidden.json", {1: 99})
+    (inbox / "1_Empty.json").touch()
+    start().awaitTermination()
+    ids, next_day = stored("id"), Warehouse(spark, output).folder.parts("measurements")["2024-01-02"]
+    assert stored("value") == [(5,), (21,), (30,), (7,)]
+
+    _land(inbox, "1_B.json", {1: 9})
+    run_with_a_stop(start)
+    assert stored("value", "in_folder") == [(9, True), (20, True), (30, True), (7, True)]
+
+    (inbox / "1_A.json").write_text("<html>")
+    start().awaitTermination()
+    version = Warehouse(spark, output).folder.version
+    start().awaitTermination()
+    assert stored("value", "in_folder") == [(9, True), (21, False), (30, False), (7, True)]
+
+    folder = Warehouse(spark, output).folder
+    assert (stored("id"), folder.parts("measurements")["2024-01-02"], folder.version) == (ids, next_day, version)
+    assert rows_of(folder.read("file_outcomes").groupBy("status").count()) == [
+        ("bad_json", 2), ("bad_name", 1), ("loaded", 4)
+    ]
 
 
 @pytest.fixture
@@ -153,3 +191,17 @@ def test_a_late_reading_merges_the_episodes_on_either_side(in_two_deliveries):
         [(1, at_hour(0), at_hour(3), 3, 40), (1, at_hour(7), at_hour(9), 3, 40)],
         [(1, at_hour(0), at_hour(9), 7, 90)],
     ]
+
+
+def test_a_batch_rewrites_only_the_days_whose_episodes_it_changes(spark, in_two_deliveries, output):
+    def start(live, folder):
+        return from_facts.start_pollution_episodes(live.measurements, live.monitors, folder)
+
+    first = [(1, "a", at_hour(hour), 40.0) for hour in (0, 1, 2, 45, 46, 47, 100, 101, 102)]
+    _, final = in_two_deliveries(start, "pollution_episodes", first, [(1, "a", at_hour(49), 50.0)])
+
+    assert [episode[2:] for episode in final] == [(at_hour(2), 3, 40), (at_hour(49), 4, 50), (at_hour(102), 3, 40)]
+    parts = TableFolder(spark, output).parts("pollution_episodes")
+    assert {day: "/00000001-" in path for day, path in parts.items()} == {
+        "2024-01-01": True, "2024-01-03": False, "2024-01-05": True
+    }
