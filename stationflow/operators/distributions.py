@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.functions import numbers, wall_time
 from stationflow.operators.series import SeriesIndex
 from stationflow.schema import SERIES
+from stationflow.sources.scratch import materialize
 from stationflow.toolkit import quantiles
 
 # The dashboard's captions: the rows of the statistics table in order, and the weekdays from Monday.
@@ -66,26 +67,38 @@ def _boxed_points(index: SeriesIndex, *carry: str) -> DataFrame:
     return quantiles.with_quantiles(by_weekday, _BOX, _BOX_QUARTILES, carry).withColumn("side", F.expr(side))
 
 
-def weekday_box(index: SeriesIndex, weekday_names: Sequence[str] = WEEKDAY_NAMES) -> DataFrame:
-    """One box per series and weekday. Its whiskers reach the last points that are not outliers."""
-    boxes = (
-        _boxed_points(index)
-        .groupBy(*_BOX)
-        .agg(
-            F.lit(list(weekday_names))[F.col("weekday_num")].alias("weekday_name"),
-            *[F.max(name).alias(name) for name in ["n", *_BOX_QUARTILES]],
-            F.expr("min(IF(side IS NULL, least(value, q1), q1))").alias("whisker_low"),
-            F.expr("max(IF(side IS NULL, greatest(value, q3), q3))").alias("whisker_high"),
-            F.count("side").alias("n_outliers"),
-        )
+def _boxes(index: SeriesIndex, boxed_points: DataFrame, weekday_names: Sequence[str]) -> DataFrame:
+    boxes = boxed_points.groupBy(*_BOX).agg(
+        F.lit(list(weekday_names))[F.col("weekday_num")].alias("weekday_name"),
+        *[F.max(name).alias(name) for name in ["n", *_BOX_QUARTILES]],
+        F.expr("min(IF(side IS NULL, least(value, q1), q1))").alias("whisker_low"),
+        F.expr("max(IF(side IS NULL, greatest(value, q3), q3))").alias("whisker_high"),
+        F.count("side").alias("n_outliers"),
     )
     return index.named(boxes)
 
 
+def _outliers(index: SeriesIndex, boxed_points: DataFrame) -> DataFrame:
+    return index.named(boxed_points.where("side IS NOT NULL").select("id", *_BOX, "measured_at", "value", "side"))
+
+
+def weekday_box(index: SeriesIndex, weekday_names: Sequence[str] = WEEKDAY_NAMES) -> DataFrame:
+    """One box per series and weekday. Its whiskers reach the last points that are not outliers."""
+    return _boxes(index, _boxed_points(index), weekday_names)
+
+
 def weekday_outliers(index: SeriesIndex) -> DataFrame:
     """The points that lie more than 1.5 box heights outside the box of their series and weekday."""
-    outliers = _boxed_points(index, "id", "measured_at").where("side IS NOT NULL")
-    return index.named(outliers.select("id", *_BOX, "measured_at", "value", "side"))
+    return _outliers(index, _boxed_points(index, "id", "measured_at"))
+
+
+def boxes_and_outliers(index: SeriesIndex, weekday_names: Sequence[str] = WEEKDAY_NAMES) -> tuple[DataFrame, DataFrame]:
+    """:func:`weekday_box` and :func:`weekday_outliers` from one pass, which keeps only outliers and whisker ends."""
+    outlier = [F.expr(f"IF(side IS NULL, NULL, {name}) AS {name}") for name in ("id", "measured_at")]
+    groups = _boxed_points(index, "id", "measured_at").groupBy(*_BOX, "n", *_BOX_QUARTILES, "side", *outlier)
+    ends = groups.agg(F.expr("array_distinct(array(min(value), max(value))) AS ends"))
+    telling = materialize(ends.withColumn("value", F.explode("ends")).drop("ends"))
+    return _boxes(index, telling, weekday_names), _outliers(index, telling)
 
 
 def weekly_profile(index: SeriesIndex) -> DataFrame:

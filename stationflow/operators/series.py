@@ -4,6 +4,8 @@ An *observation* is a fact with a value. A *series* is all finite observations w
 The dimensions grow with the network, so they carry no broadcast hint: Spark goes by their size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,10 +90,14 @@ def pooled_figures() -> list[Column]:
     ]
 
 
+def sensor_summaries(readings: DataFrame, *other_figures: Column, also_by: Sequence[Column] = ()) -> DataFrame:
+    """Each sensor's :func:`sensor_figures` and the least of its fact ids."""
+    return readings.groupBy(*SENSOR, *also_by).agg(*sensor_figures(), F.min("id").alias("first_id"), *other_figures)
+
+
 def named_sensors(network: Network, *other_figures: Column) -> DataFrame:
     """The sensors that feed a series, with a summary of their points. Facts are reduced before any join."""
-    figures = [*sensor_figures(), F.min("id").alias("first_id"), *other_figures]
-    return in_series(finite_readings(network.measurements).groupBy(*SENSOR).agg(*figures), network)
+    return in_series(sensor_summaries(finite_readings(network.measurements), *other_figures), network)
 
 
 def overview(sensors: DataFrame) -> DataFrame:
@@ -120,10 +126,11 @@ class SeriesIndex:
 
     Each sensor is tagged with its series' :func:`overview`. Points pick that up in a single join on the sensor, which
     has no hot key however large a station or series is, and are shuffled by ``series_no`` rather than by names.
+    A caller that has the :func:`named_sensors` already can pass them as ``sensors``.
     """
 
-    def __init__(self, network: Network, picks: DataFrame | None = None):
-        sensors = named_sensors(network)
+    def __init__(self, network: Network, picks: DataFrame | None = None, sensors: DataFrame | None = None):
+        sensors = named_sensors(network) if sensors is None else sensors
         if picks is not None:
             sensors = sensors.join(picks.select(*SERIES).distinct(), SERIES, "left_semi")
         # Both sides of this join use every figure of a sensor, so Spark computes them once and reuses the shuffle.
@@ -134,22 +141,22 @@ class SeriesIndex:
 
         self.overview = tagged.where("first_id = series_no").select(per_series.columns)
         self.points = finite_readings(network.measurements).join(tagged, SENSOR)
-        self._largest = largest or 0
-        self._limit = group_limit(tagged.sparkSession, n_points or 0)
+        self._largest, self._n_points = largest or 0, n_points or 0
+        self._limit = group_limit(tagged.sparkSession, self._n_points)
 
     def by_size(self, **added: Column) -> BySize:
         """The points, with any ``added`` columns, split by the size of their series. That takes no further pass."""
         points, is_large = self.points.withColumns(added), F.col("n") > self._limit
         if self._largest <= self._limit:
-            return BySize(points, None)
-        return BySize(points.where(~is_large), points.where(is_large))
+            return BySize(points, None, self._n_points)
+        return BySize(points.where(~is_large), points.where(is_large), self._n_points)
 
     def by_size_of_cells(self, **cell: Column) -> BySize:
         """The points split by the size of their series' ``cell``, where cells are so many that few if any are large."""
         points, large = self.points.withColumns(cell), self.by_size(**cell).large
         if large is None:
-            return BySize(points, None)
-        return split_by_size(points, large.select("series_no", *cell), self._limit)
+            return BySize(points, None, self._n_points)
+        return split_by_size(points, large.select("series_no", *cell), self._limit)._replace(n_rows=self._n_points)
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Put the two names in the place of ``series_no``."""

@@ -1,18 +1,34 @@
 """Each series against time: whole, reduced to buckets, or sampled."""
 
+from collections.abc import Callable
+from functools import partial
 from math import sqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.operators.series import SeriesIndex
-from stationflow.toolkit.ranking import rank_in_time
+from stationflow.schema import SERIES
+from stationflow.toolkit.ranking import rank_by_instant, rank_in_one_task
 
 
-def time_series(index: SeriesIndex) -> DataFrame:
-    """The line chart: every point with its ``point_rank`` in time. Nothing is filled, smoothed or merged."""
-    ranked = rank_in_time(index.by_size(), "point_rank", ["series_no"])
-    return index.named(ranked.select("id", "series_no", "point_rank", "measured_at", "value"))
+def time_series(index: SeriesIndex, in_order: bool = False) -> DataFrame:
+    """The line chart: every point with its ``point_rank`` in time. Nothing is filled, smoothed or merged.
+
+    With ``in_order``, each series lies sorted by time in one partition, or if it is large in consecutive ones.
+    """
+    order = [*SERIES, "measured_at", "id"]
+
+    def ranked(rank: Callable[..., DataFrame], points: DataFrame) -> DataFrame:
+        columns = "id", "series_no", "point_rank", "measured_at", "value"
+        return index.named(rank(points, "point_rank", ["series_no"]).select(*columns))
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        points = ranked(rank_by_instant, large)
+        return points.repartitionByRange(*order) if in_order else points
+
+    points = index.by_size().process(partial(ranked, rank_in_one_task), across_tasks)
+    return points.sortWithinPartitions(*order) if in_order else points
 
 
 def downsample(index: SeriesIndex, buckets: int = 200) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The dashboard job: every figure that the dashboard shows, for all series at once."""
+"""The dashboard job: every figure that the dashboard shows, for all series at once or for one selection."""
 
 from functools import reduce
 
@@ -6,44 +6,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.errors import MissingDataError
-from stationflow.operators import distributions, overview, series, timelines
-from stationflow.schema import SERIES, Network
-from stationflow.sources.scratch import materialize
+from stationflow.functions import numbers
+from stationflow.operators import distributions, overview, selections, series, timelines
+from stationflow.schema import SENSOR, SERIES, Network
+from stationflow.sources.scratch import materialize, scratch_scope
 from stationflow.sources.table_folder import TableFolder
-from stationflow.toolkit.parallel import run_together
+from stationflow.toolkit.parallel import once
+
+_NO_VALUES = "The measurements table holds no value to show. Load reports first."
+
+
+def _require_values(network: Network) -> None:
+    if series.present_readings(network.measurements).isEmpty():
+        raise MissingDataError(_NO_VALUES)
 
 
 def publish_dashboard(network: Network, output: str) -> TableFolder:
     """Write the panels to ``output``, replacing an earlier publication in one step. The network is only read.
 
-    The tables are ``totals``, ``cards``, ``start_state``, ``choices``, ``series``, ``points`` (each file in series and
-    time order), ``histograms``, ``weekday_boxes``, ``weekday_outliers`` and ``statistics``.
+    The tables are ``totals``, ``cards``, ``start_state``, ``choices``, ``series``, ``points`` (each series in time
+    order, through the files in name order), ``histograms``, ``weekday_boxes``, ``weekday_outliers`` and ``statistics``.
+    One summary per sensor serves the first five, and boxes and outliers share their quartiles.
     """
-    spark = network.measurements.sparkSession
-    if series.present_readings(network.measurements).isEmpty():
-        raise MissingDataError("The measurements table holds no value to show. Load reports first.")
-    index, sensors = run_together(
-        spark, lambda: series.SeriesIndex(network), lambda: materialize(overview.observed_sensors(network.measurements))
-    )
-    totals = overview.network_kpis(sensors)
-    panels = TableFolder(spark, output)
-    panels.commit(
-        {
-            "totals": totals,
-            "cards": overview.kpi_cards(totals),
-            "start_state": overview.observation_summary(sensors, network),
-            "choices": lambda: overview.selector_options(sensors, network),
-            "series": index.overview.drop("series_no"),
-            "points": lambda: timelines.time_series(index).sortWithinPartitions(*SERIES, "measured_at"),
-            "histograms": lambda: distributions.histogram(index),
-            "weekday_boxes": lambda: distributions.weekday_box(index),
-            "weekday_outliers": lambda: distributions.weekday_outliers(index),
-            "statistics": lambda: distributions.stats_table(distributions.describe(index)),
-        }
-    )
+    panels = TableFolder(network.measurements.sparkSession, output)
+    with scratch_scope(panels.spark):
+        finite = numbers.is_finite("value").alias("finite")
+        summaries = materialize(series.sensor_summaries(series.present_readings(network.measurements), also_by=[finite]))
+        if summaries.isEmpty():
+            raise MissingDataError(_NO_VALUES)
+        index = series.SeriesIndex(network, sensors=series.in_series(summaries.where("finite"), network))
+        sensors = summaries.selectExpr(*SENSOR, "points AS n", "earliest AS first_date", "latest AS last_date")
+        totals = overview.network_kpis(sensors)
+        box_plots = once(lambda: distributions.boxes_and_outliers(index))
+        panels.commit(
+            {
+                "weekday_boxes": lambda: box_plots()[0],
+                "weekday_outliers": lambda: box_plots()[1],
+                "points": lambda: timelines.time_series(index, in_order=True),
+                "statistics": lambda: distributions.stats_table(distributions.describe(index)),
+                "histograms": lambda: distributions.histogram(index),
+                "totals": totals,
+                "cards": overview.kpi_cards(totals),
+                "start_state": overview.observation_summary(sensors, network),
+                "choices": lambda: overview.selector_options(sensors, network),
+                "series": index.overview.drop("series_no"),
+            }
+        )
     return panels
 
 
+def serve_selection(network: Network, station_name: str | None = None, monitor_name: str | None = None) -> DataFrame:
+    """All :func:`~stationflow.operators.selections.selection_panels` of one selection, by panel and ``item_no``.
+
+    A name that is left out is the first of its choice list. A selection without data is no error.
+    """
+    _require_values(network)
+    if station_name is None or monitor_name is None:
+        start = overview.observation_summary(overview.observed_sensors(network.measurements), network).first()
+        station_name = start.default_station if station_name is None else station_name
+        monitor_name = start.default_monitor if monitor_name is None else monitor_name
+    names = (F.lit(name).cast("string") for name in (station_name, monitor_name))
+    pick = network.measurements.sparkSession.range(1, numPartitions=1).select("id", *names).toDF("pick_id", *SERIES)
+    panels = selections.selection_panels(series.one_series(network, station_name, monitor_name), pick)
+    return materialize(panels).orderBy("panel", "item_no")
+
+
 def published_index(panels: TableFolder) -> DataFrame:
     """One row per published series, with the number of rows it has in the written panels."""
     counted = {"n_bins": "histograms", "n_boxes": "weekday_boxes", "n_outliers": "weekday_outliers"}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators import distributions, overview, series, timelines
+from stationflow.operators import distributions, overview, selections, series, timelines
 from stationflow.plans import dashboard
 from stationflow.queries import facts_and_monitors
 from stationflow.schema import SERIES
@@ -108,6 +108,12 @@ def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.weekly_profile(_index(spark, data_dir))
 
 
+def selection_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line, histogram, boxes and statistics of every selection that users made."""
+    tables = Tables(spark, data_dir)
+    return selections.selection_panels(tables.network, tables["series_picks"])
+
+
 def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the dashboard job and return the index of what it published."""
     panels = dashboard.publish_dashboard(Tables(spark, data_dir).network, scratch_path(spark, "dashboard"))

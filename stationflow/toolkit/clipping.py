@@ -34,7 +34,7 @@ def sigma_clip(groups: BySize, keys: Sequence[str], deviations: float) -> DataFr
     """
     if deviations < 1:
         raise ValueError("with less than one deviation, clipping can discard every value")
-    return groups.process(
+    return groups.gathered(keys).process(
         lambda small: _clip_in_tasks(small, keys, deviations), lambda large: _clip_across_tasks(large, keys, deviations)
     )
 
@@ -49,7 +49,7 @@ def _clip_in_tasks(rows: DataFrame, keys: Sequence[str], deviations: float) -> D
     def clip_each(groups: pa.Array) -> pa.Array:
         return pa.array([clip(values) for values in each_list(groups)], _OUTCOME)
 
-    groups = rows.repartition(*keys).groupBy(*keys).agg(F.collect_list("value").alias("values"))
+    groups = rows.groupBy(*keys).agg(F.collect_list("value").alias("values"))
     outcome = F.arrow_udf(clip_each, from_arrow_type(_OUTCOME))("values")
     return groups.select(*keys, outcome.alias("outcome")).select(*keys, "outcome.*")
 

@@ -3,6 +3,8 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,17 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def once(step: Callable[[], Any]) -> Callable[[], Any]:
+    """Share a step between others that run together: the first to ask runs it, and the rest wait for its result."""
+    lock, remembered = Lock(), cache(step)
+
+    def result() -> Any:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Deal out the rows of a scan that has fewer splits than the cluster has cores; leave a wider scan unshuffled.
 

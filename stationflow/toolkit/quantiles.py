@@ -69,7 +69,8 @@ def with_quantiles(
 
 
 def _by_size(rows: DataFrame | BySize, keys: Sequence[str]) -> BySize:
-    return rows if isinstance(rows, BySize) else split_by_size(rows, rows.select(*keys))
+    # Lists shrink nothing before a shuffle, so the rows are shuffled first and gathered once.
+    return (rows if isinstance(rows, BySize) else split_by_size(rows, rows.select(*keys))).gathered(keys)
 
 
 def _read_off(quantiles: Mapping[str, Position], value_at: Callable[[Column], Column]) -> list[Column]:
@@ -86,19 +87,14 @@ def _read_off(quantiles: Mapping[str, Position], value_at: Callable[[Column], Co
 def _describe_sorted(
     rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Position], *other_figures: Column
 ) -> DataFrame:
-    # Lists shrink nothing before a shuffle, so the rows are shuffled first and gathered once.
-    groups = (
-        rows.repartition(*keys)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.sort_array(F.collect_list("value")).alias("ascending"),
-            *other_figures,
-        )
+    groups = rows.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.sort_array(F.collect_list("value")).alias("ascending"),
+        *other_figures,
     )
     picked = _read_off(quantiles, lambda position: F.col("ascending")[position.cast("int")])
     return groups.select("*", *picked).drop("ascending")

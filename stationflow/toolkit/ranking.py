@@ -55,6 +55,14 @@ def number_in_order(rows: DataFrame, name: str, keys: Sequence[str], order: Sequ
     return _numbered(blocked.withColumn("weight", F.lit(1)), name, keys, order)
 
 
+def number_in_groups(groups: BySize, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The same numbers as :func:`number_in_order`, by a plain window for the groups that are small."""
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    return groups.process(
+        lambda small: small.withColumn(name, number), lambda large: number_in_order(large, name, keys, order)
+    )
+
+
 def rank_by_instant(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add 1 plus the number of rows with an earlier ``measured_at`` in the group, or without ``keys`` in the table.
 
@@ -65,7 +73,6 @@ def rank_by_instant(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> Dat
     return attach(rows, _numbered(materialize(counts), name, keys, ["measured_at"]), instant)
 
 
-def rank_in_time(groups: BySize, name: str, keys: Sequence[str]) -> DataFrame:
-    """The same rank as :func:`rank_by_instant`, by a plain window for the groups that are small."""
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy("measured_at")).cast("bigint")
-    return groups.process(lambda small: small.withColumn(name, rank), lambda large: rank_by_instant(large, name, keys))
+def rank_in_one_task(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """The same rank as :func:`rank_by_instant`, by a plain window, for groups that are known to be small."""
+    return rows.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy("measured_at")).cast("bigint"))

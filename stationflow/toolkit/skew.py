@@ -1,6 +1,7 @@
 """Size checks that decide how a group is processed and how a join is run."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,21 @@ _TRIVIAL_ROWS = 20_000
 
 
 class BySize(NamedTuple):
-    """Rows of the groups that one task can take, and those of the others, which are None if there are none."""
+    """Rows of the groups that one task can take, and those of the others, which are None if there are none.
+
+    ``n_rows`` is their total or an upper bound on it, if one is known.
+    """
 
     small: DataFrame
     large: DataFrame | None
+    n_rows: int = 0
+
+    def gathered(self, keys: Sequence[str]) -> "BySize":
+        """With each small group in one task, and tasks so many that each can hold all its groups in memory at once."""
+        spark = self.small.sparkSession
+        n_tasks = ceil(self.n_rows / max(_setting(spark, MAX_GROUP_ROWS), _TRIVIAL_ROWS))
+        count = [n_tasks] if n_tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+        return self._replace(small=self.small.repartition(*count, *keys))
 
     def process(
         self, in_one_task: Callable[[DataFrame], DataFrame], across_tasks: Callable[[DataFrame], DataFrame]
@@ -79,6 +91,6 @@ def split_by_size(rows: DataFrame, census: DataFrame, limit: int | None = None)
     largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
     limit = limit or group_limit(rows.sparkSession, total)
     if largest <= limit:
-        return BySize(rows, None)
+        return BySize(rows, None, total)
     oversized = join_side(materialize(sizes.where(F.col("count") > limit).select(*keys)), n_rows=total // limit)
-    return BySize(join_unpinned(rows, oversized, keys, "left_anti"), join_unpinned(rows, oversized, keys, "left_semi"))
+    return BySize(*(join_unpinned(rows, oversized, keys, how) for how in ("left_anti", "left_semi")), total)

@@ -1,13 +1,16 @@
 """The dashboard's figures on examples small enough to work out by hand."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stationflow.errors import MissingDataError
 from stationflow.operators import distributions, overview, series, timelines
 from stationflow.plans import dashboard
 from stationflow.sources.table_folder import TableFolder
+from stationflow.toolkit.skew import MAX_GROUP_ROWS
 from tests.building import at_hour, facts, frame, hourly, network, rows_of
 
 VALUES = {"a": [5], "b": [1, 2, 3], "c": [1, 2, 3, 4], "d": [1, 2, 3, 4, 5, 6, 7, 100]}
@@ -80,6 +83,33 @@ def test_publishing_again_replaces_every_panel(spark, tmp_path):
     ]
 
 
+def test_a_series_too_large_for_one_task_is_still_published_in_time_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, 50)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    tables = _one_station(session, {"large": range(500), "small": range(40)})
+    scattered = tables._replace(measurements=tables.measurements.repartition(4, "value"))
+
+    [folder] = dashboard.publish_dashboard(scattered, str(tmp_path)).paths("points")
+
+    files = [pq.read_table(path).to_pylist() for path in sorted(Path(folder).glob("*.parquet"))]
+    points = [(point["monitor_name"], point["point_rank"]) for file in files for point in file]
+    assert len(files) > 2 and points == [("small", n + 1) for n in range(40)] + [("large", n + 1) for n in range(500)]
+
+
+def test_a_selection_is_served_whole_and_in_order(spark):
+    tables = _one_station(spark, {"d": VALUES["d"][::-1], "e": [1]})
+    served = [(row.panel, row.item_no, row.value) for row in dashboard.serve_selection(tables).collect()]
+    assert served == [
+        ("box", 0, 4.5),
+        *[("histogram", bin_no, None) for bin_no in (0, 1, 29)],
+        *[("line", n, value) for n, value in enumerate(VALUES["d"][::-1], start=1)],
+        ("outlier", 1, 100),
+        *[("statistics", n, None) for n in range(1, 9)],
+    ]
+    assert rows_of(dashboard.serve_selection(tables, "Nowhere"), "panel", "monitor_name") == [("no_data", "d")]
+
+
 def test_publishing_without_any_value_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingDataError, match="holds no value"):
         dashboard.publish_dashboard(_one_station(spark, {"a": [None]}), str(tmp_path))
