@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 
 _FEATURE_BITS = 15
 _N_FEATURES = 1 << _FEATURE_BITS
+_ENTRY = np.dtype([("feature", np.uint16), ("weight", np.float32)])
 _LONGEST_GRAM = 3
 _MAX_CLUSTERING_PASSES = 25
 # Lengths are compared by the number of bits in a text's count of letters.
@@ -110,13 +111,19 @@ def _spherical_kmeans(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> n
 
 
 def _centroids(sample: DataFrame, idf: np.ndarray, k: int) -> DataFrame:
-    def cluster_language(texts: pa.Table) -> pa.Table:
-        vectors = (_unit_vector(text.as_py(), idf) for text in texts.sort_by("text")["text"])
-        found = _spherical_kmeans([(features, weights) for features, weights, n_letters in vectors if n_letters], k)
+    """Texts become vectors before they are gathered, so a task's load does not depend on how long they are."""
+
+    def packed(text: str) -> bytes:
+        return np.rec.fromarrays(_unit_vector(text, idf)[:2], _ENTRY).tobytes()
+
+    def cluster_language(members: pa.Table) -> pa.Table:
+        vectors = (np.frombuffer(vector, _ENTRY) for vector in sorted(members["vector"].to_pylist()) if vector)
+        found = _spherical_kmeans([(vector["feature"], vector["weight"]) for vector in vectors], k)
         centroids = pa.array([centroid.tobytes() for centroid in found], pa.binary())
-        return pa.table({"lang": texts["lang"][: len(found)], "centroid": centroids})
+        return pa.table({"lang": members["lang"][: len(found)], "centroid": centroids})
 
-    return sample.groupBy("lang").applyInArrow(cluster_language, "lang STRING, centroid BINARY")
+    vectors = sample.select("lang", per_document(packed, "BINARY")("text").alias("vector"))
+    return vectors.groupBy("lang").applyInArrow(cluster_language, "lang STRING, centroid BINARY")
 
 
 def _rejection_radii(labelled: DataFrame, model: LanguageModel) -> dict[str, np.ndarray]:

@@ -17,6 +17,7 @@ import sentencepiece
 from stationflow.llm.arrays import places_in, portions
 
 _PORTION_BYTES = 2**17
+_USABLE = re.compile(rb" ?[^\sA-Z]*")
 # The scores of a vocabulary say nothing on where texts end, so at first an end is expected once in so many pieces.
 _PIECES_PER_TEXT = 1000
 
@@ -85,7 +86,7 @@ class PieceModel:
         if all(score.is_integer() for score in scores.values()):
             by_rank = sorted(scores, key=scores.get, reverse=True)
             scores = {piece: -np.log(rank) for rank, piece in enumerate(by_rank, 1)}
-        return cls.from_scores({piece: score for piece, score in scores.items() if re.fullmatch(rb" ?[^\sA-Z]*", piece)})
+        return cls.from_scores({piece: score for piece, score in scores.items() if _USABLE.fullmatch(piece)})
 
     def _lattice(self, words: pa.Array) -> _Lattice:
         data = np.frombuffer(" ".join(["", *words.to_numpy(zero_copy_only=False), ""]).encode(), np.uint8)
@@ -102,7 +103,8 @@ class PieceModel:
         depths = stops - spaces[word]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
         ends = (spaces[:-1] + np.arange(len(words)), spaces[1:] + np.arange(len(words)))
-        return _Lattice((starts + word)[order], (stops + word)[order], pieces[order], np.bincount(depths).cumsum(), *ends)
+        edges = (column[order] for column in (starts + word, stops + word, pieces))
+        return _Lattice(*edges, np.bincount(depths).cumsum(), *ends)
 
     def log_marginals(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's probability over all its segmentations, by the forward recursion."""

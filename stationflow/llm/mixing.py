@@ -121,7 +121,7 @@ def plan_mix(
     length_power: float = 1.0,
     seed: int = 0,
 ) -> DataFrame:
-    """Per row: the ``document``, its ``size``, ``rate`` and ``copies``, and its source's ``source_size`` and ``target``.
+    """Per row: the ``document``, its ``size``, ``rate`` and ``copies``, and the ``source_size`` and ``target``.
 
     Sources share ``total_ratio`` times all tokens by ``weights`` (``source``, ``weight``). A target stops at
     ``max_copies`` times its source's size, and the excess goes to the others by weight. Tokens are words unless

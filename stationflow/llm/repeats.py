@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.arrays import portions, range_hashes, split_words
 from stationflow.llm.columns import ROW_KEY, per_document, readable, row_key, wrapped
+from stationflow.toolkit.skew import join_unpinned
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n[\t\r ]*\n"}
 
@@ -83,9 +84,9 @@ def _hash_units(separator: str, within_units: bool, batches: Iterator[pa.RecordB
             np.append(True, np.any([np.diff(units[name].to_numpy()) != 0 for name in names], axis=0))
             for names in (_DIGEST, _PLACE)
         )
-        occurrence = np.cumsum(new_digest | new_place)
-        beaten = occurrence > np.maximum.accumulate(occurrence * new_digest)
-        yield from units.append_column("beaten", pa.array(beaten)).to_batches(100_000)
+        # A unit at the same place as the one before it comes from a repeated row, and adds nothing.
+        distinct = units.append_column("beaten", pa.array(~new_digest)).filter(new_digest | new_place)
+        yield from distinct.to_batches(100_000)
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def find_repeats(docs: DataFrame, unit: str = "line", min_words: int = 30, withi
     # Only texts with a repeat are sent to Python a second time.
     affected = F.when(F.col("repeats").isNotNull(), readable("document.text"))
     cut = per_document(partial(_cut, min_words), _CUT)(affected, "repeats").alias("cut")
-    results = wrapped(docs, *row_key()).join(repeats, ROW_KEY, "left").select("document", cut)
+    results = join_unpinned(wrapped(docs, *row_key()), repeats, ROW_KEY, "left").select("document", cut)
     return results.selectExpr(
         "document",
         "coalesce(cut.text, document.text) AS text",

@@ -22,6 +22,7 @@ from stationflow.sources.scratch import materialize
 from stationflow.toolkit.skew import join_side
 
 _PORTION_BYTES = 2**23
+_MAX_COMMON_WORD_BYTES = 40
 # The scores of the vocabulary weigh as much as so many pieces seen in training.
 _PRIOR_USES = 100_000
 _LOCAL_SCORES = "n_words BIGINT, n_common BIGINT, log_counts DOUBLE, log_marginal DOUBLE, rare_words ARRAY<STRING>"
@@ -104,10 +105,12 @@ def score_documents(docs: DataFrame, model: CorpusModel, max_common_words: int =
     ``score`` is the log10 probability of the text over all its segmentations. ``base_score`` is that under add-one
     smoothed counts of whole tokens. A null or empty text is its end token alone.
 
-    Words that make up one in ``max_common_words`` training words travel with the job; there cannot be more of them
-    than that. Only the others are joined with the lexicon, so no frequent word is shuffled and every count is exact.
+    Short, repeated words that make up one in ``max_common_words`` training words travel with the job; there cannot be
+    more of them than that. Only the others are joined with the lexicon, so no frequent word is shuffled and every count
+    is exact.
     """
-    common = model.lexicon.where(F.col("count") >= model.n_words / max_common_words).toArrow()
+    is_frequent = F.col("count") >= max(model.n_words / max_common_words, 2)
+    common = model.lexicon.where(is_frequent & (F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)).toArrow()
     scored = docs.select(doc_id(), _local_scores(model.pieces, common).alias("scores"))
     # Row numbers are only relied on once they are written, so a repeated task cannot mix them up.
     rows = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scores.*"))

@@ -104,8 +104,9 @@ def _min_hashes(texts: pa.Array) -> pa.Array:
         first, stop = (np.repeat(edges, np.diff(bounds)) for edges in (bounds[:-1], bounds[1:]))
         starts = np.maximum(np.minimum(np.arange(len(tokens)), stop - _SHINGLE_TOKENS), first)
         shingles = range_hashes(tokens.view(np.uint64), starts, np.minimum(starts + _SHINGLE_TOKENS, stop))
-        least.extend(np.minimum.reduceat(scrambled(shingles[:, None] + np.arange(_MIN_HASHES, dtype="u8")), bounds[:-1]))
-    return pa.array([hashes.view(np.int64) for hashes in least], pa.list_(pa.int64()))
+        hashes = scrambled(shingles[:, None] + np.arange(_MIN_HASHES, dtype=np.uint64)).view(np.int64)
+        least.extend(np.minimum.reduceat(hashes, bounds[:-1]))
+    return pa.array(least, pa.list_(pa.int64()))
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
@@ -113,7 +114,8 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     keyed = sample.withColumn("lot", F.xxhash64("text"))
     hashes = keyed.select("toxic", "lot", F.explode(F.arrow_udf(_min_hashes, "ARRAY<BIGINT>")("text")).alias("least"))
     firsts = hashes.groupBy("toxic", "least").agg(F.min("lot").alias("lot")).groupBy("toxic", "lot").count()
-    return keyed.join(F.broadcast(firsts.where(F.col("count") == _MIN_HASHES)), ["toxic", "lot"], "left_semi").drop("lot")
+    always_first = F.broadcast(firsts.where(F.col("count") == _MIN_HASHES))
+    return keyed.join(always_first, ["toxic", "lot"], "left_semi").drop("lot")
 
 
 def _is_mention(owners: np.ndarray, expressions: np.ndarray) -> np.ndarray:
@@ -263,7 +265,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, the probability ``score`` of being toxic, and ``ordinary_fit`` and ``toxic_fit``.
 
-    The fits are natural log-likelihoods per token. A text without words is scored on its end token. Nothing is shuffled.
+    The fits are natural log-likelihoods per token. A text without words is scored on its end token. Nothing is
+    shuffled.
     """
     return docs.select(doc_id(), model.assess().alias("assessed")).select("doc_id", "assessed.*")
 

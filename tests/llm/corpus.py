@@ -40,7 +40,8 @@ def prose(seed: object, n_words: int, lang: str = "aa", line_words: int = 0) ->
     draw = random.Random(str(seed))
     words = ["".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(n_words)]
     words = [word + "." * (draw.random() < 0.1) for word in words]
-    return "\n".join(" ".join(words[at : at + (line_words or n_words)]) for at in range(0, n_words, line_words or n_words))
+    step = line_words or n_words
+    return "\n".join(" ".join(words[at : at + step]) for at in range(0, n_words, step))
 
 
 def odd_rows() -> list[tuple]:
@@ -73,7 +74,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def write_corpus(folder: Path, rows: Sequence[tuple], labels: Sequence[tuple] = ()) -> str:
-    """Write ``(doc_id, text, lang, source)`` rows, with a column of every clashing name, and ``(doc_id, toxic)`` rows."""
+    """Write ``(doc_id, text, lang, source)`` rows, with a column of every clashing name, and their labels."""
     types = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
     columns = {name: pa.array([row[at] for row in rows], kind) for at, (name, kind) in enumerate(types.items())}
     columns["n_chars"] = pa.array([None if row[1] is None else len(row[1]) for row in rows], pa.int64())

@@ -32,7 +32,8 @@ def test_known_languages_are_named_and_an_unknown_one_is_rejected(spark, model):
 
 
 def test_a_language_in_two_scripts_gets_centroids_for_both(spark):
-    rows = [(n, prose(n, 80, script), "bb" if script == "bb" else "two") for n, script in enumerate(["aa", "bb", "cc"] * 20)]
+    scripts = enumerate(["aa", "bb", "cc"] * 20)
+    rows = [(n, prose(n, 80, script), "bb" if script == "bb" else "two") for n, script in scripts]
     fitted = language.fit_language_model(frame(spark, DOCUMENTS, rows))
     found = language.identify_languages(documents(spark, [prose("x", 80), prose("y", 80, "cc")]), fitted)
     assert rows_of(found, "lang", "similarity > 0.8") == [("two", True)] * 2

@@ -19,7 +19,8 @@ def _targets(sizes: dict, weights: dict, ratio: Fraction, max_copies: int) -> di
     targets, budget = {}, ratio * sum(sizes.values())
     while True:
         free = {source: weights.get(source, 0) for source in sizes if source not in targets}
-        shares = {source: (budget - sum(targets.values())) * weight / sum(free.values()) for source, weight in free.items()}
+        level = (budget - sum(targets.values())) / sum(free.values())
+        shares = {source: level * weight for source, weight in free.items()}
         full = {source: max_copies * sizes[source] for source in free if shares[source] > max_copies * sizes[source]}
         if not full:
             return targets | shares

@@ -15,7 +15,8 @@ TOXIC = range(200, 220)
 COLUMNS = {
     queries.document_languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
     queries.repeated_passages: "doc_id:bigint,n_removed_words:bigint",
-    queries.shuffled_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
+    queries.shuffled_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,"
+    "grown_shard:int",
     queries.source_mix: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
     queries.near_duplicates: "doc_id:bigint,fingerprint:string,component_id:bigint",
     queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",

@@ -63,7 +63,8 @@ def test_limits_depend_on_the_length(spark):
 def test_chunks_cover_the_text_to_its_last_byte(spark):
     data = prose("chunks", 500).encode()[:2500]
     [found] = quality.measure_quality(documents(spark, [data.decode()])).collect()
-    expected = [len(zstandard.compress(part)) / len(part) for part in (data, data[:1024], data[1024:2048], data[-1024:])]
+    parts = data, data[:1024], data[1024:2048], data[-1024:]
+    expected = [len(zstandard.compress(part)) / len(part) for part in parts]
     assert [found.ratio, *found.chunk_ratios] == pytest.approx(expected)
 
 
