@@ -1,22 +1,27 @@
-"""Repeatable k-means.
+"""Repeatable k-means in which many starts advance together, each over all rows.
 
-Many starts are tried on a sample of fixed size, and the best one seeds Lloyd passes over all rows. The sample is drawn
-by hash, so, unlike with MLlib's seeding, the clusters do not depend on how the input is ordered or partitioned.
+Seeds are drawn as in k-means++, with lots from a hash of each row's key. So, unlike with MLlib's seeding, the clusters
+do not depend on how the input is ordered or partitioned. One aggregation by start and cluster makes a Lloyd pass for
+every start, and the start of least cost wins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.errors import ConvergenceError
 from stationflow.toolkit.vectors import as_matrix, distances_to
 
 _STARTS = 48
-_MAX_SAMPLE_STEPS = 200
-# Lloyd passes stop when at most this share of the rows is nearer to another centre than to its own.
+_MAX_PASSES = 300
+# A start has settled when at most this share of the rows is nearer to another centre than to its own.
 _SETTLED_SHARE = 0.001
+# A start is given up once it would need more than so many passes like its last one to catch up with the best.
+_CATCH_UP_PASSES = 5
 
 
 class Clustering(NamedTuple):
@@ -26,67 +31,84 @@ class Clustering(NamedTuple):
     centres: np.ndarray
 
 
-def _one_start(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of k-means++ followed by Lloyd steps, on weighted distinct points."""
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-    centres = points[random.choice(len(points), 1, p=weights / weights.sum())]
-    while len(centres) < k and (pull := gaps(centres).min(axis=0) * weights).any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-    cluster = gaps(centres).argmin(axis=0)
-    for _ in range(_MAX_SAMPLE_STEPS):
-        means = np.array([np.average(points, 0, weights * (cluster == number)) for number in range(len(centres))])
-        previous, cluster = cluster, gaps(means).argmin(axis=0)
-        if len(np.unique(cluster)) < len(centres):
+def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
+
+
+def _draw_seeds(rows: DataFrame, key: Sequence[str], vector: str, seeds: list[np.ndarray], seed: int) -> np.ndarray:
+    """One more row per start, drawn in proportion to its squared distance from that start's seeds, if any is left."""
+
+    def earliest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, waits = as_matrix(batch[vector]), -np.log(as_matrix(batch["lots"]))
+            if seeds:
+                pull = np.column_stack([_gaps(points, own).min(axis=0) for own in zip(*seeds)])
+                # The last bits of a vector may differ from run to run, so copies are told at single precision.
+                is_distinct = pull > 1e-14 * (points**2).sum(axis=1, keepdims=True)
+                waits = np.divide(waits, pull, out=np.full(pull.shape, np.inf), where=is_distinct)
+            earliest = batch[vector].take(waits.argmin(axis=0))
+            yield pa.record_batch({"start": np.arange(_STARTS), "wait": waits.min(axis=0), "vector": earliest})
+
+    draw = F.lit([seed, len(seeds)])
+    hashes = F.transform(F.expr(f"sequence(1, {_STARTS})"), lambda start: F.xxhash64(draw, start, *key))
+    lots = F.transform(hashes, lambda lot: (F.shiftrightunsigned(lot, 12) + 0.5) / 2**52).alias("lots")
+    draws = rows.select(vector, lots).mapInArrow(earliest_in_batch, "start BIGINT, wait DOUBLE, vector ARRAY<DOUBLE>")
+    drawn = draws.where(F.col("wait") < np.inf).groupBy("start").agg(F.min_by("vector", "wait")).collect()
+    return np.array([point for _, point in sorted(drawn)])
+
+
+def _lloyd_pass(rows: DataFrame, vector: str, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """Per start and cluster: its rows, their cost, how many of them ``previous`` put elsewhere, and their sum."""
+    n_starts, k, _ = centres.shape
+
+    def sums_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, sums = as_matrix(batch[vector]), []
+            for now, before in zip(centres, previous):
+                gaps = _gaps(points, now)
+                cluster = gaps.argmin(axis=0)
+                figures = np.ones(len(points)), gaps.min(axis=0), cluster != _gaps(points, before).argmin(axis=0)
+                sums.append((cluster == np.arange(k)[:, None]) @ np.column_stack([*figures, points]))
+            places = np.indices(np.shape(sums)).reshape(3, -1)
+            yield pa.record_batch([*places, np.ravel(sums)], ["start", "cluster", "figure", "sum"])
+
+    sums = rows.select(vector).mapInArrow(sums_in_batch, "start BIGINT, cluster BIGINT, figure BIGINT, sum DOUBLE")
+    totals = sorted(sums.groupBy("start", "cluster", "figure").sum("sum").collect())
+    return np.array([total for *_, total in totals]).reshape(n_starts, k, -1)
+
+
+def _best_start(rows: DataFrame, vector: str, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centres that last assigned the rows, and the means of those clusters. A start that empties one drops out."""
+    previous, earlier_costs = centres, np.full(len(centres), np.inf)
+    for _ in range(_MAX_PASSES):
+        sums = _lloyd_pass(rows, vector, centres, previous)
+        n_rows, costs, n_moved = sums[:, :, :3].sum(axis=1).T
+        running = np.flatnonzero(sums[:, :, 0].all(axis=1))
+        if not len(running):
             break
-        centres = means
-        if (cluster == previous).all():
-            break
-    return float(gaps(centres).min(axis=0) @ weights), centres
-
-
-def _seeds(rows: DataFrame, key: Sequence[str], vector: str, k: int, sample_size: int, seed: int) -> np.ndarray:
-    # Copies of a vector share one place in the sample, so they cannot crowd out the rare ones that make up k. Lots are
-    # drawn by key and copies told at single precision, since the last bits of a vector may differ from run to run.
-    lot = F.xxhash64(F.lit(seed), *key)
-    distinct = rows.groupBy(F.col(vector).cast("array<float>").alias("rounded")).agg(
-        F.min(lot).alias("lot"), F.min_by(vector, lot).alias(vector), F.count("*").alias("count")
-    )
-    sample = distinct.orderBy("lot").limit(sample_size).toArrow()
-    if not sample.num_rows:
-        return np.empty((0, 0))
-    points, weights, random = as_matrix(sample[vector]), sample["count"].to_numpy(), np.random.default_rng(seed)
-    _, best = min((_one_start(points, weights, k, random) for _ in range(_STARTS)), key=lambda start: start[0])
-    return best[np.lexsort(best.T[::-1])]
-
-
-def _nearest(vector: str, centres: np.ndarray) -> Column:
-    numbered = F.transform(distances_to(vector, centres), lambda gap, at: F.struct(gap, at.alias("at")))
-    return F.array_min(numbered)["at"]
+        # Many starts reach the same clusters, and rounding must not choose among them.
+        best = running[np.argmax(costs[running] <= costs[running].min() * (1 + 1e-9))]
+        in_reach = costs - _CATCH_UP_PASSES * (earlier_costs - costs) < costs[best] * (1 - 1e-9)
+        running = np.union1d(running[in_reach[running]], best)
+        if np.isfinite(earlier_costs[best]) and (n_moved <= _SETTLED_SHARE * n_rows)[running].all():
+            return previous[best], centres[best]
+        previous, centres, earlier_costs = centres[running], sums[running, :, 3:] / sums[running, :, :1], costs[running]
+    raise ConvergenceError(f"No start of k-means settled on non-empty clusters within {_MAX_PASSES} passes.")
 
 
-def k_means(
-    rows: DataFrame, key: Sequence[str], vector: str, k: int, sample_size: int = 2048, seed: int = 0
-) -> Clustering:
+def k_means(rows: DataFrame, key: Sequence[str], vector: str, k: int, seed: int = 0) -> Clustering:
     """Split rows, which are read several times, into ``k`` non-empty clusters, or one per distinct vector if fewer."""
-    centres = _seeds(rows, key, vector, k, sample_size, seed)
-    if not len(centres):
-        return Clustering(rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)}), centres)
-    mean = F.array(*[F.expr(f"avg({vector}[{at}])") for at in range(centres.shape[1])])
-    while True:
-        assigned = rows.withColumn("cluster_no", _nearest(vector, centres))
-        clusters = sorted(assigned.groupBy("cluster_no").agg(mean.alias("mean"), F.count("*").alias("n")).collect())
-        means = np.array([cluster.mean for cluster in clusters])
-        if len(means) < len(centres):
-            farthest = rows.agg(F.max(F.struct(F.array_min(distances_to(vector, means)), vector))).first()[0][1]
-            centres = np.vstack([means, *[farthest] * (len(centres) - len(means))])
-            continue
-        allowed = _SETTLED_SHARE * sum(cluster.n for cluster in clusters)
-        strays = assigned.where(_nearest(vector, means) != F.col("cluster_no"))
-        if np.allclose(means, centres, rtol=1e-12, atol=0) or strays.count() <= allowed:
-            return Clustering(assigned.withColumn("distance", distances_to(vector, means)[F.col("cluster_no")]), means)
-        centres = means
+    seeds: list[np.ndarray] = []
+    while len(seeds) < k and len(drawn := _draw_seeds(rows, key, vector, seeds, seed)) == _STARTS:
+        seeds.append(drawn)
+    if not seeds:
+        return Clustering(rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)}), np.empty((0, 0)))
+    assigning, means = _best_start(rows, vector, np.stack(seeds, axis=1))
+    order = np.lexsort(means.round(9).T[::-1])
+
+    def nearest(vectors: pa.Array) -> pa.Array:
+        return pa.array(np.argsort(order)[_gaps(as_matrix(vectors), assigning).argmin(axis=0)], pa.int32())
+
+    assigned = rows.withColumn("cluster_no", F.arrow_udf(nearest, "INT")(vector))
+    distance = distances_to(vector, means[order])[F.col("cluster_no")]
+    return Clustering(assigned.withColumn("distance", distance), means[order])

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours among the vectors of other owners, with an inverted-file index.
 
 Every vector lives in the cell of its nearest *landmark* and searches the cells of its few nearest. How many that must
-be is measured, not guessed: a fixed-size audit sample is searched exactly, and the number is the least that finds the
-wanted share of its true neighbours. Crowded cells are cut into packs, so one task compares two packs at a time.
+be is measured, not guessed: an audit sample, as large as the wanted recall requires, is searched exactly, and the
+number is the least that finds that share of its true neighbours. The landmarks grow with the root of the vectors at any
+size. Crowded cells are cut into packs, so one task compares two packs at a time.
 """
 
 from collections.abc import Iterator
@@ -18,8 +19,7 @@ from stationflow.sources.scratch import materialize
 from stationflow.toolkit.skew import join_unpinned
 from stationflow.toolkit.vectors import as_matrix, smallest, squared_distances
 
-_MAX_LANDMARKS = 32_768
-_AUDIT_SIZE = 512
+_LANDMARKS_PER_ROOT = 2
 _ROWS_AT_ONCE = 256
 
 _IDENTITY = ["owner", "name"]
@@ -38,11 +38,11 @@ def _sample(rows: DataFrame, size: int, salt: int) -> pa.Table:
     return rows.orderBy(F.xxhash64(F.lit(salt), "owner", "name")).limit(size).toArrow()
 
 
-def _landmarks(vectors: DataFrame, n_vectors: int, min_cell_size: int) -> np.ndarray:
-    """A bounded sample with one vector per owner at most, so that any ``k + 1`` cells hold ``k`` candidates."""
+def _landmarks(vectors: DataFrame, n_vectors: int) -> np.ndarray:
+    """A sample with one vector per owner at most, so that any ``k + 1`` cells hold ``k`` candidates."""
     lot = F.struct(F.xxhash64("owner", "name"), "name", "vector")
     one_each = vectors.groupBy("owner").agg(F.min(lot).alias("lot")).select("owner", "lot.name", "lot.vector")
-    wanted = min(ceil(n_vectors / min_cell_size), ceil(4 * sqrt(n_vectors)), _MAX_LANDMARKS)
+    wanted = ceil(_LANDMARKS_PER_ROOT * sqrt(n_vectors))
     return np.unique(as_matrix(_sample(one_each, wanted, salt=1)["vector"]).round(6), axis=0)
 
 
@@ -58,7 +58,8 @@ def _nearest_of_others(seekers: pa.Table, targets: pa.Table, k: int) -> tuple[np
 
 
 def _probes_needed(vectors: DataFrame, landmarks: np.ndarray, k: int, recall: float) -> int:
-    audit = _sample(vectors, _AUDIT_SIZE, salt=2)
+    # So many that two standard errors of the measured recall are half the share that may be missed.
+    audit = _sample(vectors, ceil(16 * recall / (1 - recall)), salt=2)
 
     def search_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,10 +71,10 @@ def _probes_needed(vectors: DataFrame, landmarks: np.ndarray, k: int, recall: fl
     truth = found.withColumn("place", place).where(F.col("place") <= k).toArrow()
     to_landmarks = squared_distances(as_matrix(audit["vector"]), landmarks)
     needed = []
-    for seeker, neighbour in zip(truth["seeker"].to_numpy(), as_matrix(truth["vector"])):
+    for seeker, neighbour in zip(truth["seeker"].to_numpy(), truth["vector"].to_numpy()):
         home = ((landmarks - neighbour) ** 2).sum(axis=1).argmin()
         needed.append((to_landmarks[seeker] <= to_landmarks[seeker, home]).sum())
-    return max(int(np.quantile(needed, recall, method="higher")), k + 1)
+    return max(int(np.quantile(needed or [0], recall, method="higher")), k + 1)
 
 
 def _with_cells(vectors: DataFrame, landmarks: np.ndarray, probes: int) -> DataFrame:
@@ -103,18 +104,19 @@ def _packs(entries: DataFrame, pack_size: int) -> DataFrame:
     )
 
 
-def nearest_neighbours(
-    vectors: DataFrame, k: int, recall: float = 0.97, min_cell_size: int = 64, pack_size: int = 2048
-) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.97, pack_size: int = 2048) -> DataFrame:
     """For each ``(owner, name, vector)``, its ``k`` nearest of other owners, fewer only if there are no more.
 
     Gives ``place`` from 1, ``other_owner``, ``other_name`` and the true ``distance``. About ``recall`` of the rows name
     a truly nearest vector. Owners are integers and names are text.
     """
+    if not 0 < recall < 1:
+        raise ValueError("recall must lie between 0 and 1")
     vectors = materialize(vectors.select("owner", "name", "vector"))
-    n_vectors = vectors.count()
-    landmarks = _landmarks(vectors, n_vectors, min_cell_size) if n_vectors else np.empty((0, 0))
-    probes = k + 1 if len(landmarks) <= k + 1 else _probes_needed(vectors, landmarks, k, recall)
+    landmarks, probes = np.empty((0, 0)), 0
+    if n_vectors := vectors.count():
+        landmarks = _landmarks(vectors, n_vectors)
+        probes = _probes_needed(vectors, landmarks, k, recall)
     indexed = materialize(_with_cells(vectors, landmarks, probes))
     seekers = _packs(indexed.withColumn("cell", F.explode("cells")), pack_size).alias("seekers")
     targets = _packs(indexed.withColumn("cell", F.col("cells")[0]), pack_size).alias("targets")

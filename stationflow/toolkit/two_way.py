@@ -13,6 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.errors import ConvergenceError
 from stationflow.sources.scratch import materialize
 from stationflow.toolkit.components import connected_components, least_connected
 from stationflow.toolkit.histories import flat
@@ -46,14 +47,17 @@ def _conjugate_gradients(
     direction = residual / diagonal
     size = residual @ direction
     small_enough = size * 1e-26
-    while size > small_enough:
+    # Exact arithmetic would end within as many steps as there are equations.
+    for _ in range(3 * len(target) + 10):
+        if size <= small_enough:
+            return solution
         image = times(direction)
         step = size / (direction @ image)
         solution += step * direction
         residual -= step * image
         size, previous = residual @ (residual / diagonal), size
         direction = residual / diagonal + size / previous * direction
-    return solution
+    raise ConvergenceError("The effects of the slots did not converge.")
 
 
 def _solve_directly(histories: DataFrame, slots: np.ndarray, excess: np.ndarray) -> np.ndarray:

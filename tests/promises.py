@@ -42,6 +42,10 @@ def incremental_load(result, database):
     _same_but_for_new_ids(result, database, "reported_facts")
 
 
+def download_and_watch(result, database):
+    _same_but_for_new_ids(result, database, "watched_facts")
+
+
 def upsert_monitors(result, database):
     _views(database, result)
     _same(database, "SELECT * EXCLUDE (monitor_id) FROM result", sql_for("merged_monitors"))
@@ -88,6 +92,9 @@ def _assert_close_in_rank(
 def approx_series_quantiles(result, database):
     shares = {"q25": 0.25, "median": 0.5, "q75": 0.75, "p98": 0.98}
     _assert_close_in_rank(result, database.sql(sql_for("series_points")).df(), SERIES, shares, slack=0.005)
+    _views(database, result, "series_describe")
+    extremes = "SELECT station_name, monitor_name, min_value, max_value FROM"
+    _same(database, f"{extremes} result", f"{extremes} series_describe")
 
 
 def merged_label_percentiles(result, database):
@@ -284,6 +291,7 @@ def sensor_calibration(result, database):
     _same(database, "SELECT * EXCLUDE (calibrated) FROM result", expected)
     n, ratio = _error_ratio(database, "calibrated", "value", "consensus")
     assert n < 500 or ratio < 1
+    assert result.group_by(SENSOR).aggregate([]).num_rows < 20 or ratio < 0.7
 
 
 def weather_adjusted_levels(result, database):
@@ -292,7 +300,8 @@ def weather_adjusted_levels(result, database):
         SELECT station_id, monitor_name, reading_date, count(*) AS n_hours, avg(level) AS raw_mean
         FROM (
             SELECT station_id, monitor_name, reading_date, measured_at, avg(value) AS level FROM hourly_readings
-            WHERE value >= 0 AND monitor_name IN ('PM2.5', 'PM10', 'NO2', 'O3', 'SO2', 'CO') GROUP BY ALL
+            WHERE value >= 0 AND monitor_name IN ('PM2.5', 'PM10', 'O3', 'NO', 'NO2', 'NOx', 'CO', 'SO2', 'Soot')
+            GROUP BY ALL
         )
         GROUP BY ALL
     """
@@ -301,10 +310,18 @@ def weather_adjusted_levels(result, database):
 
 
 def sensor_fault_scores(result, database):
-    _views(database, result, "daily_rollup")
-    _none(database, "FROM result ANTI JOIN daily_rollup USING (station_id, monitor_code, reading_date)")
-    _none(database, "FROM result QUALIFY count(*) OVER (PARTITION BY station_id, monitor_code, reading_date) > 1")
-    _none(
-        database,
-        "FROM result WHERE (isfinite(fault_score) AND (likely_fault IS NULL) = (fault_score <= 5)) IS NOT TRUE",
-    )
+    _views(database, result, "hourly_slots")
+    days = """
+        SELECT station_id, monitor_code, measured_at::DATE AS reading_date,
+               count(*) FILTER (isfinite(value) AND value > -999) AS n_hours
+        FROM hourly_slots GROUP BY ALL
+    """
+    reason = """CASE
+        WHEN n_hours < 18 THEN 'too_few_hours'
+        WHEN count_if(n_hours >= 18) OVER (PARTITION BY station_id, monitor_code) < 10 THEN 'too_few_days'
+    END AS unscored_reason"""
+    found = "SELECT station_id, monitor_code, reading_date, n_hours, unscored_reason FROM result"
+    _same(database, found, f"SELECT *, {reason} FROM ({days})")
+    scored = "isfinite(fault_score) AND (likely_fault IS NULL) = (fault_score <= 5)"
+    unscored = "fault_score IS NULL AND likely_fault IS NULL"
+    _none(database, f"FROM result WHERE IF(unscored_reason IS NULL, {scored}, {unscored}) IS NOT TRUE")

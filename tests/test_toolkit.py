@@ -177,26 +177,23 @@ def test_levels_match_dense_least_squares_on_a_chain_and_on_islands(spark, max_d
 
 
 @pytest.mark.parametrize("n_distinct", [2, 600])
-def test_clusters_are_tight_and_repeatable_when_the_sample_is_only_part_of_the_rows(spark, n_distinct):
+def test_clusters_are_tight_and_the_same_on_any_partitions(spark, n_distinct):
     draw = np.random.default_rng(5)
     blobs = draw.normal(size=(n_distinct, 3)) + 4 * draw.integers(0, 2, (n_distinct, 3)) * [1, 1, 0]
     points = blobs[np.arange(600) % n_distinct]
     rows = frame(spark, VECTORS, [(n, "", point) for n, point in enumerate(points.tolist())])
-    first, second = (
-        np.array(
-            rows_of(
-                k_means(rows.repartition(n), ["owner"], "vector", 4, sample_size=40).rows,
-                "owner",
-                "cluster_no",
-                "distance",
-            )
-        )
-        for n in (1, 5)
-    )
+    clusterings = (k_means(rows.repartition(n), ["owner"], "vector", 4) for n in (1, 5))
+    first, second = (np.array(rows_of(found.rows, "owner", "cluster_no", "distance")) for found in clusterings)
     assert first == pytest.approx(second)
     promises.assert_good_clustering(points, first[:, 1].astype(int), first[:, 2], 4)
 
 
+def test_a_few_distant_rows_among_thousands_get_their_own_cluster(spark):
+    points = np.random.default_rng(7).normal(size=(6000, 2)) + 1000 * (np.arange(6000) < 2)[:, None]
+    rows = frame(spark, VECTORS, [(n, "", point) for n, point in enumerate(points.tolist())])
+    assert rows_of(k_means(rows, ["owner"], "vector", 2).rows.groupBy("cluster_no").count()) == [(0, 5998), (1, 2)]
+
+
 def test_neighbours_are_found_although_one_owner_has_a_tight_third_of_the_vectors(spark):
     draw = np.random.default_rng(6)
     vectors = {(n // 2, f"s{n}"): draw.normal(size=12) for n in range(2000)}
