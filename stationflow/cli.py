@@ -4,22 +4,25 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.errors import SetupError, StationflowError
-from stationflow.operators import distributions, integrity, requests, series
+from stationflow.operators import integrity, requests
 from stationflow.plans import dashboard, download, load, refresh
+from stationflow.queries import KEEP_FOLDER
 from stationflow.queries.registry import QUERIES
 from stationflow.session import build_session
-from stationflow.sources import documents, report_folder
+from stationflow.sources import documents
 from stationflow.sources.layout import PERIODS, Layout
 from stationflow.sources.table_folder import TableFolder
 from stationflow.sources.tables import Tables
 from stationflow.sources.transport import LiveService, RecordedReplies, Transport
 from stationflow.sources.warehouse import Warehouse
-from stationflow.streaming import from_reports
+from stationflow.streaming import watching
 
 FAILED = 1
 
@@ -32,8 +35,8 @@ _OPTIONS = {
     "--replies": {"metavar": "PARQUET", "help": "replay these recorded replies instead of calling the service"},
     "--reports": {"metavar": "FOLDER", "help": "the folder of report files"},
     "--warehouse": {"metavar": "FOLDER", "help": "the warehouse"},
-    "--period": {"choices": PERIODS, "help": "a new warehouse keeps its facts per period; by default by their number"},
-    "--shards": {"type": int, "help": "and splits each period's sensors so many ways"},
+    "--period": {"choices": PERIODS, "default": "day", "help": "a new warehouse keeps its facts per period"},
+    "--shards": {"type": int, "default": 1, "help": "and splits each period's sensors so many ways"},
     "--full-names": {"action": "store_true", "help": "a new warehouse stores whole station names, not first words"},
     "--report-type": {"help": "what the reports hold; by default that of the settings, or Average"},
     "--granularity-minutes": {"type": int, "help": "the reports' time step; by default that of the settings, or 60"},
@@ -41,12 +44,25 @@ _OPTIONS = {
     "--interval": {"help": "keep watching at this interval, such as '5 minutes'; by default stop when caught up"},
     "--tables": {"metavar": "FOLDER", "help": "a folder of <table>.parquet, or a warehouse"},
     "--output": {"metavar": "FOLDER", "help": "where to write"},
-    "--station": {"help": "a station name"},
-    "--monitor": {"help": "a monitor label"},
+    "--keep": {"metavar": "FOLDER", "help": "keep the models and tables that the query's job writes here"},
+    "--station": {"help": "a station name; by default the first"},
+    "--monitor": {"help": "a monitor label; by default the first"},
+    "--since": {"type": date.fromisoformat, "default": date.min, "metavar": "DATE", "help": "the first day to read"},
+    "--until": {"type": date.fromisoformat, "default": date.max, "metavar": "DATE", "help": "the last day to read"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of those that the command 'queries' lists"},
     "folder": {"help": "a warehouse or a job's output"},
 }
 
+# How the command 'series' prints a row of each panel, in the order of the panels.
+_PANEL_LINES = {
+    "no_data": "No data for this selection.",
+    "statistics": "{caption:<16}{shown:>12}",
+    "histogram": "{low:>12.2f} to {high:>12.2f}{n:>10}",
+    "box": "{caption:<10}{whisker_low:>12.2f} |{low:>12.2f}{value:>12.2f}{high:>12.2f} |{whisker_high:>12.2f}{n:>10}",
+    "outlier": "{measured_at}{value:>14}",
+    "line": "{measured_at}{value:>14}",
+}
+
 
 def _show(frame: DataFrame) -> None:
     frame.show(truncate=False)
@@ -68,7 +84,7 @@ def _download_inputs(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _writable_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    layout = Layout(options.period or "day", options.shards or 1) if options.period or options.shards else None
+    layout = Layout(options.period, options.shards)
     return Warehouse(spark, options.warehouse, layout=layout, full_names=options.full_names)
 
 
@@ -85,14 +101,18 @@ def _stamp(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _verdict(spark: SparkSession, output: str) -> int:
-    status = download.records_of(spark, output).read("run_status")
+    records = download.records_of(spark, output)
+    status, unwritten = records.read("run_status"), records.read("unwritten_files")
     _show(status.orderBy("run_id"))
-    return 0 if status.where("status != 'ok'").isEmpty() else FAILED
+    for failures in (records.read("failed_requests"), unwritten):
+        if not failures.isEmpty():
+            failures.show(truncate=120)
+    return 0 if status.where("status != 'ok'").isEmpty() and unwritten.isEmpty() else FAILED
 
 
 def _download(spark: SparkSession, options: Namespace) -> int:
     """Fetch reports into <output>/reports. Fails unless every run got all its stations."""
-    download.download_reports(**_download_inputs(spark, options), output=options.output)
+    download.download_reports(**_download_inputs(spark, options), output=options.output, keep_overwritten=True)
     return _verdict(spark, options.output)
 
 
@@ -103,16 +123,15 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
-    """Load only the reports that are new since the last time."""
+    """Load only the reports that are new or overwritten since the last time."""
     inputs = _load_inputs(spark, options) | _stamp(spark, options)
-    files = report_folder.stream_reports(spark, options.reports)
-    inputs["warehouse"].create()
-    from_reports.start_incremental_load(files, interval=options.interval, **inputs).awaitTermination()
+    watching.start_watching(options.reports, interval=options.interval, **inputs).awaitTermination()
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Publish the dashboard's figures for every series."""
-    _show(dashboard.publish_dashboard(Warehouse(spark, options.warehouse).read(), options.output).read("totals"))
+    network = Warehouse(spark, options.warehouse).read_days(options.since, options.until)
+    _show(dashboard.publish_dashboard(network, options.output).read("totals"))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> int:
@@ -131,15 +150,25 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 
 def _series(spark: SparkSession, options: Namespace) -> None:
-    """Print the statistics table of one station and quantity."""
-    selection = series.one_series(Warehouse(spark, options.warehouse).read(), options.station, options.monitor)
-    index = series.SeriesIndex(selection)
-    rows = distributions.stats_table(distributions.describe(index)).orderBy("row_no").collect()
-    print("\n".join(f"{row.statistic:<16}{row.shown or '':>12}" for row in rows) or "No data for this selection.")
+    """Print the statistics, histogram, weekday boxes and points of one station and quantity, or write them."""
+    network = Warehouse(spark, options.warehouse).read_days(options.since, options.until)
+    panels = dashboard.serve_selection(network, options.station, options.monitor)
+    if options.output:
+        panels.write.parquet(options.output)
+        return
+    in_order = panels.fillna("").orderBy(F.array_position(F.lit(list(_PANEL_LINES)), F.col("panel")), "item_no")
+    for number, (panel, rows) in enumerate(groupby(in_order.toLocalIterator(), lambda row: row.panel)):
+        if number:
+            print(f"\n{panel}")
+        for row in rows:
+            print(_PANEL_LINES[panel].format(**row.asDict()))
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query, and print its first rows or write all to a new Parquet folder."""
+    if options.keep:
+        spark = spark.newSession()
+        spark.conf.set(KEEP_FOLDER, options.keep)
     result = QUERIES[options.name](spark, options.tables)
     if options.output:
         result.write.parquet(options.output)
@@ -153,6 +182,7 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
         print(path)
 
 
+_DAYS = ["--since", "--until"]
 _FETCHING = ["--service-url", "--connections", "--replies"]
 _LAYOUT = ["--period", "--shards", "--full-names"]
 _LOADING = [*_LAYOUT, "--catalog", "--settings", "--report-type", "--granularity-minutes"]
@@ -162,15 +192,15 @@ _COMMANDS = {
     "download": (_download, ["--settings", "--roster", "--output"], _FETCHING),
     "load": (_load, ["--reports", "--warehouse"], [*_LOADING, "--loaded-at"]),
     "watch": (_watch, ["--reports", "--warehouse"], [*_LOADING, "--interval"]),
-    "dashboard": (_dashboard, ["--warehouse", "--output"], []),
+    "dashboard": (_dashboard, ["--warehouse", "--output"], _DAYS),
     "refresh": (
         _refresh,
         ["--settings", "--roster", "--warehouse", "--output"],
         [*_FETCHING, *_LAYOUT, "--catalog", "--loaded-at"],
     ),
     "import": (_import, ["--tables", "--warehouse"], _LAYOUT),
-    "series": (_series, ["--warehouse", "--station", "--monitor"], []),
-    "query": (_query, ["--tables"], ["name", "--output"]),
+    "series": (_series, ["--warehouse"], ["--station", "--monitor", *_DAYS, "--output"]),
+    "query": (_query, ["--tables"], ["name", "--output", "--keep"]),
     "unused": (_unused, [], ["folder"]),
 }
 

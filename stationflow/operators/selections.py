@@ -46,12 +46,13 @@ def selection_panels(network: Network, picks: DataFrame) -> DataFrame:
     )
     box_names = {"weekday_num": "item_no", "weekday_name": "caption", "median": "value", "q1": "low", "q3": "high"}
     bin_names = {"bin_no": "item_no", "bin_low": "low", "bin_high": "high"}
+    row_names = {"row_no": "item_no", "statistic": "caption"}
     panels = {
         "line": line,
         "outlier": line.join(outliers, "id", "left_semi"),
         "histogram": distributions.histogram(index).withColumnsRenamed(bin_names),
         "box": boxes.withColumnsRenamed(box_names),
-        "statistics": distributions.stats_table(described).withColumnRenamed("row_no", "item_no"),
+        "statistics": distributions.stats_table(described).withColumnsRenamed(row_names),
     }
     items = reduce(
         lambda some, more: some.unionByName(more, allowMissingColumns=True),

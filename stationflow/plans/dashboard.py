@@ -30,8 +30,8 @@ def publish_dashboard(network: Network, output: str) -> TableFolder:
     """
     panels = TableFolder(network.measurements.sparkSession, output)
     with scratch_scope(panels.spark):
-        finite = numbers.is_finite("value").alias("finite")
-        summaries = materialize(series.sensor_summaries(series.present_readings(network.measurements), also_by=[finite]))
+        present = series.present_readings(network.measurements)
+        summaries = materialize(series.sensor_summaries(present, also_by=[numbers.is_finite("value").alias("finite")]))
         if summaries.isEmpty():
             raise MissingDataError(_NO_VALUES)
         index = series.SeriesIndex(network, sensors=series.in_series(summaries.where("finite"), network))

@@ -20,6 +20,8 @@ from stationflow.sources.tables import Tables
 LOAD_TIME = datetime(2024, 4, 2, 6, 0)
 # Models learn from what was measured before this time and are tried on the rest.
 HOLDOUT_START = datetime(2024, 3, 1)
+# The session setting that names a lasting home for what a query's job writes, such as its model.
+KEEP_FOLDER = "spark.stationflow.keepFolder"
 
 
 def facts_and_monitors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -29,5 +31,6 @@ def facts_and_monitors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def new_folder(spark: SparkSession, label: str) -> TableFolder:
-    """An empty place for a query's job to write to."""
-    return TableFolder(spark, scratch_path(spark, label))
+    """Where a query's job writes: under :data:`KEEP_FOLDER` if the session names one, else in a temporary place."""
+    kept = spark.conf.get(KEEP_FOLDER, None)
+    return TableFolder(spark, f"{kept}/{label}" if kept else scratch_path(spark, label))

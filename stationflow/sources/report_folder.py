@@ -57,7 +57,8 @@ def _list_files(location: str, with_overwritten: bool, ticks: Iterator[pa.Record
     for _ in ticks:
         found = system.get_file_info(fs.FileSelector(root))
         if with_overwritten:
-            found += system.get_file_info(fs.FileSelector(f"{root}/{_OVERWRITTEN}", allow_not_found=True, recursive=True))
+            set_aside = fs.FileSelector(f"{root}/{_OVERWRITTEN}", allow_not_found=True, recursive=True)
+            found += system.get_file_info(set_aside)
         files = [file for file in found if file.is_file and file.base_name.endswith(REPORT_SUFFIX)]
         paths = [file.path.removeprefix(root).lstrip("/") for file in files]
         listing = pa.table([paths, [file.size for file in files], [file.mtime_ns for file in files]], schema=_LISTING)

@@ -41,8 +41,8 @@ class Transport(Protocol):
     def fetch(self, manifest: DataFrame) -> DataFrame:
         """One row per request: ``attempts``, the last ``status_code``, ``saved``, and if so ``file_name`` and ``body``.
 
-        A failure is a row like any other, so it never stops the other requests. ``failures`` maps the number of a failed
-        try to what is known of it: the answer's ``status_code`` and ``body``, or the ``cause`` of there being none.
+        A failure is a row like any other, so it never stops the other requests. ``failures`` maps the number of a
+        failed try to what is known: the answer's ``status_code`` and ``body``, or the ``cause`` of there being none.
         """
 
 

@@ -19,7 +19,7 @@ from stationflow.functions import file_names, wall_time
 from stationflow.operators import reports
 from stationflow.operators.merge import TouchedDays
 from stationflow.plans import load
-from stationflow.schema import AVERAGE, FACT_KEY, HOURLY, READING_KEY
+from stationflow.schema import AVERAGE, FACT_KEY, HOURLY, READING_KEY, SENSOR
 from stationflow.sources import report_folder
 from stationflow.sources.scratch import materialize, persisted
 from stationflow.sources.warehouse import Warehouse
@@ -38,8 +38,9 @@ def _with_in_folder(reported: DataFrame, folder_files: DataFrame) -> DataFrame:
 
 
 def _describe_bodies(decoded: DataFrame, readings: DataFrame, commit_no: int) -> DataFrame:
-    dates = F.collect_set(wall_time.date_of("measured_at")).alias("dates")
-    extents = readings.where("was_in_folder").groupBy("file_name").agg(F.collect_set("monitor_code").alias("codes"), dates)
+    extents = readings.where("was_in_folder").groupBy("file_name").agg(
+        F.collect_set("monitor_code").alias("codes"), F.collect_set(wall_time.date_of("measured_at")).alias("dates")
+    )
     names = decoded.where("run_id IS NULL").select("file_name", F.lit(commit_no).alias("commit_no"))
     return names.join(extents, "file_name", "left")
 
@@ -48,7 +49,7 @@ def _days_of(folder_files: DataFrame) -> DataFrame:
     """The midnight of every sensor day in which these bodies may have readings."""
     station_id = file_names.station_id_of("file_name").alias("station_id")
     sensors = folder_files.select(station_id, F.explode("codes").alias("monitor_code"), "dates")
-    return sensors.selectExpr("station_id", "monitor_code", "explode(CAST(dates AS ARRAY<TIMESTAMP_NTZ>)) AS measured_at")
+    return sensors.selectExpr(*SENSOR, "explode(CAST(dates AS ARRAY<TIMESTAMP_NTZ>)) AS measured_at")
 
 
 def _take_in(decoded: DataFrame, step: load.Load) -> None:

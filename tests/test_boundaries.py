@@ -73,9 +73,8 @@ def test_gaps_of_three_hours_are_filled_and_those_of_four_are_not(answer):
 
 def test_a_silent_leap_february_counts_in_full_between_partial_months(answer):
     readings = [*hourly(1, "f", [1, None], datetime(2024, 1, 31, 20)), (1, "f", datetime(2024, 3, 1), 1)]
-    assert answer("monthly_completeness", readings, "month(month_start)", "expected_hours", "reported_hours", "capture") == [
-        (1, 4, 2, 0.25), (2, 29 * 24, 0, 0), (3, 1, 1, 1)
-    ]
+    figures = "month(month_start)", "expected_hours", "reported_hours", "capture"
+    assert answer("monthly_completeness", readings, *figures) == [(1, 4, 2, 0.25), (2, 29 * 24, 0, 0), (3, 1, 1, 1)]
 
 
 def test_a_bucket_starts_exactly_at_its_edge_and_the_last_takes_the_end(answer):

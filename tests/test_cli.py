@@ -7,7 +7,7 @@ import pytest
 from stationflow.cli import main
 from stationflow.queries.registry import QUERIES
 from stationflow.sources.table_folder import TableFolder
-from tests.building import facts, hourly, rows_of, write_tables
+from tests.building import facts, hourly, monitors, rows_of, write_tables
 
 FETCH = "--settings settings.json --roster roster.json --replies service_replies.parquet"
 
@@ -45,7 +45,9 @@ def test_download_load_and_dashboard_in_turn(spark, run, tmp_path):
     assert run("load --reports out/reports/ --warehouse store/ --catalog catalog.json --settings settings.json")[0] == 0
     assert run("dashboard --warehouse store/ --output panels/")[0] == 0
 
-    assert "1.29" in run("series --warehouse store/ --station North --monitor PM10")[1]
+    statistics, histogram, boxes, line = run("series --warehouse store/ --until 2024-01-01")[1].split("\n\n")
+    assert "1.29" in statistics and histogram.count(" to ") == 4 and "Lunes" in boxes
+    assert [point.split()[-1] for point in line.splitlines()[1:]] == ["1.0", "2.0", "3.0", "4.0"]
     assert run("series --warehouse store/ --station North --monitor CO") == (0, "No data for this selection.\n")
     assert run("query network_kpis --tables store/ --output totals/")[0] == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "totals")), "total_measurements") == [(4,)]
@@ -58,6 +60,23 @@ def test_refresh_does_it_all_and_watch_picks_up_from_there(run):
     assert "measurements" in run("unused store/")[1]
 
 
+def test_watch_takes_in_a_report_that_is_downloaded_again(spark, run, tmp_path):
+    stored = []
+    for value in (5, 9):
+        report = json.dumps([{"datetime": "01-01-2024 01:00", "S_13_1": value}])
+        write_tables(tmp_path, service_replies=[(1, 13, 1, 200, report)])
+        assert run(f"download {FETCH} --output out/")[0] == 0
+        assert run("watch --reports out/reports/ --warehouse store/")[0] == 0
+        stored += rows_of(TableFolder(spark, str(tmp_path / "store")).read("measurements"), "id", "value")
+    assert stored == [(1, 5), (1, 9)]
+
+
+def test_a_query_can_keep_its_model(spark, run, tmp_path):
+    write_tables(tmp_path, measurements=facts(hourly(1, "a", range(24))), monitors=monitors({"a": "PM2.5"}))
+    assert run("query daily_shape_clusters --tables ./ --keep kept/")[0] == 0
+    assert TableFolder(spark, str(tmp_path / "kept" / "model")).read("centres").count() == 1
+
+
 def test_existing_tables_are_imported_in_the_chosen_layout(spark, run, tmp_path):
     write_tables(tmp_path, measurements=facts(hourly(1, "S_1", [1.0] * 48)))
     status, totals = run("import --tables ./ --warehouse store/ --period day")
