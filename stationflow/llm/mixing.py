@@ -91,24 +91,36 @@ def _claim(rate: Column) -> Column:
 
 
 def _grant_claims(rated: DataFrame, per_source: list[str], rate: Column) -> DataFrame:
-    """Go through each source's bins in order, and grant those that bring it nearer to its target.
+    """Go through each source's bins in order and grant those that fit, then the smallest other if that comes nearer.
 
-    ``granted`` then holds the first bin that was refused and the few later ones that still fitted.
+    ``granted`` then holds the first bin that was ``refused``, and the few ``later`` ones that were granted after all.
     """
     bins = rated.groupBy(*per_source, _claim(rate).alias("claim")).agg(
         F.sum("size").alias("tokens"), F.sum(F.floor(rate) * F.col("size")).alias("certain")
     )
     granted = """aggregate(
         array_sort(collect_list(struct(claim, tokens)) FILTER (WHERE claim IS NOT NULL)),
-        struct(target - sum(certain) AS lack, bigint(NULL) AS refused, cast(array() AS ARRAY<BIGINT>) AS later),
-        (so_far, bin) -> CASE
-            WHEN bin.tokens >= 2 * so_far.lack
-                THEN struct(so_far.lack AS lack, coalesce(so_far.refused, bin.claim) AS refused, so_far.later AS later)
-            ELSE struct(
+        struct(
+            target - sum(certain) AS lack,
+            bigint(NULL) AS refused,
+            cast(array() AS ARRAY<BIGINT>) AS later,
+            cast(NULL AS STRUCT<tokens: BIGINT, claim: BIGINT>) AS smallest),
+        (so_far, bin) -> IF(
+            bin.tokens <= so_far.lack,
+            struct(
                 so_far.lack - bin.tokens AS lack,
                 so_far.refused AS refused,
-                if(so_far.refused IS NULL, so_far.later, array_append(so_far.later, bin.claim)) AS later)
-        END) AS granted"""
+                IF(so_far.refused IS NULL, so_far.later, array_append(so_far.later, bin.claim)) AS later,
+                so_far.smallest AS smallest),
+            struct(
+                so_far.lack AS lack,
+                coalesce(so_far.refused, bin.claim) AS refused,
+                so_far.later AS later,
+                least(so_far.smallest, struct(bin.tokens AS tokens, bin.claim AS claim)) AS smallest)),
+        done -> struct(
+            done.refused AS refused,
+            IF(done.smallest.tokens < 2 * done.lack, done.later || array(done.smallest.claim), done.later) AS later)
+    ) AS granted"""
     return bins.groupBy(*per_source).agg(F.expr(granted))
 
 
@@ -129,9 +141,9 @@ def plan_mix(
     softens that, and 0 gives all documents of a source one rate.
 
     Copies are the rate rounded down or up by a hash of seed, id and text, so that reruns agree and repeated rows fare
-    alike. A source misses its target by half a bin of claims at most: half a document in a small source, and about 0.05
-    percent of a large one. Null is a source like any other. A source without a positive weight gets no copies, nor does
-    a document without tokens. Texts are shuffled only if the sources are too many to broadcast.
+    alike. A source misses its target by half of its smallest ungranted bin of claims at most, which is usually one
+    short document. Null is a source like any other. A source without a positive weight gets no copies, nor does a
+    document without tokens. Texts are shuffled only if the sources are too many to broadcast.
     """
     if total_ratio < 0 or max_copies < 1:
         raise ValueError("total_ratio must be at least 0, and max_copies at least 1.")
