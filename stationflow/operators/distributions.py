@@ -1,8 +1,9 @@
 """How the values of each series are distributed."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import numbers, wall_time
@@ -24,6 +25,7 @@ STATISTIC_CAPTIONS = {
 }
 WEEKDAY_NAMES = ["Lunes", "Martes", "Miercoles", "Jueves", "Viernes", "Sabado", "Domingo"]
 
+_BINS = 30
 _BOX = ["series_no", "weekday_num"]
 _BOX_QUARTILES = {"q1": quantiles.midpoint(0.25), "median": quantiles.MEDIAN, "q3": quantiles.midpoint(0.75)}
 _WHISKER_REACH = f"1.5D * (q3 - q1) + {numbers.TOLERANCE}"
@@ -49,22 +51,29 @@ def stats_table(described: DataFrame) -> DataFrame:
     return described.select(*SERIES, F.inline(F.array(*rows)))
 
 
-def histogram(index: SeriesIndex, bins: int = 30) -> DataFrame:
+def _bin_no(bins: int) -> Column:
+    place = f"floor((value - min_value) * {bins} / (max_value - min_value))"
+    return F.expr(f"IF(max_value = min_value, 0, int(least({place}, {bins - 1})))")
+
+
+def _with_edges(counts: DataFrame, bins: int, *keys: str) -> DataFrame:
+    edge = f"min_value + (max_value - min_value) * ({{}}) / {bins} AS {{}}".format
+    return counts.selectExpr(*keys, "bin_no", edge("bin_no", "bin_low"), edge("bin_no + 1", "bin_high"), "n")
+
+
+def histogram(index: SeriesIndex, bins: int = _BINS) -> DataFrame:
     """Counts in ``bins`` equal bins between each series' extremes. Empty bins give no row."""
-    points = index.points.withColumnsRenamed({"min_value": "lo", "max_value": "hi"})
-    bin_no = F.expr(f"IF(hi = lo, 0, int(least(floor((value - lo) * {bins} / (hi - lo)), {bins - 1}))) AS bin_no")
-    counts = points.groupBy("series_no", bin_no).agg(
-        F.count("*").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    counts = index.points.groupBy("series_no", _bin_no(bins).alias("bin_no")).agg(
+        F.count("*").alias("n"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")
     )
-    edges = [f"lo + (hi - lo) * bin_no / {bins} AS bin_low", f"lo + (hi - lo) * (bin_no + 1) / {bins} AS bin_high"]
-    return index.named(counts.selectExpr("series_no", "bin_no", *edges, "n"))
+    return index.named(_with_edges(counts, bins, "series_no"))
 
 
-def _boxed_points(index: SeriesIndex, *carry: str) -> DataFrame:
+def _boxed_points(index: SeriesIndex, *carry: str, **added: Column) -> DataFrame:
     """Each point with the quartiles of its series and weekday, and the ``side`` on which it is an outlier, if any."""
-    by_weekday = index.by_size(weekday_num=wall_time.weekday_of("measured_at"))
+    by_weekday = index.by_size(weekday_num=wall_time.weekday_of("measured_at"), **added)
     side = f"CASE WHEN q1 - value > {_WHISKER_REACH} THEN 'low' WHEN value - q3 > {_WHISKER_REACH} THEN 'high' END"
-    return quantiles.with_quantiles(by_weekday, _BOX, _BOX_QUARTILES, carry).withColumn("side", F.expr(side))
+    return quantiles.with_quantiles(by_weekday, _BOX, _BOX_QUARTILES, [*carry, *added]).withColumn("side", F.expr(side))
 
 
 def _boxes(index: SeriesIndex, boxed_points: DataFrame, weekday_names: Sequence[str]) -> DataFrame:
@@ -92,13 +101,27 @@ def weekday_outliers(index: SeriesIndex) -> DataFrame:
     return _outliers(index, _boxed_points(index, "id", "measured_at"))
 
 
-def boxes_and_outliers(index: SeriesIndex, weekday_names: Sequence[str] = WEEKDAY_NAMES) -> tuple[DataFrame, DataFrame]:
-    """:func:`weekday_box` and :func:`weekday_outliers` from one pass, which keeps only outliers and whisker ends."""
+class Charts(NamedTuple):
+    histograms: DataFrame
+    boxes: DataFrame
+    outliers: DataFrame
+
+
+def charts(index: SeriesIndex) -> Charts:
+    """:func:`histogram`, :func:`weekday_box` and :func:`weekday_outliers` from one pass over the points.
+
+    That pass keeps each outlier, and of the other points only the count and the two ends of each weekday's bins.
+    """
     outlier = [F.expr(f"IF(side IS NULL, NULL, {name}) AS {name}") for name in ("id", "measured_at")]
-    groups = _boxed_points(index, "id", "measured_at").groupBy(*_BOX, "n", *_BOX_QUARTILES, "side", *outlier)
-    ends = groups.agg(F.expr("array_distinct(array(min(value), max(value))) AS ends"))
-    telling = materialize(ends.withColumn("value", F.explode("ends")).drop("ends"))
-    return _boxes(index, telling, weekday_names), _outliers(index, telling)
+    cells = materialize(
+        _boxed_points(index, "id", "measured_at", bin_no=_bin_no(_BINS))
+        .groupBy(*_BOX, "n", *_BOX_QUARTILES, "bin_no", "side", *outlier)
+        .agg(F.count("*").alias("n_points"), F.min("value").alias("value"), F.max("value").alias("other_end"))
+    )
+    counts = cells.groupBy("series_no", "bin_no").agg(F.sum("n_points").alias("n"))
+    histograms = _with_edges(counts.join(index.overview.drop("n"), "series_no"), _BINS, *SERIES)
+    ends = cells.withColumn("value", F.explode(F.array_distinct(F.array("value", "other_end"))))
+    return Charts(histograms, _boxes(index, ends, WEEKDAY_NAMES), _outliers(index, cells))
 
 
 def weekly_profile(index: SeriesIndex) -> DataFrame:

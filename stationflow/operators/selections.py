@@ -1,6 +1,6 @@
 """Everything that the dashboard shows for a selection of one station name and one monitor label, as one table."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,20 +38,17 @@ def selection_panels(network: Network, picks: DataFrame) -> DataFrame:
     """
     selections = materialize(picks.groupBy(*SERIES).agg(F.min("pick_id").alias("pick_id")))
     index = SeriesIndex(network, selections)
-    line, (boxes, outliers), described = run_together(
-        picks.sparkSession,
-        lambda: _line(index),
-        lambda: distributions.boxes_and_outliers(index),
-        lambda: distributions.describe(index),
+    line, charts, described = run_together(
+        picks.sparkSession, *(partial(step, index) for step in (_line, distributions.charts, distributions.describe))
     )
     box_names = {"weekday_num": "item_no", "weekday_name": "caption", "median": "value", "q1": "low", "q3": "high"}
     bin_names = {"bin_no": "item_no", "bin_low": "low", "bin_high": "high"}
     row_names = {"row_no": "item_no", "statistic": "caption"}
     panels = {
         "line": line,
-        "outlier": line.join(outliers, "id", "left_semi"),
-        "histogram": distributions.histogram(index).withColumnsRenamed(bin_names),
-        "box": boxes.withColumnsRenamed(box_names),
+        "outlier": line.join(charts.outliers, "id", "left_semi"),
+        "histogram": charts.histograms.withColumnsRenamed(bin_names),
+        "box": charts.boxes.withColumnsRenamed(box_names),
         "statistics": distributions.stats_table(described).withColumnsRenamed(row_names),
     }
     items = reduce(

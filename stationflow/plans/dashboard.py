@@ -16,17 +16,12 @@ from stationflow.toolkit.parallel import once
 _NO_VALUES = "The measurements table holds no value to show. Load reports first."
 
 
-def _require_values(network: Network) -> None:
-    if series.present_readings(network.measurements).isEmpty():
-        raise MissingDataError(_NO_VALUES)
-
-
 def publish_dashboard(network: Network, output: str) -> TableFolder:
     """Write the panels to ``output``, replacing an earlier publication in one step. The network is only read.
 
     The tables are ``totals``, ``cards``, ``start_state``, ``choices``, ``series``, ``points`` (each series in time
     order, through the files in name order), ``histograms``, ``weekday_boxes``, ``weekday_outliers`` and ``statistics``.
-    One summary per sensor serves the first five, and boxes and outliers share their quartiles.
+    The facts are scanned for a summary per sensor, for the points, for the three charts and for the statistics.
     """
     panels = TableFolder(network.measurements.sparkSession, output)
     with scratch_scope(panels.spark):
@@ -34,22 +29,22 @@ def publish_dashboard(network: Network, output: str) -> TableFolder:
         summaries = materialize(series.sensor_summaries(present, also_by=[numbers.is_finite("value").alias("finite")]))
         if summaries.isEmpty():
             raise MissingDataError(_NO_VALUES)
-        index = series.SeriesIndex(network, sensors=series.in_series(summaries.where("finite"), network))
         sensors = summaries.selectExpr(*SENSOR, "points AS n", "earliest AS first_date", "latest AS last_date")
         totals = overview.network_kpis(sensors)
-        box_plots = once(lambda: distributions.boxes_and_outliers(index))
+        index = once(lambda: series.SeriesIndex(network, sensors=series.in_series(summaries.where("finite"), network)))
+        charts = once(lambda: distributions.charts(index()))
         panels.commit(
             {
-                "weekday_boxes": lambda: box_plots()[0],
-                "weekday_outliers": lambda: box_plots()[1],
-                "points": lambda: timelines.time_series(index, in_order=True),
-                "statistics": lambda: distributions.stats_table(distributions.describe(index)),
-                "histograms": lambda: distributions.histogram(index),
+                "histograms": lambda: charts().histograms,
+                "weekday_boxes": lambda: charts().boxes,
+                "weekday_outliers": lambda: charts().outliers,
+                "points": lambda: timelines.time_series(index(), in_order=True),
+                "statistics": lambda: distributions.stats_table(distributions.describe(index())),
                 "totals": totals,
                 "cards": overview.kpi_cards(totals),
                 "start_state": overview.observation_summary(sensors, network),
                 "choices": lambda: overview.selector_options(sensors, network),
-                "series": index.overview.drop("series_no"),
+                "series": lambda: index().overview.drop("series_no"),
             }
         )
     return panels
@@ -60,7 +55,8 @@ def serve_selection(network: Network, station_name: str | None = None, monitor_n
 
     A name that is left out is the first of its choice list. A selection without data is no error.
     """
-    _require_values(network)
+    if series.present_readings(network.measurements).isEmpty():
+        raise MissingDataError(_NO_VALUES)
     if station_name is None or monitor_name is None:
         start = overview.observation_summary(overview.observed_sensors(network.measurements), network).first()
         station_name = start.default_station if station_name is None else station_name

@@ -43,8 +43,8 @@ class Parts:
 
 
 # What to write for a table. A function is called beside the other tables' writes, which suits a plan that runs jobs of
-# its own while it is built.
-Content = DataFrame | Parts | Callable[[], DataFrame | Parts]
+# its own while it is built. A list makes a new table from contents that share no part, written side by side.
+Content = DataFrame | Parts | Callable[[], DataFrame | Parts] | list["Content"]
 
 
 class TableFolder:
@@ -111,6 +111,10 @@ class TableFolder:
         return sorted(unused)
 
     def _write(self, name: str, content: Content, subfolder: str) -> dict:
+        if isinstance(content, list):
+            writes = [partial(self._write, name, share, f"{subfolder}-{n}") for n, share in enumerate(content)]
+            shares = run_together(self.spark, *writes)
+            return shares[0] | {"parts": {part: path for share in shares for part, path in share["parts"].items()}}
         content = content() if callable(content) else content
         relative = f"{name}/{subfolder}"
         path = f"{self.root}/{relative}"

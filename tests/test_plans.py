@@ -52,7 +52,7 @@ def test_untouched_facts_are_not_shuffled_however_many_days_are_touched(cramped_
     warehouse.create()
     stored, touched = tables["measurements"], merge.TouchedDays(reports.parse_readings(tables["report_files"]))
 
-    rewritten = warehouse.facts_to_write(stored.limit(0), touched.far(stored), []).rows
+    rewritten = warehouse.facts_to_write(lambda: stored.limit(0), touched.far(stored), [])().rows
 
     above_the_scan = re.split(r"FileScan parquet \[id", plan_of(rewritten, "simple"))[0]
     assert "BroadcastHashJoin" in above_the_scan and "Exchange" not in above_the_scan
