@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_SPLIT_BYTES = 2**19
 # The multipliers of SplitMix64.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -37,9 +38,12 @@ def word_lists(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def split_words(texts: pa.Array) -> Words:
     """Number the distinct words, so that costly work is done once for each."""
-    words, bounds = word_lists(texts)
-    encoded = words.dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
+    parts = [word_lists(texts[part]) for part in portions(texts, _SPLIT_BYTES)]
+    bounds = np.cumsum(np.concatenate([[0], *(np.diff(own_bounds) for _, own_bounds in parts)]))
+    # Every chunk comes back with the same, complete dictionary.
+    chunks = pa.chunked_array([words for words, _ in parts]).dictionary_encode().chunks
+    codes = pa.chunked_array([chunk.indices for chunk in chunks], pa.int32()).to_numpy()
+    return Words(chunks[0].dictionary if chunks else texts[:0], codes, bounds)
 
 
 def code_points(text: str) -> np.ndarray:

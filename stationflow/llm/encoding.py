@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from pathlib import Path
 from struct import pack
 
@@ -17,9 +16,11 @@ from stationflow.llm.arrays import portions, split_words
 
 ID_BYTES = 4
 
-_MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_AT_ONCE = 4096
-_TEXT_PORTION_BYTES, _WORD_PORTION_BYTES = 2**18, 2**23
+_REMEMBERED = pa.schema([("word", pa.string()), ("ids", pa.binary())])
+_MAX_REMEMBERED_BYTES, _MAX_REMEMBERED_BATCHES = 2**26, 256
+_TEXT_PORTION_BYTES, _WORD_PORTION_BYTES, _NEW_WORD_BYTES = 2**18, 2**23, 2**11
+# A rare word of one id, which shows where the ids of words that are encoded in one go begin and end.
+_MARK = "~"
 _PROBE = "Two words,  a\ttab\nand 12 ümlauts."
 
 
@@ -35,6 +36,20 @@ def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
     return [pack(f"<{len(ids)}I", *ids) for ids in id_lists]
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+    ids = np.frombuffer(_encode(tokenizer, [f" {_MARK} ".join(["", *words, ""])])[0], "<u4")
+    is_mark = ids == ids[0]
+    if np.count_nonzero(is_mark) != len(words) + 1:
+        return pa.array(_encode(tokenizer, words), pa.binary())
+    offsets = (ID_BYTES * (np.flatnonzero(is_mark) - np.arange(len(words) + 1))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids[~is_mark])])
+
+
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
+    mark, whole, *words = _encode(tokenizer, [_MARK, _PROBE, *_PROBE.split()])
+    return len(mark) == ID_BYTES and whole == b"".join(words)
+
+
 class Encoder:
     """Gives each text its ids, without special tokens, followed by ``end_id``.
 
@@ -46,29 +61,33 @@ class Encoder:
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if by_word and b"".join(_encode(tokenizer, _PROBE.split())) != _encode(tokenizer, [_PROBE])[0]:
+        if by_word and not _drops_white_space(tokenizer):
             raise ValueError(f"{path} encodes white space, so it cannot be applied word by word.")
         # A Python worker keeps its copy of a broadcast between tasks, and with it the words that it has met.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, []))
         self._end, self._by_word = pack("<I", end_id), by_word
 
     def _ids_of_words(self, vocabulary: pa.Array) -> pa.Array:
-        tokenizer, remembered = self._shared.value
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(remembered.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(ids, None))
-        for first, stop in pairwise([*range(0, len(unknown), _WORDS_AT_ONCE), len(unknown)]):
-            new_words = words[unknown[first:stop]].tolist()
-            new_ids = _encode(tokenizer, new_words)
-            ids[unknown[first:stop]] = np.fromiter(new_ids, object, len(new_ids))
-            if len(remembered) < _MAX_REMEMBERED_WORDS:
-                remembered.update(zip(new_words, new_ids))
-        return pa.array(ids, pa.binary())
-
-    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        vocabulary, codes, bounds = split_words(texts)
-        word_ids = pa.ListArray.from_arrays(bounds, self._ids_of_words(vocabulary).take(codes))
-        return pc.binary_join(word_ids, b"").to_pylist()
+        tokenizer, memory = self._shared.value
+        remembered = pa.Table.from_batches(memory, _REMEMBERED)
+        places = pc.index_in(remembered["word"], value_set=vocabulary)
+        known = places.drop_null().to_numpy()
+        unknown = np.flatnonzero(np.bincount(known, minlength=len(vocabulary)) == 0)
+        new_words = vocabulary.take(unknown)
+        parts = portions(new_words, _NEW_WORD_BYTES)
+        new_ids = pa.concat_arrays([_encode_words(tokenizer, new_words[part].to_pylist()) for part in parts])
+        if remembered.nbytes < _MAX_REMEMBERED_BYTES and len(memory) < _MAX_REMEMBERED_BATCHES:
+            memory.append(pa.record_batch([new_words, new_ids], schema=_REMEMBERED))
+        ids = pa.concat_arrays([*remembered["ids"].filter(places.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.append(known, unknown)))
+
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[bytes]:
+        vocabulary, codes, bounds = split_words(texts.cast(pa.string()))
+        ids = self._ids_of_words(vocabulary)
+        for part in portions(texts, _TEXT_PORTION_BYTES):
+            edges = bounds[part.start : part.stop + 1]
+            word_ids = pa.ListArray.from_arrays(edges - edges[0], ids.take(codes[edges[0] : edges[-1]]))
+            yield from pc.binary_join(word_ids, b"").to_pylist()
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text in turn. For use inside a task."""
@@ -80,3 +99,4 @@ class Encoder:
             else:
                 encoded = _encode(self._shared.value[0], texts[part].to_pylist())
             yield from (ids + self._end for ids in encoded)
+            pa.default_memory_pool().release_unused()
