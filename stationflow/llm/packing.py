@@ -34,7 +34,7 @@ class _Piece(NamedTuple):
     doc_id: int | None
     start: int
     doc_tokens: int
-    ids: memoryview
+    ids: bytes | memoryview
 
     @property
     def length(self) -> int:
@@ -49,7 +49,8 @@ class _Window:
     def take(self, piece: _Piece) -> _Piece:
         """Add as much of a piece as fits, and return the rest."""
         n_ids = min(piece.length, self.room)
-        self.pieces.append(piece._replace(ids=memoryview(bytes(piece.ids[: n_ids * ID_BYTES]))))
+        # A copy, since PyArrow never frees a memoryview that it has converted.
+        self.pieces.append(piece._replace(ids=bytes(piece.ids[: n_ids * ID_BYTES])))
         self.room -= n_ids
         return piece._replace(start=piece.start + n_ids, ids=piece.ids[n_ids * ID_BYTES :])
 
