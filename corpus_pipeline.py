@@ -4,9 +4,12 @@ Every stage takes a session, the documents that the stage before it kept, and th
 return the columns that they were given, whatever their names. An empty table passes through every stage as one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.llm import mixing, queries, repeats, simhash, toxicity
+from stationflow.llm import mixing, packing, queries, repeats, simhash, toxicity
+from stationflow.session import build_session
 from stationflow.sources.scratch import materialize
 
 
@@ -53,3 +56,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a folder's documents into padded training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
