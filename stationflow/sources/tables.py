@@ -13,6 +13,10 @@ from stationflow.sources.table_folder import TableFolder
 from stationflow.toolkit.parallel import spread
 
 
+def _count_files(table: DataFrame) -> int:
+    return table.selectExpr("input_file_name()").distinct().count()
+
+
 class Tables:
     """A folder with one ``<name>.parquet`` file or folder per table, or a warehouse, whose tables then come first.
 
@@ -46,11 +50,11 @@ class Tables:
         A stream advances file by file. So a table of many files is read where it lies, and any other is first cut up.
         """
         table, folders = self[name].select(*columns), self._paths(name)
-        n_files = len(table.inputFiles())
+        n_files = _count_files(table)
         if len(folders) > 1 or n_files < batches:
             folders = [scratch_path(self._spark, name)]
             files_wanted = batches * self._spark.sparkContext.defaultParallelism
             parquet_writer(table).option("maxRecordsPerFile", ceil(table.count() / files_wanted)).save(folders[0])
-            n_files = len(read_parquet(self._spark, table.schema, folders).inputFiles())
+            n_files = _count_files(read_parquet(self._spark, table.schema, folders)) or 1
         reader = self._spark.readStream.schema(table.schema).option("maxFilesPerTrigger", ceil(n_files / batches))
         return reader.parquet(folders[0])
