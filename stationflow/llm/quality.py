@@ -2,11 +2,13 @@
 
 Prose compresses to a ratio that falls steadily with its length. A text far below that band is repetitive, and one far
 above it is noise, such as encoded data. Fixed chunks are judged too, since half of each would average out as prose.
+The bands start wide enough for any prose, and are narrowed to what the corpus shows at each length and script.
 """
 
+import json
 from collections.abc import Sequence
 from functools import partial
-from itertools import count, islice
+from itertools import count, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.columns import doc_id, per_document, readable
+from stationflow.sources.scratch import materialize
 
 
 class Band(NamedTuple):
@@ -38,9 +41,13 @@ PROSE_BANDS = (
 )
 
 _LEVEL = 3
+# Texts are compared within a quarter of a doubling in length, and with those of as many bytes per character.
+_KINDS_PER_DOUBLING, _KINDS_PER_SCRIPT = 4, 256
+# A kind of text needs so many members to be described, and its band reaches at least this share of its median ratio.
+_MIN_KIND_TEXTS, _MIN_REACH = 20, 0.06
 _WHITE_SPACE, _SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 _MEASURES = """n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
-    n_bytes BIGINT, ratio DOUBLE, chunk_ratios ARRAY<DOUBLE>"""
+    n_bytes BIGINT, char_bytes INT, ratio DOUBLE, chunk_ratios ARRAY<DOUBLE>"""
 
 
 def _repeat_words(words: list[bytes]) -> int:
@@ -63,7 +70,7 @@ def _measure(chunk_bytes: int, text: str) -> tuple:
     chunk_ratios = [len(compress(data[start : start + chunk_bytes])) / chunk_bytes for start in starts]
     ratio = len(compress(data)) / len(data) if data else None
     counts = len(words), len(text) - n_spaces, n_symbols, len(lines) - len(set(lines)), _repeat_words(words)
-    return *counts, len(data), ratio, chunk_ratios
+    return *counts, len(data), round(len(data) / (len(text) or 1)), ratio, chunk_ratios
 
 
 def measure_quality(docs: DataFrame, chunk_bytes: int = 1024) -> DataFrame:
@@ -72,23 +79,53 @@ def measure_quality(docs: DataFrame, chunk_bytes: int = 1024) -> DataFrame:
     - ``n_words`` between ASCII white space, their code points as ``word_chars``, and ``n_symbols`` of ``#*$%&|<>``.
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words in any window of three that occurs more than once, the first time included.
-    - ``n_bytes`` in UTF-8, their Zstandard ``ratio`` (null for none), and the ``chunk_ratios`` of fixed chunks.
+    - ``n_bytes`` in UTF-8, and ``char_bytes``, their rounded number per character.
+    - The Zstandard ``ratio`` of the text (null for an empty one), and the ``chunk_ratios`` of its fixed chunks.
     """
     measures = per_document(partial(_measure, chunk_bytes), _MEASURES)(readable())
     return docs.select(doc_id(), measures.alias("measures")).select("doc_id", "measures.*")
 
 
-def _limits(n_bytes: Column, bands: Sequence[Band]) -> tuple[Column, Column]:
+def _kind(n_bytes: Column) -> Column:
+    return F.col("char_bytes") * _KINDS_PER_SCRIPT + F.floor(_KINDS_PER_DOUBLING * F.log2(n_bytes + 0.5))
+
+
+def _usual_ranges(measures: DataFrame, spreads: float) -> dict[int, list[float]]:
+    """Per kind of text: from ``spreads`` interquartile ranges below its median ratio to twice as many above.
+
+    Ratios are counted in thousandths, so the table of all texts has a bounded size. Each figure is the median of the
+    neighbouring lengths' figures, which a large group of copies cannot move.
+    """
+    counts = measures.where("n_bytes > 0").groupBy(_kind(F.col("n_bytes")), F.round("ratio", 3)).count().collect()
+    figures = {}
+    for kind, rows in groupby(sorted(counts), lambda row: row[0]):
+        _, ratios, n_texts = np.array(list(rows)).T
+        if n_texts.sum() >= _MIN_KIND_TEXTS:
+            low, median, high = np.quantile(ratios, [0.25, 0.5, 0.75], weights=n_texts, method="inverted_cdf")
+            figures[kind] = median, high - low
+    ranges = {}
+    for kind in figures:
+        around = [figures[kind + step] for step in range(-2, 3) if kind + step in figures and kind - step in figures]
+        median, spread = np.median(around, axis=0).tolist()
+        reach = max(spreads * spread, _MIN_REACH * median)
+        if len(around) > 1:
+            ranges[kind] = [median - reach, median + 2 * reach]
+    return ranges
+
+
+def _limits(n_bytes: Column, bands: Sequence[Band], usual: dict[int, list[float]]) -> tuple[Column, Column]:
     lowest = highest = F.lit(None).cast("double")
     for band in sorted(bands):
         lowest = F.when(n_bytes >= band.from_bytes, band.lowest).otherwise(lowest)
         highest = F.when(n_bytes >= band.from_bytes, band.highest).otherwise(highest)
-    return lowest, highest
+    own = F.from_json(F.lit(json.dumps(usual)), "MAP<STRING, ARRAY<DOUBLE>>")[_kind(n_bytes).cast("string")]
+    return F.greatest(lowest, own[0]), F.least(highest, own[1])
 
 
 def check_quality(
     docs: DataFrame,
     bands: Sequence[Band] = PROSE_BANDS,
+    spreads: float | None = 3.0,
     chunk_bytes: int = 1024,
     max_odd_chunks: float = 0.3,
     min_words: int = 50,
@@ -99,12 +136,19 @@ def check_quality(
     The base rules fail a text with too ``few_words``, as any null or empty one has, or too many ``repeated_words``.
     After them a text is ``repetitive`` or ``incompressible`` if it lies outside the band for its length, and has
     ``odd_chunks`` if more than ``max_odd_chunks`` of its chunks lie outside theirs. A figure exactly at a limit passes.
+
+    The ``bands`` are narrowed to so many interquartile ``spreads`` around the texts that pass the base rules, wherever
+    there are enough of a length. With None they hold as given, and each verdict depends on its text alone.
     """
-    lowest, highest = _limits(F.col("n_bytes"), bands)
-    chunk_limits = _limits(F.lit(chunk_bytes), bands)
-    n_odd_chunks = F.size(F.filter("chunk_ratios", lambda ratio: ~ratio.between(*chunk_limits)))
     few_words = F.col("n_words") < min_words
     repeated_words = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    measures, usual = measure_quality(docs, chunk_bytes), {}
+    if spreads is not None:
+        measures = materialize(measures)
+        usual = _usual_ranges(measures.where(~few_words & ~repeated_words), spreads)
+    lowest, highest = _limits(F.col("n_bytes"), bands, usual)
+    chunk_limits = _limits(F.lit(chunk_bytes), bands, usual)
+    n_odd_chunks = F.size(F.filter("chunk_ratios", lambda ratio: ~ratio.between(*chunk_limits)))
     reason = (
         F.when(few_words, "few_words")
         .when(repeated_words, "repeated_words")
@@ -113,4 +157,4 @@ def check_quality(
         .when(n_odd_chunks > max_odd_chunks * F.size("chunk_ratios"), "odd_chunks")
     )
     verdict = {"base_failed": few_words | repeated_words, "kept": reason.isNull(), "reason": reason}
-    return measure_quality(docs, chunk_bytes).withColumns(verdict)
+    return measures.withColumns(verdict)

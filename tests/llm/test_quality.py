@@ -60,6 +60,18 @@ def test_limits_depend_on_the_length(spark):
     assert rows_of(found, "doc_id", "reason") == [(0, None), (1, "repetitive")]
 
 
+def test_bands_narrow_to_the_corpus_but_neither_to_a_flood_of_copies_nor_against_a_rare_script(spark):
+    def spoilt(seed: int, n_words: int) -> str:
+        return prose(seed, n_words, "bb").replace(" ", "***** ")
+
+    clean = [*(prose(n, round(100 * 2 ** (n / 150)), "bb") for n in range(450)), prose("rare", 250, "cc")]
+    junk = [spoilt(1, 120), spoilt(2, 280), *[spoilt(3, 180)] * 300]
+    docs = documents(spark, clean + junk)
+    verdicts = rows_of(quality.check_quality(docs), "doc_id", "reason")
+    assert [reason for _, reason in verdicts] == [None] * len(clean) + ["repetitive"] * len(junk)
+    assert rows_of(quality.check_quality(docs, spreads=None), "bool_and(kept)") == [(True,)]
+
+
 def test_chunks_cover_the_text_to_its_last_byte(spark):
     data = prose("chunks", 500).encode()[:2500]
     [found] = quality.measure_quality(documents(spark, [data.decode()])).collect()
@@ -72,3 +84,9 @@ def test_good_sample_documents_pass_the_bands(spark, sample_dir):
     good = queries.read_table(spark, sample_dir, "labels").where("quality = 1")
     verdicts = queries.quality_verdicts(spark, sample_dir).join(good, "doc_id")
     assert rows_of(verdicts, "count(*) > 300", "bool_and(kept OR base_failed)") == [(True, True)]
+
+
+def test_most_poor_sample_documents_that_pass_the_base_rules_fall_outside_the_bands(spark, sample_dir):
+    poor = queries.read_table(spark, sample_dir, "labels").where("quality = 0")
+    verdicts = queries.quality_verdicts(spark, sample_dir).join(poor, "doc_id").where("NOT base_failed")
+    assert rows_of(verdicts, "count(*) > 20", "avg(int(kept)) < 0.5") == [(True, True)]
