@@ -35,7 +35,7 @@ def download_and_load(
     saved = spread(records.read("downloads").where("saved"), "run_id", "file_name")
     stamps = requests.resolve_runs(runs).select("run_id", "report_type", "granularity_minutes")
     stamped = saved.join(stamps, "run_id", "left")
-    load.Load(warehouse, load.Catalog.of(catalog_files), loaded_at, load.load_name_at(loaded_at)).merge_reports(stamped)
+    load.Load(warehouse, load.Catalog(catalog_files), loaded_at, load.load_name_at(loaded_at)).merge_reports(stamped)
     return records
 
 

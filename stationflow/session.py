@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per series or per day stay in a hash table; the default falls back to sorting at 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A megabyte of rows can make a year of daily files, which one task should not write alone while cores are idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Years of daily parts are listed by a few dozen tasks instead of one task each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One load generates more classes than the default cache holds, so a stream would compile them for every batch.

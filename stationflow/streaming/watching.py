@@ -94,7 +94,7 @@ def start_watching(
     """Load the files that are new or overwritten since the last time, and file each body's outcome under its batch."""
     files = report_folder.stream_reports(warehouse.spark, folder, with_overwritten=True)
     stamped = reports.stamp(files.withColumnRenamed("overwritten_run", "run_id"), report_type, granularity_minutes)
-    catalog = load.Catalog.of(catalog_files).parsed_once()
+    catalog = load.Catalog(catalog_files).parsed_once()
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         step = load.Load(warehouse, catalog, clock(), f"batch-{batch_id}", keep_later_files=["stations"])
