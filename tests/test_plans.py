@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stationflow.operators import merge, reports, series
+from stationflow.plans import dashboard
 from stationflow.queries.registry import QUERIES
 from stationflow.sources.tables import Tables
 from stationflow.sources.warehouse import Warehouse
@@ -47,6 +49,18 @@ def test_the_series_index_reads_the_facts_once(spark, sample, plan_of, monkeypat
     assert len(re.findall(r"FileScan parquet \[[^]]*measured_at", final_plan)) == 1
 
 
+def test_the_dashboard_job_scans_the_facts_four_times(spark, sample, monkeypatch, tmp_path):
+    written, save = [], DataFrameWriter.save
+
+    def note_and_save(writer, path):
+        written.append(any("measurements" in name for name in writer._df.inputFiles()))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    dashboard.publish_dashboard(Tables(spark, sample).network, str(tmp_path))
+    assert sum(written) == 4
+
+
 def test_untouched_facts_are_not_shuffled_however_many_days_are_touched(cramped_spark, sample, plan_of, tmp_path):
     tables, warehouse = Tables(cramped_spark, sample), Warehouse(cramped_spark, str(tmp_path))
     warehouse.create()

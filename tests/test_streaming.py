@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date, datetime
+from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -61,6 +62,22 @@ def _land(inbox, name: str, cells: dict[int, float | None]) -> None:
     )
 
 
+def test_a_running_stream_sees_a_file_again_each_time_it_is_replaced(spark, inbox, output):
+    arrivals = Queue()
+
+    def note(batch, _batch_id):
+        for row in batch.collect():
+            arrivals.put(row.body)
+
+    running = runner.start(report_folder.stream_reports(spark, str(inbox)), note, output, interval="1 second")
+    try:
+        for body in ("5", "9"):
+            report_folder.write_reports(frame(spark, "file_name STRING, body STRING", [("1_A.json", body)]), str(inbox))
+            assert arrivals.get(timeout=120) == body
+    finally:
+        running.stop()
+
+
 def test_a_late_report_never_overrides_one_with_a_greater_name(spark, inbox, output, run_with_a_stop):
     stored = network(spark, [(1, "S_1", at_hour(1), 0.0)], {1: "Stored"}, {})
 

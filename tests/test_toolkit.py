@@ -142,6 +142,12 @@ def test_the_median_slope_is_that_of_all_pairs(size, shape):
     assert theil_sen(x, y) == pytest.approx(np.median((y[later] - y[earlier]) / (x[later] - x[earlier])), abs=1e-12)
 
 
+def test_small_groups_get_more_tasks_as_their_rows_grow(spark):
+    groups = [skew.BySize(spark.range(10), None, n_rows).gathered(["id"]) for n_rows in (10, 30_000_000)]
+    few, many = (gathered.small.rdd.getNumPartitions() for gathered in groups)
+    assert few <= 8 and many == 30
+
+
 def test_tiles_cover_every_pair_once(spark):
     draw = np.random.default_rng(3)
     table = pd.DataFrame(draw.normal(1000, 1, (30, 11))).mask(draw.random((30, 11)) < 0.4)
