@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stationflow.errors import ConvergenceError
 from stationflow.llm.arrays import portions, word_lists
-from stationflow.llm.columns import readable, row_key, wrapped
+from stationflow.llm.columns import per_document, readable, row_key, wrapped
 from stationflow.sources.scratch import materialize
 from stationflow.toolkit.skew import join_side, join_unpinned
 
@@ -28,6 +28,8 @@ _MAX_NEWTON_STEPS = 100
 _TOLERANCE = 1e-6
 # Claims to one more copy are compared in bins: so many per unit of log odds, up to this bin on either side of 0.
 _BINS_PER_UNIT, _LAST_BIN = 256, 4096
+# Every way of granting the bins nearest to a source's cutoff is tried, for so many of them.
+_CLOSE_CALLS = 10
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -90,38 +92,47 @@ def _claim(rate: Column) -> Column:
     return F.when(fraction > 0, claim)
 
 
-def _grant_claims(rated: DataFrame, per_source: list[str], rate: Column) -> DataFrame:
-    """Go through each source's bins in order and grant those that fit, then the smallest other if that comes nearer.
+def _first_fit(tokens: np.ndarray, room: float) -> np.ndarray:
+    taken = np.zeros(len(tokens), bool)
+    for place, size in enumerate(tokens.tolist()):
+        if size <= room:
+            taken[place], room = True, room - size
+    return taken
+
+
+def choose_bins(tokens: np.ndarray, lack: float) -> tuple[int, np.ndarray]:
+    """How many of the bins, in order of claim, fit into ``lack``, and which to grant so as to come nearest to it.
 
-    ``granted`` then holds the first bin that was ``refused``, and the few ``later`` ones that were granted after all.
+    The sum is approached from below, by granting what fits, and from above, by refusing what can be spared. Either way
+    the close calls around the cutoff are then settled by trying every combination.
     """
+    cutoff = int(np.searchsorted(np.cumsum(tokens), lack, side="right"))
+    close = np.argsort(np.abs(np.arange(len(tokens)) - cutoff), kind="stable")[:_CLOSE_CALLS]
+    flips = (np.arange(2 ** len(close))[:, None] >> np.arange(len(close)) & 1).astype(bool)
+    choices = [_first_fit(tokens, lack), ~_first_fit(tokens[::-1], tokens.sum() - lack)[::-1]]
+    for granted in choices:
+        sums = tokens[granted].sum() + flips @ np.where(granted, -tokens, tokens)[close]
+        granted[close] ^= flips[np.abs(sums - lack).argmin()]
+    return cutoff, min(choices, key=lambda granted: abs(tokens[granted].sum() - lack))
+
+
+def _grant_claims(rated: DataFrame, per_source: list[str], rate: Column) -> DataFrame:
+    """Per source, in ``granted``: claims below the ``cutoff`` win and the rest lose, but for the ``exceptions``."""
+
+    def decide(bins: list[dict[str, int]], lack: float) -> tuple[int, list[int]]:
+        claims, tokens = (np.array([own[name] for own in bins], np.int64) for name in ("claim", "tokens"))
+        cutoff, granted = choose_bins(tokens, lack)
+        return [*claims.tolist(), _LAST_BIN + 1][cutoff], claims[granted != (np.arange(len(bins)) < cutoff)].tolist()
+
     bins = rated.groupBy(*per_source, _claim(rate).alias("claim")).agg(
         F.sum("size").alias("tokens"), F.sum(F.floor(rate) * F.col("size")).alias("certain")
     )
-    granted = """aggregate(
-        array_sort(collect_list(struct(claim, tokens)) FILTER (WHERE claim IS NOT NULL)),
-        struct(
-            target - sum(certain) AS lack,
-            bigint(NULL) AS refused,
-            cast(array() AS ARRAY<BIGINT>) AS later,
-            cast(NULL AS STRUCT<tokens: BIGINT, claim: BIGINT>) AS smallest),
-        (so_far, bin) -> IF(
-            bin.tokens <= so_far.lack,
-            struct(
-                so_far.lack - bin.tokens AS lack,
-                so_far.refused AS refused,
-                IF(so_far.refused IS NULL, so_far.later, array_append(so_far.later, bin.claim)) AS later,
-                so_far.smallest AS smallest),
-            struct(
-                so_far.lack AS lack,
-                coalesce(so_far.refused, bin.claim) AS refused,
-                so_far.later AS later,
-                least(so_far.smallest, struct(bin.tokens AS tokens, bin.claim AS claim)) AS smallest)),
-        done -> struct(
-            done.refused AS refused,
-            IF(done.smallest.tokens < 2 * done.lack, done.later || array(done.smallest.claim), done.later) AS later)
-    ) AS granted"""
-    return bins.groupBy(*per_source).agg(F.expr(granted))
+    sources = bins.groupBy(*per_source).agg(
+        F.expr("array_sort(collect_list(struct(claim, tokens)) FILTER (WHERE claim IS NOT NULL)) AS bins"),
+        F.expr("target - sum(certain) AS lack"),
+    )
+    granted = per_document(decide, "cutoff BIGINT, exceptions ARRAY<BIGINT>")("bins", "lack")
+    return sources.select(*per_source, granted.alias("granted"))
 
 
 def plan_mix(
@@ -141,9 +152,9 @@ def plan_mix(
     softens that, and 0 gives all documents of a source one rate.
 
     Copies are the rate rounded down or up by a hash of seed, id and text, so that reruns agree and repeated rows fare
-    alike. A source misses its target by half of its smallest ungranted bin of claims at most, which is usually one
-    short document. Null is a source like any other. A source without a positive weight gets no copies, nor does a
-    document without tokens. Texts are shuffled only if the sources are too many to broadcast.
+    alike. A source misses its target by half of the bin of claims at its cutoff at most, and usually by a few tokens.
+    Null is a source like any other. A source without a positive weight gets no copies, nor does a document without
+    tokens, and an empty table gives no rows. Texts are shuffled only if the sources are too many to broadcast.
     """
     if total_ratio < 0 or max_copies < 1:
         raise ValueError("total_ratio must be at least 0, and max_copies at least 1.")
@@ -169,7 +180,7 @@ def plan_mix(
     decided = materialize(_grant_claims(by_source(census, tilts), tilts.columns, rate))
 
     claim, rate_column = _claim(F.col("rate")), F.col("rate")
-    rounds_up = (claim < F.coalesce("granted.refused", F.lit(_LAST_BIN + 1))) | F.array_contains("granted.later", claim)
+    rounds_up = (claim < F.col("granted.cutoff")) != F.array_contains("granted.exceptions", claim)
     copies = (F.floor(rate_column) + F.when(rounds_up, 1).otherwise(0)).cast("int")
     rated = by_source(measured, decided).withColumn("rate", rate)
     return rated.select("document", "size", "source_size", "target", "rate", copies.alias("copies"))

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -62,6 +63,25 @@ def test_rates_are_an_exponential_tilt_of_the_size_and_copies_round_them(plan):
         assert tilts.to_numpy() == pytest.approx(tilts.iloc[0]) and np.sign(tilts.iloc[0]) == sign
 
 
+def test_a_few_bins_are_granted_as_well_as_any_choice_could():
+    draw = random.Random(3)
+    for n_bins in list(range(11)) * 5:
+        tokens = np.array([int(draw.lognormvariate(5, 2)) + 1 for _ in range(n_bins)], np.int64)
+        lack = draw.uniform(0, tokens.sum())
+        best = min(abs(tokens @ choice - lack) for choice in product([0, 1], repeat=n_bins))
+        assert abs(tokens[mixing.choose_bins(tokens, lack)[1]].sum() - lack) == best
+
+
+def test_small_early_claims_make_room_for_a_large_one_that_the_target_needs():
+    tokens = np.array([10] * 100 + [5_000])
+    cutoff, granted = mixing.choose_bins(tokens, 5_300)
+    assert cutoff == 100 and granted.tolist() == [True] * 30 + [False] * 70 + [True]
+
+
+def test_the_order_of_claims_decides_where_it_meets_the_target():
+    assert mixing.choose_bins(np.full(50, 7), 140)[1].tolist() == [True] * 20 + [False] * 30
+
+
 def test_a_rerun_on_other_partitions_and_joins_takes_the_same_copies(plan, cramped_spark):
     mixed = rows_of(mixing.mixed_documents(_plan(cramped_spark, 5)), "doc_id")
     assert mixed == [(doc_id,) for doc_id, copies in rows_of(plan, "document.doc_id", "copies") for _ in range(copies)]
