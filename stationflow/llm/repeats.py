@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.arrays import portions, range_hashes, split_words
 from stationflow.llm.columns import ROW_KEY, per_document, readable, row_key, wrapped
+from stationflow.sources.scratch import materialize
 from stationflow.toolkit.skew import join_unpinned
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n[\t\r ]*\n"}
@@ -30,7 +31,8 @@ _STRETCH_WORDS = 16
 # Of any so many consecutive stretches, the one of least hash is a unit.
 _STRETCH_CHOICES = 11
 _NO_STRETCH = np.iinfo(np.uint64).max
-_PORTION_BYTES = 2**21
+# So much text is hashed at once, and the units of so much compete in a heat before any is shuffled.
+_PORTION_BYTES, _HEAT_BYTES = 2**20, 2**23
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 _DIGEST = ["digest", "digest_rest"]
@@ -74,9 +76,9 @@ def _units(rows: pa.RecordBatch, separator: str, within_units: bool) -> pa.Table
 
 
 def _hash_units(separator: str, within_units: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every unit, and whether it is ``beaten`` by an earlier occurrence in its own batch."""
-    for batch in batches:
-        parts = (_units(batch[part], separator, within_units) for part in portions(batch["text"], _PORTION_BYTES))
+    """Every unit, and whether it is ``beaten`` by an earlier occurrence in its own heat."""
+    for heat in (batch[part] for batch in batches for part in portions(batch["text"], _HEAT_BYTES)):
+        parts = (_units(heat[part], separator, within_units) for part in portions(heat["text"], _PORTION_BYTES))
         units = pa.concat_tables(parts).combine_chunks().sort_by([(name, "ascending") for name in _DIGEST + _PLACE])
         if not units.num_rows:
             continue
@@ -87,10 +89,11 @@ def _hash_units(separator: str, within_units: bool, batches: Iterator[pa.RecordB
         # A unit at the same place as the one before it comes from a repeated row, and adds nothing.
         distinct = units.append_column("beaten", pa.array(~new_digest)).filter(new_digest | new_place)
         yield from distinct.to_batches(100_000)
+        pa.default_memory_pool().release_unused()
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """Only one occurrence per batch competes for a digest. The others go by their document, so no digest is hot."""
+    """Only one occurrence per heat competes for a digest. The others go by their document, so no digest is hot."""
     salt = F.when(F.col("beaten"), F.hash(*ROW_KEY))
     standing = F.rank().over(Window.partitionBy(*_DIGEST, "salt").orderBy(*_PLACE))
     ranked = units.withColumn("salt", salt).drop("beaten").withColumn("standing", standing)
@@ -108,8 +111,15 @@ def _runs(repeats: list[dict[str, int]], min_words: int) -> list[list[int]]:
     return [run for run in runs if run[1] - run[0] >= min_words]
 
 
-def _cut(min_words: int, text: str | None, repeats: list[dict[str, int]] | None) -> tuple | None:
-    runs = _runs(repeats or [], min_words)
+def _runs_per_document(later: DataFrame, min_words: int) -> DataFrame:
+    repeats = later.groupBy(*ROW_KEY).agg(
+        F.collect_set(F.struct("first_word", "n_words")).alias("repeats"), F.sum("n_words").alias("n_words")
+    )
+    runs = per_document(partial(_runs, min_words=min_words), "ARRAY<ARRAY<INT>>")("repeats")
+    return repeats.where(F.col("n_words") >= min_words).select(*ROW_KEY, runs.alias("runs"))
+
+
+def _cut(text: str | None, runs: list[list[int]] | None) -> tuple | None:
     if not runs:
         return None
     words = np.fromiter((match.span() for match in _WORD.finditer(text)), (np.int64, 2))
@@ -138,15 +148,16 @@ def find_repeats(docs: DataFrame, unit: str = "line", min_words: int = 30, withi
     Spans count code points of the original text from 0, with exclusive ends. Of the white space around a cut, the side
     with more line breaks stays. A null text stays null and one that is all repeats becomes empty. Different texts
     under one id rank by their hash. Rows equal in id and text are one document and do not repeat each other.
+
+    The runs are written down before any text moves. They grow with the corpus, so they are never broadcast.
     """
     keyed = docs.select(*row_key(), readable().alias("text"))
     units = keyed.mapInArrow(partial(_hash_units, SEPARATORS[unit], within_units), _UNITS)
-    ranges = F.collect_set(F.struct("first_word", "n_words")).alias("repeats")
-    repeats = _later_occurrences(units).groupBy(*ROW_KEY).agg(ranges)
-    # Only texts with a repeat are sent to Python a second time.
-    affected = F.when(F.col("repeats").isNotNull(), readable("document.text"))
-    cut = per_document(partial(_cut, min_words), _CUT)(affected, "repeats").alias("cut")
-    results = join_unpinned(wrapped(docs, *row_key()), repeats, ROW_KEY, "left").select("document", cut)
+    runs = materialize(_runs_per_document(_later_occurrences(units), min_words)).hint("merge")
+    # Only texts with something to cut are sent to Python a second time.
+    affected = F.when(F.size("runs") > 0, readable("document.text"))
+    cut = per_document(_cut, _CUT)(affected, "runs").alias("cut")
+    results = join_unpinned(wrapped(docs, *row_key()), runs, ROW_KEY, "left").select("document", cut)
     return results.selectExpr(
         "document",
         "coalesce(cut.text, document.text) AS text",

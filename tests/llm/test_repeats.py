@@ -51,6 +51,14 @@ def test_texts_that_share_only_a_short_line_stay_as_they_are(spark):
     assert _cleaned(documents(spark, texts)) == texts
 
 
+def test_a_passage_is_found_again_across_megabytes_of_one_batch(spark):
+    passage = prose("far apart", 60)
+    fillers = [" ".join(f"{n}-{at}".ljust(200, "x") for at in range(5_000)) for n in range(10)]
+    docs = documents(spark, [f"{filler}\n{passage}" for filler in fillers]).coalesce(1)
+    found = repeats.find_repeats(docs)
+    assert rows_of(found, "document.doc_id", "n_removed_words") == [(n, 60 * (n > 0)) for n in range(10)]
+
+
 def test_a_text_keeps_the_first_of_its_own_repeats_and_its_line_breaks(spark):
     line = prose("twice", 40)
     assert _cleaned(documents(spark, [f"{line}\nbetween\n{line}\n\nend"])) == [f"{line}\nbetween\n\nend"]
