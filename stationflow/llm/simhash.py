@@ -146,7 +146,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Exactly one row of each group of :func:`near_duplicate_groups`: that of least id, then of least text hash."""
-    *_, firsts = _group(docs, shingle_words, max_distance)
-    distinct = wrapped(docs, *row_key()).dropDuplicates(ROW_KEY)
-    return distinct.join(firsts.select("first.*"), ROW_KEY, "left_semi").select("document.*")
+    """Exactly one row of each group of :func:`near_duplicate_groups`: that of least id, then of least text hash.
+
+    Of rows equal in id and text, any one stays. The keys of the rows that go grow with the corpus, so they are never
+    broadcast.
+    """
+    prints, _, firsts = _group(docs, shingle_words, max_distance)
+    verdicts = prints.groupBy(*ROW_KEY).count().join(firsts.selectExpr("first.*", "true AS stays"), ROW_KEY, "left")
+    affected = materialize(verdicts.where("stays IS NULL OR count > 1").select(*ROW_KEY, "stays")).hint("merge")
+    keyed, repeated = wrapped(docs, *row_key()), affected.where("stays")
+    kept = join_unpinned(keyed, affected, ROW_KEY, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(join_unpinned(keyed, repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
+    return kept.select("document.*")

@@ -79,8 +79,9 @@ def test_fingerprints_and_components_match_brute_force(request, session, tmp_pat
     assert max((a ^ b).bit_count() for a, group in groups.items() for b in group) > 4
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_one_row_of_each_group_stays(request, session):
     a, b, c, d = (prose(seed, 900) for seed in "abcd")
     rows = [(4, a), (2, a + " more"), (7, b), (7, b), (7, c), (None, c), (None, d), (None, d), (9, None), (8, "")]
-    kept = simhash.drop_near_duplicates(frame(spark, DOCUMENTS, rows))
+    kept = simhash.drop_near_duplicates(frame(request.getfixturevalue(session), DOCUMENTS, rows))
     assert rows_of(kept, "doc_id", "text") == in_order([(2, a + " more"), (7, b), (7, c), (None, d), (8, "")])
