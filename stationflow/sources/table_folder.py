@@ -47,6 +47,10 @@ class Parts:
 Content = DataFrame | Parts | Callable[[], DataFrame | Parts] | list["Content"]
 
 
+def _version_of(subfolder: str) -> int:
+    return int(subfolder.split("/")[1].partition("-")[0])
+
+
 class TableFolder:
     """The tables under ``root`` as they were when it was opened or last committed to. One writer at a time."""
 
@@ -71,6 +75,11 @@ class TableFolder:
             raise MissingDataError(f"{self.root} has no table '{name}'.")
         return self._tables[name]["parts"]
 
+    def parts_written_after(self, name: str, other: str) -> set[str]:
+        """The parts of a table that are newer than the ``other`` table; all of them if there is no such table."""
+        last = max(map(_version_of, self.parts(other).values()), default=0) if other in self else 0
+        return {part for part, subfolder in self.parts(name).items() if _version_of(subfolder) > last}
+
     def paths(self, name: str, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that now make up a table, or some parts of it."""
         stored = self.parts(name)

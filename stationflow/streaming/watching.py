@@ -21,6 +21,7 @@ from stationflow.operators.merge import TouchedDays
 from stationflow.plans import load
 from stationflow.schema import AVERAGE, FACT_KEY, HOURLY, READING_KEY, SENSOR
 from stationflow.sources import report_folder
+from stationflow.sources.records import batch_name
 from stationflow.sources.scratch import materialize, persisted
 from stationflow.sources.warehouse import Warehouse
 from stationflow.streaming import runner
@@ -97,7 +98,7 @@ def start_watching(
     catalog = load.Catalog(catalog_files).parsed_once()
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        step = load.Load(warehouse, catalog, clock(), f"batch-{batch_id}", keep_later_files=["stations"])
+        step = load.Load(warehouse, catalog, clock(), batch_name(batch_id), keep_later_files=["stations"])
         with persisted(load.decode_for_load(spread(batch, "file_name", "run_id"))) as decoded:
             _take_in(decoded, step)
 
