@@ -8,8 +8,9 @@ from stationflow.operators import hourly, series
 from stationflow.schema import AVERAGE, SENSOR
 from stationflow.sources.scratch import materialize
 from stationflow.toolkit.components import connected_components
-from stationflow.toolkit.correlation import correlations
+from stationflow.toolkit.correlation import correlations, first_groups
 from stationflow.toolkit.histories import pack_histories
+from stationflow.toolkit.skew import join_unpinned
 from stationflow.toolkit.slopes import median_slope
 from stationflow.toolkit.two_way import adjust_for_slots
 
@@ -51,7 +52,9 @@ def redundant_station_groups(
     that links connect, through chains of any length.
     """
     histories = materialize(_daily_histories(hourly.concentrations(measurements, monitors), ["station_id"]))
-    listed = histories.join(roster.select("roster_id", "station_id"), "station_id")
+    memberships = roster.select("roster_id", "station_id")
+    known = histories.join(first_groups(memberships, "roster_id", "station_id"), "station_id")
+    listed = join_unpinned(memberships, known, ["station_id"])
     pairs = correlations(listed, "roster_id", "station_id", min_days, min_correlation)
     links = materialize(pairs.select("a", "b").distinct())
     groups = connected_components(links).selectExpr("node AS station_id", "component", "size")

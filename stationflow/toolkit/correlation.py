@@ -6,7 +6,7 @@ two bands form a tile, so no task holds more than about twice ``members_per_band
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.numbers import TOLERANCE
@@ -41,6 +41,24 @@ def _against_each(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.n
     return n_common, np.clip(correlation, -1, 1)
 
 
+def first_groups(memberships: DataFrame, group: str, member: str, limit: int = 64) -> DataFrame:
+    """Per member, its ``first_groups``: the least of the groups that it belongs to, ``limit`` of them at most."""
+    place = F.dense_rank().over(Window.partitionBy(member).orderBy(group))
+    first = memberships.select(member, group, place.alias("place")).where(F.col("place") <= limit)
+    return first.groupBy(member).agg(F.collect_set(group).alias("first_groups"))
+
+
+def _met_before(tile: pa.Table, group: str) -> np.ndarray:
+    """For every two members of a tile, whether they are known to share a group that comes before this one."""
+    if "first_groups" not in tile.column_names:
+        return np.zeros((tile.num_rows, tile.num_rows), bool)
+    groups, lengths = flat(tile["first_groups"])
+    distinct, column = np.unique(groups, return_inverse=True)
+    earlier = np.zeros((len(lengths), len(distinct)), np.float32)
+    earlier[np.repeat(np.arange(len(lengths)), lengths), column] = groups < tile[group][0].as_py()
+    return earlier @ earlier.T > 0
+
+
 def correlations(
     histories: DataFrame,
     group: str,
@@ -52,15 +70,18 @@ def correlations(
     """Pearson correlations between the members of each group: ``a`` before ``b``, ``n_common`` and ``correlation``.
 
     Each pair is taken over exactly the slots that both have. The correlation is null if either is constant there.
+
+    Where groups overlap, join :func:`first_groups` to the histories. A pair is then computed in the least group that
+    holds it, and again only if that group lies beyond the limit for one of the two.
     """
 
     def correlate_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by(member)
-        matrix, band = _as_matrix(tile), tile["band"].to_numpy()
+        matrix, band, met = _as_matrix(tile), tile["band"].to_numpy(), _met_before(tile, group)
         within_one_band = tile["low_band"][0] == tile["high_band"][0]
         found = []
         for a in range(len(matrix)):
-            b = a + 1 + np.flatnonzero(within_one_band | (band[a + 1 :] != band[a]))
+            b = a + 1 + np.flatnonzero((within_one_band | (band[a + 1 :] != band[a])) & ~met[a, a + 1 :])
             n_common, correlation = _against_each(matrix[a], matrix[b])
             keep = (n_common >= min_common) & (min_correlation is None or correlation >= min_correlation)
             found.append((np.full(keep.sum(), a), b[keep], n_common[keep], correlation[keep]))

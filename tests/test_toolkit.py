@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stationflow.toolkit import hours, quantiles, ranking, skew
 from stationflow.toolkit.components import connected_components
-from stationflow.toolkit.correlation import correlations
+from stationflow.toolkit.correlation import correlations, first_groups
 from stationflow.toolkit.histories import pack_histories
 from stationflow.toolkit.kmeans import k_means
 from stationflow.toolkit.neighbours import nearest_neighbours
@@ -164,6 +164,20 @@ def test_tiles_cover_every_pair_once(spark):
     assert [row[2] for row in found] == pytest.approx([None if b == 10 else table[a].corr(table[b]) for a, b in pairs])
 
 
+@pytest.mark.parametrize(("limit", "repeated"), [(64, []), (1, [(3, 2, 4), (3, 3, 4)])])
+def test_a_pair_of_overlapping_groups_is_computed_in_the_first(spark, limit, repeated):
+    groups = {1: [0, 1, 2, 3], 2: [2, 3, 4], 3: [0, 1, 2, 3, 4, 5]}
+    memberships = frame(spark, "team BIGINT, key BIGINT", [(team, key) for team in groups for key in groups[team]])
+    cells = frame(spark, CELLS, [(key, slot, float(slot**key)) for key in range(6) for slot in range(5)])
+    histories = pack_histories(cells, ["key"], F.col("slot")).join(memberships, "key")
+    histories = histories.join(first_groups(memberships, "team", "key", limit), "key")
+
+    found = rows_of(correlations(histories, "team", "key", min_common=5, members_per_band=2), "team", "a", "b")
+
+    first = {pair: team for team in reversed(groups) for pair in combinations(groups[team], 2)}
+    assert found == sorted([(team, *pair) for pair, team in first.items()] + repeated)
+
+
 def test_components_are_found_across_tasks(spark):
     chain, star = list(pairwise(range(100, 400))), [(7, leaf) for leaf in range(1000, 1100)]
     edges = frame(spark, "a BIGINT, b BIGINT", [*chain, *star, *star[:5], (-2, -1), (5, 5)])
