@@ -43,8 +43,12 @@ PROSE_BANDS = (
 _LEVEL = 3
 # Texts are compared within a quarter of a doubling in length, and with those of as many bytes per character.
 _KINDS_PER_DOUBLING, _KINDS_PER_SCRIPT = 4, 256
-# A kind of text needs so many members to be described, and its band reaches at least this share of its median ratio.
-_MIN_KIND_TEXTS, _MIN_REACH = 20, 0.06
+# A kind weighs as so many texts at most and a pool as so many full kinds, so a flood of copies cannot fill a quartile.
+_FULL_KIND_TEXTS, _POOL_KINDS = 20, 5
+# A band reaches at least this share of its median ratio, and further by this share of its correction for length.
+_MIN_REACH, _TREND_DOUBT = 0.06, 0.25
+# The logarithm of the ratio is about linear in :func:`_shortness`. This is the slope of the figures for prose above.
+_PROSE_TREND = 3.6
 _WHITE_SPACE, _SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 _MEASURES = """n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
     n_bytes BIGINT, char_bytes INT, ratio DOUBLE, chunk_ratios ARRAY<DOUBLE>"""
@@ -90,26 +94,59 @@ def _kind(n_bytes: Column) -> Column:
     return F.col("char_bytes") * _KINDS_PER_SCRIPT + F.floor(_KINDS_PER_DOUBLING * F.log2(n_bytes + 0.5))
 
 
-def _usual_ranges(measures: DataFrame, spreads: float) -> dict[int, list[float]]:
-    """Per kind of text: from ``spreads`` interquartile ranges below its median ratio to twice as many above.
+def _shortness(kinds: np.ndarray | int) -> np.ndarray | float:
+    """One over the cube root of a kind's length in bytes."""
+    return 2 ** (-(kinds % _KINDS_PER_SCRIPT + 0.5) / _KINDS_PER_DOUBLING / 3)
 
-    Ratios are counted in thousandths, so the table of all texts has a bounded size. Each figure is the median of the
-    neighbouring lengths' figures, which a large group of copies cannot move.
+
+def _quantile(values: np.ndarray, shares: float | list[float], weights: np.ndarray) -> np.ndarray:
+    return np.quantile(values, shares, weights=weights, method="inverted_cdf")
+
+
+def _trend(kinds: np.ndarray, log_ratios: np.ndarray, weights: np.ndarray) -> float:
+    """The median slope between two kinds of a script. That of prose votes too, and decides where lengths are few."""
+    distinct, places = np.unique(kinds, return_inverse=True)
+    medians = np.array([_quantile(log_ratios[kinds == kind], 0.5, weights[kinds == kind]) for kind in distinct])
+    shortness, sizes = _shortness(distinct), np.bincount(places, weights)
+    one, other = np.triu_indices(len(distinct), 1)
+    slopes = (medians[one] - medians[other]) / (shortness[one] - shortness[other])
+    return _quantile(np.append(slopes, _PROSE_TREND), 0.5, np.append(sizes[one] * sizes[other], 2 * sizes.sum()))
+
+
+def _usual_range(
+    kind: int, kinds: np.ndarray, log_ratios: np.ndarray, weights: np.ndarray, trend: float, spreads: float
+) -> list[float]:
+    """Pool the nearest lengths until they weigh enough, and carry their ratios along the trend to this length."""
+    distances = abs(kinds - kind)
+    near = distances <= _quantile(distances, min(1, (_POOL_KINDS * _FULL_KIND_TEXTS - 0.5) / weights.sum()), weights)
+    kinds, weights = kinds[near], weights[near]
+    corrections = trend * (_shortness(kind) - _shortness(kinds))
+    low, median, high = np.exp(_quantile(log_ratios[near] + corrections, [0.25, 0.5, 0.75], weights))
+    # Ratios scatter with one over the root of the length, so a pool of longer texts understates the spread.
+    scatter = np.sqrt(2 ** (max(0, _quantile(kinds, 0.5, weights) - kind) / _KINDS_PER_DOUBLING))
+    # A handful of texts places a band less surely.
+    doubt = max(1, np.sqrt(_FULL_KIND_TEXTS / weights.sum()))
+    reach = doubt * max(spreads * scatter * (high - low), _MIN_REACH * median)
+    reach += _TREND_DOUBT * abs(_quantile(corrections, 0.5, weights)) * median
+    return [median - reach, median + 2 * reach]
+
+
+def _usual_ranges(measures: DataFrame, spreads: float, chunk_bytes: int) -> dict[int, list[float]]:
+    """Per kind of text or chunk: from ``spreads`` interquartile ranges below its median ratio to twice as many above.
+
+    Ratios are counted in thousandths, so the table of all texts has a bounded size.
     """
-    counts = measures.where("n_bytes > 0").groupBy(_kind(F.col("n_bytes")), F.round("ratio", 3)).count().collect()
-    figures = {}
-    for kind, rows in groupby(sorted(counts), lambda row: row[0]):
-        _, ratios, n_texts = np.array(list(rows)).T
-        if n_texts.sum() >= _MIN_KIND_TEXTS:
-            low, median, high = np.quantile(ratios, [0.25, 0.5, 0.75], weights=n_texts, method="inverted_cdf")
-            figures[kind] = median, high - low
+    thousandths = F.greatest(F.round("ratio", 3), F.lit(0.001))
+    counts = measures.where("n_bytes > 0").groupBy(_kind(F.col("n_bytes")), thousandths).count().collect()
+    chunk_length = int(_KINDS_PER_DOUBLING * np.log2(chunk_bytes + 0.5))
     ranges = {}
-    for kind in figures:
-        around = [figures[kind + step] for step in range(-2, 3) if kind + step in figures and kind - step in figures]
-        median, spread = np.median(around, axis=0).tolist()
-        reach = max(spreads * spread, _MIN_REACH * median)
-        if len(around) > 1:
-            ranges[kind] = [median - reach, median + 2 * reach]
+    for script, rows in groupby(sorted(counts), lambda row: row[0] // _KINDS_PER_SCRIPT):
+        kinds, ratios, n_texts = map(np.array, zip(*rows))
+        weights = n_texts * np.minimum(1, _FULL_KIND_TEXTS / np.bincount(kinds, n_texts)[kinds])
+        texts = kinds, np.log(ratios), weights
+        trend = _trend(*texts)
+        for kind in {*kinds.tolist(), script * _KINDS_PER_SCRIPT + chunk_length}:
+            ranges[kind] = _usual_range(kind, *texts, trend, spreads)
     return ranges
 
 
@@ -137,15 +174,16 @@ def check_quality(
     After them a text is ``repetitive`` or ``incompressible`` if it lies outside the band for its length, and has
     ``odd_chunks`` if more than ``max_odd_chunks`` of its chunks lie outside theirs. A figure exactly at a limit passes.
 
-    The ``bands`` are narrowed to so many interquartile ``spreads`` around the texts that pass the base rules, wherever
-    there are enough of a length. With None they hold as given, and each verdict depends on its text alone.
+    The ``bands`` are narrowed to so many interquartile ``spreads`` around the texts that pass the base rules. Every
+    length is pooled with the nearest ones of its script, however far away those are. With None the bands hold as given,
+    and each verdict depends on its text alone.
     """
     few_words = F.col("n_words") < min_words
     repeated_words = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     measures, usual = measure_quality(docs, chunk_bytes), {}
     if spreads is not None:
         measures = materialize(measures)
-        usual = _usual_ranges(measures.where(~few_words & ~repeated_words), spreads)
+        usual = _usual_ranges(measures.where(~few_words & ~repeated_words), spreads, chunk_bytes)
     lowest, highest = _limits(F.col("n_bytes"), bands, usual)
     chunk_limits = _limits(F.lit(chunk_bytes), bands, usual)
     n_odd_chunks = F.size(F.filter("chunk_ratios", lambda ratio: ~ratio.between(*chunk_limits)))

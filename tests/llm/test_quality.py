@@ -72,6 +72,28 @@ def test_bands_narrow_to_the_corpus_but_neither_to_a_flood_of_copies_nor_against
     assert rows_of(quality.check_quality(docs, spreads=None), "bool_and(kept)") == [(True,)]
 
 
+def _starred(text: str) -> str:
+    # Junk that is made up for the tests.
+    return text.replace(" ", "***** ")
+
+
+@pytest.mark.parametrize(("n_words", "n_copies"), [(20_000, 1), (20_000, 300), (55, 1)])
+def test_a_length_far_from_all_others_is_judged_by_the_nearest(spark, n_words, n_copies):
+    usual = [prose(n, round(100 * 2 ** (n / 75)), "bb") for n in range(450)]
+    lone = prose("lone", n_words, "bb")
+    for text, reason in (lone, None), (_starred(lone), "repetitive"):
+        verdicts = rows_of(quality.check_quality(documents(spark, usual + [text] * n_copies)), "doc_id", "reason")
+        assert [found for _, found in verdicts] == [None] * len(usual) + [reason] * n_copies
+
+
+@pytest.mark.parametrize("n_rows", [18, 200])
+def test_a_small_table_has_narrow_bands_at_every_length(spark, n_rows):
+    junk = [_starred(prose("junk", n_words, "bb")) for n_words in (100, 700, 5000)]
+    clean = [prose(n, round(60 * 2 ** (7 * n / n_rows)), "bb") for n in range(n_rows - len(junk))]
+    verdicts = rows_of(quality.check_quality(documents(spark, clean + junk)), "doc_id", "reason")
+    assert [reason for _, reason in verdicts] == [None] * len(clean) + ["repetitive"] * len(junk)
+
+
 def test_chunks_cover_the_text_to_its_last_byte(spark):
     data = prose("chunks", 500).encode()[:2500]
     [found] = quality.measure_quality(documents(spark, [data.decode()])).collect()
