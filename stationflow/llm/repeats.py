@@ -4,12 +4,15 @@ Each unit is normalised (NFKC, lower case, single spaces) and hashed. Digests ar
 occurrence of least rank stays, and the others are cut out, with their offsets in the original text on record.
 
 The units are lines or paragraphs. A passage pasted into the middle of one shares no such unit with its source, so
-stretches of 16 words are hashed alongside. Where they start depends on their content alone (winnowing; Schleimer,
-Wilkerson and Aiken, 2003), so two copies of a passage share stretches that cover all but at most 10 words at each end.
+every stretch of 16 words counts as a unit too, and a repeat is found to its very ends.
+
+Most stretches need no digest of their own. Each has an anchor, its 8 consecutive words of least hash (winnowing;
+Schleimer, Wilkerson and Aiken, 2003), and neighbours with one anchor are hashed together as a block. Equal stretches
+have equal anchors, so they are compared one by one only where different blocks share an anchor.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,77 +30,122 @@ from stationflow.toolkit.skew import join_unpinned
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n[\t\r ]*\n"}
 
-_STRETCH_WORDS = 16
-# Of any so many consecutive stretches, the one of least hash is a unit.
-_STRETCH_CHOICES = 11
-_NO_STRETCH = np.iinfo(np.uint64).max
+_STRETCH_WORDS, _ANCHOR_WORDS = 16, 8
 # So much text is hashed at once, and the units of so much compete in a heat before any is shuffled.
 _PORTION_BYTES, _HEAT_BYTES = 2**20, 2**23
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 _DIGEST = ["digest", "digest_rest"]
 _PLACE = [*ROW_KEY, "first_word"]
-_UNITS = "digest BIGINT, digest_rest BIGINT, rank BIGINT, text_hash BIGINT, first_word INT, n_words INT, beaten BOOLEAN"
+_UNITS = """digest BIGINT, digest_rest BIGINT, rank BIGINT, text_hash BIGINT, first_word INT, n_words INT,
+    competes BOOLEAN, beaten BOOLEAN, varied BOOLEAN"""
 _CUT = "text STRING, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, n_words BIGINT"
 
 
-def _stretches(words: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of each chosen stretch. None reaches from one text into the next."""
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each normalised word, and where each text's begin."""
+    vocabulary, codes, bounds = split_words(texts)
+    normalised = pc.utf8_lower(pc.utf8_normalize(vocabulary, "NFKC")).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, normalised), np.uint64, len(normalised))[codes], bounds
+
+
+def _blocks(words: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each block's first word, its length, and the hashes of its anchor and itself. None reaches into the next text."""
     places = np.arange(len(words))
     starts = places[places + _STRETCH_WORDS <= np.repeat(text_bounds[1:], np.diff(text_bounds))]
-    hashes = np.full(len(words) + _STRETCH_CHOICES, _NO_STRETCH, np.uint64)
-    hashes[starts + _STRETCH_CHOICES] = range_hashes(words, starts, starts + _STRETCH_WORDS)
-    least = sliding_window_view(hashes, _STRETCH_CHOICES).argmin(axis=1) + np.arange(len(words) + 1)
-    chosen = least[(np.diff(least, prepend=-1) > 0) & (hashes[least] != _NO_STRETCH)]
-    return chosen - _STRETCH_CHOICES, hashes[chosen]
+    if not len(starts):
+        return starts, starts, np.empty((0, 2), np.int64)
+    places = places[: len(words) - _ANCHOR_WORDS + 1]
+    hashes = range_hashes(words, places, places + _ANCHOR_WORDS)
+    anchors = starts + sliding_window_view(hashes, _STRETCH_WORDS - _ANCHOR_WORDS + 1).argmin(axis=1)[starts]
+    opens = np.diff(anchors, prepend=-1) != 0
+    firsts, stops = starts[opens], starts[np.roll(opens, -1)] + _STRETCH_WORDS
+    digests = np.column_stack([hashes[anchors[opens]], range_hashes(words, firsts, stops)])
+    return firsts, stops - firsts, digests.view(np.int64)
+
+
+def _placed(
+    rows: pa.RecordBatch, text_bounds: np.ndarray, starts: np.ndarray, lengths: np.ndarray, digests: np.ndarray
+) -> pa.Table:
+    owners = np.searchsorted(text_bounds, starts, side="right") - 1
+    columns = [*digests.T, *(rows[name].take(owners) for name in ROW_KEY)]
+    columns += [(starts - text_bounds[owners]).astype(np.int32), lengths.astype(np.int32)]
+    return pa.table(columns, [*_DIGEST, *_PLACE, "n_words"])
 
 
-def _units(rows: pa.RecordBatch, separator: str, within_units: bool) -> pa.Table:
-    """Lines get 128 bits of digest. Stretches get 64, since one false match of theirs is too short to be cut."""
+def _units(separator: str, within_units: bool, rows: pa.RecordBatch) -> pa.Table:
+    """The lines, with 128 bits of digest, and the blocks."""
     lines = pc.split_pattern_regex(rows["text"], separator)
-    vocabulary, codes, line_bounds = split_words(lines.flatten())
-    normalised = pc.utf8_lower(pc.utf8_normalize(vocabulary, "NFKC")).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, normalised), np.uint64, len(normalised))[codes]
+    words, line_bounds = _word_hashes(lines.flatten())
     text_bounds = line_bounds[lines.offsets.to_numpy()]
 
     lengths = np.diff(line_bounds)
     starts, lengths = line_bounds[:-1][lengths > 0], lengths[lengths > 0]
     hashed = b"".join(xxhash.xxh3_128_digest(words[start : start + n]) for start, n in zip(starts, lengths))
-    digests = np.frombuffer(hashed, np.int64).reshape(-1, 2)
+    units = starts, lengths, np.frombuffer(hashed, np.int64).reshape(-1, 2)
     if within_units:
-        stretch_starts, hashes = _stretches(words, text_bounds)
-        starts, lengths = np.append(starts, stretch_starts), np.append(lengths, np.full(len(hashes), _STRETCH_WORDS))
-        digests = np.vstack([digests, np.pad(hashes.view(np.int64)[:, None], ((0, 0), (0, 1)))])
+        units = map(np.concatenate, zip(units, _blocks(words, text_bounds)))
+    return _placed(rows, text_bounds, *units)
 
-    owners = np.searchsorted(text_bounds, starts, side="right") - 1
-    columns = [*digests.T, *(rows[name].take(owners) for name in ROW_KEY)]
-    columns += [(starts - text_bounds[owners]).astype(np.int32), lengths.astype(np.int32)]
-    return pa.table(columns, [*_DIGEST, *_PLACE, "n_words"])
+
+def _stretches(rows: pa.RecordBatch) -> pa.Table:
+    """Every stretch in the rows' ``blocks``. They get 64 bits, since one false match is too short to be cut."""
+    words, text_bounds = _word_hashes(rows["text"])
+    firsts, lengths = (field.to_numpy() for field in rows["blocks"].flatten().flatten())
+    firsts = firsts + np.repeat(text_bounds[:-1], pc.list_value_length(rows["blocks"]).to_numpy())
+    counts = lengths - _STRETCH_WORDS + 1
+    starts = np.repeat(firsts + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
+    digests = np.pad(range_hashes(words, starts, starts + _STRETCH_WORDS).view(np.int64)[:, None], ((0, 0), (0, 1)))
+    return _placed(rows, text_bounds, starts, np.full(len(starts), _STRETCH_WORDS), digests)
 
 
-def _hash_units(separator: str, within_units: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every unit, and whether it is ``beaten`` by an earlier occurrence in its own heat."""
+def _hash_units(
+    units_of: Callable[[pa.RecordBatch], pa.Table], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Every unit, with what its own heat shows.
+
+    One unit per ``digest`` ``competes`` with other heats. A unit is ``beaten`` by an earlier occurrence, and ``varied``
+    if a different one has its ``digest``, as blocks with one anchor do.
+    """
     for heat in (batch[part] for batch in batches for part in portions(batch["text"], _HEAT_BYTES)):
-        parts = (_units(heat[part], separator, within_units) for part in portions(heat["text"], _PORTION_BYTES))
+        parts = (units_of(heat[part]) for part in portions(heat["text"], _PORTION_BYTES))
         units = pa.concat_tables(parts).combine_chunks().sort_by([(name, "ascending") for name in _DIGEST + _PLACE])
         if not units.num_rows:
             continue
-        new_digest, new_place = (
+        new_digest, new_unit, new_place = (
             np.append(True, np.any([np.diff(units[name].to_numpy()) != 0 for name in names], axis=0))
-            for names in (_DIGEST, _PLACE)
+            for names in (["digest"], _DIGEST, _PLACE)
         )
+        groups = np.cumsum(new_digest)
+        marks = {"competes": new_digest, "beaten": ~new_unit, "varied": np.bincount(groups[new_unit])[groups] > 1}
+        marked = pa.table([*units.columns, *marks.values()], [*units.column_names, *marks])
         # A unit at the same place as the one before it comes from a repeated row, and adds nothing.
-        distinct = units.append_column("beaten", pa.array(~new_digest)).filter(new_digest | new_place)
-        yield from distinct.to_batches(100_000)
+        yield from marked.filter(new_unit | new_place).to_batches(100_000)
         pa.default_memory_pool().release_unused()
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """Only one occurrence per heat competes for a digest. The others go by their document, so no digest is hot."""
-    salt = F.when(F.col("beaten"), F.hash(*ROW_KEY))
-    standing = F.rank().over(Window.partitionBy(*_DIGEST, "salt").orderBy(*_PLACE))
-    ranked = units.withColumn("salt", salt).drop("beaten").withColumn("standing", standing)
-    return ranked.where("salt IS NOT NULL OR standing > 1")
+def _matches(rows: DataFrame, units_of: Callable[[pa.RecordBatch], pa.Table]) -> DataFrame:
+    """The units that are ``repeated`` from earlier, and those that share their anchor with a different block.
+
+    Only one occurrence per heat competes for a digest. The others go by their document, so no digest is hot.
+    """
+    units = rows.mapInArrow(partial(_hash_units, units_of), _UNITS)
+    dealt = units.withColumn("salt", F.when(~F.col("competes"), F.hash(*ROW_KEY))).repartition("digest", "salt")
+    standing = F.rank().over(Window.partitionBy("digest", "salt", "digest_rest").orderBy(*_PLACE))
+    ranked = dealt.withColumn("repeated", F.col("beaten") | (standing > 1))
+    group = Window.partitionBy("digest", "salt")
+    varied = F.max("varied").over(group) | (F.min("digest_rest").over(group) != F.max("digest_rest").over(group))
+    return ranked.withColumn("varied", varied).where("repeated OR varied").select(*_PLACE, "n_words", "repeated")
+
+
+def _later_occurrences(keyed: DataFrame, separator: str, within_units: bool) -> DataFrame:
+    matches = _matches(keyed, partial(_units, separator, within_units))
+    if within_units:
+        matches = materialize(matches)
+        blocks = F.collect_set(F.struct("first_word", "n_words")).alias("blocks")
+        undecided = matches.where("NOT repeated").groupBy(*ROW_KEY).agg(blocks).hint("merge")
+        matches = matches.unionByName(_matches(join_unpinned(keyed, undecided, ROW_KEY), _stretches))
+    return matches.where("repeated")
 
 
 def _runs(repeats: list[dict[str, int]], min_words: int) -> list[list[int]]:
@@ -142,18 +190,19 @@ def find_repeats(docs: DataFrame, unit: str = "line", min_words: int = 30, withi
     """Per row: the ``document``, its ``text`` without repeats, the ``removed`` spans and ``n_removed_words``.
 
     Occurrences rank by ``doc_id``, then by their place in the text. Adjacent repeats form a run, which is cut if it has
-    ``min_words``. The default catches every repeated passage of 50 words wherever it lies, and spares short lines that
+    ``min_words``. The default cuts all of any repeated passage of 30 words or more, and spares short lines that
     unrelated texts share. ``min_words=1, within_units=False`` cuts exactly the repeated lines or paragraphs.
 
     Spans count code points of the original text from 0, with exclusive ends. Of the white space around a cut, the side
     with more line breaks stays. A null text stays null and one that is all repeats becomes empty. Different texts
     under one id rank by their hash. Rows equal in id and text are one document and do not repeat each other.
 
-    The runs are written down before any text moves. They grow with the corpus, so they are never broadcast.
+    Texts move twice: to the blocks that need a closer look, and to their runs. Both grow with the corpus, so they are
+    never broadcast.
     """
     keyed = docs.select(*row_key(), readable().alias("text"))
-    units = keyed.mapInArrow(partial(_hash_units, SEPARATORS[unit], within_units), _UNITS)
-    runs = materialize(_runs_per_document(_later_occurrences(units), min_words)).hint("merge")
+    later = _later_occurrences(keyed, SEPARATORS[unit], within_units)
+    runs = materialize(_runs_per_document(later, min_words)).hint("merge")
     # Only texts with something to cut are sent to Python a second time.
     affected = F.when(F.size("runs") > 0, readable("document.text"))
     cut = per_document(_cut, _CUT)(affected, "runs").alias("cut")

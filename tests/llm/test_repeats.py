@@ -2,6 +2,7 @@
 
 import random
 import unicodedata
+from itertools import groupby
 
 import pytest
 
@@ -46,6 +47,33 @@ def test_every_passage_of_fifty_words_is_caught_wherever_it_lies(request, sessio
         assert sum(word.startswith("p") for word in words_of(text)) <= 20
 
 
+def test_a_passage_within_a_line_is_cut_to_its_ends_from_thirty_words_on(spark):
+    passages = {n: " ".join(f"p{n}w{at}" for at in range(n)) for n in range(25, 70)}
+    first, second = ([f"{side}{n} {passage} {side}{n}" for n, passage in passages.items()] for side in "ab")
+    expected = [text if n < 30 else f"b{n} b{n}" for n, text in zip(passages, second)]
+    assert _cleaned(documents(spark, first + second).repartition(4)) == first + expected
+
+
+@pytest.mark.parametrize("session", ["spark", "choppy_spark"])
+def test_overlapping_passages_of_many_sources_match_brute_force(request, session):
+    draw = random.Random(2)
+    source = [f"w{at}" for at in range(1500)] + ["to", "and", "fro"] * 30
+    texts, expected, seen = [], [], set()
+    for n in range(60):
+        words, repeated = [f"own{n}"], set()
+        for start in draw.choices(range(len(source)), k=3):
+            words += source[start : start + draw.randint(10, 70)]
+        for at in range(len(words) - 15):
+            if (stretch := tuple(words[at : at + 16])) in seen:
+                repeated.update(range(at, at + 16))
+            seen.add(stretch)
+        runs = [list(run) for _, run in groupby(range(len(words)), repeated.__contains__)]
+        texts.append(" ".join(words))
+        expected.append(" ".join(words[at] for run in runs for at in run if at not in repeated or len(run) < 30))
+    docs = documents(request.getfixturevalue(session), texts)
+    assert _cleaned(docs.union(docs).repartition(3)) == [text for text in expected for _ in range(2)]
+
+
 def test_texts_that_share_only_a_short_line_stay_as_they_are(spark):
     texts = [f"{prose(n, 200, line_words=40)}\nAll rights reserved." for n in range(30)]
     assert _cleaned(documents(spark, texts)) == texts
