@@ -38,7 +38,7 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _DIGEST = ["digest", "digest_rest"]
 _PLACE = [*ROW_KEY, "first_word"]
 _UNITS = """digest BIGINT, digest_rest BIGINT, rank BIGINT, text_hash BIGINT, first_word INT, n_words INT,
-    competes BOOLEAN, beaten BOOLEAN, varied BOOLEAN"""
+    ends_text BOOLEAN, competes BOOLEAN, beaten BOOLEAN, varied BOOLEAN"""
 _CUT = "text STRING, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, n_words BIGINT"
 
 
@@ -70,7 +70,8 @@ def _placed(
     owners = np.searchsorted(text_bounds, starts, side="right") - 1
     columns = [*digests.T, *(rows[name].take(owners) for name in ROW_KEY)]
     columns += [(starts - text_bounds[owners]).astype(np.int32), lengths.astype(np.int32)]
-    return pa.table(columns, [*_DIGEST, *_PLACE, "n_words"])
+    columns += [starts + lengths == text_bounds[owners + 1]]
+    return pa.table(columns, [*_DIGEST, *_PLACE, "n_words", "ends_text"])
 
 
 def _units(separator: str, within_units: bool, rows: pa.RecordBatch) -> pa.Table:
@@ -89,7 +90,7 @@ def _units(separator: str, within_units: bool, rows: pa.RecordBatch) -> pa.Table
 
 
 def _stretches(rows: pa.RecordBatch) -> pa.Table:
-    """Every stretch in the rows' ``blocks``. They get 64 bits, since one false match is too short to be cut."""
+    """Every stretch in the rows' ``blocks``. They get 64 bits, since one false match cuts no longer text."""
     words, text_bounds = _word_hashes(rows["text"])
     firsts, lengths = (field.to_numpy() for field in rows["blocks"].flatten().flatten())
     firsts = firsts + np.repeat(text_bounds[:-1], pc.list_value_length(rows["blocks"]).to_numpy())
@@ -135,7 +136,8 @@ def _matches(rows: DataFrame, units_of: Callable[[pa.RecordBatch], pa.Table]) ->
     ranked = dealt.withColumn("repeated", F.col("beaten") | (standing > 1))
     group = Window.partitionBy("digest", "salt")
     varied = F.max("varied").over(group) | (F.min("digest_rest").over(group) != F.max("digest_rest").over(group))
-    return ranked.withColumn("varied", varied).where("repeated OR varied").select(*_PLACE, "n_words", "repeated")
+    matches = ranked.withColumn("varied", varied).where("repeated OR varied")
+    return matches.select(*_PLACE, "n_words", "ends_text", "repeated")
 
 
 def _later_occurrences(keyed: DataFrame, separator: str, within_units: bool) -> DataFrame:
@@ -160,11 +162,15 @@ def _runs(repeats: list[dict[str, int]], min_words: int) -> list[list[int]]:
 
 
 def _runs_per_document(later: DataFrame, min_words: int) -> DataFrame:
+    """A text of fewer than ``min_words`` needs a run of all its words. A repeat at its end tells how many those are."""
+    text_words = F.max(F.when(F.col("ends_text"), F.col("first_word") + F.col("n_words")))
     repeats = later.groupBy(*ROW_KEY).agg(
-        F.collect_set(F.struct("first_word", "n_words")).alias("repeats"), F.sum("n_words").alias("n_words")
+        F.collect_set(F.struct("first_word", "n_words")).alias("repeats"),
+        F.sum("n_words").alias("n_words"),
+        F.least(text_words, F.lit(min_words)).alias("min_words"),
     )
-    runs = per_document(partial(_runs, min_words=min_words), "ARRAY<ARRAY<INT>>")("repeats")
-    return repeats.where(F.col("n_words") >= min_words).select(*ROW_KEY, runs.alias("runs"))
+    runs = per_document(_runs, "ARRAY<ARRAY<INT>>")("repeats", "min_words")
+    return repeats.where("n_words >= min_words").select(*ROW_KEY, runs.alias("runs"))
 
 
 def _cut(text: str | None, runs: list[list[int]] | None) -> tuple | None:
@@ -190,8 +196,9 @@ def find_repeats(docs: DataFrame, unit: str = "line", min_words: int = 30, withi
     """Per row: the ``document``, its ``text`` without repeats, the ``removed`` spans and ``n_removed_words``.
 
     Occurrences rank by ``doc_id``, then by their place in the text. Adjacent repeats form a run, which is cut if it has
-    ``min_words``. The default cuts all of any repeated passage of 30 words or more, and spares short lines that
-    unrelated texts share. ``min_words=1, within_units=False`` cuts exactly the repeated lines or paragraphs.
+    ``min_words`` or is the whole text. The default cuts all of any repeated passage of 30 words or more, and spares
+    short lines that unrelated texts share. ``min_words=1, within_units=False`` cuts exactly the repeated lines or
+    paragraphs.
 
     Spans count code points of the original text from 0, with exclusive ends. Of the white space around a cut, the side
     with more line breaks stays. A null text stays null and one that is all repeats becomes empty. Different texts

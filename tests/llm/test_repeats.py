@@ -79,6 +79,14 @@ def test_texts_that_share_only_a_short_line_stay_as_they_are(spark):
     assert _cleaned(documents(spark, texts)) == texts
 
 
+@pytest.mark.parametrize("within_units", [True, False])
+def test_a_short_text_goes_only_if_all_of_it_is_repeated(spark, within_units):
+    originals = ["one", prose("brief", 12, line_words=5), prose("longer", 29)]
+    partly_new = ["one\nafter", "before\none", "one\nbetween\none"]
+    docs = documents(spark, originals + [f" {text.upper()}\n" for text in originals] + partly_new)
+    assert _cleaned(docs, within_units=within_units) == originals + [""] * 3 + partly_new
+
+
 def test_a_passage_is_found_again_across_megabytes_of_one_batch(spark):
     passage = prose("far apart", 60)
     fillers = [" ".join(f"{n}-{at}".ljust(200, "x") for at in range(5_000)) for n in range(10)]
