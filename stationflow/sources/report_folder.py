@@ -25,6 +25,7 @@ from stationflow.sources.scratch import materialize
 # Holds a subfolder per run with the bodies that a later run of the same download overwrote.
 _OVERWRITTEN = "_overwritten"
 _BYTES_PER_TASK, _BYTES_PER_BATCH = 2**27, 2**23
+_ENTRIES_PER_BATCH = 10_000
 
 _LISTING = pa.schema([("path", pa.string()), ("size", pa.int64()), ("modified_ns", pa.int64())])
 _CONTENTS = pa.schema([*_LISTING, ("file_name", pa.string()), ("body", pa.binary()), ("read_error", pa.string())])
@@ -52,17 +53,37 @@ def _open_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
+def _listing(root: str, entries: list[fs.FileInfo]) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(entries), _ENTRIES_PER_BATCH):
+        part = entries[start : start + _ENTRIES_PER_BATCH]
+        paths = [entry.path.removeprefix(root).lstrip("/") for entry in part]
+        sizes = [entry.size if entry.is_file else None for entry in part]
+        yield pa.record_batch([paths, sizes, [entry.mtime_ns for entry in part]], schema=_LISTING)
+
+
+def _is_report(entry: fs.FileInfo) -> bool:
+    return entry.is_file and entry.base_name.endswith(REPORT_SUFFIX)
+
+
 def _list_files(location: str, with_overwritten: bool, ticks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The reports directly in the folder and, ``with_overwritten``, a row without a size for each run's subfolder."""
     system, root = _open_location(location)
     for _ in ticks:
-        found = system.get_file_info(fs.FileSelector(root))
+        found = [entry for entry in system.get_file_info(fs.FileSelector(root)) if _is_report(entry)]
         if with_overwritten:
-            set_aside = fs.FileSelector(f"{root}/{_OVERWRITTEN}", allow_not_found=True, recursive=True)
-            found += system.get_file_info(set_aside)
-        files = [file for file in found if file.is_file and file.base_name.endswith(REPORT_SUFFIX)]
-        paths = [file.path.removeprefix(root).lstrip("/") for file in files]
-        listing = pa.table([paths, [file.size for file in files], [file.mtime_ns for file in files]], schema=_LISTING)
-        yield from listing.to_batches(10_000)
+            set_aside = system.get_file_info(fs.FileSelector(f"{root}/{_OVERWRITTEN}", allow_not_found=True))
+            found += [entry for entry in set_aside if entry.type == fs.FileType.Directory or _is_report(entry)]
+        yield from _listing(root, found)
+
+
+def _list_subfolders(location: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each subfolder's row by those of the reports below it."""
+    system, root = _open_location(location)
+    for listing in listings:
+        yield listing.filter(listing["size"].is_valid())
+        for path in listing["path"].filter(listing["size"].is_null()).to_pylist():
+            below = system.get_file_info(fs.FileSelector(f"{root}/{path}", allow_not_found=True, recursive=True))
+            yield from _listing(root, [entry for entry in below if _is_report(entry)])
 
 
 def _read_files(location: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +126,14 @@ def stream_reports(spark: SparkSession, folder: str, with_overwritten: bool = Fa
     """The rows of :func:`read_reports` as files arrive, and again whenever a file's size or time of change is new.
 
     Each batch lists the folder, and the stream's state drops what it has seen. ``with_overwritten`` adds the bodies
-    from :func:`keep_overwritten`, which alone have an ``overwritten_run``.
+    from :func:`keep_overwritten`, which alone have an ``overwritten_run``. The runs are listed in parallel tasks.
     """
     location = _existing_location(spark, folder)
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     listings = ticks.mapInArrow(partial(_list_files, location, with_overwritten), from_arrow_schema(_LISTING))
+    if with_overwritten:
+        dealt = listings.repartition(spark.sparkContext.defaultParallelism, "path")
+        listings = dealt.mapInArrow(partial(_list_subfolders, location), from_arrow_schema(_LISTING))
     origin = ["try_cast(split_part(path, '/', 2) AS BIGINT) AS overwritten_run"] if with_overwritten else []
     return _contents(listings.dropDuplicates(), location, *origin)
 

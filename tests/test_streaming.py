@@ -6,6 +6,7 @@ from datetime import date, datetime
 from queue import Queue
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from stationflow.schema import SCHEMAS
@@ -62,6 +63,35 @@ def _land(inbox, name: str, cells: dict[int, float | None]) -> None:
     )
 
 
+def test_the_folders_of_overwritten_runs_are_listed_by_several_tasks(spark, inbox, output, tmp_path, monkeypatch):
+    frame_type = type(spark.range(1))
+    map_in_arrow = frame_type.mapInArrow
+
+    def noting_paths(rows, function, schema):
+        def noted(batches):
+            task = TaskContext.get()
+            for batch in function(batches):
+                if any(path.endswith("/1_A.json") for path in batch["path"].to_pylist()):
+                    (tmp_path / f"{task.stageId()}-{task.partitionId()}.task").touch()
+                yield batch
+
+        return map_in_arrow(rows, noted, schema)
+
+    def note(batch, _batch_id):
+        arrivals.extend(rows_of(batch, "overwritten_run", "file_name", "body"))
+
+    arrivals, files = [], [(run, "1_A.json", str(run)) for run in range(24)]
+    report_folder.keep_overwritten(frame(spark, "run_id BIGINT, file_name STRING, body STRING", files), str(inbox))
+    (inbox / "1_A.json").write_text("latest")
+    monkeypatch.setattr(frame_type, "mapInArrow", noting_paths)
+    for _ in range(2):
+        runner.start(report_folder.stream_reports(spark, str(inbox), True), note, output).awaitTermination()
+
+    assert arrivals == [(None, "1_A.json", "latest"), *files]
+    stages = [int(task.name.split("-")[0]) for task in tmp_path.glob("*.task")]
+    assert stages.count(min(stages)) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_a_running_stream_sees_a_file_again_each_time_it_is_replaced(spark, inbox, output):
     arrivals = Queue()
 
