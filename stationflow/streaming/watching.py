@@ -78,7 +78,7 @@ def _take_in(decoded: DataFrame, step: load.Load) -> None:
         F.max(F.greatest("commit_no", "present_no")).alias("last_change"),
     )
     winners = contests.where(F.col("last_change") == commit_no).select(*FACT_KEY, "winner.*")
-    reported = layout.cut(rivals, "measured_at", parts, unchanged=touched.far(earlier))
+    reported = layout.cut_evenly(touched.far(earlier).unionByName(rivals), "measured_at", parts)
     by_name_alone = decoded.withColumn("run_id", F.lit(None).cast("bigint"))
     step.commit(by_name_alone, winners, touched, reported=reported, folder_files=folder_files)
 
