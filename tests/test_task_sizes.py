@@ -1,15 +1,18 @@
 """More rows make more tasks, not larger ones. The reports and readings are made up for these tests."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.operators import reports
 from stationflow.schema import SCHEMAS
 from stationflow.sources.layout import Layout
-from stationflow.sources.table_folder import TableFolder
+from stationflow.sources.table_folder import Parts, TableFolder
+from stationflow.sources.warehouse import Warehouse
 from stationflow.streaming import from_reports
-from tests.building import facts, frame, hourly, report_files, rows_of
+from tests.building import facts, frame, hourly, network, report_files, rows_of
 
 TASK_ROWS = 200
 N_SENSORS = 200
@@ -57,3 +60,32 @@ def test_a_large_part_is_dealt_out_to_many_tasks(small_tasks, layout):
 
     assert _most_rows(content, F.spark_partition_id) <= 2 * TASK_ROWS
     assert rows_of(content) == rows_of(stored)
+
+
+def test_stored_facts_are_matched_to_parts_without_writing_out_their_dates(spark, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path), seed=network(spark, hourly(1, "S_1", [1.0] * 72), {}, {}))
+
+    touched = warehouse.to_merge_into({"2024-01-02", "0001-01-01"}).measurements
+
+    touched.explain("extended")
+    assert not re.search(r"as date\) as string", capsys.readouterr().out)
+    assert rows_of(touched, "id") == [(n,) for n in range(25, 49)]
+
+
+def test_many_readings_are_sorted_once_to_pick_the_latest(small_tasks, capsys):
+    readings = reports.stamp(reports.parse_readings(report_files(small_tasks, {"1_A.json": _day_report(1)})))
+
+    latest = reports.latest_facts(readings, n_rows=24 * N_SENSORS)
+
+    latest.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    assert rows_of(latest) == rows_of(reports.latest_facts(readings))
+
+
+def test_a_large_part_is_kept_in_short_files(spark, tmp_path):
+    folder = TableFolder(spark, str(tmp_path))
+
+    folder.commit({"numbers": Parts(spark.range(500_000, numPartitions=1), F.lit("all"), order=["id"])})
+
+    assert _most_rows(folder.read("numbers"), F.input_file_name) == 200_000
+    assert folder.read("numbers").distinct().count() == 500_000
