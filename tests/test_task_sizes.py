@@ -2,10 +2,12 @@
 
 import re
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.models import faults
 from stationflow.operators import reports
 from stationflow.schema import SCHEMAS
 from stationflow.sources.layout import Layout
@@ -89,3 +91,21 @@ def test_a_large_part_is_kept_in_short_files(spark, tmp_path):
 
     assert _most_rows(folder.read("numbers"), F.input_file_name) == 200_000
     assert folder.read("numbers").distinct().count() == 500_000
+
+
+def test_many_sensor_days_are_scored_in_many_tasks_and_score_the_same(spark, small_tasks):
+    noise, stations = Random(1), range(30)
+    readings = [row for n in stations for row in hourly(n, f"S_{n}", [noise.uniform(5, 50) for _ in range(24 * 20)])]
+
+    def scores(session):
+        stored = network(session, readings, {}, {f"S_{n}": "PM2.5" for n in stations})
+        roster = frame(session, "roster_id BIGINT, station_id BIGINT", [(n % 3, n) for n in stations])
+        scored = faults.fault_scores(stored.measurements, stored.monitors, roster)
+        return rows_of(scored, "station_id", "reading_date", "n_neighbours", "fault_score", "spark_partition_id()")
+
+    dealt, plain = scores(small_tasks), scores(spark)
+
+    tasks = [row[4] for row in dealt]
+    assert len(tasks) == 600 and max(map(tasks.count, tasks)) <= TASK_ROWS / 2
+    assert [row[:3] for row in dealt] == [row[:3] for row in plain]
+    assert [row[3] for row in dealt] == pytest.approx([row[3] for row in plain], abs=1e-9)
