@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.models import faults
-from stationflow.operators import reports
+from stationflow.operators import merge, reports
 from stationflow.schema import SCHEMAS
 from stationflow.sources.layout import Layout
 from stationflow.sources.table_folder import Parts, TableFolder
@@ -109,3 +109,16 @@ def test_many_sensor_days_are_scored_in_many_tasks_and_score_the_same(spark, sma
     assert len(tasks) == 600 and max(map(tasks.count, tasks)) <= TASK_ROWS / 2
     assert [row[:3] for row in dealt] == [row[:3] for row in plain]
     assert [row[3] for row in dealt] == pytest.approx([row[3] for row in plain], abs=1e-9)
+
+
+def test_many_new_facts_are_numbered_in_many_tasks_with_the_same_ids(spark, small_tasks):
+    def numbered(session):
+        rows = frame(session, "measurements", facts(_day_readings())).withColumn("source_file", F.lit("1_A.json"))
+        return merge.merge_measurements(rows.limit(0), rows.drop("id"), last_id=0)
+
+    dealt = rows_of(numbered(small_tasks), "*", "spark_partition_id()")
+
+    tasks = [row[-1] for row in dealt]
+    assert max(map(tasks.count, set(tasks))) <= 2 * TASK_ROWS
+    assert [row[0] for row in dealt] == list(range(1, 24 * N_SENSORS + 1))
+    assert [row[:-1] for row in dealt] == rows_of(numbered(spark))
