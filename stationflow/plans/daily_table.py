@@ -30,7 +30,8 @@ def refresh_daily_table(measurements: DataFrame, readings: DataFrame, folder: Ta
     def figures(days: DataFrame, age: str) -> DataFrame:
         return days.selectExpr(*SENSOR_DAY, f"n_hours AS {age}_hours", f"mean AS {age}_mean")
 
-    loaded = materialize(reports.latest_facts(readings).drop(*reports.FILE_ORDER))
+    readings = materialize(readings.select(*FACT_KEY, *reports.FILE_ORDER, *reports.FACT_PAYLOAD))
+    loaded = materialize(reports.latest_facts(readings, n_rows=readings.count()).drop(*reports.FILE_ORDER))
     touched, layout = TouchedDays(loaded), Layout(**folder.notes["layout"])
     parts = touched.parts(layout)
     before = folder.read(TABLE, parts)

@@ -9,11 +9,11 @@ from stationflow.functions import wall_time
 from stationflow.operators import configuration, distributions, merge, overview, reports, requests, series
 from stationflow.plans import download, load
 from stationflow.schema import SERIES, Network
+from stationflow.sources.report_sizes import estimate_readings, spread_reports
 from stationflow.sources.scratch import materialize
 from stationflow.sources.table_folder import TableFolder
 from stationflow.sources.transport import Transport
 from stationflow.sources.warehouse import Warehouse
-from stationflow.toolkit.parallel import spread
 
 
 def download_and_load(
@@ -32,7 +32,7 @@ def download_and_load(
     file. Returns those records.
     """
     records = download.download_reports(runs, roster_files, transport, output)
-    saved = spread(records.read("downloads").where("saved"), "run_id", "file_name")
+    saved = spread_reports(records.read("downloads").where("saved"), "run_id", "file_name")
     stamps = requests.resolve_runs(runs).select("run_id", "report_type", "granularity_minutes")
     stamped = saved.join(stamps, "run_id", "left")
     load.Load(warehouse, load.Catalog(catalog_files), loaded_at, load.load_name_at(loaded_at)).merge_reports(stamped)
@@ -66,7 +66,7 @@ def full_refresh(
 
 def reports_to_statistics(files: DataFrame, catalog_files: DataFrame) -> DataFrame:
     """Descriptive statistics of every series straight from raw reports, as a first load would give them."""
-    latest = reports.latest_readings(reports.parse_readings(files))
+    latest = reports.latest_readings(reports.parse_readings(files), n_rows=estimate_readings(files))
     facts = materialize(latest.withColumn("id", F.monotonically_increasing_id()))
     monitors = merge.label_monitors(merge.discover_monitors(facts), configuration.monitor_catalog(catalog_files))
     return distributions.describe(series.SeriesIndex(Network(facts, merge.name_stations(facts), monitors)))

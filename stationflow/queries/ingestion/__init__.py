@@ -7,6 +7,7 @@ from stationflow.functions import file_names, numbers
 from stationflow.operators import report_audit, reports
 from stationflow.plans import load
 from stationflow.schema import FACT_KEY
+from stationflow.sources.report_sizes import estimate_readings
 from stationflow.sources.scratch import scratch_path
 from stationflow.sources.tables import Tables
 
@@ -66,7 +67,8 @@ def report_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading that a load keeps for each sensor and instant, stamped as an hourly average."""
-    latest = reports.stamp(reports.latest_readings(report_readings(spark, data_dir)))
+    n_rows = estimate_readings(Tables(spark, data_dir)["report_files"])
+    latest = reports.stamp(reports.latest_readings(report_readings(spark, data_dir), n_rows=n_rows))
     return latest.select(*FACT_KEY, "granularity_minutes", "value", *_ROW)
 
 

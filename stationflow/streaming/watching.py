@@ -22,10 +22,11 @@ from stationflow.plans import load
 from stationflow.schema import AVERAGE, FACT_KEY, HOURLY, READING_KEY, SENSOR
 from stationflow.sources import report_folder
 from stationflow.sources.records import batch_name
+from stationflow.sources.report_sizes import spread_reports
 from stationflow.sources.scratch import materialize, persisted
 from stationflow.sources.warehouse import Warehouse
 from stationflow.streaming import runner
-from stationflow.toolkit.parallel import run_together, spread
+from stationflow.toolkit.parallel import run_together
 from stationflow.toolkit.skew import join_unpinned
 
 # The order in which the readings of one file name were written.
@@ -58,7 +59,8 @@ def _take_in(decoded: DataFrame, step: load.Load) -> None:
     commit_no = tables.version + 1
     readings = reports.readings_of(decoded)
     readings = readings.withColumns({"commit_no": F.lit(commit_no), "was_in_folder": F.isnull("run_id")})
-    readings = materialize(reports.latest_readings(readings, [*FACT_KEY, "file_name"], _AGE, reports.FACT_PAYLOAD))
+    per_file = [*FACT_KEY, "file_name"]
+    readings = materialize(reports.latest_readings(readings, per_file, _AGE, reports.FACT_PAYLOAD, readings.count()))
 
     arrived = _describe_bodies(decoded, readings, commit_no)
     known = tables.read_or_empty("folder_files", arrived)
@@ -72,7 +74,7 @@ def _take_in(decoded: DataFrame, step: load.Load) -> None:
     parts = touched.parts(layout)
     earlier = tables.read_or_empty("reported", readings, parts)
     both = touched.near(earlier).unionByName(readings)
-    rivals = materialize(reports.latest_readings(both, [*FACT_KEY, "file_name"], _AGE, reports.FACT_PAYLOAD))
+    rivals = materialize(reports.latest_readings(both, per_file, _AGE, reports.FACT_PAYLOAD, touched.n_rivals))
     contests = _with_in_folder(rivals, folder_files).groupBy(*FACT_KEY).agg(
         F.max(F.struct("in_folder", "file_name", "run_id", *reports.FACT_PAYLOAD)).alias("winner"),
         F.max(F.greatest("commit_no", "present_no")).alias("last_change"),
@@ -99,7 +101,7 @@ def start_watching(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         step = load.Load(warehouse, catalog, clock(), batch_name(batch_id), keep_later_files=["stations"])
-        with persisted(load.decode_for_load(spread(batch, "file_name", "run_id"))) as decoded:
+        with persisted(load.decode_for_load(spread_reports(batch, "file_name", "run_id"))) as decoded:
             _take_in(decoded, step)
 
     return runner.start_updating(stamped, merge_batch, warehouse.folder, interval)

@@ -1,5 +1,6 @@
 """More rows make more tasks, not larger ones. The reports and readings are made up for these tests."""
 
+import json
 import re
 from datetime import date
 from random import Random
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from stationflow.models import faults
 from stationflow.operators import merge, reports
+from stationflow.queries import ingestion
 from stationflow.schema import SCHEMAS
 from stationflow.sources.layout import Layout
 from stationflow.sources.table_folder import Parts, TableFolder
 from stationflow.sources.warehouse import Warehouse
 from stationflow.streaming import from_reports
-from tests.building import facts, frame, hourly, network, report_files, rows_of
+from tests.building import START, facts, frame, hourly, network, report_files, rows_of, write_tables
 
 TASK_ROWS = 200
 N_SENSORS = 200
@@ -122,3 +124,15 @@ def test_many_new_facts_are_numbered_in_many_tasks_with_the_same_ids(spark, smal
     assert max(map(tasks.count, set(tasks))) <= 2 * TASK_ROWS
     assert [row[0] for row in dealt] == list(range(1, 24 * N_SENSORS + 1))
     assert [row[:-1] for row in dealt] == rows_of(numbered(spark))
+
+
+def test_reports_are_parsed_and_settled_in_tasks_sized_by_their_text(small_tasks, tmp_path):
+    bodies = {name: json.dumps(_day_report(value, 1)) for name, value in [("A", 1), ("B", 2)]}
+    files = [(f"{n}_{name}.json", body, START) for n in range(N_SENSORS) for name, body in bodies.items()]
+    folder = write_tables(tmp_path, report_files=files)
+
+    latest = ingestion.latest_reading(small_tasks, folder)
+
+    assert _most_rows(ingestion.report_readings(small_tasks, folder), F.spark_partition_id) <= 2 * TASK_ROWS
+    assert _most_rows(latest, F.spark_partition_id) <= TASK_ROWS
+    assert rows_of(latest, "value") == [(2.0,)] * (24 * N_SENSORS)
